@@ -1 +1,8 @@
 """Features, forecasts and reports for strength-training logs, on Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,7 @@
 """The definitions of the model features, shared by training and serving so that the two cannot drift."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +9,16 @@ from pyspark.sql import functions as F
 from liftcast.functions.numbers import to_hundredths, to_kg
 from liftcast.functions.text import or_blank
 from liftcast.functions.times import days_between, utc_date, utc_hour, utc_weekday
+from liftcast.schemas import FEATURES
 
 # Calendar features leave out both ends of their period: a session's own date, and the 7th or 28th before it.
 WEEK_DATES = 6
 FOUR_WEEK_DATES = 27
 
-# No feature looks further back in a history than this, or at other columns than these.
+# No feature looks further back in a history than this.
 LOOK_BACK_SESSIONS = 5
-LOOK_BACK_COLUMNS = ["start_time", "total_sets", "total_reps", "total_volume_kg", "avg_weight_kg"]
-_TREND_CHANGES = 3
 SESSIONS_FOR_TREND = 2
+_TREND_CHANGES = 3
 
 
 def dated_sessions(sessions: DataFrame) -> DataFrame:
@@ -27,36 +28,44 @@ def dated_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def recent_mean(volumes: Sequence[Column], count: int) -> Column:
-    """The mean of up to ``count`` volumes. These come newest first and are null beyond the history."""
-    total = to_hundredths(volumes[0])
-    means = [to_kg(total)]
-    for number, volume in enumerate(volumes[1:count], start=2):
-        total = total + to_hundredths(volume)
-        means.append(to_kg(total) / number)
-    return F.coalesce(*reversed(means))
+def named_sessions(sessions: DataFrame) -> DataFrame:
+    return sessions.where(F.col("exercise_name") != "")
 
 
-def recent_trend(volumes: Sequence[Column]) -> Column:
-    """The mean of up to three successive changes in volume, which is their whole span over their number."""
-    newest = to_hundredths(volumes[0])
-    spans = range(_TREND_CHANGES, 0, -1)
-    return F.coalesce(*[to_kg(newest - to_hundredths(volumes[span])) / span for span in spans])
+def weighted_sessions(sessions: DataFrame) -> DataFrame:
+    """The named sessions in which a weight was lifted, as opposed to body weight, cardio or assisted work."""
+    return named_sessions(sessions).where(F.col("avg_weight_kg") > 0)
 
 
-def history_features(
-    start: Column | str, previous: Callable[[str], Column], volumes: Sequence[Column]
-) -> dict[str, Column]:
-    """The features that follow from the ``previous`` session's columns and the latest ``volumes``."""
+def session_facts(*after_start: str) -> Column:
+    """What later sessions need to know of this one. Structs sort by their start, then by ``after_start``."""
+    return F.struct("start_time", *after_start, "total_sets", "total_reps", "total_volume_kg", "avg_weight_kg")
+
+
+def history_features(recent: Column | str, start: Column | str) -> dict[str, Column]:
+    """The features of a session at ``start``, from the ``session_facts`` of those before it, newest first."""
+    previous = F.get(recent, 0)
     return {
-        "days_since_last_exercise": days_between(previous("start_time"), start),
-        "prev_session_volume": volumes[0],
-        "prev_session_avg_weight": previous("avg_weight_kg"),
-        "prev_session_total_sets": previous("total_sets"),
-        "prev_session_total_reps": previous("total_reps"),
-        "rolling_3s_avg_volume": recent_mean(volumes, 3),
-        "rolling_5s_avg_volume": recent_mean(volumes, 5),
-        "volume_trend": recent_trend(volumes),
+        "prev_session_start_time": previous["start_time"],
+        "days_since_last_exercise": days_between(previous["start_time"], start),
+        "prev_session_volume": previous["total_volume_kg"],
+        "prev_session_avg_weight": previous["avg_weight_kg"],
+        "prev_session_total_sets": previous["total_sets"],
+        "prev_session_total_reps": previous["total_reps"],
+        **volume_features(recent),
+    }
+
+
+def volume_features(recent: Column | str) -> dict[str, Column]:
+    """The means of up to three and five recent volumes, and of up to three successive changes between them."""
+    hundredths = [to_hundredths(F.get(recent, back)["total_volume_kg"]) for back in range(LOOK_BACK_SESSIONS)]
+    # Candidates that reach beyond the history are null, so the longest that fits is taken.
+    means = [to_kg(total) / count for count, total in enumerate(accumulate(hundredths), start=1)]
+    trends = [to_kg(hundredths[0] - hundredths[span]) / span for span in range(1, _TREND_CHANGES + 1)]
+    return {
+        "rolling_3s_avg_volume": F.coalesce(*reversed(means[:3])),
+        "rolling_5s_avg_volume": F.coalesce(*reversed(means)),
+        "volume_trend": F.coalesce(*reversed(trends)),
     }
 
 
@@ -92,3 +101,8 @@ def date_bit(day: Column) -> Column:
 
 def clock_features(start: Column | str) -> dict[str, Column]:
     return {"day_of_week": utc_weekday(start), "hour_of_day": utc_hour(start)}
+
+
+def is_complete() -> Column:
+    """Whether a row has all 16 features, which takes a mapped name and two earlier sessions of it."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))

@@ -110,6 +110,11 @@ class MuscleRules:
         return F.expr(f"CASE {branches} END") if cases else F.lit(None).cast("string")
 
 
+def name_counts(sessions: DataFrame, *by: str) -> DataFrame:
+    """The number of ``sessions`` of each exact name, with a null name as the empty one."""
+    return sessions.groupBy(*by, or_blank("exercise_name").alias("exercise_name")).agg(F.count("*").alias("sessions"))
+
+
 def classified_names(sessions: DataFrame, rules: MuscleRules) -> DataFrame:
     """Every logged name with its group, what decided that, and how widely the name is used."""
     names = sessions.groupBy(or_blank("exercise_name").alias("exercise_name")).agg(
@@ -122,9 +127,7 @@ def classified_names(sessions: DataFrame, rules: MuscleRules) -> DataFrame:
 
 def keyword_usage(sessions: DataFrame, rules: MuscleRules) -> DataFrame:
     """For each keyword rule, the names that it matches, decides and loses, and any rule that shadows it."""
-    names = materialize(
-        sessions.groupBy(or_blank("exercise_name").alias("exercise_name")).agg(F.count("*").alias("sessions"))
-    )
+    names = materialize(name_counts(sessions))
     won = F.col("priority") == F.col("rule.priority")
     counts = {
         "names_matched": F.count("*"),

@@ -1,24 +1,27 @@
 """The feature table: every dated session with 16 features that look only backwards."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftcast.features.definitions import (
-    LOOK_BACK_COLUMNS,
     LOOK_BACK_SESSIONS,
     SESSIONS_FOR_TREND,
     clock_features,
     dated_sessions,
     history_features,
+    is_complete,
+    session_facts,
 )
 from liftcast.features.muscles import MuscleRules
-from liftcast.features.workload import DAY_KEY, daily_totals, with_calendar_features
+from liftcast.features.workload import daily_totals, with_calendar_features
 from liftcast.functions.numbers import sum_kg
 from liftcast.functions.text import or_blank, or_zero
-from liftcast.operators.joins import lookup
+from liftcast.ingest.documents import merge_into_sessions
+from liftcast.operators.joins import having_keys, lacking_keys, lookup
 from liftcast.operators.ordered import OrderedGroups, first_rows
 from liftcast.operators.skew import hot_values
-from liftcast.schemas import FEATURE_TABLE, FEATURES, HISTORY_KEY, HISTORY_ORDER
+from liftcast.runtime import materialize
+from liftcast.schemas import DAY_KEY, FEATURE_TABLE, HISTORY_KEY, HISTORY_ORDER
 
 
 def session_features(sessions: DataFrame, rules: MuscleRules) -> DataFrame:
@@ -39,9 +42,14 @@ def session_features(sessions: DataFrame, rules: MuscleRules) -> DataFrame:
     return features.withColumns(clock_features("start_time")).select(*FEATURE_TABLE.fieldNames())
 
 
-def is_complete() -> Column:
-    """Whether a row has all 16 features, which takes a mapped name and two earlier sessions of it."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
+def features_after_edits(earlier: DataFrame, workouts: DataFrame, rules: MuscleRules) -> DataFrame:
+    """All feature rows of the athletes in ``workouts``, once those are merged into the ``earlier`` rows.
+
+    An edit reaches the next five sessions of its exercise however much later they are, so no range of dates
+    bounds its effect and whole athletes are derived again.
+    """
+    merged = merge_into_sessions(having_keys(earlier, workouts, ["athlete_id"]), workouts)
+    return session_features(materialize(merged), rules)
 
 
 def earliest_features(sessions: DataFrame, rules: MuscleRules, count: int = 10) -> DataFrame:
@@ -99,23 +107,20 @@ def snapshot_summary(features: DataFrame, name: str) -> DataFrame:
 
 
 def _features_by_account(classified: DataFrame, order: list[str]) -> DataFrame:
-    history = Window.partitionBy(*HISTORY_KEY).orderBy(*order)
-    return with_calendar_features(classified).withColumns(_look_back(history))
+    with_calendar = with_calendar_features(classified).withColumn("facts", session_facts())
+    return _with_history_features(OrderedGroups(with_calendar, HISTORY_KEY, order))
 
 
 def _features_by_block(classified: DataFrame) -> DataFrame:
     """Histories are cut into blocks, and the calendar features are joined from the daily rollup."""
-    histories = OrderedGroups.of(classified, HISTORY_KEY, HISTORY_ORDER)
-    rows = histories.look_back(LOOK_BACK_SESSIONS, LOOK_BACK_COLUMNS, _look_back)
+    histories = OrderedGroups.of(classified.withColumn("facts", session_facts()), HISTORY_KEY, HISTORY_ORDER)
     days = with_calendar_features(daily_totals(classified, "muscle_group"))
     group = or_blank("muscle_group")
     calendar = days.withColumn("_group", group).drop("muscle_group", "sessions", "total_volume_kg")
-    return lookup(rows.withColumn("_group", group), calendar, [*DAY_KEY, "_group"]).drop("_group")
-
+    rows = _with_history_features(histories).withColumn("_group", group)
+    return lookup(rows, calendar, [*DAY_KEY, "_group"]).drop("_group")
 
-def _look_back(history: WindowSpec) -> dict[str, Column]:
-    def previous(column: str, back: int = 1) -> Column:
-        return F.lag(column, back).over(history)
 
-    volumes = [previous("total_volume_kg", back) for back in range(1, LOOK_BACK_SESSIONS + 1)]
-    return {"prev_session_start_time": previous("start_time")} | history_features("start_time", previous, volumes)
+def _with_history_features(histories: OrderedGroups) -> DataFrame:
+    rows = histories.look_back("facts", LOOK_BACK_SESSIONS, into="recent")
+    return rows.withColumns(history_features("recent", "start_time"))

@@ -16,8 +16,7 @@ from liftcast.features.definitions import (
 )
 from liftcast.features.muscles import MuscleRules
 from liftcast.functions.numbers import sum_kg, to_hundredths
-
-DAY_KEY = ["athlete_id", "workout_date"]
+from liftcast.schemas import DAY_KEY
 
 
 def daily_totals(dated: DataFrame, *by: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, DataType
 
-from liftcast.schemas import TEXT, struct_of
+from liftcast.schemas import FLAG, TEXT, struct_of
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -25,6 +25,11 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def plain_spelling(name: Column | str) -> Column:
+    """A name in lower case, without leading and trailing spaces."""
+    return F.trim(F.lower(name))
+
+
 def with_json(rows: DataFrame, name: str, text: Column | str, schema: DataType) -> DataFrame:
     """Add the column ``name``: ``text`` parsed as exactly one JSON value of ``schema``, or else null.
 
@@ -34,7 +39,7 @@ def with_json(rows: DataFrame, name: str, text: Column | str, schema: DataType)
     """
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        struct_of(values=ArrayType(schema), closed=BooleanType(), malformed=TEXT),
+        struct_of(values=ArrayType(schema), closed=FLAG, malformed=TEXT),
         _STRICT_JSON,
     )
     parsed = F.col(name)

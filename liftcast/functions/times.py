@@ -1,10 +1,13 @@
 """Time text and UTC calendar parts. Nothing here depends on the session's time zone."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+DAYS_PER_WEEK = 7
 
 # Group 1 is the wall clock and group 2 the offset, if there is one.
 _TIME_TEXT = (
@@ -28,6 +31,16 @@ def parse_instant(text: Column | str) -> Column:
     return parse_wall_clock(text) - F.coalesce(offset, hours(0))
 
 
+def wall_clock_literal(moment: datetime) -> Column:
+    """The clock reading of ``moment``, taken as UTC like a planned time."""
+    return F.lit(moment.replace(tzinfo=UTC))
+
+
+def utc_datetime(unix_micros: int | None) -> datetime | None:
+    """An instant that was collected as ``unix_micros``, as Spark would convert it to the machine's own zone."""
+    return None if unix_micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=unix_micros)
+
+
 def hours(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} HOURS")
 

@@ -10,7 +10,7 @@ from liftcast.functions.text import or_blank, or_empty, or_zero
 from liftcast.functions.times import parse_instant
 from liftcast.operators.joins import lacking_keys
 from liftcast.operators.ordered import OrderedGroups, earlier, first_rows, later, so_far
-from liftcast.schemas import SESSIONS, WORKOUT_KEY
+from liftcast.schemas import DOCUMENT_KEY, SESSIONS, WORKOUT_KEY
 
 
 def sum_over(array: Column | str, amount: Callable[[Column], Column]) -> Column:
@@ -45,7 +45,23 @@ def unrounded_volume(sets: Column | str) -> Column:
 
 def current_documents(workouts: DataFrame) -> DataFrame:
     """The latest fetch of each workout, once."""
-    return first_rows(workouts, ["athlete_id", "id"], [F.desc("fetched_at")])
+    return first_rows(workouts, DOCUMENT_KEY, [F.desc("fetched_at")])
+
+
+def outlines(workouts: DataFrame) -> DataFrame:
+    """Each document's texts as they are, with counts and the heaviest weight in place of its entries."""
+    heaviest = F.transform("exercises", lambda entry: F.array_max(entry["sets"]["weight_kg"]))
+    return workouts.select(
+        *DOCUMENT_KEY,
+        "fetched_at",
+        "title",
+        "description",
+        "start_time",
+        "updated_at",
+        F.array_size("exercises").cast("long").alias("exercise_count"),
+        set_count().alias("set_count"),
+        F.array_max(heaviest).alias("max_weight_kg"),
+    )
 
 
 def flatten(workouts: DataFrame, *carried: str) -> DataFrame:

@@ -31,9 +31,10 @@ OUTLINE = struct_of(
 
 
 def parse_pages(pages: DataFrame, document: DataType = DOCUMENT) -> DataFrame:
-    """Each stored page once, with its ``page_count`` and ``workouts``, or the ``fault`` that makes it bad.
+    """Each stored page once, with ``page_count``, ``workouts`` and how many ``documents``, or else a ``fault``.
 
-    ``document`` is the schema that workouts are read with; as a string type it keeps their JSON text.
+    ``document`` is the schema that workouts are read with; as a string type it keeps their JSON text. Copies
+    are dropped after parsing, so that only what that schema keeps of a body is shuffled.
     """
     status = F.col("http_status")
     answered = F.when(status == HTTP_OK, F.col("body"))
@@ -43,8 +44,13 @@ def parse_pages(pages: DataFrame, document: DataType = DOCUMENT) -> DataFrame:
         .when(status != HTTP_OK, F.format_string("refused with status %d", status))
         .when(F.col("page").isNull(), "malformed body")
     )
-    parsed = with_json(first_rows(pages, PAGE_KEY, ["http_status"]), "page", answered, schema)
-    return parsed.select(*PAGE_KEY, fault.alias("fault"), "page.page_count", "page.workouts")
+    parsed = with_json(pages, "page", answered, schema).select(*PAGE_KEY, fault.alias("fault"), "page.*")
+    return first_rows(parsed.withColumn("documents", or_zero(F.array_size("workouts"))), PAGE_KEY, ["fault"])
+
+
+def summarise_pages(pages: DataFrame) -> DataFrame:
+    """Parsed pages without their workouts, which is enough to audit an export."""
+    return parse_pages(pages, ID_ONLY).drop("workouts")
 
 
 def faulty_pages(pages: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -69,11 +75,10 @@ def listed_workouts(parsed: DataFrame) -> DataFrame:
 
 def audit_exports(parsed: DataFrame) -> DataFrame:
     """One row per export: its page and document counts, and whether it is ``complete`` and ``usable``."""
-    sizes = parsed.select(*PAGE_KEY, "fault", or_zero(F.array_size("workouts")).alias("documents"))
     is_announced = F.col("page_no").between(1, F.col("expected_pages"))
     complete = F.count_if(_is_good() & is_announced).eqNullSafe(F.col("expected_pages"))
     return (
-        lookup(sizes, announced_pages(parsed), EXPORT_KEY)
+        lookup(parsed, announced_pages(parsed), EXPORT_KEY)
         .groupBy(*EXPORT_KEY, "expected_pages")
         .agg(
             F.count_if(_is_good()).alias("good_pages"),
@@ -112,6 +117,11 @@ def documents_of(pages: DataFrame, exports: DataFrame, document: DataType = DOCU
     return _documents(parse_pages(_pages_of(pages, exports), document))
 
 
+def workouts_of(pages: DataFrame, exports: DataFrame) -> DataFrame:
+    """The documents that the given exports list, as rows of the workout table."""
+    return documents_of(pages, exports).select("athlete_id", "document.*", F.col("exported_at").alias("fetched_at"))
+
+
 def completeness_report(pages: DataFrame) -> DataFrame:
     """Audit every export for failed or missing pages and repeated workouts, and mark those in use."""
     parsed = materialize(parse_pages(pages, ID_ONLY))

@@ -27,27 +27,45 @@ _MERGE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.max: F.greatest, F.min:
 
 @dataclass(frozen=True)
 class Running:
-    """``F.sum``, ``F.max`` or ``F.min`` of a value over one side of each row; null where that is empty."""
+    """``F.sum``, ``F.max`` or ``F.min`` of a value from one end of the group; null where that covers no value.
+
+    It runs to ``reach`` rows past the current one, and from the far end if it ``looks_ahead``.
+    """
 
     aggregate: Aggregate
     value: Column | str
+    reach: int
     looks_ahead: bool = False
-    includes_row: bool = False
+
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        # Spark recomputes frames that are open only at the end for every row, so look ahead by reversing the order.
+        direction = F.desc if self.looks_ahead else F.asc
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, self.reach))
+
+    @property
+    def covers_group(self) -> bool:
+        return self.reach == Window.unboundedFollowing
 
 
 def earlier(aggregate: Aggregate, value: Column | str) -> Running:
     """Over the rows before this one."""
-    return Running(aggregate, value)
+    return Running(aggregate, value, reach=-1)
 
 
 def so_far(aggregate: Aggregate, value: Column | str) -> Running:
     """Over this row and those before it."""
-    return Running(aggregate, value, includes_row=True)
+    return Running(aggregate, value, reach=0)
 
 
 def later(aggregate: Aggregate, value: Column | str) -> Running:
-    """Over the rows after this one."""
-    return Running(aggregate, value, looks_ahead=True)
+    """Over the rows after this one. Rows that tie with it may count both as earlier and as later."""
+    return Running(aggregate, value, reach=-1, looks_ahead=True)
+
+
+def overall(aggregate: Aggregate, value: Column | str) -> Running:
+    """Over the whole group."""
+    return Running(aggregate, value, reach=Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -86,35 +104,36 @@ class OrderedGroups:
 
     def scan(self, **columns: Running) -> Self:
         """Add running aggregates. A further ``scan`` may build on them without another shuffle."""
-        within = {
-            name: spec.aggregate(spec.value).over(
-                _one_side(self._partition, self.order, spec.looks_ahead, spec.includes_row)
-            )
-            for name, spec in columns.items()
-        }
+        within = {name: spec.over(self._partition, self.order) for name, spec in columns.items()}
         scanned = self.frame.withColumns(within)
         if not self.is_split:
             return replace(self, frame=scanned)
 
+        def completed(name: str, spec: Running) -> Column:
+            merge = F.coalesce if spec.covers_group else _MERGE[spec.aggregate]
+            return merge(F.col(f"_blocks_{name}"), F.col(name))
+
         # One row per block, and there are at most twice as many blocks as cut points.
-        outside = F.broadcast(self._other_blocks(columns))
-        merged = {
-            name: _MERGE[spec.aggregate](F.col(name), F.col(f"_outside_{name}"))
-            for name, spec in columns.items()
-        }
-        whole = scanned.join(outside, _BLOCK, "left").withColumns(merged)
+        joined = scanned.join(F.broadcast(self._over_blocks(columns)), _BLOCK, "left")
+        whole = joined.withColumns({name: completed(name, spec) for name, spec in columns.items()})
         return replace(self, frame=whole.select(*scanned.columns))
 
-    def look_back(
-        self, depth: int, reads: Sequence[str], derive: Callable[[WindowSpec], dict[str, Column]]
-    ) -> DataFrame:
-        """Add window columns that need only the columns ``reads`` of up to ``depth`` preceding rows."""
+    def look_back(self, column: str, depth: int, into: str) -> DataFrame:
+        """Add the array ``into``: the ``depth`` latest non-null values of ``column`` before each row.
+
+        They come newest first, and are null beyond the start of the group.
+        """
+
+        def preceding(window: WindowSpec) -> Column:
+            lags = [F.expr(f"lag({column}, {back}) IGNORE NULLS") for back in range(1, depth + 1)]
+            return F.array(*[lag.over(window) for lag in lags])
+
         if not self.is_split:
-            return self.frame.withColumns(derive(Window.partitionBy(*self.keys).orderBy(*self.order)))
-        borrowed = self._rows_before_blocks(depth, reads).withColumn(_BORROWED, F.lit(True))
+            return self.frame.withColumn(into, preceding(Window.partitionBy(*self.keys).orderBy(*self.order)))
+        borrowed = self._rows_before_blocks(column, depth).withColumn(_BORROWED, F.lit(True))
         padded = self.frame.withColumn(_BORROWED, F.lit(False)).unionByName(borrowed, allowMissingColumns=True)
         window = Window.partitionBy(*self._partition).orderBy(F.desc(_BORROWED), *self.order)
-        return padded.withColumns(derive(window)).where(~F.col(_BORROWED)).drop(_BLOCK, _BORROWED)
+        return padded.withColumn(into, preceding(window)).where(~F.col(_BORROWED)).drop(_BLOCK, _BORROWED)
 
     @property
     def _partition(self) -> list[str]:
@@ -124,30 +143,30 @@ class OrderedGroups:
     def _split_rows(self) -> DataFrame:
         return self.frame.where(F.col(_BLOCK).isNotNull())
 
-    def _other_blocks(self, columns: dict[str, Running]) -> DataFrame:
-        """For each block, every aggregate over the whole blocks on its side."""
+    def _over_blocks(self, columns: dict[str, Running]) -> DataFrame:
+        """For each block, every aggregate over the blocks that it covers in full."""
         totals = self._split_rows.groupBy(*self._partition).agg(
             *[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()]
         )
-        outside = [
-            spec.aggregate(name).over(_one_side(self.keys, [_BLOCK], spec.looks_ahead)).alias(f"_outside_{name}")
-            for name, spec in columns.items()
-        ]
-        return totals.select(_BLOCK, *outside)
-
-    def _rows_before_blocks(self, depth: int, reads: Sequence[str]) -> DataFrame:
-        """For each block, the ``depth`` rows that precede it, which may lie in several short blocks."""
-        row = F.struct(*self.order, *[name for name in reads if name not in self.order])
+
+        def across(name: str, spec: Running) -> Column:
+            whole_blocks = replace(spec, value=name, reach=spec.reach if spec.covers_group else -1)
+            return whole_blocks.over(self.keys, [_BLOCK]).alias(f"_blocks_{name}")
+
+        return totals.select(_BLOCK, *[across(name, spec) for name, spec in columns.items()])
+
+    def _rows_before_blocks(self, column: str, depth: int) -> DataFrame:
+        """For each block, the last ``depth`` rows with a value before it, which may lie in several blocks."""
+        newest_first = [F.isnull(column), *map(F.desc, self.order)]
+        valued = F.collect_list(F.when(F.isnotnull(column), F.struct(*self.order, column)))
         tails = (
-            first_rows(self._split_rows, self._partition, [F.desc(name) for name in self.order], depth)
+            first_rows(self._split_rows, self._partition, newest_first, depth)
             .groupBy(*self._partition)
-            .agg(F.collect_list(row).alias("_tail"))
-        )
-        blocks_before = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(-depth, -1)
-        newest_first = F.sort_array(F.flatten(F.collect_list("_tail").over(blocks_before)), asc=False)
-        return tails.withColumn("_tail", F.slice(newest_first, 1, depth)).select(
-            *self._partition, F.inline("_tail")
+            .agg(F.when(F.count(column) > 0, valued).alias("_tail"))
         )
+        before = OrderedGroups(tails, self.keys, [_BLOCK]).look_back("_tail", depth, into="_tails")
+        latest = F.slice(F.sort_array(F.flatten(F.array_compact("_tails")), asc=False), 1, depth)
+        return before.select(*self._partition, F.inline(latest))
 
 
 def first_rows(
@@ -167,15 +186,6 @@ def first_rows(
     return kept if place else kept.drop(number)
 
 
-def _one_side(
-    partition: Sequence[str], order: Sequence[str], looks_ahead: bool, includes_row: bool = False
-) -> WindowSpec:
-    # Spark recomputes frames that are open at the end for every row, so look ahead by reversing the order.
-    direction = F.desc if looks_ahead else F.asc
-    window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, 0 if includes_row else -1)
-
-
 def _with_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: float
 ) -> DataFrame | None:

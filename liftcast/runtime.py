@@ -1,16 +1,23 @@
 """Session settings, scratch space and lineage cuts that survive the loss of executors."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from liftcast.sources.files import Location
 
+Item, Result = TypeVar("Item"), TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CONCURRENT_JOBS = 4
 
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +36,7 @@ def session_builder(name: str = "liftcast") -> SparkSession.Builder:
         SparkSession.builder.appName(name)
         .config(map=JOB_SETTINGS)
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
@@ -77,3 +85,15 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Tasks for work that is heavy for its bytes: enough to keep them small and to use every core."""
+    return max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
+def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark jobs side by side, so that one uses the cluster while another waits for a stage."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [job.result() for job in running]

@@ -6,6 +6,7 @@ exercise name. *Volume* is weight times reps, summed over sets.
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -18,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-DATE, INSTANT = DateType(), TimestampType()
+DATE, INSTANT, FLAG = DateType(), TimestampType(), BooleanType()
 
 
 def struct_of(*parents: StructType, **fields: DataType) -> StructType:
@@ -99,10 +100,15 @@ LABEL = "total_volume_kg"
 FEATURES = MODEL_INPUT.fieldNames()
 CATEGORICAL_FEATURES = ["muscle_group", "day_of_week"]
 NUMERIC_FEATURES = [name for name in FEATURES if name not in CATEGORICAL_FEATURES]
+VARIABLES = [LABEL, *NUMERIC_FEATURES]
 
+DOCUMENT_KEY = ["athlete_id", "id"]
 WORKOUT_KEY = ["athlete_id", "workout_id"]
 SESSION_KEY = [*WORKOUT_KEY, "exercise_pos"]
+SESSION_OUTLINE = [*SESSION_KEY, "exercise_name", "start_time", LABEL]
 HISTORY_KEY = ["athlete_id", "exercise_name"]
 HISTORY_ORDER = ["start_time", "workout_id", "exercise_pos"]
+DAY_KEY = ["athlete_id", "workout_date"]
+REQUEST_IDS = ["request_id", *HISTORY_KEY]
 EXPORT_KEY = ["athlete_id", "exported_at"]
 PAGE_KEY = [*EXPORT_KEY, "page_no"]

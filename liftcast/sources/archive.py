@@ -1,12 +1,13 @@
 """The raw archive: untouched workout documents as JSON lines, one snapshot per ingest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftcast.schemas import DOCUMENT, WORKOUTS
+from liftcast.schemas import DOCUMENT, INSTANT, LONG, struct_of
 from liftcast.sources.versions import Version, VersionedTable
 
+_LINE = struct_of(athlete_id=LONG, fetched_at=INSTANT, workout=DOCUMENT)
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -15,28 +16,30 @@ _JSON_OPTIONS = {
 
 
 class RawArchive(VersionedTable):
-    """Snapshots named ``workouts_YYYYMMDD_HHMMSS``. Each line is a document with its athlete and fetch time."""
+    """Snapshots named ``workouts_YYYYMMDD_HHMMSS``. A line holds ``athlete_id``, ``fetched_at`` and ``workout``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, "workouts")
 
     def add_workouts(self, workouts: DataFrame, run_id: str | None = None) -> Version | None:
         """Archive typed documents. Nothing is written if there are none."""
-        line = F.to_json(F.struct(*WORKOUTS.fieldNames()), _JSON_OPTIONS)
-        return None if workouts.isEmpty() else self.publish(workouts.select(line.alias("line")), run_id=run_id)
+        if workouts.isEmpty():
+            return None
+        document = F.to_json(F.struct(*DOCUMENT.fieldNames()), _JSON_OPTIONS)
+        return self.publish(workouts.select(_line("fetched_at", document)), run_id=run_id)
 
     def add_listed(self, listed: DataFrame, run_id: str | None = None) -> Version:
         """Archive documents from their JSON text, so that fields outside the declared schema are kept too."""
-        origin = F.to_json(F.struct("athlete_id", F.col("exported_at").alias("fetched_at")), _JSON_OPTIONS)
-        document = F.nullif(F.col("document"), F.lit("{}"))
-        spliced = F.concat(F.rtrim(origin, F.lit("}")), F.lit(","), F.substr(document, F.lit(2)))
-        return self.publish(listed.select(F.coalesce(spliced, origin).alias("line")), run_id=run_id)
+        # JSON allows raw line breaks only between tokens, where a blank means the same.
+        one_line = F.replace(F.coalesce("document", F.lit("null")), F.lit("\n"), F.lit(" "))
+        return self.publish(listed.select(_line("exported_at", one_line)), run_id=run_id)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.text(path)
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(WORKOUTS).options(**_JSON_OPTIONS, lineSep="\n").json(path)
+    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        lines = self.spark.read.schema(_LINE).options(**_JSON_OPTIONS, lineSep="\n").json(paths)
+        return lines.select("athlete_id", "workout.*", "fetched_at")
 
 
 def read_document_arrays(spark: SparkSession, path: str, athlete_id: int) -> DataFrame:
@@ -47,3 +50,8 @@ def read_document_arrays(spark: SparkSession, path: str, athlete_id: int) -> Dat
         *DOCUMENT.fieldNames(),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
     )
+
+
+def _line(fetched_at: str, document: Column) -> Column:
+    origin = F.to_json(F.struct("athlete_id", F.col(fetched_at).alias("fetched_at")), _JSON_OPTIONS)
+    return F.concat(F.rtrim(origin, F.lit("}")), F.lit(',"workout":'), document, F.lit("}")).alias("line")

@@ -45,8 +45,8 @@ class SessionCsv(VersionedTable):
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(paths)
 
 
 def parse_session_files(files: DataFrame) -> DataFrame:
@@ -89,19 +89,16 @@ def parse_session_files(files: DataFrame) -> DataFrame:
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnull("fault")).drop("fault", "record")
+    """The good records as sessions, placed in their workouts in file order. No group outgrows one file."""
+    in_workout = Window.partitionBy("file_id", "workout_id").orderBy("record_no")
+    placed = parsed.where(F.isnull("fault")).withColumn("exercise_pos", F.row_number().over(in_workout) - 1)
+    return placed.select("file_id", *SESSIONS.fieldNames())
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("fault")).select("file_id", "athlete_id", "record_no", "fault", "record")
 
 
-def records_as_sessions(records: DataFrame) -> DataFrame:
-    """Good records as rows of the session table. A group here is at most one file, which was one row."""
-    in_workout = Window.partitionBy("file_id", "workout_id").orderBy("record_no")
-    return records.withColumn("exercise_pos", F.row_number().over(in_workout) - 1).select(*SESSIONS.fieldNames())
-
-
 def read_session_files(spark: SparkSession, path: str, athlete_id: int) -> DataFrame:
     """One athlete's CSV files as rows for ``parse_session_files``."""
     return spark.read.text(path, wholetext=True).select(

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from liftcast import schemas
 from liftcast.features.muscles import MuscleRules
 from liftcast.runtime import configure
+from liftcast.sources.archive import RawArchive
 from liftcast.sources.files import Location
 from liftcast.sources.session_csv import SessionCsv
-from liftcast.sources.versions import VersionedTable
+from liftcast.sources.versions import AppendLog, VersionedTable, session_table
 
 TABLE_SCHEMAS = {
+    "accounts": schemas.ACCOUNTS,
     "exercise_sessions": schemas.SESSIONS,
     "workouts": schemas.WORKOUTS,
     "workout_pages": schemas.PAGES,
@@ -43,7 +45,16 @@ def read_input(spark: SparkSession, location: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS[name]
     if not Location(configure(spark), location).exists():
         raise FileNotFoundError(f"No {name} table at {location}")
-    for published in (VersionedTable(spark, location, name), SessionCsv(spark, location)):
+    for published in _stores_of(spark, location, name):
         if published.exists():
             return published.read().select(*schema.fieldNames())
     return spark.read.schema(schema).parquet(location)
+
+
+def _stores_of(spark: SparkSession, location: str, name: str) -> list[VersionedTable | AppendLog]:
+    """The forms in which jobs publish the table ``name``."""
+    if name == "exercise_sessions":
+        return [session_table(spark, location), SessionCsv(spark, location)]
+    if name == "workouts":
+        return [RawArchive(spark, location)]
+    return [AppendLog(spark, location, name)]

@@ -6,18 +6,27 @@ that is left to the retention rules of the storage.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from liftcast.operators.joins import lacking_keys, lookup
+from liftcast.operators.reports import named, small_table
+from liftcast.schemas import FLAG, INT, struct_of
 from liftcast.sources.files import Location
 
 FINISHED_MARKER = "_FINISHED"
+# After this many upserts in a row, the next one writes the table out in full.
+MAX_PATCHES = 16
+
 _STAMP = "%Y%m%d_%H%M%S"
+_PATCH_COLUMNS = struct_of(_patch=INT, _removal=FLAG)
 
 
 class NoFinishedVersion(FileNotFoundError):
@@ -48,9 +57,13 @@ class VersionStore:
         """The finished versions, greatest name first."""
         return filter(None, map(self._finished, reversed(self._names())))
 
+    def latest(self) -> Version | None:
+        """The finished version with the greatest name, whenever it was written."""
+        return next(self.versions(), None)
+
     def version(self, name: str | None = None) -> Version:
-        """The named version, or the finished one with the greatest name."""
-        found = self._finished(name) if name else next(self.versions(), None)
+        """The named or the latest version, which must exist."""
+        found = self._finished(name) if name else self.latest()
         if found is None:
             raise NoFinishedVersion(f"No finished version of {name or self.kind} in {self.root}")
         return found
@@ -65,17 +78,20 @@ class VersionStore:
         self, write: Callable[[str], dict[str, Any]], name: str | None = None, run_id: str | None = None
     ) -> Version:
         """Let ``write`` fill a new folder, then finish it with the facts that ``write`` returns."""
-        name = name or self.next_name()
+        name = name or self._next_name()
         if not self._name_pattern.fullmatch(name):
             raise ValueError(f"A version is named {self.kind}_YYYYMMDD_HHMMSS, not {name}")
-        path = f"{self.root}/{name}"
+        path = self.path_of(name)
         if Location(self.spark, path).exists():
             raise FileExistsError(f"{path} exists, and versions are never overwritten")
         facts = {**write(path), "run_id": run_id}
         Location(self.spark, f"{path}/{FINISHED_MARKER}").write_json(facts)
         return self.version(name)
 
-    def next_name(self) -> str:
+    def path_of(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _next_name(self) -> str:
         """The name for the current time, moved past any existing name so that names sort in write order."""
         moment = datetime.now(UTC)
         if names := self._names():
@@ -88,47 +104,112 @@ class VersionStore:
         return list(filter(self._name_pattern.fullmatch, names))
 
     def _finished(self, name: str) -> Version | None:
-        marker = Location(self.spark, f"{self.root}/{name}/{FINISHED_MARKER}")
-        return Version(name, f"{self.root}/{name}", marker.read_json()) if marker.exists() else None
+        marker = Location(self.spark, f"{self.path_of(name)}/{FINISHED_MARKER}")
+        return Version(name, self.path_of(name), marker.read_json()) if marker.exists() else None
 
 
 class VersionedTable(VersionStore):
-    """A store whose versions are full copies of one table, as Parquet unless a subclass says otherwise."""
+    """A store whose versions are states of one table, as Parquet unless a subclass says otherwise.
+
+    ``publish`` writes a state in full. ``upsert`` writes a *patch* of only the keys that changed, whose fact
+    ``builds_on`` names the earlier versions that it still needs.
+    """
 
     def publish(
-        self,
-        rows: DataFrame,
-        name: str | None = None,
-        run_id: str | None = None,
-        facts: Callable[[], dict[str, Any]] = dict,
+        self, rows: DataFrame, name: str | None = None, run_id: str | None = None, **measures: Column
     ) -> Version:
         """Replace the table's content with ``rows``, unless the run ``run_id`` has already done so.
 
-        ``facts`` is called once the rows are written, and its answer is kept with the version.
+        The number of ``rows`` and any other ``measures`` are aggregated while writing, and kept as facts.
         """
+        observation = Observation()
+        observed = rows.observe(observation, F.count("*").alias("rows"), *named(measures))
+        return self.version_of_run(run_id) or self._store(observed, name, run_id, lambda: observation.get)
 
-        def write(path: str) -> dict[str, Any]:
-            self._write(rows, path)
-            return {**facts(), "schema": rows.schema.jsonValue()}
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], run_id: str, remove: DataFrame | None = None
+    ) -> Version:
+        """Let ``rows`` replace all stored rows of their keys, and drop the stored rows of the keys in ``remove``.
 
-        return self.version_of_run(run_id) or self.create(write, name, run_id)
+        Keys are never null. Repeating the latest ``run_id``, as a restarted stream does, changes nothing.
+        """
+        latest = self.latest()
+        if latest is None:
+            return self._store(rows, run_id=run_id)
+        if latest.facts["run_id"] == run_id:
+            return latest
+        patch = rows.withColumn("_removal", F.lit(False))
+        if remove is not None:
+            patch = patch.unionByName(remove.select(*keys, F.lit(True).alias("_removal")), allowMissingColumns=True)
+        builds_on = [*latest.facts.get("builds_on", []), latest.name]
+        if len(builds_on) > MAX_PATCHES or latest.facts.get("keys", list(keys)) != list(keys):
+            return self._store(rows.unionByName(lacking_keys(self.read(latest.name), patch, keys)), run_id=run_id)
+        facts = {"builds_on": builds_on, "keys": list(keys), "schema": rows.schema.jsonValue()}
+        return self._store(patch.withColumn("_patch", F.lit(len(builds_on))), run_id=run_id, facts=lambda: facts)
 
     def read(self, name: str | None = None) -> DataFrame:
         """The rows of the named or latest version, with the schema that they were written with."""
         version = self.version(name)
-        return self._read(version.path, StructType.fromJson(version.facts["schema"]))
+        schema = StructType.fromJson(version.facts["schema"])
+        full, *patches = map(self.path_of, [*version.facts.get("builds_on", []), version.name])
+        rows = self._read([full], schema)
+        if not patches:
+            return rows
+        keys = version.facts["keys"]
+        changes = self._read(patches, struct_of(schema, _PATCH_COLUMNS))
+        last_change = changes.groupBy(*keys).agg(F.max("_patch").alias("_patch"))
+        changed = lookup(changes.where(~F.col("_removal")), last_change, [*keys, "_patch"], "left_semi")
+        return lookup(rows, last_change, keys, "left_anti").unionByName(changed.select(*rows.columns))
+
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The latest rows, or none of ``schema`` before the first version."""
+        return self.read() if self.latest() else small_table(self.spark, [], schema)
+
+    def _store(
+        self,
+        rows: DataFrame,
+        name: str | None = None,
+        run_id: str | None = None,
+        facts: Callable[[], dict[str, Any]] = dict,
+    ) -> Version:
+        def write(path: str) -> dict[str, Any]:
+            self._write(rows, path)
+            return {"schema": rows.schema.jsonValue(), **facts()}
 
-    def replace(self, rows: DataFrame, run_id: str | None = None) -> DataFrame:
-        """Publish ``rows`` and return what the table then holds."""
-        return self.read(self.publish(rows, run_id=run_id).name)
+        return self.create(write, name, run_id)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
+    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+class AppendLog(VersionStore):
+    """A table that only grows: its content is all finished versions together."""
+
+    def append(self, rows: DataFrame, run_id: str) -> Version:
+        """Add ``rows``. Repeating the latest ``run_id``, as a restarted stream does, adds nothing."""
+
+        def write(path: str) -> dict[str, Any]:
+            rows.write.parquet(path)
+            return {"schema": rows.schema.jsonValue()}
+
+        latest = self.latest()
+        return latest if latest and latest.facts["run_id"] == run_id else self.create(write, run_id=run_id)
+
+    def read(self, since: str = "") -> DataFrame:
+        """All rows, or only those added by the version ``since`` and later ones."""
+        schema = StructType.fromJson(self.version().facts["schema"])
+        wanted = takewhile(lambda version: version.name >= since, self.versions())
+        return self.spark.read.schema(schema).parquet(*[version.path for version in wanted])
 
 
 def feature_store(spark: SparkSession, root: str) -> VersionedTable:
     """The feature snapshots under ``root``."""
     return VersionedTable(spark, root, "features")
+
+
+def session_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The Parquet session table under ``root``."""
+    return VersionedTable(spark, root, "exercise_sessions")
