@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftcast.functions.columns import or_blank, or_zero
 from liftcast.functions.numbers import to_hundredths, to_kg
-from liftcast.functions.text import or_blank
 from liftcast.functions.times import days_between, utc_date, utc_hour, utc_weekday
 from liftcast.schemas import FEATURES
 
@@ -75,30 +75,22 @@ def calendar_features(
     """The features that follow from the athlete's training on the preceding dates.
 
     Each argument measures a given number of those dates: in hundredths the whole ``volume`` and the
-    ``muscle_volume`` of the row's own group, and as a union of ``date_bit`` the ``dates`` trained on. A null
-    measure counts as 0, and unmapped exercises do not form a muscle group.
+    ``muscle_volume`` of the row's own group, and how many ``dates`` were trained on. A null measure counts as 0,
+    and unmapped exercises do not form a muscle group.
     """
 
     def kg(hundredths: Column) -> Column:
-        return F.coalesce(to_kg(hundredths), F.lit(0.0))
-
-    def count(bits: Column) -> Column:
-        return F.coalesce(F.bit_count(bits), F.lit(0)).cast("long")
+        return or_zero(to_kg(hundredths))
 
     return {
         "rolling_7d_volume_same_muscle": kg(F.when(F.isnotnull("muscle_group"), muscle_volume(WEEK_DATES))),
         "rolling_7d_total_volume": kg(volume(WEEK_DATES)),
         "rolling_28d_total_volume": kg(volume(FOUR_WEEK_DATES)),
-        "workouts_last_7d": count(dates(WEEK_DATES)),
-        "workouts_last_28d": count(dates(FOUR_WEEK_DATES)),
+        "workouts_last_7d": or_zero(dates(WEEK_DATES)).cast("long"),
+        "workouts_last_28d": or_zero(dates(FOUR_WEEK_DATES)).cast("long"),
     }
 
 
-def date_bit(day: Column) -> Column:
-    """One bit per day number, different for any 64 successive days: a set of dates that needs no memory."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, 64))
-
-
 def clock_features(start: Column | str) -> dict[str, Column]:
     return {"day_of_week": utc_weekday(start), "hour_of_day": utc_hour(start)}
 

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftcast.features.default_rules import CATALOGUE, KEYWORDS
-from liftcast.functions.text import or_blank, or_zero, sql_text
+from liftcast.functions.columns import computed_once, or_blank, or_zero
+from liftcast.functions.text import sql_text
 from liftcast.operators.joins import lookup
+from liftcast.operators.reports import small_table
 from liftcast.runtime import materialize
 from liftcast.schemas import EXACT_RULES, KEYWORD_RULES
 
@@ -38,10 +40,10 @@ class MuscleRules:
     @classmethod
     def default(cls, spark: SparkSession) -> Self:
         """The built-in rules for the standard exercise catalogue."""
-        exact = [(name, group) for group, names in CATALOGUE.items() for name in names]
-        ordered = [(keyword, group) for group, keywords in KEYWORDS.items() for keyword in keywords]
-        prioritised = [(priority, *rule) for priority, rule in enumerate(ordered, start=1)]
-        return cls(spark.createDataFrame(exact, EXACT_RULES), spark.createDataFrame(prioritised, KEYWORD_RULES))
+        exact = [dict(exercise_name=name, muscle_group=group) for group, names in CATALOGUE.items() for name in names]
+        ordered = [dict(keyword=word, muscle_group=group) for group, words in KEYWORDS.items() for word in words]
+        prioritised = [dict(rule, priority=priority) for priority, rule in enumerate(ordered, start=1)]
+        return cls(small_table(spark, exact, EXACT_RULES), small_table(spark, prioritised, KEYWORD_RULES))
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add the ``muscle_group`` of each row's ``exercise_name``."""
@@ -49,7 +51,7 @@ class MuscleRules:
             decided = self.explain(rows.select("exercise_name").distinct())
             return lookup(rows, decided.select("exercise_name", "muscle_group"), ["exercise_name"])
         lowered = rows.withColumn(_LOWERED, F.lower("exercise_name"))
-        return lowered.withColumn("muscle_group", self._inlined).drop(_LOWERED)
+        return lowered.withColumn("muscle_group", computed_once(self._inlined)).drop(_LOWERED)
 
     def explain(self, names: DataFrame) -> DataFrame:
         """To distinct names, add ``muscle_group``, ``matched_by`` and the deciding ``keyword`` and ``priority``."""

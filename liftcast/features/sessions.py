@@ -14,10 +14,10 @@ from liftcast.features.definitions import (
 )
 from liftcast.features.muscles import MuscleRules
 from liftcast.features.workload import daily_totals, with_calendar_features
+from liftcast.functions.columns import or_blank, or_zero
 from liftcast.functions.numbers import sum_kg
-from liftcast.functions.text import or_blank, or_zero
 from liftcast.ingest.documents import merge_into_sessions
-from liftcast.operators.joins import having_keys, lacking_keys, lookup
+from liftcast.operators.joins import having_keys, lookup
 from liftcast.operators.ordered import OrderedGroups, first_rows
 from liftcast.operators.skew import hot_values
 from liftcast.runtime import materialize

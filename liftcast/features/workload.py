@@ -7,13 +7,7 @@ however many sessions the account logs.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from liftcast.features.definitions import (
-    FOUR_WEEK_DATES,
-    WEEK_DATES,
-    calendar_features,
-    date_bit,
-    dated_sessions,
-)
+from liftcast.features.definitions import FOUR_WEEK_DATES, WEEK_DATES, calendar_features, dated_sessions
 from liftcast.features.muscles import MuscleRules
 from liftcast.functions.numbers import sum_kg, to_hundredths
 from liftcast.schemas import DAY_KEY
@@ -36,9 +30,11 @@ def with_calendar_features(rows: DataFrame) -> DataFrame:
     features = calendar_features(
         volume=lambda dates: F.sum("_hundredths").over(preceding(dates)),
         muscle_volume=lambda dates: F.sum("_hundredths").over(preceding(dates, "muscle_group")),
-        dates=lambda dates: F.bit_or("_date_bit").over(preceding(dates)),
+        dates=lambda dates: F.bit_count(F.bit_or("_date_bit").over(preceding(dates))),
     )
-    inputs = {"_day": day, "_hundredths": hundredths, "_date_bit": date_bit(day)}
+    # Any 64 successive days have different bits, so a union of bits is a set of dates that needs no memory.
+    date_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, 64))
+    inputs = {"_day": day, "_hundredths": hundredths, "_date_bit": date_bit}
     return rows.withColumns(inputs).withColumns(features).drop(*inputs)
 
 

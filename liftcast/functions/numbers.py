@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from liftcast.functions.columns import as_column
+
 TOLERANCE = 1e-9
 
 # Multiplying by 2^27 + 1 splits a double into two halves whose products are exact (Dekker, 1971).
@@ -28,11 +30,11 @@ def round_exact(value: Column, places: int) -> Column:
 
 def to_hundredths(kg: Column | str) -> Column:
     """Kilograms as whole hundredths, which doubles add exactly and in any order (below 9e13 kg)."""
-    return F.rint(_column(kg) * 100)
+    return F.rint(as_column(kg) * 100)
 
 
 def to_kg(hundredths: Column | str) -> Column:
-    return _column(hundredths) / 100
+    return as_column(hundredths) / 100
 
 
 def sum_kg(kg: Column | str) -> Column:
@@ -43,7 +45,3 @@ def sum_kg(kg: Column | str) -> Column:
 def snap_to_zero(value: Column) -> Column:
     """Zero for values that differ from it only by floating-point noise."""
     return F.when(F.abs(value) <= TOLERANCE, 0.0).otherwise(value)
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value

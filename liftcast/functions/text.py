@@ -1,28 +1,21 @@
-"""Defaults for absent values, and JSON parsing that accepts nothing but well-formed text."""
+"""Spellings, SQL literals, and JSON parsing that accepts nothing but well-formed text."""
+
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
-from liftcast.schemas import FLAG, TEXT, struct_of
+from liftcast.functions.columns import computed_once
+from liftcast.schemas import TEXT, struct_of
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
-
-
-def or_blank(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
-
-
-def or_empty(array: Column | str) -> Column:
-    return F.coalesce(array, F.array())
-
-
-def or_zero(number: Column | str) -> Column:
-    return F.coalesce(number, F.lit(0))
+# No text can know this key, and so none can close the envelope by itself.
+_END_MARK = uuid.uuid4().hex
 
 
 def plain_spelling(name: Column | str) -> Column:
@@ -34,19 +27,17 @@ def with_json(rows: DataFrame, name: str, text: Column | str, schema: DataType)
     """Add the column ``name``: ``text`` parsed as exactly one JSON value of ``schema``, or else null.
 
     On its own ``from_json`` keeps what it read before a cut and ignores whatever follows the value. Inside
-    an envelope, both show as damage to the envelope. The generator keeps later filters from each parsing
-    the text again.
+    an envelope, both show as damage to the envelope.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        struct_of(values=ArrayType(schema), closed=FLAG, malformed=TEXT),
+        F.concat(F.lit('{"parts":{"values":['), text, F.lit(f'],"{_END_MARK}":[]}}}}')),
+        struct_of(parts=MapType(TEXT, ArrayType(schema)), malformed=TEXT),
         _STRICT_JSON,
     )
-    parsed = F.col(name)
-    intact = parsed["closed"] & parsed["malformed"].isNull() & (F.array_size(parsed["values"]) == 1)
-    return rows.withColumn(name, F.explode(F.array(envelope))).withColumn(
-        name, F.when(intact, F.get(parsed["values"], 0))
-    )
+    parts, values = F.col(name)["parts"], F.col(name)["parts"]["values"]
+    is_intact = F.col(name)["malformed"].isNull() & (F.map_keys(parts) == F.lit(["values", _END_MARK]))
+    value = F.when(is_intact & (F.array_size(values) == 1), F.get(values, 0))
+    return rows.withColumn(name, computed_once(envelope)).withColumn(name, value)
 
 
 def sql_text(value: str) -> str:

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftcast.functions.columns import or_blank, or_empty, or_zero
 from liftcast.functions.numbers import round_exact
-from liftcast.functions.text import or_blank, or_empty, or_zero
 from liftcast.functions.times import parse_instant
 from liftcast.operators.joins import lacking_keys
 from liftcast.operators.ordered import OrderedGroups, earlier, first_rows, later, so_far

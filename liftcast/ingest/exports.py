@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from liftcast.functions.text import or_empty, or_zero, with_json
+from liftcast.functions.columns import or_empty, or_zero
+from liftcast.functions.text import with_json
 from liftcast.functions.times import parse_instant
 from liftcast.ingest.documents import exercise_count, set_count
 from liftcast.operators.joins import lookup

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftcast.functions.text import or_blank, or_empty, or_zero
+from liftcast.functions.columns import or_blank, or_empty, or_zero
 from liftcast.functions.times import parse_instant
 from liftcast.ingest.documents import exercise_count, sum_over
 from liftcast.schemas import WORKOUT_KEY

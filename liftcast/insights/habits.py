@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from liftcast.features.definitions import WEEK_DATES, dated_sessions
 from liftcast.features.muscles import MuscleRules
 from liftcast.features.workload import daily_totals
+from liftcast.functions.columns import or_blank, or_zero
 from liftcast.functions.numbers import sum_kg, to_hundredths, to_kg
-from liftcast.functions.text import or_blank, or_zero
 from liftcast.functions.times import DAYS_PER_WEEK, parse_instant, utc_date
 from liftcast.ingest.documents import current_documents
 from liftcast.operators.joins import lookup

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from liftcast.features.definitions import dated_sessions, named_sessions, weighted_sessions
+from liftcast.functions.columns import or_zero
 from liftcast.functions.numbers import snap_to_zero, to_hundredths, to_kg
-from liftcast.functions.text import or_zero, with_json
+from liftcast.functions.text import with_json
 from liftcast.functions.times import DAYS_PER_WEEK
 from liftcast.operators.joins import lookup
 from liftcast.operators.ordered import OrderedGroups, earlier, overall

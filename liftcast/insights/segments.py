@@ -20,9 +20,10 @@ def athlete_segments(sessions: DataFrame, rules: MuscleRules, segments: int = 5,
         .where(F.isnotnull("muscle_group"))
         .groupBy("athlete_id")
         .agg(F.count("*").alias("mapped_sessions"), F.array(*shares).cast("array<double>").alias("profile")),
-        athletes=F.count("*"),
+        differ=F.min("profile") < F.max("profile"),
     )
-    if measured["athletes"]:
+    # Spark's k-means needs at least two different points.
+    if measured["differ"]:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
         clustering = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment")
         assigned = clustering.fit(vectors).transform(vectors)

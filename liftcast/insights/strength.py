@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftcast.features.definitions import weighted_sessions
-from liftcast.functions.text import or_zero
+from liftcast.functions.columns import or_zero
 from liftcast.operators.joins import lookup
 from liftcast.runtime import materialize, materialize_measuring
 from liftcast.schemas import HISTORY_KEY

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from liftcast.features.definitions import dated_sessions, named_sessions
 from liftcast.features.muscles import MuscleRules
-from liftcast.functions.text import or_blank, or_zero, plain_spelling
+from liftcast.functions.columns import or_blank, or_zero
+from liftcast.functions.text import plain_spelling
 from liftcast.functions.times import utc_date
 from liftcast.models.examples import HOLDOUT_DAYS
 from liftcast.operators.joins import lookup

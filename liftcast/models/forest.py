@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftcast.features.definitions import is_complete
+from liftcast.functions.columns import named
 from liftcast.models.encoding import INPUT_VECTOR, Encoding
 from liftcast.models.examples import Examples
 from liftcast.models.metrics import NAIVE_FORECAST, error_measures, holdout_measures
-from liftcast.operators.reports import named
 from liftcast.schemas import FEATURES, LABEL
 
 PREDICTION = "prediction"

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftcast.functions.columns import as_column
 from liftcast.functions.numbers import round_exact
 from liftcast.operators.reports import aggregate_each
 from liftcast.schemas import LABEL
@@ -18,7 +19,7 @@ def error_measures(forecast: Column | str, label: str = LABEL) -> dict[str, Colu
 
     R² is null under two rows. For constant labels it is 1 if the forecast is perfect, and 0 if not.
     """
-    error = (F.col(forecast) if isinstance(forecast, str) else forecast) - F.col(label)
+    error = as_column(forecast) - F.col(label)
     mae, mean_square = F.avg(F.abs(error)), F.avg(error * error)
     r2 = (
         F.when(F.count(error) < 2, None)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftcast.features.muscles import MuscleRules, name_counts
-from liftcast.functions.text import or_zero
+from liftcast.functions.columns import or_zero
 from liftcast.operators.joins import lookup
 from liftcast.runtime import materialize_measuring
 

@@ -11,19 +11,20 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from liftcast.models.encoding import Encoding
 from liftcast.models.examples import HOLDOUT_DAYS, Examples
-from liftcast.models.forest import ForestSettings, VolumeModel
+from liftcast.models.forest import PREDICTION, ForestSettings, VolumeModel
 from liftcast.models.registry import ModelRegistry
 from liftcast.models.trees import TREES, Trees
 from liftcast.operators.joins import lookup
 from liftcast.operators.reports import small_table
 from liftcast.runtime import materialize, scratch_folder, task_count
 from liftcast.schemas import DATE, DOUBLE, FEATURES, LABEL, LONG, TEXT, struct_of
+from liftcast.sources.versions import VersionedTable
 
 MAX_ROWS_IN_TASK = 100_000
 
@@ -40,6 +41,10 @@ PERSONAL_METRICS = struct_of(
 PERSONAL_MODELS = struct_of(PERSONAL_METRICS, encoding=TEXT, trees=TREES)
 
 
+def personal_model_table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, root, "personal_models")
+
+
 def fit_personal_models(
     examples: Examples, settings: ForestSettings = ForestSettings(), max_rows_in_task: int = MAX_ROWS_IN_TASK
 ) -> DataFrame:
@@ -60,10 +65,32 @@ def fit_personal_models(
     return models if large.isEmpty() else models.union(_fit_large_accounts(examples, large, settings))
 
 
-def predict_with(saved: dict[str, Any], rows: pd.DataFrame) -> np.ndarray:
-    """The forecasts of one row of ``PERSONAL_MODELS`` for complete feature rows."""
-    encoding = Encoding.from_dict(json.loads(saved["encoding"]))
-    return Trees.from_dict(saved["trees"]).predict(encoding.matrix(rows))
+def score_personally(rows: DataFrame, models: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
+    """The complete rows of the athletes who have a model, each with that model's ``prediction``.
+
+    An athlete's rows are dealt into as many parts as their number needs, and each part gets a copy of the
+    model. The deal is stored, because a retried task could not repeat it.
+    """
+    drawn = materialize(rows.withColumn("draw", F.rand()))
+    parts = drawn.groupBy("athlete_id").agg(F.ceil(F.count("*") / max_rows_in_task).alias("parts"))
+    dealt = lookup(drawn, parts, ["athlete_id"]).withColumn("part", F.floor(F.col("draw") * F.col("parts")))
+    copies = (
+        models.where(F.isnotnull("encoding"))
+        .join(parts, "athlete_id")
+        .select("athlete_id", "encoding", "trees", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    )
+    columns, schema = rows.columns, struct_of(rows.schema, **{PREDICTION: DOUBLE}).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def score(part: pa.Table, model: pa.Table) -> pa.Table:
+        if not (part.num_rows and model.num_rows):
+            return arrow_schema.empty_table()
+        (saved,) = model.to_pylist()
+        inputs = Encoding.from_dict(json.loads(saved["encoding"])).matrix(part.select(FEATURES).to_pandas())
+        forecasts = Trees.from_dict(saved["trees"]).predict(inputs)
+        return pa.table([*part.select(columns).columns, forecasts], schema=arrow_schema)
+
+    return dealt.groupBy("athlete_id", "part").cogroup(copies.groupBy("athlete_id", "part")).applyInArrow(score, schema)
 
 
 def _fit_in_task(rows: pd.DataFrame, settings: ForestSettings) -> dict[str, Any]:

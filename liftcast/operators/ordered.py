@@ -7,6 +7,7 @@ the plan is the plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import starmap
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,8 +19,8 @@ from liftcast.runtime import materialize
 
 Aggregate = Callable[[Column | str], Column]
 
-_BLOCK = "_block"
-_BORROWED = "_borrowed"
+_GROUP, _HOT, _BLOCK, _BORROWED = "_group_hash", "_is_hot", "_block", "_borrowed"
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # How two partial results of an aggregate combine. Either may be null.
 _MERGE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.max: F.greatest, F.min: F.least}
@@ -96,7 +97,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_BLOCK)
+        return self.frame.drop(_HOT, _BLOCK)
 
     def numbered(self, name: str) -> Self:
         """Number each group's rows from 1."""
@@ -114,7 +115,8 @@ class OrderedGroups:
             return merge(F.col(f"_blocks_{name}"), F.col(name))
 
         # One row per block, and there are at most twice as many blocks as cut points.
-        joined = scanned.join(F.broadcast(self._over_blocks(columns)), _BLOCK, "left")
+        blocks = F.broadcast(self._over_blocks(columns))
+        joined = scanned.join(blocks, F.struct(*self._partition) == F.col("_partition"), "left")
         whole = joined.withColumns({name: completed(name, spec) for name, spec in columns.items()})
         return replace(self, frame=whole.select(*scanned.columns))
 
@@ -133,7 +135,7 @@ class OrderedGroups:
         borrowed = self._rows_before_blocks(column, depth).withColumn(_BORROWED, F.lit(True))
         padded = self.frame.withColumn(_BORROWED, F.lit(False)).unionByName(borrowed, allowMissingColumns=True)
         window = Window.partitionBy(*self._partition).orderBy(F.desc(_BORROWED), *self.order)
-        return padded.withColumn(into, preceding(window)).where(~F.col(_BORROWED)).drop(_BLOCK, _BORROWED)
+        return padded.withColumn(into, preceding(window)).where(~F.col(_BORROWED)).drop(_HOT, _BLOCK, _BORROWED)
 
     @property
     def _partition(self) -> list[str]:
@@ -141,7 +143,7 @@ class OrderedGroups:
 
     @property
     def _split_rows(self) -> DataFrame:
-        return self.frame.where(F.col(_BLOCK).isNotNull())
+        return self.frame.where(_HOT)
 
     def _over_blocks(self, columns: dict[str, Running]) -> DataFrame:
         """For each block, every aggregate over the blocks that it covers in full."""
@@ -153,7 +155,7 @@ class OrderedGroups:
             whole_blocks = replace(spec, value=name, reach=spec.reach if spec.covers_group else -1)
             return whole_blocks.over(self.keys, [_BLOCK]).alias(f"_blocks_{name}")
 
-        return totals.select(_BLOCK, *[across(name, spec) for name, spec in columns.items()])
+        return totals.select(F.struct(*self._partition).alias("_partition"), *starmap(across, columns.items()))
 
     def _rows_before_blocks(self, column: str, depth: int) -> DataFrame:
         """For each block, the last ``depth`` rows with a value before it, which may lie in several blocks."""
@@ -189,37 +191,36 @@ def first_rows(
 def _with_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: float
 ) -> DataFrame | None:
-    """Add block numbers that rise along each hot group, differ between groups and are null elsewhere.
+    """Mark the rows of hot groups, and add block numbers that rise along each of them and are 0 elsewhere.
 
     The cut points go into the plan as a constant, so every branch and every retried task sees the same
     blocks. Gives None if there turns out to be nothing to cut.
     """
-    points = cut_points(rows, keys, order, block_rows)
-    position = F.struct(*keys, *order)
-    time_format = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    listed = F.collect_list(position)
-    text, count, distinct = points.agg(
-        F.to_json(listed, time_format), F.size(listed), F.size(F.collect_set(position))
+    # A group that shares its hash with a hot one is merely cut without need.
+    hashed = rows.withColumn(_GROUP, F.xxhash64(*keys))
+    points, position = cut_points(hashed, [_GROUP], order, block_rows), F.struct(_GROUP, *order)
+    text, count, distinct, hot_groups = points.agg(
+        F.to_json(F.collect_list(position), _EXACT_TIMES),
+        F.count("*"),
+        F.size(F.collect_set(position)),
+        F.array_join(F.collect_set(_GROUP).cast("array<string>"), ", "),
     ).first()
     if count == 0:
         return None
-    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(points.schema), time_format))
+    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(points.schema), _EXACT_TIMES))
 
-    def group_of(cut: Column) -> Column:
-        return F.struct(*[cut[key].alias(key) for key in keys])
+    def with_blocks(block: Column) -> DataFrame:
+        is_hot = F.expr(f"{_GROUP} IN ({hot_groups})")
+        return hashed.withColumns({_HOT: is_hot, _BLOCK: F.when(is_hot, block).otherwise(0)}).drop(_GROUP)
 
-    group = F.struct(*keys)
-    cuts_of_lower_groups = _count_while(cuts, count, lambda cut: group_of(cut) < group)
-    is_hot = group_of(F.get(cuts, cuts_of_lower_groups)) == group
     cuts_passed = _count_while(cuts, count, lambda cut: cut < position)
     if distinct == count:
-        return rows.withColumn(_BLOCK, F.when(is_hot, cuts_passed + cuts_of_lower_groups))
+        return with_blocks(cuts_passed)
 
     # A repeated cut point means a run of tied rows longer than a block. Deal these out at random between
     # the equal cuts, and store the outcome, which could not be drawn again.
     cuts_tied = _count_while(cuts, count, lambda cut: cut <= position) - cuts_passed
-    dealt = cuts_passed + (F.rand() * cuts_tied).cast("int")
-    return materialize(rows.withColumn(_BLOCK, F.when(is_hot, dealt + cuts_of_lower_groups)))
+    return materialize(with_blocks(cuts_passed + (F.rand() * cuts_tied).cast("int")))
 
 
 def _count_while(ascending: Column, size: int, holds: Callable[[Column], Column]) -> Column:

@@ -8,6 +8,7 @@ from liftcast.features.sessions import features_after_edits, session_features
 from liftcast.operators.joins import lacking_keys
 from liftcast.plans.outputs import JobResult, publish, published, set_aside
 from liftcast.serving.state import history_states, serving_state
+from liftcast.sources.session_csv import CsvTable
 from liftcast.sources.tables import read_input
 from liftcast.sources.versions import feature_store
 
@@ -33,6 +34,12 @@ def refresh_features(
     return _publish_snapshot(refreshed, store, run_id)
 
 
+def export_features(spark: SparkSession, store: str, output: str) -> JobResult:
+    """Write the latest snapshot as CSV for other tools."""
+    table = CsvTable(spark, output, "features_csv")
+    return published(table, table.publish(feature_store(spark, store).read()))
+
+
 def publish_serving_state(spark: SparkSession, store: str, output: str) -> JobResult:
     """Replace the table of each exercise's last session and recent volume with that of the latest snapshot."""
     return publish(serving_state(history_states(feature_store(spark, store).read())), output, "serving_state")

@@ -10,15 +10,16 @@ from liftcast.features.muscles import MuscleRules
 from liftcast.functions.times import utc_date, utc_datetime
 from liftcast.ingest import exports
 from liftcast.ingest.documents import flatten, merge_into_sessions
+from liftcast.ingest.notices import with_workout_id
 from liftcast.ingest.quality import violations
 from liftcast.insights.exercises import TOP_EXERCISES
 from liftcast.operators.reports import small_table
 from liftcast.plans.outputs import JobResult, publish, published, reported, set_aside
 from liftcast.runtime import materialize, materialize_measuring
-from liftcast.schemas import SESSIONS, TEXT, WORKOUTS
-from liftcast.sources.archive import RawArchive
-from liftcast.sources.service import WorkoutService, poll_accounts, poll_outcomes
-from liftcast.sources.session_csv import SessionCsv, bad_records, good_records, parse_session_files
+from liftcast.schemas import SESSIONS, TEXT
+from liftcast.sources.archive import RawArchive, read_document_arrays
+from liftcast.sources.service import WorkoutService, fetch_workouts, poll_accounts, poll_outcomes
+from liftcast.sources.session_csv import bad_records, good_records, parse_session_files, read_session_files, session_csv
 from liftcast.sources.tables import read_input
 from liftcast.sources.versions import AppendLog
 
@@ -45,6 +46,19 @@ def fetch_accounts(
     return reported(outcomes, version=version.name, **counts)
 
 
+def fetch_noticed_workouts(
+    spark: SparkSession, notices: str, accounts: str, service: WorkoutService, output: str, callers: int | None = None
+) -> JobResult:
+    """Fetch the workouts that notices name into a new raw snapshot, setting the failed calls aside."""
+    wanted = with_workout_id(read_input(spark, notices, "workout_webhooks"))
+    callers = callers or spark.sparkContext.defaultParallelism
+    answered = fetch_workouts(wanted, read_input(spark, accounts, "accounts"), service, callers)
+    failed = set_aside(answered.where(F.isnull("document")).drop("document"), output, "failed_calls")
+    fetched_at = F.lit(datetime.now(UTC)).alias("fetched_at")
+    found = answered.where(F.isnotnull("document")).select("athlete_id", "document.*", fetched_at)
+    return _archive(found, output, failed_calls=failed)
+
+
 def ingest_exports(spark: SparkSession, pages: str, output: str, run_id: str | None = None) -> JobResult:
     """Turn each account's newest complete export into a raw JSON snapshot and a fresh CSV session table.
 
@@ -65,7 +79,7 @@ def ingest_exports(spark: SparkSession, pages: str, output: str, run_id: str | N
     archive = RawArchive(spark, output)
     raw = archive.add_listed(exports.documents_of(stored, exports.exports_in_use(audit), TEXT), run_id)
     sessions = materialize(flatten(archive.read(raw.name)))
-    table = SessionCsv(spark, output).publish(sessions, run_id=run_id)
+    table = session_csv(spark, output).publish(sessions, run_id=run_id)
     written = {"raw_snapshot": raw.name, "session_table": table.name}
     sizes = {"workouts": raw.facts["rows"], "sessions": table.facts["rows"]}
     return reported(sessions, **written, **counts, **sizes, **_describe(sessions))
@@ -79,11 +93,14 @@ def read_pages(spark: SparkSession, pages: str, output: str) -> JobResult:
     return publish(exports.listed_workouts(parsed), output, "listed_workouts", faulty_pages=faulty)
 
 
+def import_documents(spark: SparkSession, files: str, athlete_id: int, output: str) -> JobResult:
+    """Archive one athlete's JSON files, each an array of workout documents, as a new raw snapshot."""
+    return _archive(read_document_arrays(spark, files, athlete_id), output)
+
+
 def archive_workouts(spark: SparkSession, workouts: str, output: str) -> JobResult:
     """Add the untouched documents to the archive as a new JSON snapshot, unless there are none."""
-    archive = RawArchive(spark, output)
-    version = archive.add_workouts(read_input(spark, workouts, "workouts"))
-    return published(archive, version) if version else reported(small_table(spark, [], WORKOUTS), rows_written=0)
+    return _archive(read_input(spark, workouts, "workouts"), output)
 
 
 def validate_workouts(spark: SparkSession, workouts: str, output: str) -> JobResult:
@@ -102,9 +119,18 @@ def merge_workouts(spark: SparkSession, sessions: str, workouts: str, output: st
     return publish(merged, output, _SESSION_TABLE)
 
 
-def load_session_files(spark: SparkSession, files: str, output: str, rules: MuscleRules) -> JobResult:
-    """Read session CSV files into a dated and classified session table, setting bad records aside."""
-    parsed = materialize(parse_session_files(read_input(spark, files, "session_files")))
+def load_session_files(
+    spark: SparkSession, files: str, output: str, rules: MuscleRules, athlete_id: int | None = None
+) -> JobResult:
+    """Read session CSV files into a dated and classified session table, setting bad records aside.
+
+    ``files`` is a table with one file per row, or, given an ``athlete_id``, that athlete's CSV files themselves.
+    """
+    if athlete_id is None:
+        contents = read_input(spark, files, "session_files")
+    else:
+        contents = read_session_files(spark, files, athlete_id)
+    parsed = materialize(parse_session_files(contents))
     bad = set_aside(bad_records(parsed), output, "bad_records")
     sessions = rules.classify(good_records(parsed).withColumn("workout_date", utc_date("start_time")))
     return publish(sessions, output, _SESSION_TABLE, bad_records=bad)
@@ -112,10 +138,17 @@ def load_session_files(spark: SparkSession, files: str, output: str, rules: Musc
 
 def export_sessions(spark: SparkSession, sessions: str, output: str) -> JobResult:
     """Replace the CSV copy of the session table."""
-    table = SessionCsv(spark, output)
+    table = session_csv(spark, output)
     return published(table, table.publish(read_input(spark, sessions, _SESSION_TABLE)))
 
 
+def _archive(workouts: DataFrame, output: str, **report: Any) -> JobResult:
+    archive = RawArchive(workouts.sparkSession, output)
+    if version := archive.add_workouts(workouts):
+        return published(archive, version, **report)
+    return reported(workouts, rows_written=0, **report)
+
+
 def _describe(sessions: DataFrame) -> dict[str, Any]:
     """The range of dates and the exercises that were ingested."""
     start = F.unix_micros("start_time")

@@ -6,17 +6,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftcast.insights.exercises import recent_exercises
 from liftcast.models.explanation import forecast_contributions
-from liftcast.models.forest import VolumeModel
+from liftcast.models.forest import PREDICTION, VolumeModel
+from liftcast.models.personal import personal_model_table, score_personally
 from liftcast.models.registry import ModelRegistry
 from liftcast.operators.reports import small_table
 from liftcast.plans.outputs import JobResult, publish, reported, set_aside
 from liftcast.runtime import materialize
-from liftcast.schemas import BATCH_REQUESTS, REQUEST_IDS
-from liftcast.serving.answers import answers
+from liftcast.schemas import BATCH_REQUESTS, FEATURES, REQUEST_IDS
+from liftcast.serving.answers import ANSWER, answers, with_prescription
 from liftcast.serving.batches import BATCH_FACTS, ITEM_IDS, accepted_answers, batch_items, outcomes
 from liftcast.serving.features import ServingIndex
-from liftcast.serving.planning import forecast_recent
+from liftcast.serving.planning import RECENT_EXERCISES, forecast_recent
 from liftcast.serving.requests import is_ok, with_planned_at
 from liftcast.sources.tables import read_input
 from liftcast.sources.versions import feature_store
@@ -35,6 +37,17 @@ def predict_requests(
     return publish(answered, output, "answers", model_version=model.version)
 
 
+def predict_personally(spark: SparkSession, requests: str, store: str, models: str, output: str) -> JobResult:
+    """Answer the answerable requests of the athletes who have a personal model, each with their own."""
+    saved = personal_model_table(spark, models)
+    version = saved.version()
+    answerable = _request_features(spark, requests, store).where(is_ok())
+    inputs = answerable.select(*REQUEST_IDS, "status", "prev_session_start_time", *FEATURES)
+    scored = score_personally(inputs, saved.read(version.name))
+    answered = with_prescription(scored, PREDICTION).withColumn("model_version", F.lit(version.name))
+    return publish(answered.select(*REQUEST_IDS, *ANSWER), output, "personal_answers", model_version=version.name)
+
+
 def explain_requests(
     spark: SparkSession, requests: str, store: str, models: str, output: str, model_version: str | None = None
 ) -> JobResult:
@@ -71,6 +84,13 @@ def forecast_recent_exercises(
     return publish(forecasts, output, "recent_forecasts", model_version=model.version)
 
 
+def list_exercises(spark: SparkSession, store: str, athlete_id: int, count: int = RECENT_EXERCISES) -> JobResult:
+    """List the exercises that one athlete trained most recently, writing nothing."""
+    own_log = feature_store(spark, store).read().where(F.col("athlete_id") == athlete_id)
+    listed = recent_exercises(own_log).orderBy("recency").limit(count).select("exercise_name", "last_trained")
+    return reported(listed, last_trained=dict(listed.collect()))
+
+
 def ask(
     spark: SparkSession,
     store: str,

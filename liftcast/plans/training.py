@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from liftcast.models.examples import MIN_TEST_SAMPLES, Examples
 from liftcast.models.explanation import TOP_IMPORTANCES
 from liftcast.models.forest import ForestSettings, VolumeModel
-from liftcast.models.personal import fit_personal_models
+from liftcast.models.personal import fit_personal_models, personal_model_table
 from liftcast.models.registry import ModelRegistry, run_results
 from liftcast.models.validation import predict_alike, rank_depths
 from liftcast.operators.reports import small_table
-from liftcast.plans.outputs import JobResult, log, publish, reported
+from liftcast.plans.outputs import JobResult, log, publish, published, reported
 from liftcast.runtime import concurrently
 from liftcast.schemas import DOUBLE, FLAG, INT, LONG, TEXT, struct_of
 from liftcast.sources.versions import feature_store
@@ -99,7 +99,8 @@ def train_personal_models(
 ) -> JobResult:
     """Fit and test a forest for each athlete alone, and publish all of them with their metrics as one table."""
     examples = Examples.of(feature_store(spark, store).read())
-    return publish(fit_personal_models(examples, settings), models, "personal_models")
+    table = personal_model_table(spark, models)
+    return published(table, table.publish(fit_personal_models(examples, settings)))
 
 
 def _latest_split(spark: SparkSession, store: str) -> tuple[str, Examples, Examples]:

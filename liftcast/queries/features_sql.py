@@ -52,7 +52,8 @@ WITH {DATED_CTE}, days AS (
     FROM dated GROUP BY athlete_id, workout_date
 )
 SELECT * EXCLUDE (muscle_group, rolling_7d_volume_same_muscle),
-       if(rolling_28d_total_volume > 0, rolling_7d_total_volume / 6 / (rolling_28d_total_volume / 27), NULL) AS load_ratio
+       if(rolling_28d_total_volume > 0, rolling_7d_total_volume / 6 / (rolling_28d_total_volume / 27), NULL)
+           AS load_ratio
 FROM (SELECT *, {calendar_features("t", "t.workout_date")} FROM days t)
 """
 

@@ -4,9 +4,11 @@ from liftcast.queries.shared_sql import instant, rounded, utc
 from liftcast.schemas import SESSIONS
 
 _SESSION_LIST = ", ".join(SESSIONS.fieldNames())
-_DOCUMENTS_TYPE = """[{"id": "VARCHAR", "title": "VARCHAR", "start_time": "VARCHAR", "end_time": "VARCHAR",
-    "updated_at": "VARCHAR", "exercises": [{"title": "VARCHAR", "exercise_template_id": "VARCHAR",
-    "superset_id": "VARCHAR", "sets": [{"type": "VARCHAR", "weight_kg": "DOUBLE", "reps": "INT", "rpe": "DOUBLE"}]}]}]"""
+_DOCUMENTS_TYPE = """[{
+    "id": "VARCHAR", "title": "VARCHAR", "start_time": "VARCHAR", "end_time": "VARCHAR", "updated_at": "VARCHAR",
+    "exercises": [{"title": "VARCHAR", "exercise_template_id": "VARCHAR", "superset_id": "VARCHAR",
+                   "sets": [{"type": "VARCHAR", "weight_kg": "DOUBLE", "reps": "INT", "rpe": "DOUBLE"}]}]
+}]"""
 _ALL_SETS = "flatten([coalesce(e.sets, []) FOR e IN coalesce(exercises, [])])"
 
 

@@ -60,7 +60,8 @@ WITH {DATED_CTE}, sets AS (
     FROM dated WHERE exercise_name <> ''
 ), best AS (
     FROM sets WHERE weight_kg > 0 AND reps > 0 AND set_type IS DISTINCT FROM 'warmup'
-    QUALIFY row_number() OVER (PARTITION BY athlete_id, exercise_name, session_no ORDER BY weight_kg DESC, reps DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY athlete_id, exercise_name, session_no
+                               ORDER BY weight_kg DESC, reps DESC) = 1
 )
 SELECT athlete_id, workout_id, exercise_pos, exercise_name, start_time, weight_kg, reps,
        max(weight_kg) OVER (PARTITION BY athlete_id, exercise_name ORDER BY session_no

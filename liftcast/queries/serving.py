@@ -6,6 +6,7 @@ from liftcast.models.forest import VolumeModel
 from liftcast.plans import prediction as jobs
 from liftcast.plans.daily import daily_update
 from liftcast.plans.features import publish_serving_state
+from liftcast.plans.training import train_personal_models
 from liftcast.queries import inputs
 from liftcast.runtime import scratch_folder
 from liftcast.schemas import FEATURES, REQUEST_IDS
@@ -54,6 +55,13 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.rows.drop("features_used")
 
 
+def personal_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a model for each athlete and answer that athlete's requests with it."""
+    workspace, requests = inputs.workspace_with_features(spark, data_dir), table_path(data_dir, "prediction_requests")
+    train_personal_models(spark, workspace.features, workspace.models)
+    return jobs.predict_personally(spark, requests, workspace.features, workspace.models, workspace.forecasts).rows
+
+
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model and split each of its forecasts into the contributions of the 16 features."""
     workspace, requests = inputs.workspace_with_model(spark, data_dir), table_path(data_dir, "prediction_requests")

@@ -58,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
     if configured:
-        if not (current and Location(spark, configured).holds(current)):
+        if not (current and Location(spark, configured).encloses(current)):
             context.setCheckpointDir(configured)
     elif not current:
         if not context.master.startswith("local"):

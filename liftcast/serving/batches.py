@@ -7,7 +7,7 @@ that lack a feature are *skipped*, and the batch has *failed* if that leaves not
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftcast.functions.text import or_zero
+from liftcast.functions.columns import or_zero
 from liftcast.operators.joins import lacking_keys
 from liftcast.serving.requests import INVALID, NO_HISTORY, OK, error_text, is_ok, with_planned_at, with_status
 

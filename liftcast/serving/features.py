@@ -4,6 +4,7 @@ Requests are never grouped or multiplied. Each looks up one row about its exerci
 the calendar, so a busy account needs no task of its own and the same plan serves a table or a stream.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from liftcast.features.definitions import (
     FOUR_WEEK_DATES,
     LOOK_BACK_SESSIONS,
+    WEEK_DATES,
     calendar_features,
     clock_features,
-    date_bit,
     history_features,
     session_facts,
 )
 from liftcast.features.workload import daily_totals
+from liftcast.functions.columns import or_zero
 from liftcast.functions.numbers import to_hundredths
 from liftcast.functions.times import utc_date
 from liftcast.operators.joins import lookup
@@ -74,15 +76,19 @@ def features_as_of(planned: DataFrame, classified: DataFrame) -> DataFrame:
 def training_calendar(classified: DataFrame) -> DataFrame:
     """Per athlete and ``period`` of 27 dates, what was ``trained`` on each date that it looks back on.
 
-    A row lists at most 53 dates for each muscle group, however many sessions they had.
+    A row lists at most 53 dates, however many sessions they had. The calendar bounds an athlete's daily
+    totals too, so one shuffle by athlete serves both steps after them.
     """
-    day = F.unix_date("workout_date")
-    entry = F.struct(day.alias("day"), "muscle_group", to_hundredths("total_volume_kg").alias("hundredths"))
+    day, hundredths = F.col("day"), to_hundredths("total_volume_kg")
+    by_muscle = F.collect_list(F.when(F.isnotnull("muscle_group"), F.struct("muscle_group", hundredths)))
     return (
         daily_totals(classified, "muscle_group")
+        .repartition("athlete_id")
+        .groupBy("athlete_id", F.unix_date("workout_date").alias("day"))
+        .agg(F.sum(hundredths).alias("hundredths"), F.map_from_entries(by_muscle).alias("by_muscle"))
         .withColumn("period", F.explode(F.sequence(_period(day + 1), _period(day + FOUR_WEEK_DATES))))
         .groupBy("athlete_id", "period")
-        .agg(F.collect_list(entry).alias("trained"))
+        .agg(F.collect_list(F.struct(day, "hundredths", "by_muscle")).alias("trained"))
     )
 
 
@@ -91,34 +97,31 @@ def with_planned_features(planned: DataFrame, calendar: DataFrame) -> DataFrame:
 
     All features are null for requests that are invalid or have no history.
     """
-    day, zero = F.col("planned_day"), F.lit(0).cast("long")
+    day = F.col("planned_day")
+    spans = {FOUR_WEEK_DATES: "four_weeks", WEEK_DATES: "week"}
 
-    def preceding(dates: int) -> Column:
-        return F.filter("trained", lambda entry: (entry["day"] < day) & (entry["day"] >= day - dates))
+    def preceding(entries: str, dates: int) -> Column:
+        return F.filter(entries, lambda entry: (entry["day"] < day) & (entry["day"] >= day - dates))
 
-    def volume(entries: Column) -> Column:
-        return F.aggregate(entries["hundredths"], F.lit(0.0), lambda total, amount: total + amount)
-
-    def own_muscle(entries: Column) -> Column:
-        return F.filter(entries, lambda entry: entry["muscle_group"] == F.col("muscle_group"))
-
-    def date_bits(entries: Column) -> Column:
-        return F.aggregate(entries["day"], zero, lambda bits, trained: bits.bitwiseOR(date_bit(trained)))
+    def total(dates: int, amount: Callable[[Column], Column]) -> Column:
+        return F.aggregate(spans[dates], F.lit(0.0), lambda so_far, entry: so_far + amount(entry))
 
     features = {"muscle_group": F.col("muscle_group")}
     features |= history_features("recent", "planned_at") | clock_features("planned_at")
     features |= calendar_features(
-        volume=lambda dates: volume(preceding(dates)),
-        muscle_volume=lambda dates: volume(own_muscle(preceding(dates))),
-        dates=lambda dates: date_bits(preceding(dates)),
+        volume=lambda dates: total(dates, lambda entry: entry["hundredths"]),
+        muscle_volume=lambda dates: total(dates, lambda entry: or_zero(entry["by_muscle"][F.col("muscle_group")])),
+        dates=lambda dates: F.array_size(spans[dates]),
     )
     has_history = F.col("status").isin(OK, MISSING_FEATURES)
     dated = planned.withColumn("planned_day", F.unix_date(utc_date("planned_at"))).withColumn("period", _period(day))
     return (
         lookup(dated, calendar, ["athlete_id", "period"])
+        .withColumn("four_weeks", preceding("trained", FOUR_WEEK_DATES))
+        .withColumn("week", preceding("four_weeks", WEEK_DATES))
         .withColumns(status_columns(F.col("muscle_group"), F.array_size("recent")))
         .withColumns({name: F.when(has_history, feature) for name, feature in features.items()})
-        .drop("planned_day", "period", "trained")
+        .drop("planned_day", "period", "trained", *spans.values())
     )
 
 

@@ -18,7 +18,18 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def holds(self, qualified_path: str) -> bool:
+    def holds_data(self) -> bool:
+        """Whether this is a file, or a folder with files or partition folders directly in it."""
+        if not self.exists():
+            return False
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isFile() or "=" in entry.getPath().getName():
+                return True
+        return False
+
+    def encloses(self, qualified_path: str) -> bool:
         """Whether a fully qualified path lies below this one."""
         return qualified_path.startswith(self._files.makeQualified(self._path).toString().rstrip("/") + "/")
 

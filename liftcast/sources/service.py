@@ -7,6 +7,7 @@ because a plan is run again. Keys are never stored with them.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from http.client import HTTPException
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
@@ -20,13 +21,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from liftcast.functions.text import with_json
 from liftcast.ingest.exports import HTTP_OK, announced_pages, audit_exports, summarise_pages
-from liftcast.operators.joins import lookup
+from liftcast.operators.joins import lacking_keys, lookup
 from liftcast.runtime import materialize
 from liftcast.schemas import DOCUMENT, EXPORT_KEY, INT, LONG, PAGES, TEXT, WORKOUT_KEY, struct_of
 
 WORKOUTS_PER_PAGE = 10
 # The pages of a large account are shared out between tasks in runs of this many.
 _PAGES_PER_RUN = 20
+_WAVE_GROWTH = 100
 _ANSWERED_PAGES = struct_of(athlete_id=LONG, page_no=INT, http_status=INT, body=TEXT)
 _ANSWERED_WORKOUTS = struct_of(athlete_id=LONG, workout_id=TEXT, http_status=INT, body=TEXT)
 
@@ -74,8 +76,8 @@ class HttpService:
 def poll_accounts(accounts: DataFrame, service: WorkoutService, exported_at: datetime, callers: int) -> DataFrame:
     """One export of every account, as rows of the page table, with at most ``callers`` calls at a time.
 
-    Page 1 tells how many pages to ask for. A refused call ends its run of pages and leaves the export
-    incomplete; other accounts are not affected.
+    Page 1 tells how many pages there are, and the rest are asked for in ever wider waves. A failed call leaves
+    the export incomplete and keeps the account out of later waves; other accounts are not affected.
     """
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,16 +94,14 @@ def poll_accounts(accounts: DataFrame, service: WorkoutService, exported_at: dat
         answered = runs.repartition(callers, "athlete_id", "first_page").mapInArrow(call, _ANSWERED_PAGES)
         return materialize(answered.withColumn("exported_at", F.lit(exported_at)).select(*PAGES.fieldNames()))
 
-    first_pages = fetch(accounts.withColumns({"first_page": F.lit(1), "last_page": F.lit(1)}))
-    pages = F.col("expected_pages")
-    further = (
-        announced_pages(summarise_pages(first_pages))
-        .where(pages > 1)
-        .join(accounts, "athlete_id")
-        .withColumn("first_page", F.explode(F.sequence(F.lit(2), pages, F.lit(_PAGES_PER_RUN))))
-        .withColumn("last_page", F.least(F.col("first_page") + (_PAGES_PER_RUN - 1), pages))
-    )
-    return first_pages.union(fetch(further.drop("exported_at")))
+    waves = [fetch(accounts.withColumns({"first_page": F.lit(1), "last_page": F.lit(1)}))]
+    pending = announced_pages(summarise_pages(waves[0])).drop("exported_at")
+    asked = 1
+    while not (pending := materialize(pending.where(F.col("expected_pages") > asked))).isEmpty():
+        waves.append(fetch(_runs(pending.join(accounts, "athlete_id"), asked + 1, asked * _WAVE_GROWTH)))
+        pending = lacking_keys(pending, summarise_pages(waves[-1]).where(F.isnotnull("fault")), ["athlete_id"])
+        asked *= _WAVE_GROWTH
+    return reduce(DataFrame.union, waves)
 
 
 def poll_outcomes(pages: DataFrame) -> DataFrame:
@@ -136,3 +136,10 @@ def fetch_workouts(wanted: DataFrame, accounts: DataFrame, service: WorkoutServi
     answered = materialize(asks.repartition(callers, *WORKOUT_KEY).mapInArrow(call, _ANSWERED_WORKOUTS))
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     return with_json(answered, "document", body, DOCUMENT).drop("body")
+
+
+def _runs(accounts: DataFrame, first_page: int, last_page: int) -> DataFrame:
+    """Each account's announced pages within a range, cut into runs."""
+    end = F.least(F.col("expected_pages").cast("long"), F.lit(last_page))
+    runs = accounts.withColumn("first_page", F.explode(F.sequence(F.lit(first_page), end, F.lit(_PAGES_PER_RUN))))
+    return runs.withColumn("last_page", F.least(F.col("first_page") + (_PAGES_PER_RUN - 1), end))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftcast.functions.text import or_blank
+from liftcast.functions.columns import computed_once, or_blank
 from liftcast.functions.times import parse_instant
 from liftcast.schemas import SESSIONS
 from liftcast.sources.versions import VersionedTable
@@ -36,11 +36,8 @@ _INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
-class SessionCsv(VersionedTable):
-    """The session table as CSV files with a header. Empty and null text both read back as null."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, "sessions_csv")
+class CsvTable(VersionedTable):
+    """A table as CSV files with a header. Empty and null text both read back as null."""
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
@@ -49,6 +46,11 @@ class SessionCsv(VersionedTable):
         return self.spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(paths)
 
 
+def session_csv(spark: SparkSession, root: str) -> CsvTable:
+    """The CSV session table under ``root``."""
+    return CsvTable(spark, root, "sessions_csv")
+
+
 def parse_session_files(files: DataFrame) -> DataFrame:
     """One typed row per record of each ``csv_text``; bad ones have a ``fault`` and keep their ``record``.
 
@@ -60,8 +62,7 @@ def parse_session_files(files: DataFrame) -> DataFrame:
         F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD))).alias("record_no", "record"),
     ).where(F.col("record_no") > 0)
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(rf"\G,({_ANY_FIELD})"))
-    # As the output of a generator, the fields are split once however many filters follow.
-    split = records.withColumn("fields", F.explode(F.array(F.transform(raw_fields, _unquoted))))
+    split = records.withColumn("fields", computed_once(F.transform(raw_fields, _unquoted)))
 
     text = {name: F.get("fields", index) for index, name in enumerate(FILE_COLUMNS)}
     typed = split.withColumns(

@@ -7,7 +7,7 @@ from liftcast.features.muscles import MuscleRules
 from liftcast.runtime import configure
 from liftcast.sources.archive import RawArchive
 from liftcast.sources.files import Location
-from liftcast.sources.session_csv import SessionCsv
+from liftcast.sources.session_csv import session_csv
 from liftcast.sources.versions import AppendLog, VersionedTable, session_table
 
 TABLE_SCHEMAS = {
@@ -43,18 +43,18 @@ def read_rules(spark: SparkSession, data_dir: str) -> MuscleRules:
 def read_input(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``name`` at ``location``: plain Parquet, or the latest version that a job published there."""
     schema = TABLE_SCHEMAS[name]
-    if not Location(configure(spark), location).exists():
-        raise FileNotFoundError(f"No {name} table at {location}")
-    for published in _stores_of(spark, location, name):
+    for published in _stores_of(configure(spark), location, name):
         if published.exists():
             return published.read().select(*schema.fieldNames())
-    return spark.read.schema(schema).parquet(location)
+    if not Location(spark, location).holds_data():
+        raise FileNotFoundError(f"No {name} table at {location}")
+    return spark.read.schema(schema).parquet(str(location))
 
 
 def _stores_of(spark: SparkSession, location: str, name: str) -> list[VersionedTable | AppendLog]:
     """The forms in which jobs publish the table ``name``."""
     if name == "exercise_sessions":
-        return [session_table(spark, location), SessionCsv(spark, location)]
+        return [session_table(spark, location), session_csv(spark, location)]
     if name == "workouts":
         return [RawArchive(spark, location)]
     return [AppendLog(spark, location, name)]

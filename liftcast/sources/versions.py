@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from liftcast.functions.columns import named
 from liftcast.operators.joins import lacking_keys, lookup
-from liftcast.operators.reports import named, small_table
+from liftcast.operators.reports import small_table
 from liftcast.schemas import FLAG, INT, struct_of
 from liftcast.sources.files import Location
 

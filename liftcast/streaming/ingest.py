@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from liftcast.functions.columns import or_blank, or_empty
 from liftcast.functions.numbers import round_exact, sum_kg, to_hundredths, to_kg
-from liftcast.functions.text import or_blank, or_empty
 from liftcast.functions.times import parse_instant, utc_date
 from liftcast.ingest.documents import current_documents, exercise_count, flatten, unrounded_volume
 from liftcast.ingest.notices import fetch_delays, with_workout_id

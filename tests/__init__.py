@@ -1 +1,7 @@
 """Tests of the library. ``TEST_DATA_DIR`` names the folder that holds sf0.001, sf0.01 and sf0.1."""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

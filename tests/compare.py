@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB statements and with each other."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -9,9 +11,10 @@ from typing import Any
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from liftcast.sources.tables import TABLE_SCHEMAS, table_path
+from liftcast.sources.versions import VersionedTable
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -44,6 +47,25 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(record.values()) for record in records(rows.select(*columns or "*"))), key=_order)
 
 
+def set_aside_rows(spark: SparkSession, output: Path, kind: str) -> DataFrame:
+    return VersionedTable(spark, f"{output}/set_aside", kind).read()
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def edit_distance(one: str, other: str) -> int:
+    distances = list(range(len(other) + 1))
+    for length, letter in enumerate(one, start=1):
+        above, distances = distances, [length]
+        for place, counterpart in enumerate(other):
+            distances.append(min(above[place] + (letter != counterpart), above[place + 1] + 1, distances[-1] + 1))
+    return distances[-1]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by rounding noise, and JSON by spelling."""
     tables = [rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)]
@@ -63,10 +85,8 @@ def _plain(value: Any) -> Any:
 
 
 def _comparable(record: dict[str, Any]) -> tuple:
-    try:
+    with suppress(KeyError, TypeError, ValueError):
         record["set_details"] = json.dumps(json.loads(record["set_details"], parse_int=float))
-    except (KeyError, TypeError, ValueError):
-        pass
     return tuple(record.values())
 
 
