@@ -87,6 +87,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "run_id": {"help": "name of the run; repeating it publishes nothing twice"},
     "source_commit": {"help": "commit to name in the run record"},
     "model_version": {"help": "saved model to use; the latest by default"},
+    "holdout_days": {"help": "how many of the last dates to test on", "type": int},
     "days_ago": {"help": "days before the latest session, one per run", "type": int, "nargs": "+"},
     "athlete_id": {"help": "the athlete concerned", "type": int},
     "exercises": {"help": "exact exercise names", "nargs": "+"},
@@ -119,7 +120,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-        print(json.dumps({"stream": result.id, "batches": len(result.recentProgress)}))
+        print(json.dumps({"stream": result.id, "last_batch": result.lastProgress and result.lastProgress["batchId"]}))
     else:
         print(json.dumps(result.report, indent=2, default=str, ensure_ascii=False))
     return 0

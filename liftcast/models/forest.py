@@ -18,6 +18,7 @@ from liftcast.schemas import FEATURES, LABEL
 
 PREDICTION = "prediction"
 
+_MAX_EQUAL_ROWS = 64
 _MAX_ROWS_PER_TASK = 1_000_000
 _TASKS_PER_ROOT_OF_ROWS = 1 / 32
 
@@ -47,7 +48,7 @@ class VolumeModel:
         regressor = RandomForestRegressor(
             featuresCol=INPUT_VECTOR,
             labelCol=LABEL,
-            weightCol="count",
+            weightCol="weight",
             predictionCol=PREDICTION,
             featureSubsetStrategy="all",
             numTrees=settings.trees,
@@ -83,11 +84,15 @@ class VolumeModel:
 
 
 def _arranged(train: Examples) -> DataFrame:
-    """Equal rows as one row with a ``count``, laid out in a way that depends on nothing but the rows.
+    """The rows with a ``weight``, laid out in a way that depends on nothing but their values.
 
-    Bootstrap draws follow the layout, so this makes a seed repeatable. Every task also reports a histogram
-    per tree node, whatever its size, so their number grows slowly until they are full.
+    Bootstrap draws follow the layout, so this makes a seed repeatable. A mass of equal rows, which would all
+    land in one task, is replaced by a few that share its weight.
     """
-    values = [LABEL, *FEATURES]
+    # Rows with a similar recent volume take similar paths, so sorting by it keeps the histograms in cache.
+    values = list(dict.fromkeys(["rolling_5s_avg_volume", *FEATURES, LABEL]))
+    # Every task reports one histogram per tree node whatever its size, so their number grows slowly at first.
     tasks = max(math.sqrt(train.samples) * _TASKS_PER_ROOT_OF_ROWS, train.samples / _MAX_ROWS_PER_TASK)
-    return train.rows.groupBy(*values).count().repartition(math.ceil(tasks), *values).sortWithinPartitions(*values)
+    counted = train.rows.groupBy(*values).count().repartition(math.ceil(tasks), *values).sortWithinPartitions(*values)
+    kept = F.least("count", F.lit(_MAX_EQUAL_ROWS)).cast("int")
+    return counted.select(*values, F.explode(F.array_repeat(F.col("count") / kept, kept)).alias("weight"))

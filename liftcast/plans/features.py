@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from liftcast.features.muscles import MuscleRules
 from liftcast.features.sessions import features_after_edits, session_features
 from liftcast.operators.joins import lacking_keys
-from liftcast.plans.outputs import JobResult, publish, published, set_aside
+from liftcast.plans.outputs import JobResult, published, set_aside
 from liftcast.serving.state import history_states, serving_state
 from liftcast.sources.session_csv import CsvTable
 from liftcast.sources.tables import read_input
-from liftcast.sources.versions import feature_store
+from liftcast.sources.versions import feature_store, serving_state_table
 
 
 def publish_features(
@@ -42,7 +42,8 @@ def export_features(spark: SparkSession, store: str, output: str) -> JobResult:
 
 def publish_serving_state(spark: SparkSession, store: str, output: str) -> JobResult:
     """Replace the table of each exercise's last session and recent volume with that of the latest snapshot."""
-    return publish(serving_state(history_states(feature_store(spark, store).read())), output, "serving_state")
+    table = serving_state_table(spark, output)
+    return published(table, table.publish(serving_state(history_states(feature_store(spark, store).read()))))
 
 
 def _publish_snapshot(features: DataFrame, store: str, run_id: str | None, **report: int) -> JobResult:

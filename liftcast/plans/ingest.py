@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftcast.features.muscles import MuscleRules
-from liftcast.functions.times import utc_date, utc_datetime
+from liftcast.functions.times import utc_date
 from liftcast.ingest import exports
 from liftcast.ingest.documents import flatten, merge_into_sessions
 from liftcast.ingest.notices import with_workout_id
@@ -150,20 +150,14 @@ def _archive(workouts: DataFrame, output: str, **report: Any) -> JobResult:
 
 
 def _describe(sessions: DataFrame) -> dict[str, Any]:
-    """The range of dates and the exercises that were ingested."""
-    start = F.unix_micros("start_time")
+    """The exercises that were ingested and their range of times, in UTC."""
     names, overall = materialize_measuring(
         sessions.groupBy("exercise_name").agg(
-            F.count("*").alias("sessions"), F.min(start).alias("first"), F.max(start).alias("last")
+            F.count("*").alias("sessions"), F.min("start_time").alias("first"), F.max("start_time").alias("last")
         ),
-        names=F.count("*"),
-        first=F.min("first"),
-        last=F.max("last"),
+        distinct_names=F.count("*"),
+        first_start=F.min("first").cast("string"),
+        last_start=F.max("last").cast("string"),
     )
     most_logged = names.orderBy(F.desc("sessions"), "exercise_name").take(TOP_EXERCISES)
-    return {
-        "distinct_names": overall["names"],
-        "first_start": utc_datetime(overall["first"]),
-        "last_start": utc_datetime(overall["last"]),
-        "top_exercises": {row.exercise_name: row.sessions for row in most_logged},
-    }
+    return overall | {"top_exercises": {row.exercise_name: row.sessions for row in most_logged}}

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from liftcast.models.examples import MIN_TEST_SAMPLES, Examples
+from liftcast.models.examples import HOLDOUT_DAYS, MIN_TEST_SAMPLES, Examples
 from liftcast.models.explanation import TOP_IMPORTANCES
 from liftcast.models.forest import ForestSettings, VolumeModel
 from liftcast.models.personal import fit_personal_models, personal_model_table
@@ -32,6 +32,7 @@ def train_model(
     settings: ForestSettings = ForestSettings(),
     source_commit: str | None = None,
     run_id: str | None = None,
+    holdout_days: int = HOLDOUT_DAYS,
 ) -> JobResult:
     """Fit the volume forest, test it on the last 30 days and register it, whether or not it is better.
 
@@ -40,7 +41,7 @@ def train_model(
     registry = ModelRegistry(spark, models)
     version = registry.version_of_run(run_id)
     if version is None:
-        snapshot, train, test = _latest_split(spark, store)
+        snapshot, train, test = _latest_split(spark, store, holdout_days)
         model = VolumeModel.fit(train, settings)
         version = registry.register(model, settings, run_results(model, train, test), snapshot, source_commit, run_id)
     record = registry.runs().where(F.col("model_version") == version.name)
@@ -103,11 +104,11 @@ def train_personal_models(
     return published(table, table.publish(fit_personal_models(examples, settings)))
 
 
-def _latest_split(spark: SparkSession, store: str) -> tuple[str, Examples, Examples]:
+def _latest_split(spark: SparkSession, store: str, days: int = HOLDOUT_DAYS) -> tuple[str, Examples, Examples]:
     """The name of the latest snapshot, and its training and test sides."""
     snapshots = feature_store(spark, store)
     snapshot = snapshots.version().name
-    train, test = Examples.of(snapshots.read(snapshot)).split()
+    train, test = Examples.of(snapshots.read(snapshot)).split(days)
     if test.samples < MIN_TEST_SAMPLES:
         log.warning("The metrics rest on only %d test rows from %d dates", test.samples, len(test.per_date))
     return snapshot, train.required("train on"), test.required("test on")

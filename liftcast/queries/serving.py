@@ -20,7 +20,7 @@ from liftcast.sources.versions import feature_store
 def serving_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exercise's last session and recent volume statistics, as published from the latest snapshot."""
     workspace = inputs.workspace_with_features(spark, data_dir)
-    return publish_serving_state(spark, workspace.features, workspace.forecasts).rows
+    return publish_serving_state(spark, workspace.features, workspace.forecasts).rows.drop("recent")
 
 
 def next_session_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the reference statements share. Instants are plain timestamps in UTC."""
+"""Pieces of DuckDB SQL that the statements of this package share. Instants are plain timestamps in UTC."""
 
 from liftcast.schemas import FEATURES
 

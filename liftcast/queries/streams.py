@@ -6,7 +6,7 @@ from liftcast.queries import inputs
 from liftcast.runtime import scratch_folder
 from liftcast.schemas import FEATURE_TABLE, FEATURES, SESSION_OUTLINE
 from liftcast.sources.tables import read_rules, table_path
-from liftcast.sources.versions import feature_store, session_table
+from liftcast.sources.versions import feature_store, serving_state_table, session_table
 from liftcast.streaming import features, ingest, requests
 from liftcast.streaming.batches import replay
 
@@ -22,7 +22,7 @@ def stream_serving_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving state once all sessions have arrived."""
     sessions, output = _replayed(spark, data_dir, "exercise_sessions"), scratch_folder(spark, "state")
     features.stream_serving_state(sessions, output, read_rules(spark, data_dir)).awaitTermination()
-    return features.serving_state_table(spark, output).read().drop("recent")
+    return serving_state_table(spark, output).read().drop("recent")
 
 
 def stream_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

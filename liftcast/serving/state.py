@@ -38,8 +38,8 @@ def combined_states(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
-def serving_state(states: DataFrame, *carried: str) -> DataFrame:
-    """States spelt out: the last session, and volume statistics that include it."""
+def serving_state(states: DataFrame) -> DataFrame:
+    """States with their last session and its volume statistics spelt out. They can still be combined."""
     last, volumes = F.get("recent", 0), volume_features("recent")
     return states.select(
         *_CLASSIFIED_HISTORY,
@@ -53,5 +53,5 @@ def serving_state(states: DataFrame, *carried: str) -> DataFrame:
         volumes["rolling_3s_avg_volume"].alias("mean_last_3"),
         volumes["rolling_5s_avg_volume"].alias("mean_last_5"),
         volumes["volume_trend"].alias("volume_trend"),
-        *carried,
+        "recent",
     )

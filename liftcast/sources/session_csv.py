@@ -1,6 +1,6 @@
 """The session table as CSV (RFC 4180): our own exports, and files that others hand in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,9 +90,8 @@ def parse_session_files(files: DataFrame) -> DataFrame:
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
-    """The good records as sessions, placed in their workouts in file order. No group outgrows one file."""
-    in_workout = Window.partitionBy("file_id", "workout_id").orderBy("record_no")
-    placed = parsed.where(F.isnull("fault")).withColumn("exercise_pos", F.row_number().over(in_workout) - 1)
+    """The good records as sessions. Their place in the file orders the entries of a workout."""
+    placed = parsed.where(F.isnull("fault")).withColumn("exercise_pos", F.col("record_no") - 1)
     return placed.select("file_id", *SESSIONS.fieldNames())
 
 

@@ -214,3 +214,8 @@ def feature_store(spark: SparkSession, root: str) -> VersionedTable:
 def session_table(spark: SparkSession, root: str) -> VersionedTable:
     """The Parquet session table under ``root``."""
     return VersionedTable(spark, root, "exercise_sessions")
+
+
+def serving_state_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The per-exercise serving state under ``root``."""
+    return VersionedTable(spark, root, "serving_state")

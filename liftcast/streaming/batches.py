@@ -11,25 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from liftcast.runtime import configure, scratch_folder
-from liftcast.sources.tables import TABLE_SCHEMAS, read_input
+from liftcast.sources.tables import TABLE_SCHEMAS
 
 FILES_PER_BATCH = 1_000
 
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in ``folder`` or below it, as a stream with the schema of ``table``."""
+    """The Parquet files that arrive in ``folder``, which may be a glob, as a stream with the schema of ``table``."""
     reader = configure(spark).readStream.schema(TABLE_SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(spark: SparkSession, location: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A plain Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    Files are the unit of arrival, so a table of fewer files than that is first copied into more.
+    A stream reads a folder file by file, so a table that is one file, or too few, is first copied into more.
     """
-    stored = read_input(spark, location, table)
+    stored = configure(spark).read.schema(TABLE_SCHEMAS[table]).parquet(location)
     files = len(stored.inputFiles())
-    if files < batches:
+    if files == 1 or files < batches:
         location, files = scratch_folder(spark, table), batches * max(stored.rdd.getNumPartitions(), 1)
         stored.repartition(files).write.parquet(location)
     return arrivals(spark, location, table, math.ceil(files / batches))

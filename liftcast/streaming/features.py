@@ -1,6 +1,6 @@
 """Streams that keep the feature store, the serving state and the model current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,14 +15,10 @@ from liftcast.plans.training import train_model
 from liftcast.runtime import materialize, materialize_measuring
 from liftcast.schemas import DOCUMENT_KEY, EXPORT_KEY, HISTORY_KEY, PAGE_KEY
 from liftcast.serving.state import combined_states, history_states, serving_state
-from liftcast.sources.versions import AppendLog, VersionedTable, feature_store
+from liftcast.sources.versions import AppendLog, VersionedTable, feature_store, serving_state_table
 from liftcast.streaming.batches import for_each_batch, memory_folder
 
 
-def serving_state_table(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, output, "serving_state")
-
-
 def stream_feature_refresh(
     pages: DataFrame, store: str, rules: MuscleRules, keep_running: bool = False
 ) -> StreamingQuery:
@@ -84,14 +80,15 @@ def stream_serving_state(
 ) -> StreamingQuery:
     """Keep each exercise's serving state current as sessions arrive in any order.
 
-    A row carries its five ``recent`` sessions, which is all that a late session has to be compared with.
+    A row carries its five ``recent`` sessions, which is all that a late session has to be compared with. If the
+    batch job has published a state under ``output``, the stream continues from it.
     """
 
     def absorb(batch: DataFrame, run_id: str) -> None:
         table = serving_state_table(batch.sparkSession, output)
         arrived = materialize(history_states(batch))
         stored = lookup(table.read_or_empty(arrived.schema), arrived.select(*HISTORY_KEY), HISTORY_KEY, "left_semi")
-        table.upsert(serving_state(combined_states(stored, arrived), "recent"), HISTORY_KEY, run_id)
+        table.upsert(serving_state(combined_states(stored, arrived)), HISTORY_KEY, run_id)
 
     classified = rules.classify(dated_sessions(sessions))
     return for_each_batch(classified, absorb, memory_folder(output, "serving_state"), keep_running)

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from liftcast.cli import JOBS, main
+from liftcast.streaming.ingest import daily_volume_table
+from tests.compare import tuples
 from tests.rows import BENCH, day, document, entry, fetched, page, write_rows
 
 
@@ -41,9 +43,10 @@ def test_from_pages_to_an_answer(run, tmp_path):
     assert "no dated session of: Plank" in run(*asking, BENCH, "Plank")
 
 
-def test_streams_and_queries_run_from_the_command_line(run, tmp_path, data_dir):
+def test_streams_and_queries_run_from_the_command_line(spark, run, tmp_path, data_dir):
     write_rows(tmp_path / "inbox" / "first", "workouts", [fetched(document("w", day(0), entry(BENCH)), day(1))])
-    assert run("stream-daily-volume", "--documents", tmp_path / "inbox", "--output", tmp_path / "daily")["batches"] == 1
+    assert run("stream-daily-volume", "--documents", tmp_path / "inbox", "--output", tmp_path)["last_batch"] == 0
+    assert tuples(daily_volume_table(spark, tmp_path).read()) == [(1, day(0).date(), 1, 1, 0)]
     assert run("run-query", "--name", "muscle_rule_usage", "--data-dir", data_dir, "--output", tmp_path)["rows_written"]
 
 

@@ -54,7 +54,8 @@ def test_ingest_uses_the_newest_complete_export_and_reports_on_it(spark, tmp_pat
     stored = read_input(spark, output, "exercise_sessions")
     assert tuples(stored, "workout_id", "total_volume_kg") == [("w1", 500), ("w2", 500)]
     figures = ["workouts", "sessions", "distinct_names", "first_start", "last_start", "top_exercises"]
-    assert [ingested.report[name] for name in figures] == [2, 2, 1, day(1), day(2), {BENCH: 2}]
+    expected = [2, 2, 1, "2024-01-02 10:00:00", "2024-01-03 10:00:00", {BENCH: 2}]
+    assert [ingested.report[name] for name in figures] == expected
     assert tuples(set_aside_rows(spark, output, "incomplete_exports"), "reason") == [
         ("of 2 announced pages some are missing or failed",),
         ("page 1 failed or is missing",),

@@ -16,7 +16,7 @@ from liftcast.plans.training import train_model
 from liftcast.schemas import FEATURE_TABLE
 from liftcast.serving.state import history_states, serving_state
 from liftcast.sources.tables import table_path
-from liftcast.sources.versions import feature_store, session_table
+from liftcast.sources.versions import feature_store, serving_state_table, session_table
 from liftcast.streaming import features, ingest, requests
 from liftcast.streaming.batches import arrivals
 from tests import golden
@@ -96,8 +96,7 @@ def test_serving_state_goes_by_start_time_and_not_by_arrival(spark, table, deliv
         stream = deliver("exercise_sessions", rows)
         catch_up(partial(features.stream_serving_state, stream, output, rules), *stops)
     log = rules.classify(dated_sessions(table("exercise_sessions", [*golden.SESSIONS, golden.SESSIONS[9]])))
-    kept = features.serving_state_table(spark, output).read()
-    assert_same_rows(kept.drop("recent"), serving_state(history_states(log)))
+    assert_same_rows(serving_state_table(spark, output).read(), serving_state(history_states(log)))
 
 
 def test_notices_upsert_once_and_bad_ones_are_quarantined(spark, deliver, catch_up, output, tmp_path):

@@ -10,8 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from liftcast.models.encoding import INPUT_VECTOR, Encoding
-from liftcast.models.examples import NotEnoughHistory
-from liftcast.models.forest import ForestSettings, VolumeModel
+from liftcast.models.examples import Examples, NotEnoughHistory
+from liftcast.models.forest import PREDICTION, ForestSettings, VolumeModel
 from liftcast.models.metrics import holdout_measures
 from liftcast.models.registry import ModelRegistry, NotAVolumeModel
 from liftcast.models.validation import holdout_predictions, predict_alike
@@ -19,8 +19,9 @@ from liftcast.plans import training as jobs
 from liftcast.plans.daily import daily_update
 from liftcast.plans.features import publish_features
 from liftcast.queries.training_sql import TRAINING_SET
-from liftcast.schemas import FEATURES, LABEL
+from liftcast.schemas import FEATURES, LABEL, SESSION_KEY
 from liftcast.sources.versions import FINISHED_MARKER, NoFinishedVersion, VersionedTable, feature_store
+from tests import golden
 from tests.compare import frame, records, sql_frame, tuples
 from tests.rows import BENCH, day, document, entry, page, steady_log, write_rows
 from tests.stops import StagedStop, stopping_before
@@ -118,6 +119,18 @@ def test_the_same_rows_give_the_same_forest_however_they_are_partitioned(example
     assert predict_alike(VolumeModel.fit(train, SMALL_FOREST), VolumeModel.fit(shuffled, SMALL_FOREST), test)
 
 
+def test_a_mass_of_equal_rows_keeps_its_weight(spark, examples):
+    same_features = examples.rows.orderBy(*SESSION_KEY).limit(1)
+    rows = same_features.withColumn(LABEL, F.explode(F.lit([0.0] * 100 + [1000.0] * 900)))
+    fitted = VolumeModel.fit(Examples.of(rows), SMALL_FOREST)
+    assert fitted.score(same_features).first()[PREDICTION] == pytest.approx(900, abs=30)
+
+
+def test_the_holdout_length_can_be_chosen(spark, store_of, tmp_path):
+    report = jobs.train_model(spark, store_of(golden.SESSIONS), tmp_path, SMALL_FOREST, holdout_days=21).report
+    assert (report["train_samples"], report["test_samples"], report["train_end_date"]) == (2, 3, "2024-01-14")
+
+
 def test_unseen_categories_are_all_zeros_and_tasks_encode_as_the_pipeline_does(examples):
     known = (F.col("muscle_group") != "Legs") & (F.col("day_of_week") != 0)
     encoding = Encoding.fit(replace(examples, rows=examples.rows.where(known)))
