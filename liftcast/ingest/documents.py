@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftcast.functions.columns import or_blank, or_empty, or_zero
 from liftcast.functions.numbers import round_exact
 from liftcast.functions.times import parse_instant
-from liftcast.operators.joins import lacking_keys
+from liftcast.operators.joins import having_keys, lacking_keys, lookup
 from liftcast.operators.ordered import OrderedGroups, earlier, first_rows, later, so_far
 from liftcast.schemas import DOCUMENT_KEY, SESSIONS, WORKOUT_KEY
 
@@ -48,6 +48,13 @@ def current_documents(workouts: DataFrame) -> DataFrame:
     return first_rows(workouts, DOCUMENT_KEY, [F.desc("fetched_at")])
 
 
+def superseding(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The latest arrived fetch of each workout, unless the ``known`` one is as new. That one is added as ``before``."""
+    before = having_keys(known, arrived, DOCUMENT_KEY).select(*DOCUMENT_KEY, F.struct("*").alias("before"))
+    is_newer = F.isnull("before") | (F.col("fetched_at") > F.col("before.fetched_at"))
+    return lookup(current_documents(arrived), before, DOCUMENT_KEY).where(is_newer)
+
+
 def outlines(workouts: DataFrame) -> DataFrame:
     """Each document's texts as they are, with counts and the heaviest weight in place of its entries."""
     heaviest = F.transform("exercises", lambda entry: F.array_max(entry["sets"]["weight_kg"]))

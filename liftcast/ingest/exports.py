@@ -13,7 +13,7 @@ from liftcast.functions.columns import or_empty, or_zero
 from liftcast.functions.text import with_json
 from liftcast.functions.times import parse_instant
 from liftcast.ingest.documents import exercise_count, set_count
-from liftcast.operators.joins import lookup
+from liftcast.operators.joins import broadcast_if_small, lookup
 from liftcast.operators.ordered import OrderedGroups, earlier, first_rows, later
 from liftcast.runtime import materialize
 from liftcast.schemas import DOCUMENT, EXPORT_KEY, INT, PAGE_KEY, TEXT, struct_of
@@ -57,7 +57,7 @@ def summarise_pages(pages: DataFrame) -> DataFrame:
 def faulty_pages(pages: DataFrame, parsed: DataFrame) -> DataFrame:
     """The bad pages as they were stored, each with its ``fault``."""
     faults = parsed.where(~_is_good()).select(*PAGE_KEY, "fault")
-    return lookup(pages, faults, PAGE_KEY, "inner").dropDuplicates(PAGE_KEY)
+    return lookup(pages, broadcast_if_small(faults), PAGE_KEY, "inner").dropDuplicates(PAGE_KEY)
 
 
 def listed_workouts(parsed: DataFrame) -> DataFrame:
@@ -214,7 +214,8 @@ def _documents(parsed: DataFrame) -> DataFrame:
 
 
 def _pages_of(pages: DataFrame, exports: DataFrame) -> DataFrame:
-    return lookup(pages, exports, EXPORT_KEY, "inner").where(F.col("page_no").between(1, F.col("expected_pages")))
+    of_exports = lookup(pages, broadcast_if_small(exports), EXPORT_KEY, "inner")
+    return of_exports.where(F.col("page_no").between(1, F.col("expected_pages")))
 
 
 def _first_absent_pages(parsed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from liftcast.features.definitions import WEEK_DATES, dated_sessions
 from liftcast.features.muscles import MuscleRules
 from liftcast.features.workload import daily_totals
-from liftcast.functions.columns import or_blank, or_zero
+from liftcast.functions.columns import computed_once, or_blank, or_zero
 from liftcast.functions.numbers import sum_kg, to_hundredths, to_kg
 from liftcast.functions.times import DAYS_PER_WEEK, parse_instant, utc_date
 from liftcast.ingest.documents import current_documents
@@ -89,23 +89,27 @@ def overlapping_workouts(sessions: DataFrame) -> DataFrame:
 
 def cardio_totals(workouts: DataFrame) -> DataFrame:
     """Distance and timed work of the current documents, per athlete, month and exercise."""
-    month = F.trunc(utc_date(parse_instant("start_time")), "month")
+
+    def work(logged: Column) -> list[Column]:
+        return [F.greatest(logged[name], F.lit(0)) for name in ("distance_meters", "duration_seconds")]
+
+    def counts(logged: Column) -> Column:
+        return F.greatest(*work(logged)) > 0
+
+    # Most entries have no such set, and are dropped before the shuffle that finds the current documents.
+    trimmed = workouts.withColumn("exercises", F.filter("exercises", lambda entry: F.exists(entry["sets"], counts)))
     sets = (
-        current_documents(workouts)
-        .select("athlete_id", month.alias("month_start"), "exercises")
-        .where(F.isnotnull("month_start"))
+        current_documents(trimmed)
+        .withColumn("month_start", computed_once(F.trunc(utc_date(parse_instant("start_time")), "month")))
         .withColumn("entry", F.explode("exercises"))
         .withColumn("logged", F.explode("entry.sets"))
+        .where(F.isnotnull("month_start") & counts(F.col("logged")))
     )
-    meters, seconds = (F.greatest(f"logged.{name}", F.lit(0)) for name in ("distance_meters", "duration_seconds"))
+    meters, seconds = work(F.col("logged"))
     is_paced = (meters > 0) & (seconds > 0)
-    return (
-        sets.where((meters > 0) | (seconds > 0))
-        .groupBy("athlete_id", "month_start", or_blank("entry.title").alias("exercise_name"))
-        .agg(
-            F.count("*").alias("set_count"),
-            F.sum(meters).alias("distance_meters"),
-            F.sum(seconds).alias("duration_seconds"),
-            (F.sum(F.when(is_paced, meters)) / F.sum(F.when(is_paced, seconds))).alias("meters_per_second"),
-        )
+    return sets.groupBy("athlete_id", "month_start", or_blank("entry.title").alias("exercise_name")).agg(
+        F.count("*").alias("set_count"),
+        F.sum(meters).alias("distance_meters"),
+        F.sum(seconds).alias("duration_seconds"),
+        (F.sum(F.when(is_paced, meters)) / F.sum(F.when(is_paced, seconds))).alias("meters_per_second"),
     )

@@ -1,6 +1,6 @@
 """Figures over all athletes. Every task condenses its rows first, so popular names make no hot spot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftcast.features.definitions import dated_sessions, weighted_sessions
@@ -46,7 +46,7 @@ def active_athletes(sessions: DataFrame, rules: MuscleRules) -> DataFrame:
     )
     totals = cells.cube("month", "segment").agg(
         F.sum("sessions").alias("sessions"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("athletes", "workouts")],
+        *[_estimate(F.hll_union_agg(name)).alias(name) for name in ("athletes", "workouts")],
     )
     return totals.select(
         F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("all")).alias("period"),
@@ -65,3 +65,8 @@ def frequent_exercises(sessions: DataFrame, one_in: int = 200) -> DataFrame:
     total = sessions.agg(F.count("*")).scalar()
     counted = name_counts(sessions).withColumn("total_sessions", total)
     return counted.where(F.col("sessions") * one_in >= F.col("total_sessions"))
+
+
+def _estimate(sketch: Column) -> Column:
+    """Until it has been merged with another, a sketch's estimate depends on the order of its rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -18,6 +18,7 @@ from liftcast.schemas import FEATURES, LABEL
 
 PREDICTION = "prediction"
 
+_HISTOGRAM_MB_PER_TASK = 64
 _MAX_EQUAL_ROWS = 64
 _MAX_ROWS_PER_TASK = 1_000_000
 _TASKS_PER_ROOT_OF_ROWS = 1 / 32
@@ -55,6 +56,7 @@ class VolumeModel:
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
             seed=settings.seed,
+            maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
         )
         forest = regressor.fit(encoder.transform(_arranged(train)))
         return cls(PipelineModel([*encoder.stages, forest]), encoding)

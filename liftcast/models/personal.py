@@ -20,13 +20,13 @@ from liftcast.models.examples import HOLDOUT_DAYS, Examples
 from liftcast.models.forest import PREDICTION, ForestSettings, VolumeModel
 from liftcast.models.registry import ModelRegistry
 from liftcast.models.trees import TREES, Trees
-from liftcast.operators.joins import lookup
+from liftcast.operators.joins import having_keys, lacking_keys, lookup
 from liftcast.operators.reports import small_table
 from liftcast.runtime import materialize, scratch_folder, task_count
 from liftcast.schemas import DATE, DOUBLE, FEATURES, LABEL, LONG, TEXT, struct_of
 from liftcast.sources.versions import VersionedTable
 
-MAX_ROWS_IN_TASK = 100_000
+MAX_ROWS_IN_TASK = 50_000
 
 PERSONAL_METRICS = struct_of(
     athlete_id=LONG,
@@ -57,7 +57,7 @@ def fit_personal_models(
         return pa.Table.from_pylist([_fit_in_task(rows.to_pandas(), settings)], arrow_schema)
 
     models = (
-        lookup(examples.rows.select("athlete_id", "workout_date", LABEL, *FEATURES), large, ["athlete_id"], "left_anti")
+        lacking_keys(examples.rows.select("athlete_id", "workout_date", LABEL, *FEATURES), large, ["athlete_id"])
         .repartition(task_count(spark, examples.samples, max_rows_in_task), "athlete_id")
         .groupBy("athlete_id")
         .applyInArrow(fit_account, PERSONAL_MODELS)
@@ -116,9 +116,8 @@ def _fit_large_accounts(examples: Examples, large: DataFrame, settings: ForestSe
     """Write each account's rows to a folder of their own, then fit the accounts in turn from there."""
     spark = examples.rows.sparkSession
     folder = scratch_folder(spark, "large-accounts")
-    lookup(examples.rows, large, ["athlete_id"], "left_semi").withColumn("account", F.col("athlete_id")).write.parquet(
-        f"{folder}/rows", partitionBy="account"
-    )
+    rows = having_keys(examples.rows, large, ["athlete_id"]).withColumn("account", F.col("athlete_id"))
+    rows.write.parquet(f"{folder}/rows", partitionBy="account")
     for athlete_id, _ in large.toLocalIterator():
         own = Examples.of(spark.read.schema(examples.rows.schema).parquet(f"{folder}/rows/account={athlete_id}"))
         train, test = own.split()

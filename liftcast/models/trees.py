@@ -3,7 +3,8 @@
 That is growing many small forests side by side, and following rows down their paths to explain a forecast.
 """
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
 from typing import Any, Self
 
@@ -47,7 +48,7 @@ class Trees:
         while len(node):
             value = np.bincount(node, weight * labels[row]) / np.bincount(node, weight)
             candidates = zip(cuts, (binned[row] for binned in bins)) if len(levels) < settings.max_depth else ()
-            feature, threshold = _best_splits(node, weight, labels[row] - value[node], iter(candidates))
+            feature, threshold = _best_splits(node, weight, labels[row] - value[node], candidates)
             grown += len(value)
             first_child = 2 * (np.cumsum(feature != _LEAF) - 1)
             levels.append((feature, threshold, grown + first_child, grown + first_child + 1, value))
@@ -78,7 +79,7 @@ class Trees:
         return float(self.value[self.roots].mean())
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        *_, leaves = self._descend(inputs)
+        (leaves,) = deque(self._descend(inputs), maxlen=1)
         return self.value[leaves].mean(axis=1)
 
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
@@ -111,7 +112,7 @@ def _candidate_thresholds(column: np.ndarray, max_bins: int) -> np.ndarray:
 
 
 def _best_splits(
-    node: np.ndarray, weight: np.ndarray, residual: np.ndarray, candidates: Iterator[tuple[np.ndarray, np.ndarray]]
+    node: np.ndarray, weight: np.ndarray, residual: np.ndarray, candidates: Iterable[tuple[np.ndarray, np.ndarray]]
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node, the input and threshold that remove the most variance, given thresholds and bins per input."""
     size = np.bincount(node, weight)[:, None]

@@ -1,10 +1,17 @@
-"""Many-to-one joins that adaptive execution can always rebalance."""
+"""Many-to-one joins that adaptive execution can always rebalance, and broadcasts of a measured size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftcast.functions.columns import or_zero
+from liftcast.runtime import materialize_measuring
+
+MAX_BROADCAST_BYTES_SETTING = "spark.liftcast.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows``, however many of ``rows`` share one key. Null keys match nothing.
@@ -20,11 +27,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute ``table``, and mark it for broadcast if it then measures small.
+
+    Spark takes a table that is derived from a large one to be large too. By the time adaptive execution knows
+    better, it has begun to shuffle the other side of the join.
+    """
+    stored, is_small = _measured(table)
+    return F.broadcast(stored) if is_small else stored
+
+
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+    return lookup(rows, broadcast_if_small(others.select(*keys).distinct()), keys, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+    return lookup(rows, broadcast_if_small(others.select(*keys).distinct()), keys, "left_anti")
+
+
+def narrowed_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others`` if they can be found without a shuffle, and otherwise all rows."""
+    wanted, is_small = _measured(others.select(*keys).distinct())
+    return lookup(rows, F.broadcast(wanted), keys, "left_semi") if is_small else rows
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored table, and whether it is within ``spark.liftcast.maxBroadcastBytes``."""
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    stored, measured = materialize_measuring(table, size=or_zero(F.sum(row_bytes)))
+    return stored, measured["size"] <= limit

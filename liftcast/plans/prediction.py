@@ -17,7 +17,7 @@ from liftcast.runtime import materialize
 from liftcast.schemas import BATCH_REQUESTS, FEATURES, REQUEST_IDS
 from liftcast.serving.answers import ANSWER, answers, with_prescription
 from liftcast.serving.batches import BATCH_FACTS, ITEM_IDS, accepted_answers, batch_items, outcomes
-from liftcast.serving.features import ServingIndex
+from liftcast.serving.features import features_after_history
 from liftcast.serving.planning import RECENT_EXERCISES, forecast_recent
 from liftcast.serving.requests import is_ok, with_planned_at
 from liftcast.sources.tables import read_input
@@ -115,9 +115,9 @@ def ask(
 
 def _request_features(spark: SparkSession, requests: str, store: str) -> DataFrame:
     planned = with_planned_at(read_input(spark, requests, "prediction_requests"))
-    return ServingIndex.of(feature_store(spark, store).read()).features(planned)
+    return features_after_history(planned, feature_store(spark, store).read())
 
 
 def _answer_items(batches: DataFrame, snapshot: DataFrame, model: VolumeModel) -> DataFrame:
-    items = ServingIndex.of(snapshot).features(batch_items(batches))
+    items = features_after_history(batch_items(batches), snapshot)
     return materialize(answers(items, model, *ITEM_IDS, *BATCH_FACTS))

@@ -11,7 +11,7 @@ from liftcast.queries import inputs
 from liftcast.runtime import scratch_folder
 from liftcast.schemas import FEATURES, REQUEST_IDS
 from liftcast.serving import answers, audit, batches, planning
-from liftcast.serving.features import ServingIndex, features_as_of
+from liftcast.serving.features import features_after_history, features_as_of
 from liftcast.serving.requests import known_histories
 from liftcast.sources.tables import read_rules, read_table, table_path
 from liftcast.sources.versions import feature_store
@@ -26,7 +26,7 @@ def serving_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 features of each requested session, from the latest snapshot."""
     snapshot = feature_store(spark, inputs.workspace_with_features(spark, data_dir).features).read()
-    planned = ServingIndex.of(snapshot).features(inputs.planned_requests(spark, data_dir))
+    planned = features_after_history(inputs.planned_requests(spark, data_dir), snapshot)
     return planned.select(*REQUEST_IDS, "planned_at", "status", "missing", *FEATURES)
 
 
@@ -39,13 +39,13 @@ def next_session_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame
 def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far serving from the latest session departs from the point-in-time features that training uses."""
     planned, classified = inputs.planned_requests(spark, data_dir), inputs.classified_sessions(spark, data_dir)
-    return audit.serving_skew(ServingIndex.of(classified).features(planned), features_as_of(planned, classified))
+    return audit.serving_skew(features_after_history(planned, classified), features_as_of(planned, classified))
 
 
 def baseline_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight, sets and reps for each answerable request, from the mean of the last three sessions."""
-    index = ServingIndex.of(inputs.classified_sessions(spark, data_dir))
-    return answers.baseline_prescriptions(index.features(inputs.planned_requests(spark, data_dir)))
+    planned, classified = inputs.planned_requests(spark, data_dir), inputs.classified_sessions(spark, data_dir)
+    return answers.baseline_prescriptions(features_after_history(planned, classified))
 
 
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from liftcast.functions.numbers import snap_to_zero
 from liftcast.functions.times import hours, utc_date
 from liftcast.models.forest import PREDICTION, VolumeModel
 from liftcast.models.metrics import NAIVE_FORECAST, error_measures
-from liftcast.operators.joins import having_keys, lookup
+from liftcast.operators.joins import having_keys, lookup, narrowed_to
 from liftcast.operators.ordered import OrderedGroups, earlier, later, overall, so_far
 from liftcast.operators.reports import aggregate_each
 from liftcast.operators.spelling import nearest_spellings
@@ -76,7 +76,8 @@ def request_outcomes(requests: DataFrame, sessions: DataFrame, *carried: str) ->
     On the history's timeline a request sorts before the sessions that start at the instant of its call.
     """
     session = F.struct(*HISTORY_ORDER, "total_volume_kg")
-    performed = dated_sessions(sessions).select(*HISTORY_KEY, *HISTORY_ORDER, session.alias("session"))
+    asked_about = narrowed_to(dated_sessions(sessions), requests, HISTORY_KEY)
+    performed = asked_about.select(*HISTORY_KEY, *HISTORY_ORDER, session.alias("session"))
     calls = requests.select(*REQUEST_IDS, *carried, F.col("received_at").alias("start_time"))
     timeline = OrderedGroups.of(calls.unionByName(performed, allowMissingColumns=True), HISTORY_KEY, HISTORY_ORDER)
     around = timeline.scan(before=earlier(F.max, "session"), after=later(F.min, "session")).rows

@@ -24,7 +24,7 @@ from liftcast.features.workload import daily_totals
 from liftcast.functions.columns import or_zero
 from liftcast.functions.numbers import to_hundredths
 from liftcast.functions.times import utc_date
-from liftcast.operators.joins import lookup
+from liftcast.operators.joins import lookup, narrowed_to
 from liftcast.operators.ordered import OrderedGroups
 from liftcast.runtime import concurrently, materialize
 from liftcast.schemas import HISTORY_KEY, HISTORY_ORDER
@@ -44,6 +44,10 @@ class ServingIndex:
         """Index dated sessions that have their ``muscle_group``, such as those of a feature snapshot."""
         return cls(history_tails(classified), training_calendar(classified))
 
+    def for_athletes_of(self, requests: DataFrame) -> Self:
+        """The same index, cut down to the athletes who are asking as far as that is cheap."""
+        return type(self)(*[narrowed_to(table, requests, ["athlete_id"]) for table in (self.histories, self.calendar)])
+
     def materialized(self) -> Self:
         """The same index, computed once for repeated use."""
         return type(self)(*concurrently(self.calendar.sparkSession, materialize, [self.histories, self.calendar]))
@@ -56,12 +60,18 @@ class ServingIndex:
         return with_planned_features(lookup(planned, self.histories, HISTORY_KEY), self.calendar)
 
 
+def features_after_history(planned: DataFrame, classified: DataFrame) -> DataFrame:
+    """``ServingIndex.features`` for one table of requests, indexing only the athletes who ask if they are few."""
+    return ServingIndex.of(narrowed_to(classified, planned, ["athlete_id"])).features(planned)
+
+
 def features_as_of(planned: DataFrame, classified: DataFrame) -> DataFrame:
     """Add status and features from only the sessions that start before ``planned_at``.
 
     Requests are placed on their history's timeline. Having no workout, they sort before the sessions that
     start at the same instant.
     """
+    classified = narrowed_to(classified, planned, ["athlete_id"])
     sessions = classified.select(*HISTORY_KEY, *HISTORY_ORDER, session_facts("muscle_group").alias("facts"))
     timeline = planned.withColumn("start_time", F.col("planned_at")).unionByName(sessions, allowMissingColumns=True)
     seen = OrderedGroups.of(timeline, HISTORY_KEY, HISTORY_ORDER).look_back("facts", LOOK_BACK_SESSIONS, "recent")

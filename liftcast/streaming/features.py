@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from liftcast.features.definitions import dated_sessions
 from liftcast.features.muscles import MuscleRules
 from liftcast.features.sessions import features_after_edits, session_features
-from liftcast.ingest.documents import current_documents, flatten
+from liftcast.ingest.documents import flatten, superseding
 from liftcast.ingest.exports import audit_exports, exports_in_use, summarise_pages, workouts_of
 from liftcast.models.forest import ForestSettings
-from liftcast.operators.joins import having_keys, lookup
+from liftcast.operators.joins import having_keys
 from liftcast.plans.training import train_model
 from liftcast.runtime import materialize, materialize_measuring
 from liftcast.schemas import DOCUMENT_KEY, EXPORT_KEY, HISTORY_KEY, PAGE_KEY
@@ -37,7 +37,8 @@ def stream_feature_refresh(
         summaries.upsert(summarise_pages(arrived).withColumn("delivery", F.lit(delivery)), PAGE_KEY, run_id)
 
         known = materialize(having_keys(summaries.read(), arrived, ["athlete_id"]))
-        grown = having_keys(known, arrived, EXPORT_KEY).groupBy(*EXPORT_KEY).agg(F.min("delivery").alias("since"))
+        deliveries = known.groupBy(*EXPORT_KEY).agg(F.min("delivery").alias("since"), F.max("delivery").alias("until"))
+        grown = deliveries.where(F.col("until") == delivery)
         completed, needed = materialize_measuring(
             exports_in_use(audit_exports(known)).join(grown, EXPORT_KEY), since=F.min("since")
         )
@@ -62,15 +63,13 @@ def stream_retraining(
     def absorb(batch: DataFrame, run_id: str) -> None:
         spark = batch.sparkSession
         merged, snapshots = VersionedTable(spark, memory, "merged_fetches"), feature_store(spark, store)
-        fetch_times = [*DOCUMENT_KEY, F.col("fetched_at").alias("merged_at")]
-        before = merged.read_or_empty(batch.select(*fetch_times).schema)
-        is_newer = F.isnull("merged_at") | (F.col("fetched_at") > F.col("merged_at"))
-        edits = materialize(lookup(current_documents(batch), before, DOCUMENT_KEY).where(is_newer))
+        fetch = [*DOCUMENT_KEY, "fetched_at"]
+        edits = materialize(superseding(batch, merged.read_or_empty(batch.select(*fetch).schema)))
         if edits.isEmpty():
             return
         snapshots.upsert(features_after_edits(snapshots.read(), edits, rules), ["athlete_id"], run_id, remove=edits)
         train_model(spark, store, models, settings, run_id=run_id)
-        merged.upsert(edits.select(*fetch_times), DOCUMENT_KEY, run_id)
+        merged.upsert(edits.select(*fetch), DOCUMENT_KEY, run_id)
 
     return for_each_batch(documents, absorb, memory, keep_running)
 
@@ -87,7 +86,7 @@ def stream_serving_state(
     def absorb(batch: DataFrame, run_id: str) -> None:
         table = serving_state_table(batch.sparkSession, output)
         arrived = materialize(history_states(batch))
-        stored = lookup(table.read_or_empty(arrived.schema), arrived.select(*HISTORY_KEY), HISTORY_KEY, "left_semi")
+        stored = having_keys(table.read_or_empty(arrived.schema), arrived, HISTORY_KEY)
         table.upsert(serving_state(combined_states(stored, arrived)), HISTORY_KEY, run_id)
 
     classified = rules.classify(dated_sessions(sessions))

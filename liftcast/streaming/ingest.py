@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from liftcast.functions.columns import or_blank, or_empty
 from liftcast.functions.numbers import round_exact, sum_kg, to_hundredths, to_kg
 from liftcast.functions.times import parse_instant, utc_date
-from liftcast.ingest.documents import current_documents, exercise_count, flatten, unrounded_volume
+from liftcast.ingest.documents import current_documents, exercise_count, flatten, superseding, unrounded_volume
 from liftcast.ingest.notices import fetch_delays, with_workout_id
-from liftcast.operators.joins import having_keys, lacking_keys, lookup
+from liftcast.operators.joins import broadcast_if_small, having_keys, lacking_keys, lookup
 from liftcast.runtime import materialize
 from liftcast.schemas import DATE, DAY_KEY, DOCUMENT_KEY, DOUBLE, INSTANT, LONG, TEXT, WORKOUT_KEY, struct_of
 from liftcast.sources.tables import read_input
@@ -49,7 +49,7 @@ def stream_webhook_ingest(notices: DataFrame, workouts: str, output: str, keep_r
     def absorb(batch: DataFrame, run_id: str) -> None:
         spark, noticed = batch.sparkSession, materialize(batch)
         stored = read_input(spark, workouts, "workouts").withColumn("workout_id", F.col("id"))
-        documents = materialize(current_documents(lookup(stored, noticed, WORKOUT_KEY, "inner")))
+        documents = materialize(current_documents(lookup(stored, broadcast_if_small(noticed), WORKOUT_KEY, "inner")))
         reason = F.when(F.isnull("workout_id"), "bad payload").otherwise("unknown workout")
         unusable = lacking_keys(noticed, documents, WORKOUT_KEY).withColumn("reason", reason).drop("workout_id")
         quarantined_notices(spark, output).upsert(unusable, ["athlete_id", "reason", "subject"], run_id)
@@ -65,11 +65,7 @@ def stream_daily_volume(documents: DataFrame, output: str, keep_running: bool =
     def absorb(batch: DataFrame, run_id: str) -> None:
         spark = batch.sparkSession
         counted, daily = VersionedTable(spark, memory, "counted_workouts"), daily_volume_table(spark, output)
-        arrived = current_documents(batch)
-        before = counted.read_or_empty(arrived.schema).select(*DOCUMENT_KEY, F.struct("*").alias("before"))
-        is_newer = F.isnull("before") | (F.col("fetched_at") > F.col("before.fetched_at"))
-        newer = materialize(lookup(arrived, before, DOCUMENT_KEY).where(is_newer))
-
+        newer = materialize(superseding(batch, counted.read_or_empty(batch.schema)))
         changes = newer.select(
             "athlete_id", F.inline(F.array(_signed(F.col("share"), 1), _signed(F.col("before.share"), -1)))
         ).where(F.isnotnull("workout_date"))

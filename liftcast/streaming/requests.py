@@ -10,7 +10,7 @@ from liftcast.features.definitions import dated_sessions
 from liftcast.features.muscles import MuscleRules
 from liftcast.models.forest import VolumeModel
 from liftcast.models.registry import ModelRegistry
-from liftcast.operators.joins import having_keys, lookup
+from liftcast.operators.joins import having_keys, lookup, narrowed_to
 from liftcast.runtime import materialize
 from liftcast.schemas import FLAG, INSTANT, LONG, REQUEST_IDS, struct_of
 from liftcast.serving.answers import answers
@@ -73,7 +73,7 @@ def stream_latest_predictions(
     def absorb(batch: DataFrame, run_id: str) -> None:
         run = registry.version().facts["run"]
         model, index = release(run["model_version"], run["snapshot"])
-        answered = answers(index.features(with_planned_at(batch)), model, *REQUEST_IDS)
+        answered = answers(index.for_athletes_of(batch).features(with_planned_at(batch)), model, *REQUEST_IDS)
         answer_log(spark, output).append(answered.withColumn("snapshot", F.lit(run["snapshot"])), run_id)
 
     return for_each_batch(requests, absorb, memory_folder(output, "latest_predictions"), keep_running)
@@ -91,12 +91,12 @@ def stream_request_traffic(
         spark = batch.sparkSession
         callers, hourly = VersionedTable(spark, memory, "callers"), traffic_table(spark, output)
         by_status = [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
-        calls = (
-            with_status(with_planned_at(batch), histories)
+        calls = materialize(
+            with_status(with_planned_at(batch), narrowed_to(histories, batch, ["athlete_id"]))
             .groupBy(F.date_trunc("hour", "received_at").alias("hour_start"), "athlete_id")
             .agg(F.count("*").alias("requests"), *by_status)
         )
-        marked = materialize(lookup(calls, callers.read_or_empty(_CALLERS), key))
+        marked = materialize(lookup(calls, having_keys(callers.read_or_empty(_CALLERS), calls, key), key))
         changes = marked.withColumn("athletes", F.isnull("seen").cast("long")).select(*HOURLY_TRAFFIC.fieldNames())
         stored = having_keys(hourly.read_or_empty(HOURLY_TRAFFIC), changes, ["hour_start"])
         totals = stored.union(changes).groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in _TRAFFIC_COUNTS])

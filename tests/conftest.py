@@ -7,6 +7,7 @@ import pytest
 from liftcast.features.muscles import MuscleRules
 from liftcast.models.examples import Examples
 from liftcast.models.registry import ModelRegistry
+from liftcast.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from liftcast.operators.reports import small_table
 from liftcast.operators.skew import MIN_BLOCK_ROWS_SETTING
 from liftcast.queries.inputs import workspace_with_model
@@ -94,6 +95,13 @@ def setting(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def no_broadcasts(setting):
+    """Makes every table count as too large to broadcast."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting(MAX_BROADCAST_BYTES_SETTING, -1)
+
+
 @pytest.fixture
 def tiny_blocks(setting):
     """Makes groups of a few rows count as hot."""

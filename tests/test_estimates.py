@@ -4,11 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from liftcast.insights.population import active_athletes
 from liftcast.insights.segments import athlete_segments
 from liftcast.queries import insights, training
 from liftcast.queries.features_sql import SESSION_FEATURES
 from liftcast.queries.shared_sql import DATED_CTE, muscle_group
-from tests.compare import frame, sql_frame, tuples
+from liftcast.sources.tables import read_rules, read_table
+from tests.compare import assert_same_rows, frame, sql_frame, tuples
 from tests.rows import session
 
 WEIGHTED = "FROM exercise_sessions WHERE exercise_name <> '' AND avg_weight_kg > 0"
@@ -58,6 +60,11 @@ def test_distinct_counts(spark, large_data_dir):
     assert ((found - expected).abs() <= np.maximum(2, 0.05 * expected)).all(axis=None)
 
 
+def test_copies_and_row_order_never_change_a_distinct_count(spark, large_data_dir):
+    log, muscles = read_table(spark, large_data_dir, "exercise_sessions"), read_rules(spark, large_data_dir)
+    assert_same_rows(active_athletes(log.union(log).repartition(5), muscles), active_athletes(log, muscles))
+
+
 def test_segments_are_a_settled_clustering_of_the_profiles(spark, large_data_dir):
     grouped = f"SELECT athlete_id, {muscle_group('s.exercise_name')} AS muscle FROM exercise_sessions s"
     mapped = sql_frame(grouped, large_data_dir).dropna()

@@ -12,6 +12,7 @@ from tests.compare import plan_of
 UNBOUNDED_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "SinglePartition", "EvalPython"]
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize(
     "query",
     [
@@ -30,8 +31,7 @@ UNBOUNDED_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExch
         insights.weekly_muscle_balance,
     ],
 )
-def test_large_inputs_are_neither_broadcast_nor_crossed_nor_gathered_in_one_task(spark, setting, data_dir, query):
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_large_inputs_are_neither_broadcast_nor_crossed_nor_gathered_in_one_task(spark, data_dir, query):
     plan = plan_of(query(spark, data_dir))
     assert [step for step in UNBOUNDED_STEPS if step in plan] == []
 

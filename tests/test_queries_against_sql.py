@@ -99,6 +99,7 @@ def test_on_realistic_tables(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), run_sql(STATEMENTS[query], data_dir))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_on_awkward_tables(spark, awkward_dir, query):
     expected = run_sql(STATEMENTS[query], awkward_dir)
