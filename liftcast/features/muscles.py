@@ -21,8 +21,8 @@ from liftcast.runtime import materialize
 from liftcast.schemas import EXACT_RULES, KEYWORD_RULES
 
 _LOWERED = "_lowered_name"
-# Keywords are joined to names on this many leading characters.
-_ANCHOR_LENGTH = 3
+# Keywords are joined to names on their leading characters, as many as they have of these.
+_ANCHOR_LENGTHS = (1, 2, 3)
 
 
 @dataclass(frozen=True)
@@ -76,15 +76,11 @@ class MuscleRules:
 
         A keyword can only occur where its first characters do, which turns the search into an equi-join.
         """
-        starts = F.sequence(F.lit(1), F.greatest(F.length("_text"), F.lit(1)))
-
-        def pieces(length: int) -> Column:
-            return F.transform(starts, lambda start: F.substr("_text", start, F.lit(length)))
-
-        anchors = F.array_distinct(F.concat(*map(pieces, range(1, _ANCHOR_LENGTH + 1))))
+        pieces = [F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{size}}}))")) for size in _ANCHOR_LENGTHS]
+        anchors = F.array_distinct(F.concat(*pieces))
         probes = rows.withColumn("_text", text).withColumn("_anchor", F.explode(anchors))
         rules = self.keywords.select(
-            F.left("keyword", F.lit(_ANCHOR_LENGTH)).alias("_anchor"),
+            F.left("keyword", F.lit(max(_ANCHOR_LENGTHS))).alias("_anchor"),
             F.struct(*KEYWORD_RULES.fieldNames()).alias("rule"),
         )
         found = probes.join(rules, "_anchor").where(F.contains("_text", "rule.keyword"))

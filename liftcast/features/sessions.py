@@ -17,12 +17,15 @@ from liftcast.features.workload import daily_totals, with_calendar_features
 from liftcast.functions.columns import or_blank, or_zero
 from liftcast.functions.numbers import sum_kg
 from liftcast.ingest.documents import merge_into_sessions
-from liftcast.operators.joins import having_keys, lookup
+from liftcast.operators.joins import broadcast_if_small, having_keys, lookup
 from liftcast.operators.ordered import OrderedGroups, first_rows
 from liftcast.operators.skew import hot_values
 from liftcast.runtime import materialize
 from liftcast.schemas import DAY_KEY, FEATURE_TABLE, HISTORY_KEY, HISTORY_ORDER
 
+# A sliding window holds its rows in memory, so no cluster is large enough to make a bigger account ordinary.
+_MAX_ORDINARY_SESSIONS = 250_000
+
 
 def session_features(sessions: DataFrame, rules: MuscleRules) -> DataFrame:
     """Derive the features of every dated session. Later sessions and other athletes never affect a row.
@@ -31,7 +34,7 @@ def session_features(sessions: DataFrame, rules: MuscleRules) -> DataFrame:
     task, such as one that a whole gym logs into, take a route that spreads them over many.
     """
     dated = dated_sessions(sessions)
-    hot_accounts = hot_values(dated, "athlete_id")
+    hot_accounts = hot_values(dated, "athlete_id", at_most=_MAX_ORDINARY_SESSIONS)
     classified = rules.classify(dated)
     if hot_accounts:
         is_hot = F.col("athlete_id").isin(hot_accounts)
@@ -118,7 +121,7 @@ def _features_by_block(classified: DataFrame) -> DataFrame:
     group = or_blank("muscle_group")
     calendar = days.withColumn("_group", group).drop("muscle_group", "sessions", "total_volume_kg")
     rows = _with_history_features(histories).withColumn("_group", group)
-    return lookup(rows, calendar, [*DAY_KEY, "_group"]).drop("_group")
+    return lookup(rows, broadcast_if_small(calendar), [*DAY_KEY, "_group"]).drop("_group")
 
 
 def _with_history_features(histories: OrderedGroups) -> DataFrame:

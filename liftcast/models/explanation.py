@@ -55,11 +55,11 @@ def forecast_contributions(rows: DataFrame, ids: Sequence[str], encoding: Encodi
     Every split on a row's way down a tree moves the expected volume, and that move is booked on the feature
     that it tests. So ``base_kg`` and the 16 contributions add up to the forecast. ``place`` ranks them by size.
     """
-    shipped = rows.sparkSession.sparkContext.broadcast(trees.to_dict())
+    shipped = rows.sparkSession.sparkContext.broadcast(vars(trees))
     input_to_feature = np.equal.outer(encoding.sources, FEATURES)
 
     def split_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest = Trees.from_dict(shipped.value)
+        forest = Trees(**shipped.value)
         for batch in batches:
             moves = forest.contributions(encoding.matrix(batch.select(FEATURES).to_pandas())) @ input_to_feature
             row_starts = np.arange(len(moves) + 1) * len(FEATURES)

@@ -85,9 +85,8 @@ def score_personally(rows: DataFrame, models: DataFrame, max_rows_in_task: int =
     def score(part: pa.Table, model: pa.Table) -> pa.Table:
         if not (part.num_rows and model.num_rows):
             return arrow_schema.empty_table()
-        (saved,) = model.to_pylist()
-        inputs = Encoding.from_dict(json.loads(saved["encoding"])).matrix(part.select(FEATURES).to_pandas())
-        forecasts = Trees.from_dict(saved["trees"]).predict(inputs)
+        encoding = Encoding.from_dict(json.loads(model["encoding"][0].as_py()))
+        forecasts = Trees.from_arrow(model["trees"][0]).predict(encoding.matrix(part.select(FEATURES).to_pandas()))
         return pa.table([*part.select(columns).columns, forecasts], schema=arrow_schema)
 
     return dealt.groupBy("athlete_id", "part").cogroup(copies.groupBy("athlete_id", "part")).applyInArrow(score, schema)
@@ -142,4 +141,4 @@ def _split_record(athlete_id: int, cutoff: date, train_samples: int, test_sample
 
 
 def _model_record(encoding: Encoding, trees: Trees) -> dict[str, Any]:
-    return {"encoding": json.dumps(encoding.to_dict()), "trees": trees.to_dict()}
+    return {"encoding": json.dumps(encoding.to_dict()), "trees": vars(trees)}

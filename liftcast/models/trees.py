@@ -6,10 +6,11 @@ That is growing many small forests side by side, and following rows down their p
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
-from typing import Any, Self
+from typing import Self
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql.types import ArrayType
 
 from liftcast.models.forest import ForestSettings
@@ -63,15 +64,12 @@ class Trees:
         nodes = nodes.sort_values(["tree", "node"], ignore_index=True)
         root = nodes.index - nodes["node"]
         shifted = nodes.assign(left=nodes["left"] + root, right=nodes["right"] + root).fillna({"threshold": 0.0})
-        return cls(root.unique(), *[shifted[field.name].to_numpy() for field in fields(cls)[1:]])
+        return cls(np.unique(root), *[shifted[field.name].to_numpy() for field in fields(cls)[1:]])
 
     @classmethod
-    def from_dict(cls, saved: dict[str, Any]) -> Self:
-        return cls(**{name: np.asarray(values) for name, values in saved.items()})
-
-    def to_dict(self) -> dict[str, list[Any]]:
-        """A value of the type ``TREES``."""
-        return {name: values.tolist() for name, values in vars(self).items()}
+    def from_arrow(cls, saved: pa.StructScalar) -> Self:
+        """From a value of the type ``TREES``, as which ``vars`` of an instance can be stored."""
+        return cls(**{name: array.values.to_numpy() for name, array in saved.items()})
 
     @property
     def base(self) -> float:

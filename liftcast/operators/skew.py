@@ -4,6 +4,7 @@ A sample decides which groups are *hot* and where to cut them. It only steers ho
 tasks: results are the same whatever it finds.
 """
 
+import math
 from collections.abc import Sequence
 from typing import Any
 
@@ -20,11 +21,11 @@ _SAMPLES_PER_BLOCK = 32
 _SEED = 17
 
 
-def hot_block_rows(rows: DataFrame, keys: Sequence[str]) -> float | None:
+def hot_block_rows(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> float | None:
     """How many rows of one group a task should get, or None if no group has more than that.
 
-    That is a quarter of an average shuffle partition, and at least ``spark.liftcast.minBlockRows``. Finding
-    it takes one scan of the key columns.
+    That is a quarter of an average shuffle partition, but between ``spark.liftcast.minBlockRows`` and
+    ``at_most``. Finding it takes one scan of the key columns.
     """
     settings = rows.sparkSession.conf
     least = int(settings.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
@@ -34,18 +35,20 @@ def hot_block_rows(rows: DataFrame, keys: Sequence[str]) -> float | None:
     total, largest = sizes.agg(F.sum("count") / fraction, F.max("count") / fraction).first()
     if total is None:
         return None
-    block_rows = max(least, total / min(partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS // 2))
+    blocks = min(partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS // 2)
+    block_rows = max(least, min(total / blocks, at_most))
     return block_rows if largest > block_rows else None
 
 
-def hot_values(rows: DataFrame, key: str) -> list[Any]:
-    """The values of ``key`` that have more rows than one task should get."""
-    block_rows = hot_block_rows(rows, [key])
+def hot_values(rows: DataFrame, key: str, at_most: float = math.inf) -> list[Any]:
+    """The values of ``key`` that have more rows than ``hot_block_rows``, the most frequent first."""
+    block_rows = hot_block_rows(rows, [key], at_most)
     if block_rows is None:
         return []
     fraction = _sample_fraction(block_rows)
     sizes = rows.select(key).sample(fraction, _SEED).groupBy(key).count()
-    return [row[key] for row in sizes.where(F.col("count") > block_rows * fraction).take(MAX_BLOCKS)]
+    hot = sizes.where(F.col("count") > block_rows * fraction).orderBy(F.desc("count"))
+    return [row[key] for row in hot.take(MAX_BLOCKS)]
 
 
 def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: float) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from liftcast.features.muscles import MuscleRules
 from liftcast.features.sessions import session_features
 from liftcast.plans import features as jobs
 from liftcast.sources.tables import read_rules, table_path
@@ -36,6 +37,16 @@ def test_exact_names_come_first_and_keywords_go_by_their_order(table, rules, inl
     assert dict(tuples(classified, "exercise_name", "muscle_group")) == expected
 
 
+@pytest.mark.parametrize("inline_limit", [1000, 0], ids=["as an expression", "as joins"])
+def test_keywords_are_plain_text_of_any_length_and_script(table, inline_limit):
+    keywords = [".*", "🏋", "a\nb", "é ", "q"]
+    listed = [dict(priority=place, keyword=keyword, muscle_group=keyword) for place, keyword in enumerate(keywords)]
+    odd_rules = MuscleRules(table("exercise_muscles", []), table("muscle_keywords", listed), inline_limit)
+    expected = {"x.*": ".*", "🏃🏋🏃": "🏋", "A\nB": "a\nb", "CAFÉ Q": "é ", "é": None, "x" * 50_000 + "Q": "q"}
+    classified = odd_rules.classify(table("exercise_sessions", [session(None, name) for name in expected]))
+    assert dict(tuples(classified, "exercise_name", "muscle_group")) == expected
+
+
 @pytest.mark.parametrize("is_hot", [False, True], ids=["ordinary account", "hot account"])
 def test_features_equal_those_worked_out_by_hand(request, table, rules, is_hot):
     if is_hot:

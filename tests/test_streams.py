@@ -2,6 +2,7 @@
 
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -46,18 +47,35 @@ def deliver(spark, tmp_path):
 
 
 @pytest.fixture
-def catch_up(monkeypatch):
-    """Runs a stream until it has caught up, after first stopping it short of publishing each given table."""
+def catch_up(monkeypatch, output):
+    """Runs a stream until it has caught up.
+
+    Given tables, it is first stopped short of publishing each, and in the end loses the record of its last batch.
+    """
 
     def run(start, *stops):
         for kind in stops:
             with stopping_before(monkeypatch, kind), pytest.raises(StreamingQueryException, match="StagedStop"):
                 start().awaitTermination()
-        start().awaitTermination()
+        stream = start()
+        stream.awaitTermination()
+        if stops:
+            repeat_last_batch(start, stream, output)
 
     return run
 
 
+def repeat_last_batch(start, finished, output):
+    """Restart a stream as if it had stopped after all writes of its last batch, but before noting that."""
+    batch = finished.lastProgress["batchId"]
+    (commits,) = Path(output).glob("streams/*/progress/commits")
+    for name in (f"{batch}", f".{batch}.crc"):
+        (commits / name).unlink()
+    again = start()
+    again.awaitTermination()
+    assert [progress["batchId"] for progress in again.recentProgress] == [batch]
+
+
 def test_features_wait_for_whole_exports_and_follow_the_newest(spark, deliver, catch_up, rules, output):
     def arrive(*pages, stops=()):
         stream = deliver("workout_pages", pages)
@@ -145,7 +163,10 @@ def test_streamed_answers_equal_those_of_the_batch_job(spark, deliver, trained,
     calls = pq.read_table(stored).to_pylist()
     for rows in (calls[900:], calls[:900]):
         stream = deliver("prediction_requests", rows)
-        requests.stream_predictions(stream, trained.features, trained.models, output).awaitTermination()
+        start = partial(requests.stream_predictions, stream, trained.features, trained.models, output)
+        answering = start()
+        answering.awaitTermination()
+    repeat_last_batch(start, answering, output)
     expected = predict_requests(spark, stored, trained.features, trained.models, tmp_path / "batch").rows
     assert_same_rows(requests.streamed_answers(spark, output), expected)
 
