@@ -95,6 +95,8 @@ def _arranged(train: Examples) -> DataFrame:
     values = list(dict.fromkeys(["rolling_5s_avg_volume", *FEATURES, LABEL]))
     # Every task reports one histogram per tree node whatever its size, so their number grows slowly at first.
     tasks = max(math.sqrt(train.samples) * _TASKS_PER_ROOT_OF_ROWS, train.samples / _MAX_ROWS_PER_TASK)
-    counted = train.rows.groupBy(*values).count().repartition(math.ceil(tasks), *values).sortWithinPartitions(*values)
+    # Spark would take a second shuffle by the same columns for redundant, and then merge the tasks.
+    counted = train.rows.groupBy(*values).count().repartition(math.ceil(tasks), F.xxhash64(*values))
     kept = F.least("count", F.lit(_MAX_EQUAL_ROWS)).cast("int")
-    return counted.select(*values, F.explode(F.array_repeat(F.col("count") / kept, kept)).alias("weight"))
+    weight = F.explode(F.array_repeat(F.col("count") / kept, kept))
+    return counted.sortWithinPartitions(*values).select(*values, weight.alias("weight"))

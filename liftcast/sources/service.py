@@ -133,7 +133,7 @@ def fetch_workouts(wanted: DataFrame, accounts: DataFrame, service: WorkoutServi
             yield pa.RecordBatch.from_pylist([ask | answer._asdict()], to_arrow_schema(_ANSWERED_WORKOUTS))
 
     asks = lookup(wanted.select(*WORKOUT_KEY).dropna().distinct(), accounts, ["athlete_id"])
-    answered = materialize(asks.repartition(callers, *WORKOUT_KEY).mapInArrow(call, _ANSWERED_WORKOUTS))
+    answered = materialize(asks.repartition(callers).mapInArrow(call, _ANSWERED_WORKOUTS))
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     return with_json(answered, "document", body, DOCUMENT).drop("body")
 

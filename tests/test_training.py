@@ -113,10 +113,12 @@ def test_only_the_best_candidate_is_registered(spark, store_of, tmp_path):
     assert version.facts["run"]["test_mae"] == round(best["test_mae"], 4)
 
 
-def test_the_same_rows_give_the_same_forest_however_they_are_partitioned(examples):
+@pytest.mark.parametrize("partitions", [2, 3, 4])
+def test_the_same_rows_give_the_same_forest_however_they_are_partitioned(examples, setting, partitions):
     train, test = examples.split()
-    shuffled = replace(train, rows=train.rows.repartition(7))
-    assert predict_alike(VolumeModel.fit(train, SMALL_FOREST), VolumeModel.fit(shuffled, SMALL_FOREST), test)
+    expected = VolumeModel.fit(train, SMALL_FOREST)
+    setting("spark.sql.shuffle.partitions", partitions)
+    assert predict_alike(VolumeModel.fit(replace(train, rows=train.rows.repartition(7)), SMALL_FOREST), expected, test)
 
 
 def test_a_mass_of_equal_rows_keeps_its_weight(spark, examples):
