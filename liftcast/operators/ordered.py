@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from liftcast.operators.skew import cut_points, hot_block_rows
-from liftcast.runtime import materialize
+from liftcast.runtime import materialize, shuffle_partitions
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -106,9 +106,9 @@ class OrderedGroups:
     def scan(self, **columns: Running) -> Self:
         """Add running aggregates. A further ``scan`` may build on them without another shuffle."""
         within = {name: spec.over(self._partition, self.order) for name, spec in columns.items()}
-        scanned = self.frame.withColumns(within)
         if not self.is_split:
-            return replace(self, frame=scanned)
+            return replace(self, frame=self.frame.withColumns(within))
+        scanned = self._spread(self.frame).withColumns(within)
 
         def completed(name: str, spec: Running) -> Column:
             merge = F.coalesce if spec.covers_group else _MERGE[spec.aggregate]
@@ -135,7 +135,8 @@ class OrderedGroups:
         borrowed = self._rows_before_blocks(column, depth).withColumn(_BORROWED, F.lit(True))
         padded = self.frame.withColumn(_BORROWED, F.lit(False)).unionByName(borrowed, allowMissingColumns=True)
         window = Window.partitionBy(*self._partition).orderBy(F.desc(_BORROWED), *self.order)
-        return padded.withColumn(into, preceding(window)).where(~F.col(_BORROWED)).drop(_HOT, _BLOCK, _BORROWED)
+        looked_back = self._spread(padded).withColumn(into, preceding(window))
+        return looked_back.where(~F.col(_BORROWED)).drop(_HOT, _BLOCK, _BORROWED)
 
     @property
     def _partition(self) -> list[str]:
@@ -145,6 +146,10 @@ class OrderedGroups:
     def _split_rows(self) -> DataFrame:
         return self.frame.where(_HOT)
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Fix the number of tasks. Copies compress so well that Spark would merge their blocks again."""
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *self._partition)
+
     def _over_blocks(self, columns: dict[str, Running]) -> DataFrame:
         """For each block, every aggregate over the blocks that it covers in full."""
         totals = self._split_rows.groupBy(*self._partition).agg(

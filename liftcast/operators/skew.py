@@ -11,6 +11,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftcast.runtime import shuffle_partitions
+
 MIN_BLOCK_ROWS_SETTING = "spark.liftcast.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 50_000
 
@@ -27,15 +29,14 @@ def hot_block_rows(rows: DataFrame, keys: Sequence[str], at_most: float = math.i
     That is a quarter of an average shuffle partition, but between ``spark.liftcast.minBlockRows`` and
     ``at_most``. Finding it takes one scan of the key columns.
     """
-    settings = rows.sparkSession.conf
-    least = int(settings.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    least = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
     fraction = _sample_fraction(least)
     sizes = rows.select(*keys).sample(fraction, _SEED).groupBy(*keys).count()
     total, largest = sizes.agg(F.sum("count") / fraction, F.max("count") / fraction).first()
     if total is None:
         return None
-    blocks = min(partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS // 2)
+    blocks = min(shuffle_partitions(spark) * _BLOCKS_PER_PARTITION, MAX_BLOCKS // 2)
     block_rows = max(least, min(total / blocks, at_most))
     return block_rows if largest > block_rows else None
 

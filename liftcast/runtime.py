@@ -87,6 +87,10 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """Tasks for work that is heavy for its bytes: enough to keep them small and to use every core."""
     return max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
