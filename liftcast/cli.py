@@ -87,6 +87,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "run_id": {"help": "name of the run; repeating it publishes nothing twice"},
     "source_commit": {"help": "commit to name in the run record"},
     "model_version": {"help": "saved model to use; the latest by default"},
+    "trees": {"help": "number of trees; %(default)s by default"},
+    "max_depth": {"help": "greatest depth of a tree; %(default)s by default"},
+    "max_bins": {"help": "most ranges into which a feature is cut to find splits; %(default)s by default"},
+    "seed": {"help": "seed of the bootstrap draws; %(default)s by default"},
     "holdout_days": {"help": "how many of the last dates to test on", "type": int},
     "days_ago": {"help": "days before the latest session, one per run", "type": int, "nargs": "+"},
     "athlete_id": {"help": "the athlete concerned", "type": int},
@@ -141,7 +145,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is ForestSettings:
         for setting in fields(ForestSettings):
-            command.add_argument(f"--{_dashed(setting.name)}", type=int, default=setting.default, help="of the forest")
+            described = _OPTIONS[setting.name]
+            command.add_argument(f"--{_dashed(setting.name)}", type=int, default=setting.default, **described)
     elif parameter.annotation is not SparkSession:
         presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
         command.add_argument(f"--{_dashed(parameter.name)}", **presence | _OPTIONS[parameter.name])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, VariantType
 
 from liftcast.features.definitions import dated_sessions, named_sessions, weighted_sessions
 from liftcast.functions.columns import or_zero
@@ -15,7 +15,8 @@ from liftcast.schemas import DOUBLE, HISTORY_KEY, HISTORY_ORDER, SESSION_KEY, TE
 
 OUTLIER_MIN_SESSIONS = 5
 OUTLIER_FACTOR = 2
-_SET_DETAILS = ArrayType(struct_of(set_type=TEXT, weight_kg=DOUBLE, reps=DOUBLE))
+# As variants, sets are judged one by one, and an unreadable one does not spoil its neighbours.
+_SET_DETAILS = ArrayType(VariantType())
 
 
 def personal_records(sessions: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def personal_records(sessions: DataFrame) -> DataFrame:
     def is_working_set(logged: Column) -> Column:
         return (logged["weight_kg"] > 0) & (logged["reps"] > 0) & ~logged["set_type"].eqNullSafe("warmup")
 
-    lifts = F.transform(F.filter("sets", is_working_set), lambda logged: logged.dropFields("set_type"))
+    typed = F.col("sets").try_cast(ArrayType(struct_of(set_type=TEXT, weight_kg=DOUBLE, reps=DOUBLE)))
+    lifts = F.transform(F.filter(typed, is_working_set), lambda logged: logged.dropFields("set_type"))
     dated = dated_sessions(named_sessions(sessions))
     best_sets = with_json(dated, "sets", "set_details", _SET_DETAILS).select(
         *HISTORY_KEY, *HISTORY_ORDER, F.inline(F.array(F.array_max(lifts)))
