@@ -71,7 +71,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "accounts": {"help": "table of athlete_id and api_key"},
     "service": {"help": "base URL of the workout service", "type": HttpService},
     "callers": {"help": "most calls to the service at a time", "type": int},
-    "exported_at": {"help": "time to record for the export; now by default", "type": datetime.fromisoformat},
+    "exported_at": {"help": "UTC time to record for the export; now by default", "type": datetime.fromisoformat},
     "pages": {"help": "location of the export pages"},
     "workouts": {"help": "location of the workout documents"},
     "documents": {"help": "folder in which workout documents arrive"},

@@ -35,7 +35,7 @@ def fetch_accounts(
     exported_at: datetime | None = None,
 ) -> JobResult:
     """Poll the service for every account, add the answers to the page table, and tell how each export went."""
-    exported_at = exported_at or datetime.now(UTC)
+    exported_at = exported_at.replace(tzinfo=exported_at.tzinfo or UTC) if exported_at else datetime.now(UTC)
     callers = callers or spark.sparkContext.defaultParallelism
     pages = poll_accounts(read_input(spark, accounts, "accounts"), service, exported_at, callers)
     page_table = AppendLog(spark, output, "workout_pages")

@@ -85,9 +85,10 @@ def stream_serving_state(
 
     def absorb(batch: DataFrame, run_id: str) -> None:
         table = serving_state_table(batch.sparkSession, output)
-        arrived = materialize(history_states(batch))
+        arrived = materialize(history_states(rules.classify(batch)))
         stored = having_keys(table.read_or_empty(arrived.schema), arrived, HISTORY_KEY)
         table.upsert(serving_state(combined_states(stored, arrived)), HISTORY_KEY, run_id)
 
-    classified = rules.classify(dated_sessions(sessions))
-    return for_each_batch(classified, absorb, memory_folder(output, "serving_state"), keep_running)
+    # A batch is read before the job sees it, so the wide texts have to be left out here.
+    dated = dated_sessions(sessions).drop("set_details", "workout_title")
+    return for_each_batch(dated, absorb, memory_folder(output, "serving_state"), keep_running)

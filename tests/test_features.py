@@ -56,6 +56,11 @@ def test_features_equal_those_worked_out_by_hand(request, table, rules, is_hot):
     assert found == [pytest.approx(row) for row in golden.EXPECTED_FEATURES]
 
 
+def test_features_are_the_same_with_rules_too_many_to_inline(table, rules):
+    log = table("exercise_sessions", golden.SESSIONS)
+    assert_same_rows(session_features(log, replace(rules, inline_limit=0)), session_features(log, rules))
+
+
 def test_later_sessions_other_athletes_and_row_order_change_nothing(table, rules):
     strangers = [row | {"athlete_id": 2, "total_volume_kg": 7.0} for row in golden.SESSIONS]
     more = [session(at("02-04 10:01")), session(at("02-05 10:00")), session(None), *strangers, *golden.SESSIONS[::-1]]

@@ -20,8 +20,11 @@ from liftcast.sources import service
 from liftcast.sources.service import Answer, HttpService
 from liftcast.sources.session_csv import FILE_COLUMNS
 from liftcast.sources.tables import read_input, read_table, table_path
+from liftcast.sources.versions import feature_store
+from liftcast.streaming.batches import arrivals
+from liftcast.streaming.features import stream_feature_refresh
 from tests.compare import assert_same_rows, set_aside_rows, tuples
-from tests.rows import BENCH, day, document, notice, write_rows
+from tests.rows import BENCH, day, document, entry, notice, write_rows
 
 HEADER = ",".join(FILE_COLUMNS)
 
@@ -124,7 +127,7 @@ class ScriptedService:
 
     def page(self, api_key, page_no, page_size):
         pages, refused = map(int, api_key.split("/"))
-        listed = [{"id": f"{page_no}-{place}"} for place in range(page_size)]
+        listed = [document(f"{page_no}-{place}", day(page_no), entry(BENCH)) for place in range(page_size)]
         return Answer(429) if page_no == refused else Answer(200, json.dumps({"workouts": listed, "page_count": pages}))
 
     def workout(self, api_key, workout_id):
@@ -150,6 +153,15 @@ def test_a_refused_call_fails_only_its_own_account(spark, accounts, tmp_path):
     assert jobs.ingest_exports(spark, tmp_path / "pages", tmp_path / "ingested").report["workouts"] == 1310
 
 
+def test_polled_pages_feed_the_feature_stream(spark, accounts, rules, tmp_path):
+    polled_at = datetime(2025, 4, 2, 6)
+    polled = jobs.fetch_accounts(spark, accounts, ScriptedService(), tmp_path / "pages", exported_at=polled_at)
+    assert set(tuples(polled.rows, "exported_at")) == {(polled_at,)}
+    pages = arrivals(spark, f"{tmp_path}/pages/workout_pages_*", "workout_pages")
+    stream_feature_refresh(pages, tmp_path / "store", rules).awaitTermination()
+    assert tuples(feature_store(spark, tmp_path / "store").read().groupBy("athlete_id").count()) == [(1, 10), (2, 1300)]
+
+
 def test_noticed_workouts_are_fetched_once_each(spark, accounts, tmp_path):
     rows = [notice(number, name, day(0)) for number, name in enumerate(["a", "a", "gone", None])]
     notices = write_rows(tmp_path / "notices", "workout_webhooks", rows)

@@ -1,5 +1,6 @@
 """Streams under late, edited and repeated input, with a stop at each write and a restart for every delivery."""
 
+from dataclasses import replace
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from liftcast.features.definitions import dated_sessions
 from liftcast.models.forest import ForestSettings
 from liftcast.models.registry import ModelRegistry
-from liftcast.plans.features import publish_features
+from liftcast.plans.features import publish_features, publish_serving_state
 from liftcast.plans.prediction import predict_requests
 from liftcast.plans.training import train_model
 from liftcast.schemas import FEATURE_TABLE
@@ -117,6 +118,16 @@ def test_serving_state_goes_by_start_time_and_not_by_arrival(spark, table, deliv
     assert_same_rows(serving_state_table(spark, output).read(), serving_state(history_states(log)))
 
 
+def test_serving_state_continues_from_the_batch_job_with_rules_of_any_size(spark, table, deliver, rules, tmp_path):
+    store, output = tmp_path / "store", tmp_path / "state"
+    publish_features(spark, write_rows(tmp_path / "log", "exercise_sessions", golden.SESSIONS[::2]), store, rules)
+    publish_serving_state(spark, store, output)
+    stream = deliver("exercise_sessions", golden.SESSIONS[1::2])
+    features.stream_serving_state(stream, output, replace(rules, inline_limit=0)).awaitTermination()
+    log = rules.classify(dated_sessions(table("exercise_sessions", golden.SESSIONS)))
+    assert_same_rows(serving_state_table(spark, output).read(), serving_state(history_states(log)))
+
+
 def test_notices_upsert_once_and_bad_ones_are_quarantined(spark, deliver, catch_up, output, tmp_path):
     versions = [fetched(document("a", day(0), *[entry(BENCH)] * size), day(5 - size)) for size in (3, 2)]
     workouts = write_rows(tmp_path / "documents", "workouts", versions)
