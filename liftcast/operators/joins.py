@@ -19,10 +19,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark broadcasts ``table`` if it measures small, and otherwise splits oversized partitions of ``rows``.
     It can split them only if both sides come straight from a shuffle, which is not so when a side was just
     aggregated by the same keys and its partitioning is reused. Joining on a hash of the keys as well rules
-    that reuse out, and gives the sort a cheap and selective first column.
+    that reuse out, and gives the sort a cheap and selective first column. Equal numbers of different widths
+    hash differently, so both sides are hashed in their common types.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_keys = [F.xxhash64(*renamed) == F.xxhash64(*renamed.values())]
+    types = [field.dataType for field in rows.select(*keys).union(table.select(*keys)).schema]
+    left, right = ([F.col(name).cast(kind) for name, kind in zip(names, types)] for names in (keys, renamed.values()))
+    same_keys = [F.xxhash64(*left) == F.xxhash64(*right)]
     same_keys += [F.col(key) == F.col(other) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
