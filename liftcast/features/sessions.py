@@ -19,8 +19,8 @@ from liftcast.functions.numbers import sum_kg
 from liftcast.ingest.documents import merge_into_sessions
 from liftcast.operators.joins import broadcast_if_small, having_keys, lookup
 from liftcast.operators.ordered import OrderedGroups, first_rows
-from liftcast.operators.skew import hot_values
-from liftcast.runtime import materialize
+from liftcast.operators.skew import Sample
+from liftcast.runtime import materialize, written
 from liftcast.schemas import DAY_KEY, FEATURE_TABLE, HISTORY_KEY, HISTORY_ORDER
 
 # A sliding window holds its rows in memory, so no cluster is large enough to make a bigger account ordinary.
@@ -31,15 +31,17 @@ def session_features(sessions: DataFrame, rules: MuscleRules) -> DataFrame:
     """Derive the features of every dated session. Later sessions and other athletes never affect a row.
 
     Ordinary accounts take a single shuffle by athlete, which all windows share. Accounts too large for one
-    task, such as one that a whole gym logs into, take a route that spreads them over many.
+    task, such as one that a whole gym logs into, take a route that spreads them over many. One sample finds
+    them and where to cut them, and their rows are set apart once, so the input is read three times at most.
     """
     dated = dated_sessions(sessions)
-    hot_accounts = hot_values(dated, "athlete_id", at_most=_MAX_ORDINARY_SESSIONS)
+    sample = Sample.of(dated.select(*HISTORY_KEY, *HISTORY_ORDER)).stored()
+    hot_accounts = sample.hot_values("athlete_id", at_most=_MAX_ORDINARY_SESSIONS)
     classified = rules.classify(dated)
     if hot_accounts:
         is_hot = F.col("athlete_id").isin(hot_accounts)
-        ordinary, large = classified.where(~is_hot), classified.where(is_hot)
-        features = _features_by_account(ordinary, HISTORY_ORDER).unionByName(_features_by_block(large))
+        large = _features_by_block(written(classified.where(is_hot), "large-accounts"), sample.where(is_hot))
+        features = _features_by_account(classified.where(~is_hot), HISTORY_ORDER).unionByName(large)
     else:
         features = _features_by_account(classified, HISTORY_ORDER)
     return features.withColumns(clock_features("start_time")).select(*FEATURE_TABLE.fieldNames())
@@ -114,9 +116,10 @@ def _features_by_account(classified: DataFrame, order: list[str]) -> DataFrame:
     return _with_history_features(OrderedGroups(with_calendar, HISTORY_KEY, order))
 
 
-def _features_by_block(classified: DataFrame) -> DataFrame:
+def _features_by_block(classified: DataFrame, sample: Sample) -> DataFrame:
     """Histories are cut into blocks, and the calendar features are joined from the daily rollup."""
-    histories = OrderedGroups.of(classified.withColumn("facts", session_facts()), HISTORY_KEY, HISTORY_ORDER)
+    with_facts = classified.withColumn("facts", session_facts())
+    histories = OrderedGroups.of(with_facts, HISTORY_KEY, HISTORY_ORDER, sample=sample)
     days = with_calendar_features(daily_totals(classified, "muscle_group"))
     group = or_blank("muscle_group")
     calendar = days.withColumn("_group", group).drop("muscle_group", "sessions", "total_volume_kg")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from liftcast.operators.skew import cut_points, hot_block_rows
+from liftcast.operators.skew import Sample
 from liftcast.runtime import materialize, shuffle_partitions
 
 Aggregate = Callable[[Column | str], Column]
@@ -80,19 +80,25 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], derived_from: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        derived_from: DataFrame | None = None,
+        sample: Sample | None = None,
     ) -> Self:
-        """Group ``rows``, splitting the hot groups.
+        """Group ``rows``, splitting the hot groups. A ``sample`` of them that is already at hand saves two scans.
 
         If ``rows`` are costly to compute, give the plain rows that they were condensed from. Those are then
         searched for hot groups, and ``rows`` are computed once.
         """
-        block_rows = hot_block_rows(rows if derived_from is None else derived_from, keys)
+        block_rows = (sample or Sample.of(rows if derived_from is None else derived_from)).block_rows(keys)
         if block_rows is None:
             return cls(rows, keys, order)
         if derived_from is not None:
             rows = materialize(rows)
-        blocks = _with_blocks(rows, keys, order, block_rows)
+        points = (sample or Sample.of(rows)).cut_points(F.xxhash64(*keys).alias(_GROUP), order, block_rows)
+        blocks = _with_blocks(rows, keys, order, points)
         return cls(rows, keys, order) if blocks is None else cls(blocks, keys, order, is_split=True)
 
     @property
@@ -193,17 +199,14 @@ def first_rows(
     return kept if place else kept.drop(number)
 
 
-def _with_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: float
-) -> DataFrame | None:
+def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], points: DataFrame) -> DataFrame | None:
     """Mark the rows of hot groups, and add block numbers that rise along each of them and are 0 elsewhere.
 
     The cut points go into the plan as a constant, so every branch and every retried task sees the same
     blocks. Gives None if there turns out to be nothing to cut.
     """
     # A group that shares its hash with a hot one is merely cut without need.
-    hashed = rows.withColumn(_GROUP, F.xxhash64(*keys))
-    points, position = cut_points(hashed, [_GROUP], order, block_rows), F.struct(_GROUP, *order)
+    hashed, position = rows.withColumn(_GROUP, F.xxhash64(*keys)), F.struct(_GROUP, *order)
     text, count, distinct, hot_groups = points.agg(
         F.to_json(F.collect_list(position), _EXACT_TIMES),
         F.count("*"),

@@ -6,12 +6,13 @@ tasks: results are the same whatever it finds.
 
 import math
 from collections.abc import Sequence
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftcast.runtime import shuffle_partitions
+from liftcast.runtime import materialize, shuffle_partitions
 
 MIN_BLOCK_ROWS_SETTING = "spark.liftcast.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 50_000
@@ -23,48 +24,54 @@ _SAMPLES_PER_BLOCK = 32
 _SEED = 17
 
 
-def hot_block_rows(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> float | None:
-    """How many rows of one group a task should get, or None if no group has more than that.
-
-    That is a quarter of an average shuffle partition, but between ``spark.liftcast.minBlockRows`` and
-    ``at_most``. Finding it takes one scan of the key columns.
-    """
-    spark = rows.sparkSession
-    least = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-    fraction = _sample_fraction(least)
-    sizes = rows.select(*keys).sample(fraction, _SEED).groupBy(*keys).count()
-    total, largest = sizes.agg(F.sum("count") / fraction, F.max("count") / fraction).first()
-    if total is None:
-        return None
-    blocks = min(shuffle_partitions(spark) * _BLOCKS_PER_PARTITION, MAX_BLOCKS // 2)
-    block_rows = max(least, min(total / blocks, at_most))
-    return block_rows if largest > block_rows else None
-
-
-def hot_values(rows: DataFrame, key: str, at_most: float = math.inf) -> list[Any]:
-    """The values of ``key`` that have more rows than ``hot_block_rows``, the most frequent first."""
-    block_rows = hot_block_rows(rows, [key], at_most)
-    if block_rows is None:
-        return []
-    fraction = _sample_fraction(block_rows)
-    sizes = rows.select(key).sample(fraction, _SEED).groupBy(key).count()
-    hot = sizes.where(F.col("count") > block_rows * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in hot.take(MAX_BLOCKS)]
-
-
-def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: float) -> DataFrame:
-    """Values of ``keys`` and ``order`` that divide each hot group into runs of about ``block_rows`` rows."""
-    fraction = _sample_fraction(block_rows)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return (
-        rows.select(*keys, *order)
-        .sample(fraction, _SEED)
-        .withColumn("_place", place)
-        .where(F.col("_place") % round(block_rows * fraction) == 0)
-        .drop("_place")
-        .limit(MAX_BLOCKS)
-    )
-
-
-def _sample_fraction(block_rows: float) -> float:
-    return min(1.0, _SAMPLES_PER_BLOCK / block_rows)
+@dataclass(frozen=True)
+class Sample:
+    """A ``fraction`` of some rows that is enough to see a group of ``least`` rows, the smallest block."""
+
+    rows: DataFrame
+    fraction: float
+    least: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """A sample that each use draws anew, reading only the columns that it needs."""
+        least = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+        fraction = min(1.0, _SAMPLES_PER_BLOCK / least)
+        return cls(rows.sample(fraction, _SEED), fraction, least)
+
+    def stored(self) -> Self:
+        """The same sample, drawn once for all its uses."""
+        return replace(self, rows=materialize(self.rows))
+
+    def where(self, condition: Column) -> Self:
+        return replace(self, rows=self.rows.where(condition))
+
+    def block_rows(self, keys: Sequence[str], at_most: float = math.inf) -> float | None:
+        """How many rows of one group a task should get, or None if no group has more than that.
+
+        That is a quarter of an average shuffle partition, but between ``spark.liftcast.minBlockRows`` and
+        ``at_most``.
+        """
+        sizes = self.rows.groupBy(*keys).count()
+        total, largest = sizes.agg(F.sum("count") / self.fraction, F.max("count") / self.fraction).first()
+        if total is None:
+            return None
+        blocks = min(shuffle_partitions(self.rows.sparkSession) * _BLOCKS_PER_PARTITION, MAX_BLOCKS // 2)
+        block_rows = max(self.least, min(total / blocks, at_most))
+        return block_rows if largest > block_rows else None
+
+    def hot_values(self, key: str, at_most: float = math.inf) -> list[Any]:
+        """The values of ``key`` that have more than ``block_rows`` rows, the most frequent first."""
+        block_rows = self.block_rows([key], at_most)
+        if block_rows is None:
+            return []
+        hot = self.rows.groupBy(key).count().where(F.col("count") > block_rows * self.fraction)
+        return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_BLOCKS)]
+
+    def cut_points(self, group: Column, order: Sequence[str], block_rows: float) -> DataFrame:
+        """Values of ``group`` and ``order`` that divide each hot group into runs of about ``block_rows`` rows."""
+        per_block = min(block_rows * self.fraction, _SAMPLES_PER_BLOCK)
+        thinned = self.rows.select(group, *order).sample(per_block / (block_rows * self.fraction), _SEED + 1)
+        place = F.row_number().over(Window.partitionBy(thinned.columns[0]).orderBy(*order))
+        cuts = thinned.withColumn("_place", place).where(F.col("_place") % round(per_block) == 0)
+        return cuts.drop("_place").limit(MAX_BLOCKS)

@@ -80,6 +80,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that each later use reads only the columns that it needs."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate aggregates over all rows in the same pass."""
     observation = Observation()
