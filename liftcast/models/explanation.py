@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -12,8 +12,9 @@ from liftcast.models.encoding import Encoding
 from liftcast.models.examples import Examples
 from liftcast.models.forest import PREDICTION, VolumeModel
 from liftcast.models.trees import Trees
+from liftcast.operators.copies import with_donors
 from liftcast.operators.reports import small_table
-from liftcast.runtime import materialize, materialize_measuring, task_count
+from liftcast.runtime import materialize_measuring, task_count
 from liftcast.schemas import DOUBLE, FEATURES, INT, LABEL, LONG, TEXT, struct_of
 
 TOP_IMPORTANCES = 10
@@ -34,7 +35,8 @@ def permutation_importance(test: Examples, model: VolumeModel, seed: int = 42) -
     """Per feature, how much the mean absolute error grows when its values alone are dealt out anew."""
     spark = test.rows.sparkSession
     miss = F.abs(F.col(PREDICTION) - F.col(LABEL))
-    dealt = _with_donors(test.rows.select(LABEL, *FEATURES), task_count(spark, test.samples, _ROWS_PER_TASK), seed)
+    tasks = task_count(spark, test.samples, _ROWS_PER_TASK)
+    dealt = with_donors(test.rows.select(LABEL, *FEATURES), FEATURES, tasks, seed)
     scored, measured = materialize_measuring(
         model.score(dealt).withColumn("base_miss", miss).drop(PREDICTION), base_mae=F.avg("base_miss")
     )
@@ -86,16 +88,3 @@ def forecast_contributions(rows: DataFrame, ids: Sequence[str], encoding: Encodi
         F.lit(trees.base).alias("base_kg"),
         F.col("forecast").alias("predicted_volume_kg"),
     )
-
-
-def _with_donors(rows: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Give each row the features of a random ``donor`` row, so that every row donates exactly once.
-
-    Rows are dealt at random into one ring per task, and each takes from its neighbour there. The draw is
-    stored, because a retried task could not repeat it.
-    """
-    drawn = materialize(rows.withColumn("draw", F.rand(seed)))
-    seated = drawn.withColumn("ring", (F.col("draw") * tasks).cast("int")).repartitionById(tasks, "ring")
-    ring, features = Window.partitionBy("ring").orderBy("draw"), F.struct(*FEATURES)
-    donor = F.coalesce(F.lead(features).over(ring), F.first(features).over(ring))
-    return seated.select(*rows.columns, donor.alias("donor"))

@@ -14,12 +14,12 @@ from liftcast.functions.columns import named
 from liftcast.models.encoding import INPUT_VECTOR, Encoding
 from liftcast.models.examples import Examples
 from liftcast.models.metrics import NAIVE_FORECAST, error_measures, holdout_measures
+from liftcast.operators.copies import numbered_copies
 from liftcast.schemas import FEATURES, LABEL
 
 PREDICTION = "prediction"
 
 _HISTOGRAM_MB_PER_TASK = 64
-_MAX_EQUAL_ROWS = 64
 _MAX_ROWS_PER_TASK = 1_000_000
 _TASKS_PER_ROOT_OF_ROWS = 1 / 32
 
@@ -49,7 +49,6 @@ class VolumeModel:
         regressor = RandomForestRegressor(
             featuresCol=INPUT_VECTOR,
             labelCol=LABEL,
-            weightCol="weight",
             predictionCol=PREDICTION,
             featureSubsetStrategy="all",
             numTrees=settings.trees,
@@ -58,7 +57,7 @@ class VolumeModel:
             seed=settings.seed,
             maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
         )
-        forest = regressor.fit(encoder.transform(_arranged(train)))
+        forest = regressor.fit(encoder.transform(arranged(train)))
         return cls(PipelineModel([*encoder.stages, forest]), encoding)
 
     @property
@@ -85,18 +84,13 @@ class VolumeModel:
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
-def _arranged(train: Examples) -> DataFrame:
-    """The rows with a ``weight``, laid out in a way that depends on nothing but their values.
+def arranged(train: Examples) -> DataFrame:
+    """Every row, copies included, laid out in a way that depends on nothing but the values.
 
-    Bootstrap draws follow the layout, so this makes a seed repeatable. A mass of equal rows, which would all
-    land in one task, is replaced by a few that share its weight.
+    Bootstrap draws follow the layout, so this makes a seed repeatable.
     """
     # Rows with a similar recent volume take similar paths, so sorting by it keeps the histograms in cache.
     values = list(dict.fromkeys(["rolling_5s_avg_volume", *FEATURES, LABEL]))
     # Every task reports one histogram per tree node whatever its size, so their number grows slowly at first.
-    tasks = max(math.sqrt(train.samples) * _TASKS_PER_ROOT_OF_ROWS, train.samples / _MAX_ROWS_PER_TASK)
-    # Spark would take a second shuffle by the same columns for redundant, and then merge the tasks.
-    counted = train.rows.groupBy(*values).count().repartition(math.ceil(tasks), F.xxhash64(*values))
-    kept = F.least("count", F.lit(_MAX_EQUAL_ROWS)).cast("int")
-    weight = F.explode(F.array_repeat(F.col("count") / kept, kept))
-    return counted.sortWithinPartitions(*values).select(*values, weight.alias("weight"))
+    tasks = max(2, math.sqrt(train.samples) * _TASKS_PER_ROOT_OF_ROWS, train.samples / _MAX_ROWS_PER_TASK)
+    return numbered_copies(train.rows.select(*values), math.ceil(tasks)).select(*values).sortWithinPartitions(*values)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from liftcast.models.encoding import INPUT_VECTOR, Encoding
 from liftcast.models.examples import Examples, NotEnoughHistory
-from liftcast.models.forest import PREDICTION, ForestSettings, VolumeModel
+from liftcast.models.forest import PREDICTION, ForestSettings, VolumeModel, arranged
 from liftcast.models.metrics import holdout_measures
 from liftcast.models.registry import ModelRegistry, NotAVolumeModel
 from liftcast.models.validation import holdout_predictions, predict_alike
@@ -55,7 +55,8 @@ def test_the_run_record_describes_the_split_and_the_holdout_errors(spark, traine
     assert run["test_rmse"] == round(np.sqrt((errors**2).mean()), 4)
     assert run["test_r2"] == round(1 - (errors**2).mean() / scored[LABEL].var(ddof=0), 4)
     assert run["test_mae"] < 0.6 * (test[LABEL] - train[LABEL].mean()).abs().mean()
-    assert scored["predicted_volume_kg"].between(train[LABEL].min(), train[LABEL].max()).all()
+    unclamped = frame(model.pipeline.transform(examples.split()[1].rows).select(PREDICTION))[PREDICTION]
+    assert unclamped.between(train[LABEL].min(), train[LABEL].max()).all()
     forest = model.forest
     assert (forest.getNumTrees, forest.getSeed(), forest.getFeatureSubsetStrategy()) == (100, 42, "all")
 
@@ -121,6 +122,12 @@ def test_the_same_rows_give_the_same_forest_however_they_are_partitioned(example
     assert predict_alike(VolumeModel.fit(replace(train, rows=train.rows.repartition(7)), SMALL_FOREST), expected, test)
 
 
+def test_all_of_a_mass_of_equal_rows_reach_the_fit_in_several_tasks(examples):
+    equal = examples.rows.orderBy(*SESSION_KEY).limit(1).withColumn(LABEL, F.explode(F.lit([7.0] * 1000)))
+    sizes = [size for _, size in arranged(Examples.of(equal)).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) > 1
+
+
 def test_a_mass_of_equal_rows_keeps_its_weight(spark, examples):
     same_features = examples.rows.orderBy(*SESSION_KEY).limit(1)
     rows = same_features.withColumn(LABEL, F.explode(F.lit([0.0] * 100 + [1000.0] * 900)))
