@@ -12,6 +12,7 @@ from liftcast.models.forest import PREDICTION, ForestSettings, VolumeModel
 from liftcast.runtime import materialize
 from liftcast.schemas import LABEL, SESSION_KEY
 
+_FITTED_SHARE = 0.8
 _MAX_BANDS = 10
 _MIN_BAND_ROWS = 150
 
@@ -29,12 +30,14 @@ class IntervalModel:
 
     @classmethod
     def fit(cls, train: Examples, settings: ForestSettings = ForestSettings(), coverage: float = 0.9) -> Self:
-        """Fit on the earlier training rows and measure the misses on their last 30 days.
+        """Fit on four fifths of the training sessions, and measure the misses on the others.
 
-        A shorter history has to serve for both, which makes the intervals optimistic.
+        A single session leaves none to measure on, and gets a margin as large as its own volume.
         """
-        fit, calibration = train.split()
-        model = VolumeModel.fit(fit if fit.samples else train, settings)
+        fit, calibration = _calibration_split(train.required("train on"), settings.seed)
+        model = VolumeModel.fit(fit, settings)
+        if not calibration.samples:
+            return cls(model, [], [abs(model.encoding.label.mean)])
         miss = F.abs(F.col(LABEL) - F.col(PREDICTION))
         misses = materialize(model.score(calibration.rows).select(PREDICTION, miss.alias("miss")))
 
@@ -64,5 +67,13 @@ def holdout_intervals(test: Examples, intervals: IntervalModel) -> DataFrame:
     )
 
 
+def _calibration_split(train: Examples, seed: int) -> tuple[Examples, Examples]:
+    """Part the sessions by a hash, so that copies stay together. Given two sessions, neither side is empty."""
+    draw = F.xxhash64(F.lit(seed), *SESSION_KEY)
+    lowest, highest = train.rows.agg(F.min(draw), F.max(draw)).first()
+    is_fitted = draw <= max(lowest, min(int((_FITTED_SHARE - 0.5) * 2**64), highest - 1))
+    return Examples.of(train.rows.where(is_fitted)), Examples.of(train.rows.where(~is_fitted))
+
+
 def _band(band_ends: list[float]) -> Column:
     return sum(((F.col(PREDICTION) > end).cast("int") for end in band_ends), F.lit(0)).alias("band")
