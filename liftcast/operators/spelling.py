@@ -1,42 +1,42 @@
 """Nearest spellings within a few edits, found without comparing all pairs.
 
 Cut a text into one piece more than there are edits allowed, and one piece must survive them, close to where
-it was (Li, Deng, Wang and Feng, "Pass-Join", 2011). Equal pieces are found by an equi-join, and only those
-candidates are compared in full. No match is missed.
+it was (Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts with an equal piece form a *bucket*, and only those are
+compared in full. That holds wherever the cuts are, so a crowded bucket, such as that of a common prefix, is cut
+again where its texts differ. One that stays crowded is split over tasks. No match is missed.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftcast.operators.joins import lookup
+from liftcast.runtime import materialize, materialize_measuring
+
+MAX_BUCKET_TEXTS = 64
+
+_MAX_RECUTS = 3
+_TEXTS_PER_SPLIT = 256
+
 
 def nearest_spellings(
-    asked: DataFrame, known: DataFrame, keys: Sequence[str], text: str, max_edits: int
+    asked: DataFrame,
+    known: DataFrame,
+    keys: Sequence[str],
+    text: str,
+    max_edits: int,
+    max_bucket_texts: int = MAX_BUCKET_TEXTS,
 ) -> DataFrame:
     """For each asked ``text``, the ``nearest`` known one with the same keys and the ``edits`` between them.
 
-    Edits insert, delete or substitute one code point. Ties go to the lowest text, and asked texts with
-    nothing within ``max_edits`` give no row.
+    Known texts are distinct. Edits insert, delete or substitute one code point. Ties go to the lowest text, and
+    asked texts with nothing within ``max_edits`` give no row.
     """
-    pieces = max_edits + 1
-
-    def signature(source: str, length: Column, piece: Column, shift: Column | int) -> Column:
-        start, end = F.floor(piece * length / pieces), F.floor((piece + 1) * length / pieces)
-        return F.xxhash64(length, piece, F.substr(source, start + shift + 1, end - start))
-
-    indexed = known.select(*keys, F.col(text).alias("nearest"), F.explode(F.lit(list(range(pieces)))).alias("piece"))
-    indexed = indexed.select(
-        *keys, "nearest", signature("nearest", F.length("nearest"), F.col("piece"), 0).alias("signature")
-    )
-    probes = F.transform(
-        F.lit(_surviving_places(max_edits)),
-        lambda place: signature(text, F.length(text) - place[0], place[1], place[2]),
-    )
-    probing = asked.select(*keys, text, F.explode(F.array_distinct(probes)).alias("signature"))
     edits = F.levenshtein(text, "nearest", max_edits)
     return (
-        probing.join(indexed, [*keys, "signature"])
+        candidate_pairs(asked, known, keys, text, max_edits, max_bucket_texts)
         .where(edits >= 0)
         .groupBy(*keys, text)
         .agg(F.min(F.struct(edits.alias("edits"), "nearest")).alias("best"))
@@ -44,6 +44,91 @@ def nearest_spellings(
     )
 
 
+def candidate_pairs(
+    asked: DataFrame,
+    known: DataFrame,
+    keys: Sequence[str],
+    text: str,
+    max_edits: int,
+    max_bucket_texts: int = MAX_BUCKET_TEXTS,
+) -> DataFrame:
+    """The pairs of an asked ``text`` and a known ``nearest`` that have to be compared, some of them repeatedly.
+
+    A bucket is crowded if it has more than ``max_bucket_texts`` on both sides.
+    """
+    pieces, bucket = max_edits + 1, [*keys, "signature"]
+    even_cuts = F.array(*(F.floor(F.col("length") * piece / pieces) for piece in range(pieces + 1)))
+    first_cut = {"group": F.col("length"), "cuts": even_cuts}
+    lengths = F.sequence(F.greatest(F.length(text) - max_edits, F.lit(0)), F.length(text) + max_edits)
+    known = known.select(*keys, F.col(text).alias("nearest"), F.length(text).alias("length")).withColumns(first_cut)
+    asked = asked.select(*keys, text, F.explode(lengths).alias("length")).withColumns(first_cut)
+
+    pairs = []
+    for recuts_left in reversed(range(_MAX_RECUTS + 1)):
+        indexed, probing = _indexed(known, keys, pieces), _probing(asked, keys, text, max_edits)
+        crowded = _crowded_buckets(indexed, probing, bucket, max_bucket_texts)
+        if crowded is None:
+            return reduce(DataFrame.unionByName, pairs, probing.join(indexed, bucket))
+        pairs.append(probing.join(lookup(indexed, crowded, bucket, "left_anti"), bucket))
+        sides = (lookup(side, crowded, bucket, "inner") for side in (indexed, probing))
+        known, asked = (side.drop("signature").distinct() for side in sides)
+        if recuts_left:
+            cuts = materialize(_informative_cuts(known, keys, pieces))
+            known, asked = (materialize(lookup(side, cuts, [*keys, "group"])) for side in (known, asked))
+    return reduce(DataFrame.unionByName, pairs, _all_pairs_in_splits(asked, known, keys, text))
+
+
+def _signature(source: str, piece: Column, shift: Column | int = 0) -> Column:
+    start, end = F.get("cuts", piece), F.get("cuts", piece + 1)
+    return F.xxhash64("group", piece, F.substr(source, start + shift + 1, end - start))
+
+
+def _indexed(known: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame:
+    signatures = F.array(*(_signature("nearest", F.lit(piece)) for piece in range(pieces)))
+    return known.select(*keys, "nearest", F.explode(signatures).alias("signature"))
+
+
+def _probing(asked: DataFrame, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
+    growth = F.length(text) - F.element_at("cuts", -1)
+    places = F.filter(F.lit(_surviving_places(max_edits)), lambda place: place[0] == growth)
+    signatures = F.transform(places, lambda place: _signature(text, place[1], place[2]))
+    return asked.select(*keys, text, F.explode(F.array_distinct(signatures)).alias("signature"))
+
+
+def _crowded_buckets(indexed: DataFrame, probing: DataFrame, bucket: list[str], limit: int) -> DataFrame | None:
+    """The crowded buckets, if any. Those with the same known texts get the same ``group``, and go on as one."""
+    members = F.count("*").alias("texts"), F.bit_xor(F.xxhash64("nearest")).alias("group")
+    many_known = indexed.groupBy(*bucket).agg(*members).where(F.col("texts") > limit)
+    many_asked = probing.groupBy(*bucket).count().where(F.col("count") > limit)
+    crowded, measured = materialize_measuring(many_known.join(many_asked, bucket, "left_semi"), buckets=F.count("*"))
+    return crowded if measured["buckets"] else None
+
+
+def _informative_cuts(known: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame:
+    """Per group, ``cuts`` that give each piece an equal share of what tells the group's texts apart.
+
+    A position is worth the surprise of two of the texts agreeing there, which is nothing where all agree.
+    """
+    group = [*keys, "group"]
+    letters = known.select(*group, F.posexplode(F.regexp_extract_all("nearest", F.lit("(?s)."), 0)))
+    agreement = F.sum(F.pow("count", 2)) / F.pow(F.sum("count"), 2)
+    positions = letters.groupBy(*group, "pos", "col").count().groupBy(*group, "pos")
+    positions = positions.agg((1e-9 - F.log(agreement)).alias("worth"))
+    whole = Window.partitionBy(*group)
+    middle = (F.sum("worth").over(whole.orderBy("pos")) - F.col("worth") / 2) / F.sum("worth").over(whole)
+    cuts = F.array(*(F.count_if(F.col("middle") < piece / pieces) for piece in range(pieces)), F.count("*"))
+    return positions.withColumn("middle", middle).groupBy(*group).agg(cuts.alias("cuts"))
+
+
+def _all_pairs_in_splits(asked: DataFrame, known: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """For texts so alike that no cut parts them: each asked one meets the known ones a bounded number at a time."""
+    splits = F.ceil(F.col("texts") / _TEXTS_PER_SPLIT)
+    known = known.withColumn("split", F.pmod(F.xxhash64("nearest"), splits))
+    asked = asked.withColumn("split", F.explode(F.sequence(F.lit(0), splits - 1)))
+    signature = F.xxhash64("group", "split").alias("signature")
+    return asked.select(*keys, text, signature).join(known.select(*keys, "nearest", signature), [*keys, "signature"])
+
+
 def _surviving_places(max_edits: int) -> list[list[int]]:
     """Every ``[growth, piece, shift]`` at which to look for a piece in a text that is ``growth`` longer.
 
