@@ -1,6 +1,6 @@
 """Defaults for absent values, and small aids for building expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +29,9 @@ def or_zero(number: Column | str) -> Column:
 def computed_once(costly: Column) -> Column:
     """The same value as the output of a generator, so that later filters do not each get a copy of its work."""
     return F.explode(F.array(costly))
+
+
+def content_digest(columns: Sequence[str]) -> Column:
+    """An aggregate that changes with any value in these columns, but not with the order of the rows."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38, 0)")
+    return F.concat_ws("/", F.count("*"), F.sum(row_hash))

@@ -1,5 +1,6 @@
 """Saved models and the record of the runs that made them."""
 
+from collections.abc import Iterable
 from dataclasses import asdict
 from typing import Any
 
@@ -109,7 +110,7 @@ class ModelRegistry(VersionStore):
         )
         return Trees.from_nodes(nodes.toArrow().to_pandas())
 
-    def runs(self) -> DataFrame:
-        """One record per finished run."""
-        records = [f"{version.path}/run.json" for version in self.versions()]
+    def runs(self, versions: Iterable[Version] = ()) -> DataFrame:
+        """One record per given version, or else per finished run."""
+        records = [f"{version.path}/run.json" for version in versions or self.versions()]
         return self.spark.read.schema(RUN_RECORD).json(records)

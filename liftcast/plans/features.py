@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from liftcast.features.muscles import MuscleRules
 from liftcast.features.sessions import features_after_edits, session_features
 from liftcast.operators.joins import lacking_keys
-from liftcast.plans.outputs import JobResult, published, set_aside
+from liftcast.plans.outputs import JobResult, published, reported, set_aside
+from liftcast.serving.index import snapshot_index
 from liftcast.serving.state import history_states, serving_state
 from liftcast.sources.session_csv import CsvTable
 from liftcast.sources.tables import read_input
@@ -14,13 +15,18 @@ from liftcast.sources.versions import feature_store, serving_state_table
 
 
 def publish_features(
-    spark: SparkSession, sessions: str, store: str, rules: MuscleRules, run_id: str | None = None
+    spark: SparkSession,
+    sessions: str,
+    store: str,
+    rules: MuscleRules,
+    run_id: str | None = None,
+    sessions_version: str | None = None,
 ) -> JobResult:
     """Derive the features of every session and publish them as a new snapshot.
 
     Sessions without a start have no place in a history, and are set aside.
     """
-    stored = read_input(spark, sessions, "exercise_sessions")
+    stored = read_input(spark, sessions, "exercise_sessions", sessions_version)
     undated = set_aside(stored.where(F.isnull("start_time")), store, "undated_sessions", run_id)
     return _publish_snapshot(session_features(stored, rules), store, run_id, undated_sessions=undated)
 
@@ -46,6 +52,14 @@ def publish_serving_state(spark: SparkSession, store: str, output: str) -> JobRe
     return published(table, table.publish(serving_state(history_states(feature_store(spark, store).read()))))
 
 
+def publish_serving_index(spark: SparkSession, store: str, snapshot: str | None = None) -> JobResult:
+    """Index a snapshot, once, so that prediction jobs and streams read only the buckets that they are asked about."""
+    snapshots = feature_store(spark, store)
+    snapshot = snapshots.version(snapshot).name
+    index = snapshot_index(spark, store, snapshot).publish(snapshots.read(snapshot))
+    return reported(index.state.read(), snapshot=snapshot)
+
+
 def _publish_snapshot(features: DataFrame, store: str, run_id: str | None, **report: int) -> JobResult:
     snapshots = feature_store(features.sparkSession, store)
     # The rule tables bound the set of groups.

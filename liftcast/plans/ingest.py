@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftcast.features.muscles import MuscleRules
+from liftcast.functions.columns import content_digest
 from liftcast.functions.times import utc_date
 from liftcast.ingest import exports
 from liftcast.ingest.documents import flatten, merge_into_sessions
@@ -18,7 +19,7 @@ from liftcast.plans.outputs import JobResult, publish, published, reported, set_
 from liftcast.runtime import materialize, materialize_measuring
 from liftcast.schemas import SESSIONS, TEXT
 from liftcast.sources.archive import RawArchive, read_document_arrays
-from liftcast.sources.service import WorkoutService, fetch_workouts, poll_accounts, poll_outcomes
+from liftcast.sources.service import WORKOUTS_PER_PAGE, WorkoutService, fetch_workouts, poll_accounts, poll_outcomes
 from liftcast.sources.session_csv import bad_records, good_records, parse_session_files, read_session_files, session_csv
 from liftcast.sources.tables import read_input
 from liftcast.sources.versions import AppendLog
@@ -33,15 +34,19 @@ def fetch_accounts(
     output: str,
     callers: int | None = None,
     exported_at: datetime | None = None,
+    page_size: int = WORKOUTS_PER_PAGE,
 ) -> JobResult:
-    """Poll the service for every account, add the answers to the page table, and tell how each export went."""
+    """Poll the service for every account, add the answers to the page table, and tell how each export went.
+
+    A poll that gets the same answers for the same time as the one before it adds nothing.
+    """
     exported_at = exported_at.replace(tzinfo=exported_at.tzinfo or UTC) if exported_at else datetime.now(UTC)
     callers = callers or spark.sparkContext.defaultParallelism
-    pages = poll_accounts(read_input(spark, accounts, "accounts"), service, exported_at, callers)
+    pages = poll_accounts(read_input(spark, accounts, "accounts"), service, exported_at, callers, page_size)
     page_table = AppendLog(spark, output, "workout_pages")
-    version = page_table.append(pages, run_id=exported_at.isoformat())
+    version = page_table.append(pages, run_id=pages.agg(content_digest(pages.columns)).first()[0])
     outcomes, counts = materialize_measuring(
-        poll_outcomes(page_table.read(since=version.name)), accounts=F.count("*"), failed=F.count("failed_page")
+        poll_outcomes(page_table.added_by([version.name])), accounts=F.count("*"), failed=F.count("failed_page")
     )
     return reported(outcomes, version=version.name, **counts)
 

@@ -37,6 +37,10 @@ class Workspace:
     def models(self) -> str:
         return f"{self.root}/models"
 
+    @property
+    def releases(self) -> str:
+        return f"{self.root}/releases"
+
     @property
     def forecasts(self) -> str:
         return f"{self.root}/forecasts"

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftcast.insights.exercises import recent_exercises
@@ -15,11 +15,11 @@ from liftcast.operators.reports import small_table
 from liftcast.plans.outputs import JobResult, publish, reported, set_aside
 from liftcast.runtime import materialize
 from liftcast.schemas import BATCH_REQUESTS, FEATURES, REQUEST_IDS
-from liftcast.serving.answers import ANSWER, answers, with_prescription
+from liftcast.serving.answers import answers, scored_answers
 from liftcast.serving.batches import BATCH_FACTS, ITEM_IDS, accepted_answers, batch_items, outcomes
-from liftcast.serving.features import features_after_history
+from liftcast.serving.index import latest_features
 from liftcast.serving.planning import RECENT_EXERCISES, forecast_recent
-from liftcast.serving.requests import is_ok, with_planned_at
+from liftcast.serving.requests import NO_MODEL, is_ok, with_planned_at
 from liftcast.sources.tables import read_input
 from liftcast.sources.versions import feature_store
 
@@ -38,14 +38,15 @@ def predict_requests(
 
 
 def predict_personally(spark: SparkSession, requests: str, store: str, models: str, output: str) -> JobResult:
-    """Answer the answerable requests of the athletes who have a personal model, each with their own."""
+    """Answer each request with its athlete's own model, or say why not. Without a model it is ``no_model``."""
     saved = personal_model_table(spark, models)
     version = saved.version()
-    answerable = _request_features(spark, requests, store).where(is_ok())
-    inputs = answerable.select(*REQUEST_IDS, "status", "prev_session_start_time", *FEATURES)
-    scored = score_personally(inputs, saved.read(version.name))
-    answered = with_prescription(scored, PREDICTION).withColumn("model_version", F.lit(version.name))
-    return publish(answered.select(*REQUEST_IDS, *ANSWER), output, "personal_answers", model_version=version.name)
+    planned = _request_features(spark, requests, store)
+    inputs = planned.select(*REQUEST_IDS, "status", "missing", "prev_session_start_time", *FEATURES)
+    status = F.when(is_ok() & F.isnull(PREDICTION), NO_MODEL).otherwise(F.col("status"))
+    scored = score_personally(inputs, saved.read(version.name)).withColumn("status", status)
+    answered = scored_answers(scored, version.name, *REQUEST_IDS)
+    return publish(answered, output, "personal_answers", model_version=version.name)
 
 
 def explain_requests(
@@ -64,7 +65,7 @@ def predict_batches(
 ) -> JobResult:
     """Answer lists of exercises in the order asked, setting rejected and failed lists aside with the reason."""
     model = ModelRegistry(spark, models).load(model_version)
-    items = _answer_items(read_input(spark, batches, "batch_requests"), feature_store(spark, store).read(), model)
+    items = _answer_items(read_input(spark, batches, "batch_requests"), store, model)
     unanswered = set_aside(outcomes(items).where(F.col("answered") == 0), output, "unanswered_batches")
     report = {"model_version": model.version, "unanswered_batches": unanswered}
     return publish(accepted_answers(items), output, "batch_answers", **report)
@@ -104,8 +105,7 @@ def ask(
     model = ModelRegistry(spark, models).load(model_version)
     planned_time = (planned_at or datetime.now(UTC)).isoformat()
     call = {"batch_id": 0, "athlete_id": athlete_id, "exercises": list(exercises), "planned_time": planned_time}
-    own_log = feature_store(spark, store).read().where(F.col("athlete_id") == athlete_id)
-    items = _answer_items(small_table(spark, [call], BATCH_REQUESTS), own_log, model)
+    items = _answer_items(small_table(spark, [call], BATCH_REQUESTS), store, model, F.col("athlete_id") == athlete_id)
     outcome = outcomes(items).first()
     if not outcome.answered:
         raise Unanswerable(outcome.reason)
@@ -114,10 +114,9 @@ def ask(
 
 
 def _request_features(spark: SparkSession, requests: str, store: str) -> DataFrame:
-    planned = with_planned_at(read_input(spark, requests, "prediction_requests"))
-    return features_after_history(planned, feature_store(spark, store).read())
+    return latest_features(with_planned_at(read_input(spark, requests, "prediction_requests")), store)
 
 
-def _answer_items(batches: DataFrame, snapshot: DataFrame, model: VolumeModel) -> DataFrame:
-    items = features_after_history(batch_items(batches), snapshot)
+def _answer_items(batches: DataFrame, store: str, model: VolumeModel, relevant: Column | str = "true") -> DataFrame:
+    items = latest_features(batch_items(batches), store, relevant)
     return materialize(answers(items, model, *ITEM_IDS, *BATCH_FACTS))

@@ -33,6 +33,7 @@ def train_model(
     source_commit: str | None = None,
     run_id: str | None = None,
     holdout_days: int = HOLDOUT_DAYS,
+    snapshot: str | None = None,
 ) -> JobResult:
     """Fit the volume forest, test it on the last 30 days and register it, whether or not it is better.
 
@@ -41,10 +42,10 @@ def train_model(
     registry = ModelRegistry(spark, models)
     version = registry.version_of_run(run_id)
     if version is None:
-        snapshot, train, test = _latest_split(spark, store, holdout_days)
+        snapshot, train, test = _split(spark, store, holdout_days, snapshot)
         model = VolumeModel.fit(train, settings)
         version = registry.register(model, settings, run_results(model, train, test), snapshot, source_commit, run_id)
-    record = registry.runs().where(F.col("model_version") == version.name)
+    record = registry.runs([version])
     return reported(record, **version.facts["run"], top_features=dict(version.facts["importances"][:TOP_IMPORTANCES]))
 
 
@@ -84,7 +85,7 @@ def select_model(
 
     The test rows play no part in the choice.
     """
-    snapshot, train, test = _latest_split(spark, store)
+    snapshot, train, test = _split(spark, store)
     best, *others = rank_depths(train, settings)
     chosen = replace(settings, max_depth=best.max_depth)
     model = VolumeModel.fit(train, chosen)
@@ -104,10 +105,12 @@ def train_personal_models(
     return published(table, table.publish(fit_personal_models(examples, settings)))
 
 
-def _latest_split(spark: SparkSession, store: str, days: int = HOLDOUT_DAYS) -> tuple[str, Examples, Examples]:
-    """The name of the latest snapshot, and its training and test sides."""
+def _split(
+    spark: SparkSession, store: str, days: int = HOLDOUT_DAYS, snapshot: str | None = None
+) -> tuple[str, Examples, Examples]:
+    """The name of the given or latest snapshot, and its training and test sides."""
     snapshots = feature_store(spark, store)
-    snapshot = snapshots.version().name
+    snapshot = snapshots.version(snapshot).name
     train, test = Examples.of(snapshots.read(snapshot)).split(days)
     if test.samples < MIN_TEST_SAMPLES:
         log.warning("The metrics rest on only %d test rows from %d dates", test.samples, len(test.per_date))

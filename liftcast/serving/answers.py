@@ -17,7 +17,6 @@ PRESCRIPTION = [
     "last_session_date",
     "last_session_volume_kg",
 ]
-ANSWER = [*PRESCRIPTION, "model_version"]
 _ROUNDED = ["predicted_volume_kg", "estimated_weight_kg", "estimated_reps_per_set", "last_session_volume_kg"]
 
 
@@ -45,12 +44,17 @@ def with_prescription(planned: DataFrame, forecast: str) -> DataFrame:
 
 def answers(planned: DataFrame, model: VolumeModel, *ids: str) -> DataFrame:
     """Answer requests that have their features, or say why not. The ``features_used`` are kept with each."""
-    return with_prescription(model.score(planned), PREDICTION).select(
+    return scored_answers(model.score(planned), model.version, *ids)
+
+
+def scored_answers(scored: DataFrame, model_version: str | None, *ids: str) -> DataFrame:
+    """The ``answers`` to requests that already have their ``prediction``."""
+    return with_prescription(scored, PREDICTION).select(
         *ids,
         "status",
         error_text().alias("error"),
         *PRESCRIPTION,
-        F.when(is_ok(), F.lit(model.version).cast("string")).alias("model_version"),
+        F.when(is_ok(), F.lit(model_version).cast("string")).alias("model_version"),
         F.when(is_ok(), F.struct(*FEATURES)).alias("features_used"),
     )
 

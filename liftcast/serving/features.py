@@ -26,11 +26,12 @@ from liftcast.functions.numbers import to_hundredths
 from liftcast.functions.times import utc_date
 from liftcast.operators.joins import lookup, narrowed_to
 from liftcast.operators.ordered import OrderedGroups
-from liftcast.runtime import concurrently, materialize
 from liftcast.schemas import HISTORY_KEY, HISTORY_ORDER
 from liftcast.serving.requests import MISSING_FEATURES, OK, status_columns
 from liftcast.serving.state import history_tails
 
+CALENDAR_KEY = ["athlete_id", "period"]
+
 
 @dataclass(frozen=True)
 class ServingIndex:
@@ -44,14 +45,6 @@ class ServingIndex:
         """Index dated sessions that have their ``muscle_group``, such as those of a feature snapshot."""
         return cls(history_tails(classified), training_calendar(classified))
 
-    def for_athletes_of(self, requests: DataFrame) -> Self:
-        """The same index, cut down to the athletes who are asking as far as that is cheap."""
-        return type(self)(*[narrowed_to(table, requests, ["athlete_id"]) for table in (self.histories, self.calendar)])
-
-    def materialized(self) -> Self:
-        """The same index, computed once for repeated use."""
-        return type(self)(*concurrently(self.calendar.sparkSession, materialize, [self.histories, self.calendar]))
-
     def features(self, planned: DataFrame) -> DataFrame:
         """Add status and features as for a session that follows the whole history.
 
@@ -124,9 +117,8 @@ def with_planned_features(planned: DataFrame, calendar: DataFrame) -> DataFrame:
         dates=lambda dates: F.array_size(spans[dates]),
     )
     has_history = F.col("status").isin(OK, MISSING_FEATURES)
-    dated = planned.withColumn("planned_day", F.unix_date(utc_date("planned_at"))).withColumn("period", _period(day))
     return (
-        lookup(dated, calendar, ["athlete_id", "period"])
+        lookup(with_period(planned), calendar, CALENDAR_KEY)
         .withColumn("four_weeks", preceding("trained", FOUR_WEEK_DATES))
         .withColumn("week", preceding("four_weeks", WEEK_DATES))
         .withColumns(status_columns(F.col("muscle_group"), F.array_size("recent")))
@@ -135,5 +127,11 @@ def with_planned_features(planned: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def with_period(planned: DataFrame) -> DataFrame:
+    """Add the ``planned_day``, and the ``period`` of the calendar that holds what it looks back on."""
+    day = F.unix_date(utc_date("planned_at"))
+    return planned.withColumns({"planned_day": day, "period": _period(day)})
+
+
 def _period(day: Column) -> Column:
     return F.floor(day / FOUR_WEEK_DATES)

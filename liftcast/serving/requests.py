@@ -10,6 +10,8 @@ from liftcast.schemas import HISTORY_KEY
 from liftcast.serving.state import history_lengths
 
 STATUSES = INVALID, NO_HISTORY, MISSING_FEATURES, OK = "invalid", "no_history", "missing_features", "ok"
+# Only where each athlete has a model of their own: the request could be answered, but this athlete has none.
+NO_MODEL = "no_model"
 
 
 def with_planned_at(requests: DataFrame) -> DataFrame:
@@ -57,4 +59,5 @@ def error_text() -> Column:
         .when(status == INVALID, "The planned time is not an ISO 8601 date and time")
         .when(status == NO_HISTORY, "The athlete has no dated session of this exercise")
         .when(status == MISSING_FEATURES, F.concat(F.lit("Missing features: "), "missing"))
+        .when(status == NO_MODEL, "The athlete has too short a history for a personal model")
     )

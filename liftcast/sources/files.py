@@ -2,8 +2,10 @@
 
 import json
 import uuid
+from contextlib import suppress
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -43,11 +45,7 @@ class Location:
     def write_json(self, value: Any) -> None:
         """Create a one-line JSON file that appears whole or not at all. An existing file is an error."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(f"{json.dumps(value, default=str)}\n".encode("ascii"))
-        finally:
-            stream.close()
+        self._write(draft, value)
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
@@ -58,3 +56,19 @@ class Location:
             return json.loads(stream.readLine())
         finally:
             stream.close()
+
+    def write_hint(self, value: Any) -> None:
+        """Write JSON in place. A reader may catch it half written, so it must be able to do without."""
+        self._write(self._path, value)
+
+    def read_hint(self) -> Any:
+        """The value that ``write_hint`` stored here, or None if there is none or it is only half written."""
+        with suppress(Py4JJavaError, TypeError, ValueError):
+            return self.read_json() if self.exists() else None
+
+    def _write(self, path: Any, value: Any) -> None:
+        stream = self._files.create(path, True)
+        try:
+            stream.write(f"{json.dumps(value, default=str)}\n".encode("ascii"))
+        finally:
+            stream.close()

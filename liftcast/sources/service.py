@@ -29,15 +29,15 @@ WORKOUTS_PER_PAGE = 10
 # The pages of a large account are shared out between tasks in runs of this many.
 _PAGES_PER_RUN = 20
 _WAVE_GROWTH = 100
-_ANSWERED_PAGES = struct_of(athlete_id=LONG, page_no=INT, http_status=INT, body=TEXT)
 _ANSWERED_WORKOUTS = struct_of(athlete_id=LONG, workout_id=TEXT, http_status=INT, body=TEXT)
 
 
 class Answer(NamedTuple):
-    """Both are None if no answer came."""
+    """Status and body are None if no answer came. A service that knows the time of its export may state it."""
 
     http_status: int | None = None
     body: str | None = None
+    exported_at: datetime | None = None
 
 
 class WorkoutService(Protocol):
@@ -73,29 +73,37 @@ class HttpService:
             return Answer()
 
 
-def poll_accounts(accounts: DataFrame, service: WorkoutService, exported_at: datetime, callers: int) -> DataFrame:
+def poll_accounts(
+    accounts: DataFrame,
+    service: WorkoutService,
+    exported_at: datetime,
+    callers: int,
+    page_size: int = WORKOUTS_PER_PAGE,
+) -> DataFrame:
     """One export of every account, as rows of the page table, with at most ``callers`` calls at a time.
 
-    Page 1 tells how many pages there are, and the rest are asked for in ever wider waves. A failed call leaves
-    the export incomplete and keeps the account out of later waves; other accounts are not affected.
+    Page 1 dates the export and tells how many pages there are, and the rest are asked for in ever wider waves. A
+    failed call leaves the export incomplete and keeps the account out of later waves; others are not affected.
     """
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in (run for batch in batches for run in batch.to_pylist()):
             answered = []
             for page_no in range(run["first_page"], run["last_page"] + 1):
-                answer = service.page(run["api_key"], page_no, WORKOUTS_PER_PAGE) if run["api_key"] else Answer()
+                answer = service.page(run["api_key"], page_no, page_size) if run["api_key"] else Answer()
+                answer = answer._replace(exported_at=run.get("exported_at") or answer.exported_at or exported_at)
                 answered.append(dict(answer._asdict(), athlete_id=run["athlete_id"], page_no=page_no))
                 if answer.http_status != HTTP_OK:
                     break
-            yield pa.RecordBatch.from_pylist(answered, to_arrow_schema(_ANSWERED_PAGES))
+            yield pa.RecordBatch.from_pylist(answered, to_arrow_schema(PAGES))
 
     def fetch(runs: DataFrame) -> DataFrame:
-        answered = runs.repartition(callers, "athlete_id", "first_page").mapInArrow(call, _ANSWERED_PAGES)
-        return materialize(answered.withColumn("exported_at", F.lit(exported_at)).select(*PAGES.fieldNames()))
+        answered = runs.repartition(callers, "athlete_id", "first_page").mapInArrow(call, PAGES)
+        return materialize(answered)
 
+    accounts = accounts.select("athlete_id", "api_key")
     waves = [fetch(accounts.withColumns({"first_page": F.lit(1), "last_page": F.lit(1)}))]
-    pending = announced_pages(summarise_pages(waves[0])).drop("exported_at")
+    pending = announced_pages(summarise_pages(waves[0]))
     asked = 1
     while not (pending := materialize(pending.where(F.col("expected_pages") > asked))).isEmpty():
         waves.append(fetch(_runs(pending.join(accounts, "athlete_id"), asked + 1, asked * _WAVE_GROWTH)))

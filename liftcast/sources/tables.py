@@ -40,12 +40,12 @@ def read_rules(spark: SparkSession, data_dir: str) -> MuscleRules:
     )
 
 
-def read_input(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The table ``name`` at ``location``: plain Parquet, or the latest version that a job published there."""
+def read_input(spark: SparkSession, location: str, name: str, version: str | None = None) -> DataFrame:
+    """The table ``name`` at ``location``: plain Parquet, or the named or latest version that a job published there."""
     schema = TABLE_SCHEMAS[name]
     for published in _stores_of(configure(spark), location, name):
         if published.exists():
-            return published.read().select(*schema.fieldNames())
+            return published.read(version).select(*schema.fieldNames())
     if not Location(spark, location).holds_data():
         raise FileNotFoundError(f"No {name} table at {location}")
     return spark.read.schema(schema).parquet(str(location))

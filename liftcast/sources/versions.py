@@ -5,11 +5,11 @@ leaves the earlier content in place. A store has one writer at a time. Old versi
 that is left to the retention rules of the storage.
 """
 
+import hashlib
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftcast.functions.columns import named
-from liftcast.operators.joins import lacking_keys, lookup
+from liftcast.operators.joins import lookup
 from liftcast.operators.reports import small_table
-from liftcast.schemas import FLAG, INT, struct_of
+from liftcast.runtime import materialize_measuring, shuffle_partitions
 from liftcast.sources.files import Location
 
 FINISHED_MARKER = "_FINISHED"
-# After this many upserts in a row, the next one writes the table out in full.
-MAX_PATCHES = 16
+# How many buckets a new bucketed table gets. By default, as many as there are shuffle partitions.
+BUCKETS_SETTING = "spark.liftcast.stateBuckets"
 
 _STAMP = "%Y%m%d_%H%M%S"
-_PATCH_COLUMNS = struct_of(_patch=INT, _removal=FLAG)
+_BUCKET, _REMOVAL = "key_bucket", "_removal"
 
 
 class NoFinishedVersion(FileNotFoundError):
@@ -44,7 +44,11 @@ class Version:
 
 
 class VersionStore:
-    """Folders named ``<kind>_YYYYMMDD_HHMMSS`` (UTC), each finished by a marker file that is written last."""
+    """Folders named ``<kind>_YYYYMMDD_HHMMSS`` (UTC), each finished by a marker file that is written last.
+
+    Before a version is begun, hints note it as a candidate for the latest and as the version of its run. Neither
+    lookup then has to list the store, unless it finds its hint half written.
+    """
 
     def __init__(self, spark: SparkSession, root: str, kind: str) -> None:
         self.spark, self.root, self.kind = spark, str(root).rstrip("/"), kind
@@ -52,7 +56,7 @@ class VersionStore:
 
     def exists(self) -> bool:
         """Whether any version was ever begun here."""
-        return bool(self._names())
+        return self._hint("latest").exists() or bool(self._names())
 
     def versions(self) -> Iterator[Version]:
         """The finished versions, greatest name first."""
@@ -60,7 +64,8 @@ class VersionStore:
 
     def latest(self) -> Version | None:
         """The finished version with the greatest name, whenever it was written."""
-        return next(self.versions(), None)
+        candidates = self._hint("latest").read_hint() or self._names()
+        return next(filter(None, map(self._finished, sorted(candidates, reverse=True))), None)
 
     def version(self, name: str | None = None) -> Version:
         """The named or the latest version, which must exist."""
@@ -71,9 +76,11 @@ class VersionStore:
 
     def version_of_run(self, run_id: str | None) -> Version | None:
         """What an earlier attempt of the same run already published here, if anything."""
-        if run_id is None:
+        hint = self._run_hint(run_id)
+        if run_id is None or not hint.exists():
             return None
-        return next((version for version in self.versions() if version.facts["run_id"] == run_id), None)
+        versions = filter(None, map(self._finished, hint.read_hint() or self._names()))
+        return next((version for version in versions if version.facts["run_id"] == run_id), None)
 
     def create(
         self, write: Callable[[str], dict[str, Any]], name: str | None = None, run_id: str | None = None
@@ -85,6 +92,10 @@ class VersionStore:
         path = self.path_of(name)
         if Location(self.spark, path).exists():
             raise FileExistsError(f"{path} exists, and versions are never overwritten")
+        latest = self.latest()
+        self._hint("latest").write_hint([name, latest.name] if latest else [name])
+        if run_id is not None:
+            self._run_hint(run_id).write_hint([name])
         facts = {**write(path), "run_id": run_id}
         Location(self.spark, f"{path}/{FINISHED_MARKER}").write_json(facts)
         return self.version(name)
@@ -95,10 +106,18 @@ class VersionStore:
     def _next_name(self) -> str:
         """The name for the current time, moved past any existing name so that names sort in write order."""
         moment = datetime.now(UTC)
-        if names := self._names():
-            greatest = datetime.strptime(names[-1], f"{self.kind}_{_STAMP}").replace(tzinfo=UTC)
+        if names := self._hint("latest").read_hint() or self._names():
+            greatest = datetime.strptime(max(names), f"{self.kind}_{_STAMP}").replace(tzinfo=UTC)
             moment = max(moment, greatest + timedelta(seconds=1))
-        return f"{self.kind}_{moment.strftime(_STAMP)}"
+        while Location(self.spark, self.path_of(name := f"{self.kind}_{moment.strftime(_STAMP)}")).exists():
+            moment += timedelta(seconds=1)
+        return name
+
+    def _hint(self, topic: str) -> Location:
+        return Location(self.spark, f"{self.root}/_hints/{self.kind}/{topic}")
+
+    def _run_hint(self, run_id: str | None) -> Location:
+        return self._hint(hashlib.sha256(str(run_id).encode()).hexdigest())
 
     def _names(self) -> list[str]:
         names = Location(self.spark, self.root).children(f"{self.kind}_*")
@@ -112,8 +131,8 @@ class VersionStore:
 class VersionedTable(VersionStore):
     """A store whose versions are states of one table, as Parquet unless a subclass says otherwise.
 
-    ``publish`` writes a state in full. ``upsert`` writes a *patch* of only the keys that changed, whose fact
-    ``builds_on`` names the earlier versions that it still needs.
+    ``publish`` writes a state in full. ``upsert`` keeps the table in *buckets* by a hash of its keys, and writes
+    only the buckets that change. The fact ``buckets`` names, for each bucket, the version that holds its files.
     """
 
     def publish(
@@ -125,59 +144,87 @@ class VersionedTable(VersionStore):
         """
         observation = Observation()
         observed = rows.observe(observation, F.count("*").alias("rows"), *named(measures))
-        return self.version_of_run(run_id) or self._store(observed, name, run_id, lambda: observation.get)
+
+        def write(path: str) -> dict[str, Any]:
+            self._write(observed, path)
+            return {"schema": rows.schema.jsonValue(), **observation.get}
+
+        return self.version_of_run(run_id) or self.create(write, name, run_id)
+
+    def publish_bucketed(self, rows: DataFrame, bucket_by: Sequence[str], run_id: str | None = None) -> Version:
+        """Replace the table's content with ``rows``, so that ``read_near`` can find them by ``bucket_by``."""
+        return self._write_buckets(rows, list(bucket_by), self._new_buckets(), run_id)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], run_id: str, remove: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        run_id: str,
+        remove: DataFrame | None = None,
+        bucket_by: Sequence[str] | None = None,
     ) -> Version:
         """Let ``rows`` replace all stored rows of their keys, and drop the stored rows of the keys in ``remove``.
 
-        Keys are never null. Repeating the latest ``run_id``, as a restarted stream does, changes nothing.
+        Keys are never null. Buckets go by all of them, or by those in ``bucket_by``; a table that is not yet
+        bucketed so is rewritten once. Repeating the latest ``run_id``, as a restarted stream does, changes nothing.
         """
-        latest = self.latest()
-        if latest is None:
-            return self._store(rows, run_id=run_id)
-        if latest.facts["run_id"] == run_id:
+        latest, bucket_by = self.latest(), list(bucket_by or keys)
+        if latest and latest.facts["run_id"] == run_id:
             return latest
-        patch = rows.withColumn("_removal", F.lit(False))
+        if latest is None:
+            return self._write_buckets(rows, bucket_by, self._new_buckets(), run_id)
+        is_bucketed = latest.facts.get("bucket_by") == bucket_by
+        holders = latest.facts["buckets"] if is_bucketed else self._new_buckets()
+
+        changes = rows.withColumn(_REMOVAL, F.lit(False))
         if remove is not None:
-            patch = patch.unionByName(remove.select(*keys, F.lit(True).alias("_removal")), allowMissingColumns=True)
-        builds_on = [*latest.facts.get("builds_on", []), latest.name]
-        if len(builds_on) > MAX_PATCHES or latest.facts.get("keys", list(keys)) != list(keys):
-            return self._store(rows.unionByName(lacking_keys(self.read(latest.name), patch, keys)), run_id=run_id)
-        facts = {"builds_on": builds_on, "keys": list(keys), "schema": rows.schema.jsonValue()}
-        return self._store(patch.withColumn("_patch", F.lit(len(builds_on))), run_id=run_id, facts=lambda: facts)
+            changes = changes.unionByName(remove.select(*keys, F.lit(True).alias(_REMOVAL)), allowMissingColumns=True)
+        changes, measured = materialize_measuring(changes, touched=F.collect_set(_bucket(bucket_by, len(holders))))
+        touched = set(measured["touched"])
+        stored = self._read_buckets(latest, touched) if is_bucketed else self.read(latest.name)
+        unchanged = lookup(stored, changes.select(*keys).distinct(), keys, "left_anti")
+        merged = changes.where(~F.col(_REMOVAL)).drop(_REMOVAL).unionByName(unchanged)
+        carried = [None if bucket in touched else holder for bucket, holder in enumerate(holders)]
+        return self._write_buckets(merged, bucket_by, carried, run_id)
 
     def read(self, name: str | None = None) -> DataFrame:
         """The rows of the named or latest version, with the schema that they were written with."""
         version = self.version(name)
-        schema = StructType.fromJson(version.facts["schema"])
-        full, *patches = map(self.path_of, [*version.facts.get("builds_on", []), version.name])
-        rows = self._read([full], schema)
-        if not patches:
-            return rows
-        keys = version.facts["keys"]
-        changes = self._read(patches, struct_of(schema, _PATCH_COLUMNS))
-        last_change = changes.groupBy(*keys).agg(F.max("_patch").alias("_patch"))
-        changed = lookup(changes.where(~F.col("_removal")), last_change, [*keys, "_patch"], "left_semi")
-        return lookup(rows, last_change, keys, "left_anti").unionByName(changed.select(*rows.columns))
+        if "buckets" in version.facts:
+            return self._read_buckets(version, range(len(version.facts["buckets"])))
+        return self._read([version.path], StructType.fromJson(version.facts["schema"]))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The latest rows, or none of ``schema`` before the first version."""
         return self.read() if self.latest() else small_table(self.spark, [], schema)
 
-    def _store(
-        self,
-        rows: DataFrame,
-        name: str | None = None,
-        run_id: str | None = None,
-        facts: Callable[[], dict[str, Any]] = dict,
+    def read_near(self, wanted: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """Like ``read_or_empty``, but only the buckets that can hold the keys of ``wanted``."""
+        latest = self.version() if schema is None else self.latest()
+        if latest is None or "buckets" not in latest.facts:
+            return self.read_or_empty(schema)
+        bucket = _bucket(latest.facts["bucket_by"], len(latest.facts["buckets"]))
+        return self._read_buckets(latest, wanted.agg(F.collect_set(bucket)).first()[0])
+
+    def _new_buckets(self) -> list[str | None]:
+        return [None] * int(self.spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(self.spark))))
+
+    def _read_buckets(self, version: Version, buckets: Iterable[int]) -> DataFrame:
+        holders, schema = version.facts["buckets"], StructType.fromJson(version.facts["schema"])
+        paths = [f"{self.path_of(holders[bucket])}/{_BUCKET}={bucket}" for bucket in buckets if holders[bucket]]
+        return self._read(paths, schema) if paths else small_table(self.spark, [], schema)
+
+    def _write_buckets(
+        self, rows: DataFrame, bucket_by: list[str], carried: list[str | None], run_id: str | None
     ) -> Version:
         def write(path: str) -> dict[str, Any]:
-            self._write(rows, path)
-            return {"schema": rows.schema.jsonValue(), **facts()}
+            bucketed = rows.withColumn(_BUCKET, _bucket(bucket_by, len(carried)))
+            bucketed.hint("rebalance", _BUCKET).write.parquet(path, partitionBy=_BUCKET)
+            name, written = path.rsplit("/", 1)[-1], set(Location(self.spark, path).children(f"{_BUCKET}=*"))
+            holders = [name if f"{_BUCKET}={bucket}" in written else holder for bucket, holder in enumerate(carried)]
+            return {"schema": rows.schema.jsonValue(), "bucket_by": bucket_by, "buckets": holders}
 
-        return self.create(write, name, run_id)
+        return self.create(write, run_id=run_id)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
@@ -199,11 +246,15 @@ class AppendLog(VersionStore):
         latest = self.latest()
         return latest if latest and latest.facts["run_id"] == run_id else self.create(write, run_id=run_id)
 
-    def read(self, since: str = "") -> DataFrame:
-        """All rows, or only those added by the version ``since`` and later ones."""
+    def read(self, name: str | None = None) -> DataFrame:
+        """All rows as of the named or latest version."""
+        last = self.version(name).name
+        return self.added_by(version.name for version in self.versions() if version.name <= last)
+
+    def added_by(self, names: Iterable[str]) -> DataFrame:
+        """Only the rows that the named versions added."""
         schema = StructType.fromJson(self.version().facts["schema"])
-        wanted = takewhile(lambda version: version.name >= since, self.versions())
-        return self.spark.read.schema(schema).parquet(*[version.path for version in wanted])
+        return self.spark.read.schema(schema).parquet(*map(self.path_of, names))
 
 
 def feature_store(spark: SparkSession, root: str) -> VersionedTable:
@@ -219,3 +270,8 @@ def session_table(spark: SparkSession, root: str) -> VersionedTable:
 def serving_state_table(spark: SparkSession, root: str) -> VersionedTable:
     """The per-exercise serving state under ``root``."""
     return VersionedTable(spark, root, "serving_state")
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    """Keys are hashed as text, so that the width of a number does not matter."""
+    return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(buckets))

@@ -1,7 +1,7 @@
 """Reading folders as streams, and running a job once per micro-batch with exactly-once effect.
 
 A workout can be edited months after it took place, so no watermark could drop late rows safely. The jobs keep
-what they must remember in tables instead, and each batch upserts only the keys that it changes.
+what they must remember in tables instead, and each batch reads and rewrites only the buckets of its own keys.
 """
 
 import math

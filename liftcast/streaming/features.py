@@ -12,7 +12,7 @@ from liftcast.ingest.exports import audit_exports, exports_in_use, summarise_pag
 from liftcast.models.forest import ForestSettings
 from liftcast.operators.joins import having_keys
 from liftcast.plans.training import train_model
-from liftcast.runtime import materialize, materialize_measuring
+from liftcast.runtime import materialize
 from liftcast.schemas import DOCUMENT_KEY, EXPORT_KEY, HISTORY_KEY, PAGE_KEY
 from liftcast.serving.state import combined_states, history_states, serving_state
 from liftcast.sources.versions import AppendLog, VersionedTable, feature_store, serving_state_table
@@ -25,7 +25,7 @@ def stream_feature_refresh(
     """Publish a new feature snapshot whenever arriving pages complete an athlete's newest export.
 
     Pages are held back until then. The export replaces all that athlete's rows, which absorbs late, edited
-    and deleted workouts alike, and other athletes are carried over without being rewritten.
+    and deleted workouts alike, and only that athlete's bucket of the store is rewritten.
     """
     memory = memory_folder(store, "feature_refresh")
 
@@ -33,17 +33,15 @@ def stream_feature_refresh(
         spark = batch.sparkSession
         held, summaries = AppendLog(spark, memory, "pages"), VersionedTable(spark, memory, "page_summaries")
         delivery = held.append(batch, run_id).name
-        arrived = held.read(since=delivery)
-        summaries.upsert(summarise_pages(arrived).withColumn("delivery", F.lit(delivery)), PAGE_KEY, run_id)
-
-        known = materialize(having_keys(summaries.read(), arrived, ["athlete_id"]))
-        deliveries = known.groupBy(*EXPORT_KEY).agg(F.min("delivery").alias("since"), F.max("delivery").alias("until"))
-        grown = deliveries.where(F.col("until") == delivery)
-        completed, needed = materialize_measuring(
-            exports_in_use(audit_exports(known)).join(grown, EXPORT_KEY), since=F.min("since")
-        )
-        if needed["since"]:
-            sessions = materialize(flatten(workouts_of(held.read(since=needed["since"]), completed)))
+        arrived = held.added_by([delivery])
+        summarised = summarise_pages(arrived).withColumn("delivery", F.lit(delivery))
+        summaries.upsert(summarised, PAGE_KEY, run_id, bucket_by=["athlete_id"])
+
+        known = materialize(having_keys(summaries.read_near(arrived), arrived, ["athlete_id"]))
+        grown = known.where(F.col("delivery") == delivery)
+        completed = materialize(exports_in_use(audit_exports(known)).join(grown, EXPORT_KEY, "left_semi"))
+        if deliveries := known.join(completed, EXPORT_KEY, "left_semi").agg(F.collect_set("delivery")).first()[0]:
+            sessions = materialize(flatten(workouts_of(held.added_by(deliveries), completed)))
             feature_store(spark, store).upsert(session_features(sessions, rules), ["athlete_id"], run_id, completed)
 
     return for_each_batch(pages, absorb, memory, keep_running)
@@ -64,11 +62,12 @@ def stream_retraining(
         spark = batch.sparkSession
         merged, snapshots = VersionedTable(spark, memory, "merged_fetches"), feature_store(spark, store)
         fetch = [*DOCUMENT_KEY, "fetched_at"]
-        edits = materialize(superseding(batch, merged.read_or_empty(batch.select(*fetch).schema)))
+        edits = materialize(superseding(batch, merged.read_near(batch, batch.select(*fetch).schema)))
         if edits.isEmpty():
             return
-        snapshots.upsert(features_after_edits(snapshots.read(), edits, rules), ["athlete_id"], run_id, remove=edits)
-        train_model(spark, store, models, settings, run_id=run_id)
+        refreshed = features_after_edits(snapshots.read_near(edits), edits, rules)
+        snapshot = snapshots.upsert(refreshed, ["athlete_id"], run_id, remove=edits).name
+        train_model(spark, store, models, settings, run_id=run_id, snapshot=snapshot)
         merged.upsert(edits.select(*fetch), DOCUMENT_KEY, run_id)
 
     return for_each_batch(documents, absorb, memory, keep_running)
@@ -86,7 +85,7 @@ def stream_serving_state(
     def absorb(batch: DataFrame, run_id: str) -> None:
         table = serving_state_table(batch.sparkSession, output)
         arrived = materialize(history_states(rules.classify(batch)))
-        stored = having_keys(table.read_or_empty(arrived.schema), arrived, HISTORY_KEY)
+        stored = table.read_near(arrived, arrived.schema).join(arrived, HISTORY_KEY, "left_semi")
         table.upsert(serving_state(combined_states(stored, arrived)), HISTORY_KEY, run_id)
 
     # A batch is read before the job sees it, so the wide texts have to be left out here.

@@ -9,8 +9,8 @@ from liftcast.functions.numbers import round_exact, sum_kg, to_hundredths, to_kg
 from liftcast.functions.times import parse_instant, utc_date
 from liftcast.ingest.documents import current_documents, exercise_count, flatten, superseding, unrounded_volume
 from liftcast.ingest.notices import fetch_delays, with_workout_id
-from liftcast.operators.joins import broadcast_if_small, having_keys, lacking_keys, lookup
-from liftcast.runtime import materialize
+from liftcast.operators.joins import having_keys, lookup
+from liftcast.runtime import materialize, scratch_folder
 from liftcast.schemas import DATE, DAY_KEY, DOCUMENT_KEY, DOUBLE, INSTANT, LONG, TEXT, WORKOUT_KEY, struct_of
 from liftcast.sources.tables import read_input
 from liftcast.sources.versions import VersionedTable, session_table
@@ -37,25 +37,38 @@ def fetch_delay_table(spark: SparkSession, output: str) -> VersionedTable:
 def stream_webhook_ingest(notices: DataFrame, workouts: str, output: str, keep_running: bool = False) -> StreamingQuery:
     """Look up the workout of each notice as it arrives, flatten it and upsert it into the session table.
 
-    Bad payloads and unknown ids are quarantined, each once with its number of deliveries. A streaming
-    aggregation remembers the first notice of everything, so no batch has to read the session table.
+    Bad payloads and unknown ids are quarantined, each once with its number of deliveries. The current documents
+    of ``workouts`` are put into buckets at each start, so that a batch reads only those of its own notices.
     """
-    subjects = (
-        with_workout_id(notices)
-        .groupBy(*WORKOUT_KEY, or_blank(F.coalesce("workout_id", "payload")).alias("subject"))
-        .agg(F.min("received_at").alias("first_notice_at"), F.count("*").alias("deliveries"))
-    )
+    memory, key = memory_folder(output, "webhook_ingest"), ["athlete_id", "subject", "is_workout"]
+    current = current_documents(read_input(notices.sparkSession, workouts, "workouts"))
+    index = VersionedTable(notices.sparkSession, scratch_folder(notices.sparkSession, "lookup"), "documents")
+    index.publish_bucketed(current.withColumn("workout_id", F.col("id")), WORKOUT_KEY)
+
+    def tallied(rows: DataFrame) -> DataFrame:
+        tally = F.min("first_notice_at").alias("first_notice_at"), F.sum("deliveries").alias("deliveries")
+        return materialize(rows.groupBy(*key, "workout_id").agg(*tally))
 
     def absorb(batch: DataFrame, run_id: str) -> None:
-        spark, noticed = batch.sparkSession, materialize(batch)
-        stored = read_input(spark, workouts, "workouts").withColumn("workout_id", F.col("id"))
-        documents = materialize(current_documents(lookup(stored, broadcast_if_small(noticed), WORKOUT_KEY, "inner")))
-        reason = F.when(F.isnull("workout_id"), "bad payload").otherwise("unknown workout")
-        unusable = lacking_keys(noticed, documents, WORKOUT_KEY).withColumn("reason", reason).drop("workout_id")
+        spark, arrived = batch.sparkSession, tallied(batch)
+        subjects = VersionedTable(spark, memory, "subjects")
+        noticed = tallied(subjects.read_near(arrived, arrived.schema).join(arrived, key, "left_semi").union(arrived))
+        documents = materialize(noticed.join(index.read_near(noticed), WORKOUT_KEY))
+        reason = F.when(F.col("is_workout"), "unknown workout").otherwise("bad payload").alias("reason")
+        unusable = lookup(noticed, documents, WORKOUT_KEY, "left_anti")
+        unusable = unusable.select("athlete_id", "subject", "first_notice_at", "deliveries", reason)
         quarantined_notices(spark, output).upsert(unusable, ["athlete_id", "reason", "subject"], run_id)
         session_table(spark, output).upsert(flatten(documents, "first_notice_at"), WORKOUT_KEY, run_id, documents)
-
-    return for_each_batch(subjects, absorb, memory_folder(output, "webhook_ingest"), keep_running)
+        subjects.upsert(noticed, key, run_id)
+
+    deliveries = with_workout_id(notices).select(
+        *WORKOUT_KEY,
+        or_blank(F.coalesce("workout_id", "payload")).alias("subject"),
+        F.isnotnull("workout_id").alias("is_workout"),
+        F.col("received_at").alias("first_notice_at"),
+        F.lit(1).alias("deliveries"),
+    )
+    return for_each_batch(deliveries, absorb, memory, keep_running)
 
 
 def stream_daily_volume(documents: DataFrame, output: str, keep_running: bool = False) -> StreamingQuery:
@@ -63,13 +76,13 @@ def stream_daily_volume(documents: DataFrame, output: str, keep_running: bool =
     memory = memory_folder(output, "daily_volume")
 
     def absorb(batch: DataFrame, run_id: str) -> None:
-        spark = batch.sparkSession
+        spark, arrived = batch.sparkSession, materialize(batch)
         counted, daily = VersionedTable(spark, memory, "counted_workouts"), daily_volume_table(spark, output)
-        newer = materialize(superseding(batch, counted.read_or_empty(batch.schema)))
+        newer = materialize(superseding(arrived, counted.read_near(arrived, arrived.schema)))
         changes = newer.select(
             "athlete_id", F.inline(F.array(_signed(F.col("share"), 1), _signed(F.col("before.share"), -1)))
         ).where(F.isnotnull("workout_date"))
-        stored = having_keys(daily.read_or_empty(DAILY_VOLUME), changes, DAY_KEY)
+        stored = having_keys(daily.read_near(changes, DAILY_VOLUME), changes, DAY_KEY)
         totals = stored.union(changes).groupBy(*DAY_KEY).agg(
             F.sum("workouts").alias("workouts"),
             F.sum("sessions").alias("sessions"),
@@ -96,12 +109,14 @@ def stream_fetch_delays(
         spark, events = batch.sparkSession, materialize(batch)
         fetches, results = VersionedTable(spark, memory, "fetches"), fetch_delay_table(spark, output)
         new_fetches = events.where(F.isnotnull("fetched_at")).select(*fetch_key).distinct()
-        fetches.upsert(new_fetches, fetch_key, run_id)
-
-        revised = having_keys(results.read_or_empty(FETCH_DELAYS), new_fetches, WORKOUT_KEY).select(*notice_columns)
-        open_notices = materialize(events.where(F.isnull("fetched_at")).select(*notice_columns).union(revised))
-        their_fetches = materialize(having_keys(fetches.read(), open_notices, WORKOUT_KEY))
-        results.upsert(fetch_delays(open_notices, their_fetches), ["delivery_id"], run_id)
+        fetches.upsert(new_fetches, fetch_key, run_id, bucket_by=WORKOUT_KEY)
+
+        revised = having_keys(results.read_near(new_fetches, FETCH_DELAYS), new_fetches, WORKOUT_KEY)
+        new_notices = events.where(F.isnull("fetched_at")).select(*notice_columns)
+        open_notices = materialize(new_notices.union(revised.select(*notice_columns)))
+        their_fetches = materialize(having_keys(fetches.read_near(open_notices), open_notices, WORKOUT_KEY))
+        delays = fetch_delays(open_notices, their_fetches)
+        results.upsert(delays, [*WORKOUT_KEY, "delivery_id"], run_id, bucket_by=WORKOUT_KEY)
 
     announced = with_workout_id(notices).where(F.isnotnull("workout_id")).select(*notice_columns)
     fetched = documents.withColumnRenamed("id", "workout_id").select(*fetch_key)

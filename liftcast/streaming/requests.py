@@ -1,5 +1,6 @@
 """Streams that answer requests and watch their traffic."""
 
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,16 @@ from liftcast.features.definitions import dated_sessions
 from liftcast.features.muscles import MuscleRules
 from liftcast.models.forest import VolumeModel
 from liftcast.models.registry import ModelRegistry
-from liftcast.operators.joins import having_keys, lookup, narrowed_to
-from liftcast.runtime import materialize
-from liftcast.schemas import FLAG, INSTANT, LONG, REQUEST_IDS, struct_of
+from liftcast.operators.joins import having_keys, lookup
+from liftcast.runtime import materialize, scratch_folder
+from liftcast.schemas import FLAG, HISTORY_KEY, INSTANT, LONG, REQUEST_IDS, struct_of
 from liftcast.serving.answers import answers
-from liftcast.serving.features import ServingIndex
+from liftcast.serving.index import PublishedIndex, snapshot_index
 from liftcast.serving.requests import STATUSES, known_histories, with_planned_at, with_status
+from liftcast.sources.files import Location
 from liftcast.sources.tables import read_input
 from liftcast.sources.versions import AppendLog, VersionedTable, feature_store
-from liftcast.streaming.batches import for_each_batch, memory_folder, start
+from liftcast.streaming.batches import for_each_batch, memory_folder
 
 _TRAFFIC_COUNTS = ["requests", "athletes", *STATUSES]
 HOURLY_TRAFFIC = struct_of(hour_start=INSTANT, **dict.fromkeys(_TRAFFIC_COUNTS, LONG))
@@ -27,11 +29,11 @@ _CALLERS = struct_of(hour_start=INSTANT, athlete_id=LONG, seen=FLAG)
 
 def streamed_answers(spark: SparkSession, output: str) -> DataFrame:
     """All that ``stream_predictions`` has committed."""
-    return spark.read.parquet(f"{output}/answers")
+    return answer_log(spark, output).read().drop("snapshot")
 
 
 def answer_log(spark: SparkSession, output: str) -> AppendLog:
-    """The output of ``stream_latest_predictions``."""
+    """The answers of a stream, each with the ``snapshot`` that it was given from."""
     return AppendLog(spark, output, "answer_log")
 
 
@@ -42,16 +44,17 @@ def traffic_table(spark: SparkSession, output: str) -> VersionedTable:
 def stream_predictions(
     requests: DataFrame, store: str, models: str, output: str, keep_running: bool = False
 ) -> StreamingQuery:
-    """Answer requests as they arrive, from the snapshot and the model that are the latest at the start.
+    """Answer requests as they arrive, from the snapshot and the model that are the latest at the first start.
 
-    The plan is that of the batch job and holds no state. A bad request gets an error, like any other row.
+    Both are recorded beside the stream's progress, so a restart keeps them whatever has been published since.
+    A bad request gets an error, like any other row.
     """
-    spark = requests.sparkSession
-    model = ModelRegistry(spark, models).load()
-    index = ServingIndex.of(feature_store(spark, store).read()).materialized()
-    answered = answers(index.features(with_planned_at(requests)), model, *REQUEST_IDS)
-    writer = answered.writeStream.format("parquet").option("path", f"{output}/answers")
-    return start(writer, memory_folder(output, "predictions"), keep_running)
+    spark, memory = requests.sparkSession, memory_folder(output, "predictions")
+    pinned = Location(spark, f"{memory}/versions.json")
+    if not pinned.exists():
+        model, snapshot = ModelRegistry(spark, models).version(), feature_store(spark, store).version()
+        pinned.write_json({"model_version": model.name, "snapshot": snapshot.name})
+    return _answer(requests, pinned.read_json, store, models, output, memory, keep_running)
 
 
 def stream_latest_predictions(
@@ -62,21 +65,8 @@ def stream_latest_predictions(
     A model's run record names the snapshot that it learnt from, and features come from that one. So the two
     change together, and a newer snapshot is not used until its model is ready.
     """
-    spark = requests.sparkSession
-    registry = ModelRegistry(spark, models)
-
-    @lru_cache(maxsize=1)
-    def release(model_version: str, snapshot: str) -> tuple[VolumeModel, ServingIndex]:
-        index = ServingIndex.of(feature_store(spark, store).read(snapshot))
-        return registry.load(model_version), index.materialized()
-
-    def absorb(batch: DataFrame, run_id: str) -> None:
-        run = registry.version().facts["run"]
-        model, index = release(run["model_version"], run["snapshot"])
-        answered = answers(index.for_athletes_of(batch).features(with_planned_at(batch)), model, *REQUEST_IDS)
-        answer_log(spark, output).append(answered.withColumn("snapshot", F.lit(run["snapshot"])), run_id)
-
-    return for_each_batch(requests, absorb, memory_folder(output, "latest_predictions"), keep_running)
+    registry, memory = ModelRegistry(requests.sparkSession, models), memory_folder(output, "latest_predictions")
+    return _answer(requests, lambda: registry.version().facts["run"], store, models, output, memory, keep_running)
 
 
 def stream_request_traffic(
@@ -85,22 +75,52 @@ def stream_request_traffic(
     """Keep a table of each hour's requests, its exact number of athletes, and the calls by status."""
     memory, key = memory_folder(output, "request_traffic"), ["hour_start", "athlete_id"]
     logged = dated_sessions(read_input(requests.sparkSession, sessions, "exercise_sessions"))
-    histories = materialize(known_histories(rules.classify(logged)))
+    histories = VersionedTable(requests.sparkSession, scratch_folder(requests.sparkSession, "lookup"), "histories")
+    histories.publish_bucketed(known_histories(rules.classify(logged)), HISTORY_KEY)
 
     def absorb(batch: DataFrame, run_id: str) -> None:
         spark = batch.sparkSession
         callers, hourly = VersionedTable(spark, memory, "callers"), traffic_table(spark, output)
         by_status = [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
         calls = materialize(
-            with_status(with_planned_at(batch), narrowed_to(histories, batch, ["athlete_id"]))
+            with_status(with_planned_at(batch), histories.read_near(batch))
             .groupBy(F.date_trunc("hour", "received_at").alias("hour_start"), "athlete_id")
             .agg(F.count("*").alias("requests"), *by_status)
         )
-        marked = materialize(lookup(calls, having_keys(callers.read_or_empty(_CALLERS), calls, key), key))
+        marked = materialize(lookup(calls, callers.read_near(calls, _CALLERS), key))
         changes = marked.withColumn("athletes", F.isnull("seen").cast("long")).select(*HOURLY_TRAFFIC.fieldNames())
-        stored = having_keys(hourly.read_or_empty(HOURLY_TRAFFIC), changes, ["hour_start"])
+        stored = having_keys(hourly.read_near(changes, HOURLY_TRAFFIC), changes, ["hour_start"])
         totals = stored.union(changes).groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in _TRAFFIC_COUNTS])
         hourly.upsert(totals, ["hour_start"], run_id)
-        callers.upsert(marked.where(F.isnull("seen")).select(*key, F.lit(True).alias("seen")), key, run_id)
+        newcomers = marked.where(F.isnull("seen")).select(*key, F.lit(True).alias("seen"))
+        callers.upsert(newcomers, key, run_id, bucket_by=["hour_start"])
+
+    return for_each_batch(requests, absorb, memory, keep_running)
+
+
+def _answer(
+    requests: DataFrame,
+    versions: Callable[[], dict[str, str]],
+    store: str,
+    models: str,
+    output: str,
+    memory: str,
+    keep_running: bool,
+) -> StreamingQuery:
+    """Answer each batch with the ``model_version`` and the ``snapshot`` that ``versions`` then names."""
+    spark = requests.sparkSession
+
+    @lru_cache(maxsize=1)
+    def load(model_version: str, snapshot: str) -> tuple[VolumeModel, PublishedIndex]:
+        index = snapshot_index(spark, store, snapshot)
+        if not index.exists():
+            index = snapshot_index(spark, memory, snapshot).publish(feature_store(spark, store).read(snapshot))
+        return ModelRegistry(spark, models).load(model_version), index
+
+    def absorb(batch: DataFrame, run_id: str) -> None:
+        named = versions()
+        model, index = load(named["model_version"], named["snapshot"])
+        answered = answers(index.features(with_planned_at(batch)), model, *REQUEST_IDS)
+        answer_log(spark, output).append(answered.withColumn("snapshot", F.lit(named["snapshot"])), run_id)
 
     return for_each_batch(requests, absorb, memory, keep_running)

@@ -16,7 +16,7 @@ from liftcast.plans import prediction as jobs
 from liftcast.queries import inputs, serving, serving_sql
 from liftcast.runtime import materialize
 from liftcast.schemas import FEATURES, HISTORY_KEY, REQUEST_IDS
-from liftcast.serving.answers import ANSWER, PRESCRIPTION, answers, with_prescription
+from liftcast.serving.answers import PRESCRIPTION, answers, with_prescription
 from liftcast.serving.audit import replayed_accuracy
 from liftcast.serving.batches import ITEM_IDS
 from liftcast.serving.features import ServingIndex, features_as_of
@@ -99,7 +99,7 @@ def test_every_request_gets_an_answer_or_an_error(answered, model, data_dir):
             assert (row["error"], row["model_version"]) == (None, model.version)
             assert row["features_used"] == pytest.approx(features[row["request_id"]])
         else:
-            assert row["error"] and {row[name] for name in [*ANSWER, "features_used"]} == {None}
+            assert row["error"] and {row[name] for name in [*PRESCRIPTION, "model_version", "features_used"]} == {None}
 
 
 def test_answers_follow_from_the_unrounded_prediction(answered, model, data_dir):

@@ -1,9 +1,12 @@
 """Streams under late, edited and repeated input, with a stop at each write and a restart for every delivery."""
 
+import shutil
 from dataclasses import replace
 from functools import partial
 from itertools import count
 from pathlib import Path
+from unittest.mock import create_autospec
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,17 +16,18 @@ from liftcast.features.definitions import dated_sessions
 from liftcast.models.forest import ForestSettings
 from liftcast.models.registry import ModelRegistry
 from liftcast.plans.features import publish_features, publish_serving_state
+from liftcast.plans.outputs import Workspace
 from liftcast.plans.prediction import predict_requests
 from liftcast.plans.training import train_model
 from liftcast.schemas import FEATURE_TABLE
 from liftcast.serving.state import history_states, serving_state
 from liftcast.sources.tables import table_path
-from liftcast.sources.versions import feature_store, serving_state_table, session_table
+from liftcast.sources.versions import VersionedTable, feature_store, serving_state_table, session_table
 from liftcast.streaming import features, ingest, requests
 from liftcast.streaming.batches import arrivals
 from tests import golden
 from tests.compare import assert_same_rows, tuples
-from tests.rows import BENCH, at, day, document, entry, fetched, notice, page, request, steady_log, write_rows
+from tests.rows import BENCH, at, day, document, entry, fetched, notice, page, request, session, steady_log, write_rows
 from tests.stops import stopping_before
 
 
@@ -118,6 +122,21 @@ def test_serving_state_goes_by_start_time_and_not_by_arrival(spark, table, deliv
     assert_same_rows(serving_state_table(spark, output).read(), serving_state(history_states(log)))
 
 
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, deliver, rules, output, monkeypatch):
+    def arrive(athletes):
+        stream = deliver("exercise_sessions", [session(day(0), athlete_id=athlete) for athlete in athletes])
+        features.stream_serving_state(stream, output, rules).awaitTermination()
+        return [str(bucket) for bucket in Path(serving_state_table(spark, output).version().path).glob("*=*")]
+
+    all_buckets, read = arrive(range(100)), create_autospec(VersionedTable._read, side_effect=VersionedTable._read)
+    monkeypatch.setattr(VersionedTable, "_read", read)
+    (rewritten,) = arrive([7])
+    (opened,) = {path for call in read.call_args_list for path in call.args[1]}
+    assert len(all_buckets) == 8 and opened in all_buckets and Path(opened).name == Path(rewritten).name
+    lengths = tuples(serving_state_table(spark, output).read(), "athlete_id", "sessions")
+    assert lengths == [(athlete, 1 + (athlete == 7)) for athlete in range(100)]
+
+
 def test_serving_state_continues_from_the_batch_job_with_rules_of_any_size(spark, table, deliver, rules, tmp_path):
     store, output = tmp_path / "store", tmp_path / "state"
     publish_features(spark, write_rows(tmp_path / "log", "exercise_sessions", golden.SESSIONS[::2]), store, rules)
@@ -169,15 +188,20 @@ def test_late_requests_count_in_their_own_hour_and_athletes_once(spark, deliver,
     assert found == [(3, 2, 0, 1, 1, 1), (1, 1, 1, 0, 0, 0)]
 
 
-def test_streamed_answers_equal_those_of_the_batch_job(spark, deliver, trained, data_dir, output, tmp_path):
-    stored = table_path(data_dir, "prediction_requests")
+def test_streamed_answers_keep_their_model_and_snapshot_across_restarts(
+    spark, deliver, catch_up, trained, rules, data_dir, output, tmp_path
+):
+    stored, own = table_path(data_dir, "prediction_requests"), Workspace(str(tmp_path / "own"))
+    shutil.copytree(urlparse(trained.root).path, own.root)
     calls = pq.read_table(stored).to_pylist()
-    for rows in (calls[900:], calls[:900]):
-        stream = deliver("prediction_requests", rows)
-        start = partial(requests.stream_predictions, stream, trained.features, trained.models, output)
-        answering = start()
-        answering.awaitTermination()
-    repeat_last_batch(start, answering, output)
+    stream = deliver("prediction_requests", calls[900:])
+    start = partial(requests.stream_predictions, stream, own.features, own.models, output)
+    catch_up(start)
+
+    publish_features(spark, write_rows(tmp_path / "log", "exercise_sessions", steady_log()), own.features, rules)
+    train_model(spark, own.features, own.models, ForestSettings(trees=2, max_depth=1))
+    deliver("prediction_requests", calls[:900])
+    catch_up(start, "answer_log")
     expected = predict_requests(spark, stored, trained.features, trained.models, tmp_path / "batch").rows
     assert_same_rows(requests.streamed_answers(spark, output), expected)
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftcast.runtime import CHECKPOINT_SETTING, materialize, scratch_folder
-from liftcast.sources import versions
-from liftcast.sources.versions import AppendLog, NoFinishedVersion, feature_store
+from liftcast.sources.files import Location
+from liftcast.sources.versions import BUCKETS_SETTING, AppendLog, NoFinishedVersion, feature_store
 from tests.compare import tuples
 
 
@@ -57,8 +57,8 @@ def test_a_run_publishes_once(spark, store):
     assert [version.facts["rows"] for version in store.versions()] == [3, 2]
 
 
-def test_upserts_replace_whole_keys_and_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_PATCHES", 3)
+def test_upserts_replace_whole_keys(spark, store, setting):
+    setting(BUCKETS_SETTING, 3)
     steps = [({1: 2, 2: 1, 3: 1}, []), ({1: 1}, [2]), ({2: 3}, [2, 9]), ({}, [1]), ({4: 1}, [3]), ({1: 1}, [])]
     expected = {}
     for step, (sizes, removed) in enumerate(steps):
@@ -68,7 +68,17 @@ def test_upserts_replace_whole_keys_and_are_compacted(spark, store, monkeypatch)
         assert store.upsert(rows, ["key"], f"step {step}", gone) == store.upsert(rows, ["key"], f"step {step}", gone)
         expected = {key: held for key, held in expected.items() if key not in removed} | written
         assert tuples(store.read()) == sorted(sum(expected.values(), []))
-    assert [len(version.facts.get("builds_on", [])) for version in store.versions()] == [1, 0, 3, 2, 1, 0]
+
+
+def test_the_latest_version_and_that_of_a_run_are_found_without_listing(spark, store, tmp_path, monkeypatch):
+    first = store.publish(spark.range(1), run_id="monday")
+    with monkeypatch.context() as patch:
+        patch.delattr(Location, "children")
+        second = store.publish(spark.range(2), run_id="tuesday")
+        assert (store.latest(), store.version_of_run("monday"), store.version_of_run("friday")) == (second, first, None)
+    for hint in (tmp_path / "_hints" / "features").glob("[!.]*"):
+        hint.write_text('["half')
+    assert (store.latest(), store.version_of_run("monday")) == (second, first)
 
 
 def test_a_log_holds_each_run_once(spark, tmp_path):
@@ -77,7 +87,7 @@ def test_a_log_holds_each_run_once(spark, tmp_path):
     second = log.append(spark.range(2, 5), "second")
     log.append(spark.range(2, 5), "second")
     assert tuples(log.read()) == [(number,) for number in range(5)]
-    assert log.read(since=second.name).count() == 3
+    assert log.added_by([second.name]).count() == 3
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path):
