@@ -53,22 +53,8 @@ class Encoding:
     @classmethod
     def fit(cls, train: Examples) -> Self:
         """Learn the encoding in one pass. The rule tables and the week bound the number of categories."""
-        seen = [f"sort_array(collect_set({name})) AS {name}" for name in CATEGORICAL_FEATURES]
-        spread = [f"array(avg({name}), stddev_pop({name}), min({name}), max({name})) AS {name}" for name in VARIABLES]
-        found = train.required("train on").rows.selectExpr(*seen, *spread).first()
-        return cls(
-            {name: found[name] for name in CATEGORICAL_FEATURES}, {name: Spread(*found[name]) for name in VARIABLES}
-        )
-
-    @classmethod
-    def fit_in_task(cls, train: pd.DataFrame) -> Self:
-        """Learn the encoding from rows that one task holds."""
-        values = train[VARIABLES].to_numpy(float)
-        figures = np.array([values.mean(0), values.std(0), values.min(0), values.max(0)]).T.tolist()
-        return cls(
-            {name: sorted(train[name].unique().tolist()) for name in CATEGORICAL_FEATURES},
-            {name: Spread(*spread) for name, spread in zip(VARIABLES, figures)},
-        )
+        found = train.required("train on").rows.select(encoding_aggregate()).first()[0]
+        return cls.from_dict(found.asDict(recursive=True))
 
     @classmethod
     def from_dict(cls, saved: dict[str, Any]) -> Self:
@@ -116,10 +102,15 @@ class Encoding:
 
     def matrix(self, rows: pd.DataFrame) -> np.ndarray:
         """The inputs of rows that one task holds."""
+        inputs, spreads = self.unscaled(rows), [self.spreads[name] for name in NUMERIC_FEATURES]
+        inputs[:, -len(spreads) :] -= [spread.centre for spread in spreads]
+        inputs[:, -len(spreads) :] /= [spread.scale for spread in spreads]
+        return inputs
+
+    def unscaled(self, rows: pd.DataFrame) -> np.ndarray:
+        """Like ``matrix``, but with the numbers as they are."""
         flags = [rows[name].to_numpy() == value for name, value in self.indicators]
-        spreads = [self.spreads[name] for name in NUMERIC_FEATURES]
-        centred = rows[NUMERIC_FEATURES].to_numpy(float) - [spread.centre for spread in spreads]
-        return np.column_stack([*flags, centred / [spread.scale for spread in spreads]])
+        return np.column_stack([*flags, rows[NUMERIC_FEATURES].to_numpy(float)])
 
     def describe(self, labelled: DataFrame) -> DataFrame:
         """Encoded rows in readable form: the slots that hold their ones, and their standardised numbers."""
@@ -150,5 +141,16 @@ class Encoding:
 UNFITTED = Encoding(dict.fromkeys(CATEGORICAL_FEATURES, []), dict.fromkeys(VARIABLES, Spread(0.0, 0.0, 0.0, 0.0)))
 
 
+def encoding_aggregate() -> Column:
+    """What an ``Encoding`` learns from a group of rows, as a struct in the form of ``to_dict``."""
+    seen = ", ".join(f"sort_array(collect_set({name})) AS {name}" for name in CATEGORICAL_FEATURES)
+    spreads = ", ".join(
+        f"struct(avg({name}) AS mean, stddev_pop({name}) AS deviation,"
+        f" double(min({name})) AS lowest, double(max({name})) AS highest) AS {name}"
+        for name in VARIABLES
+    )
+    return F.expr(f"struct(struct({seen}) AS categories, struct({spreads}) AS spreads)")
+
+
 def _literal(value: str | float) -> str:
     return sql_text(value) if isinstance(value, str) else f"double('{value!r}')"

@@ -1,28 +1,25 @@
 """A forest of their own for every athlete, tested on their own last 30 days.
 
-An ordinary account is fitted inside one task, thousands side by side. An account above a fixed size, such as
-one that a whole gym logs into, is fitted by Spark ML across the cluster. Both end up in one table of models.
+One learner serves every account, from a few rows to one that a whole gym logs into, and all end up in one table.
+Standardising a number changes no split, so these trees keep their thresholds in the features' own units.
 """
 
 import json
-from datetime import date, timedelta
-from typing import Any
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from liftcast.models.encoding import Encoding
+from liftcast.features.definitions import is_complete
+from liftcast.models.encoding import Encoding, encoding_aggregate
 from liftcast.models.examples import HOLDOUT_DAYS, Examples
-from liftcast.models.forest import PREDICTION, ForestSettings, VolumeModel
-from liftcast.models.registry import ModelRegistry
-from liftcast.models.trees import TREES, Trees
-from liftcast.operators.joins import having_keys, lacking_keys, lookup
-from liftcast.operators.reports import small_table
-from liftcast.runtime import materialize, scratch_folder, task_count
+from liftcast.models.forest import PREDICTION, ForestSettings
+from liftcast.models.growth import grow_forests
+from liftcast.models.metrics import error_measures
+from liftcast.models.trees import Trees
+from liftcast.operators.joins import lookup
+from liftcast.runtime import materialize, task_count
 from liftcast.schemas import DATE, DOUBLE, FEATURES, LABEL, LONG, TEXT, struct_of
 from liftcast.sources.versions import VersionedTable
 
@@ -38,7 +35,6 @@ PERSONAL_METRICS = struct_of(
     test_rmse=DOUBLE,
     test_mae=DOUBLE,
 )
-PERSONAL_MODELS = struct_of(PERSONAL_METRICS, encoding=TEXT, trees=TREES)
 
 
 def personal_model_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -48,25 +44,41 @@ def personal_model_table(spark: SparkSession, root: str) -> VersionedTable:
 def fit_personal_models(
     examples: Examples, settings: ForestSettings = ForestSettings(), max_rows_in_task: int = MAX_ROWS_IN_TASK
 ) -> DataFrame:
-    """One row of ``PERSONAL_MODELS`` per athlete. One with too short a history gets a status and no model."""
-    spark = examples.rows.sparkSession
-    large = materialize(examples.rows.groupBy("athlete_id").count().where(F.col("count") > max_rows_in_task))
-    arrow_schema = to_arrow_schema(PERSONAL_MODELS)
-
-    def fit_account(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([_fit_in_task(rows.to_pandas(), settings)], arrow_schema)
-
-    models = (
-        lacking_keys(examples.rows.select("athlete_id", "workout_date", LABEL, *FEATURES), large, ["athlete_id"])
-        .repartition(task_count(spark, examples.samples, max_rows_in_task), "athlete_id")
-        .groupBy("athlete_id")
-        .applyInArrow(fit_account, PERSONAL_MODELS)
+    """Per athlete, the ``PERSONAL_METRICS``, ``encoding`` and ``trees``. Too short a history gets only a status.
+
+    ``max_rows_in_task`` decides how an account is spread over tasks, and has no effect on its model.
+    """
+    cutoff = F.date_sub(F.max("workout_date"), HOLDOUT_DAYS).alias("cutoff_date")
+    dated = lookup(examples.rows, examples.rows.groupBy("athlete_id").agg(cutoff), ["athlete_id"])
+    trains = (F.col("workout_date") <= F.col("cutoff_date")).alias("trains")
+    rows = materialize(dated.select("athlete_id", "cutoff_date", trains, LABEL, *FEATURES))
+    train, test = rows.where("trains"), rows.where("NOT trains")
+
+    learnt = F.count("*").alias("train_samples"), encoding_aggregate().alias("encoding")
+    encodings = materialize(train.groupBy("athlete_id").agg(*learnt))
+    categories = encodings.select("athlete_id", "train_samples", "encoding.categories.*")
+    tasks = task_count(rows.sparkSession, examples.samples, MAX_ROWS_IN_TASK)
+    forests = grow_forests(train, categories, settings, tasks, max_rows_in_task)
+    described = {"mean": F.col("encoding.spreads")[LABEL]["mean"], "encoding": F.to_json("encoding")}
+    models = materialize(encodings.withColumns(described).join(forests, "athlete_id"))
+
+    means = models.select("athlete_id", "mean")
+    scored = lookup(score_personally(test, models, max_rows_in_task), means, ["athlete_id"])
+    errors = scored.groupBy("athlete_id", "cutoff_date").agg(
+        F.count("*").alias("test_samples"),
+        error_measures("mean")["mae"].alias("mean_mae"),
+        *[error_measures(PREDICTION)[name].alias(f"test_{name}") for name in ("rmse", "mae")],
+    )
+    return (
+        errors.join(models, "athlete_id", "left")
+        .withColumn("status", F.when(F.isnull("encoding"), "no_training_rows").otherwise("ok"))
+        .fillna(0, "train_samples")
+        .select(*PERSONAL_METRICS.fieldNames(), "encoding", "trees")
     )
-    return models if large.isEmpty() else models.union(_fit_large_accounts(examples, large, settings))
 
 
 def score_personally(rows: DataFrame, models: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
-    """The complete rows of the athletes who have a model, each with that model's ``prediction``.
+    """Add each row's ``prediction`` by its athlete's model. It is null without a model, or if a feature is null.
 
     An athlete's rows are dealt into as many parts as their number needs, and each part gets a copy of the
     model. The deal is stored, because a retried task could not repeat it.
@@ -74,71 +86,19 @@ def score_personally(rows: DataFrame, models: DataFrame, max_rows_in_task: int =
     drawn = materialize(rows.withColumn("draw", F.rand()))
     parts = drawn.groupBy("athlete_id").agg(F.ceil(F.count("*") / max_rows_in_task).alias("parts"))
     dealt = lookup(drawn, parts, ["athlete_id"]).withColumn("part", F.floor(F.col("draw") * F.col("parts")))
-    copies = (
-        models.where(F.isnotnull("encoding"))
-        .join(parts, "athlete_id")
-        .select("athlete_id", "encoding", "trees", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    )
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    copies = models.where(F.isnotnull("encoding")).join(parts, "athlete_id")
+    copies = copies.select(F.col("athlete_id").alias("owner"), "encoding", "trees", each_part)
     columns, schema = rows.columns, struct_of(rows.schema, **{PREDICTION: DOUBLE}).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def score(part: pa.Table, model: pa.Table) -> pa.Table:
-        if not (part.num_rows and model.num_rows):
-            return arrow_schema.empty_table()
-        encoding = Encoding.from_dict(json.loads(model["encoding"][0].as_py()))
-        forecasts = Trees.from_arrow(model["trees"][0]).predict(encoding.matrix(part.select(FEATURES).to_pandas()))
+        forecasts = pa.nulls(part.num_rows, pa.float64())
+        if part.num_rows and model.num_rows:
+            encoding = Encoding.from_dict(json.loads(model["encoding"][0].as_py()))
+            inputs = encoding.unscaled(part.select(FEATURES).to_pandas())
+            forecasts = Trees.from_arrow(model["trees"][0]).predict(inputs)
         return pa.table([*part.select(columns).columns, forecasts], schema=arrow_schema)
 
-    return dealt.groupBy("athlete_id", "part").cogroup(copies.groupBy("athlete_id", "part")).applyInArrow(score, schema)
-
-
-def _fit_in_task(rows: pd.DataFrame, settings: ForestSettings) -> dict[str, Any]:
-    # Bootstrap draws go by position, so a fixed order makes the seed repeatable.
-    rows = rows.sort_values([LABEL, *FEATURES])
-    cutoff = rows["workout_date"].max() - timedelta(days=HOLDOUT_DAYS)
-    train, test = rows[rows["workout_date"] <= cutoff], rows[rows["workout_date"] > cutoff]
-    record = _split_record(int(rows["athlete_id"].iloc[0]), cutoff, len(train), len(test))
-    if train.empty:
-        return record
-    encoding = Encoding.fit_in_task(train)
-    trees = Trees.grow(encoding.matrix(train), train[LABEL].to_numpy(), settings)
-    misses = np.abs(trees.predict(encoding.matrix(test)) - test[LABEL].to_numpy())
-    errors = {
-        "mean_mae": (test[LABEL] - encoding.label.mean).abs().mean(),
-        "test_rmse": max(np.sqrt(np.mean(misses**2)), misses.mean()),
-        "test_mae": misses.mean(),
-    }
-    return record | errors | _model_record(encoding, trees)
-
-
-def _fit_large_accounts(examples: Examples, large: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Write each account's rows to a folder of their own, then fit the accounts in turn from there."""
-    spark = examples.rows.sparkSession
-    folder = scratch_folder(spark, "large-accounts")
-    rows = having_keys(examples.rows, large, ["athlete_id"]).withColumn("account", F.col("athlete_id"))
-    rows.write.parquet(f"{folder}/rows", partitionBy="account")
-    for athlete_id, _ in large.toLocalIterator():
-        own = Examples.of(spark.read.schema(examples.rows.schema).parquet(f"{folder}/rows/account={athlete_id}"))
-        train, test = own.split()
-        record = _split_record(athlete_id, own.cutoff(), train.samples, test.samples)
-        if train.samples:
-            model, registry = VolumeModel.fit(train, settings), ModelRegistry(spark, f"{folder}/forests/{athlete_id}")
-            errors = model.evaluate(test)
-            registry.register(model, settings, errors)
-            record |= errors | _model_record(model.encoding, registry.load_trees())
-        small_table(spark, [record], PERSONAL_MODELS).write.parquet(f"{folder}/models", mode="append")
-    return spark.read.schema(PERSONAL_MODELS).parquet(f"{folder}/models")
-
-
-def _split_record(athlete_id: int, cutoff: date, train_samples: int, test_samples: int) -> dict[str, Any]:
-    return {
-        "athlete_id": athlete_id,
-        "status": "ok" if train_samples else "no_training_rows",
-        "cutoff_date": cutoff,
-        "train_samples": train_samples,
-        "test_samples": test_samples,
-    }
-
-
-def _model_record(encoding: Encoding, trees: Trees) -> dict[str, Any]:
-    return {"encoding": json.dumps(encoding.to_dict()), "trees": vars(trees)}
+    paired = dealt.toDF(*dealt.columns).groupBy("athlete_id", "part").cogroup(copies.groupBy("owner", "part"))
+    return paired.applyInArrow(score, schema).withColumn(PREDICTION, F.when(is_complete(), F.col(PREDICTION)))

@@ -1,10 +1,7 @@
-"""A forest as flat arrays, for the work inside tasks that Spark ML has no operator for.
-
-That is growing many small forests side by side, and following rows down their paths to explain a forecast.
-"""
+"""A forest as flat arrays, in which tasks can follow rows down their paths to score them or explain a forecast."""
 
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from typing import Self
 
@@ -13,11 +10,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql.types import ArrayType
 
-from liftcast.models.forest import ForestSettings
 from liftcast.schemas import DOUBLE, INT, struct_of
 
-_LEAF = -1
-_NEGLIGIBLE_GAIN = 1e-9
+LEAF = -1
 _NUMBERS, _POSITIONS = ArrayType(DOUBLE), ArrayType(INT)
 TREES = struct_of(
     roots=_POSITIONS, feature=_POSITIONS, threshold=_NUMBERS, left=_POSITIONS, right=_POSITIONS, value=_NUMBERS
@@ -35,29 +30,6 @@ class Trees:
     right: np.ndarray
     value: np.ndarray
 
-    @classmethod
-    def grow(cls, inputs: np.ndarray, labels: np.ndarray, settings: ForestSettings) -> Self:
-        """Grow all trees together, level by level, each on its own bootstrap sample."""
-        rows = len(labels)
-        draws = np.random.default_rng(settings.seed).multinomial(rows, np.full(rows, 1 / rows), settings.trees)
-        node, row = np.nonzero(draws)
-        weight = draws[node, row].astype(float)
-        cuts = [_candidate_thresholds(column, settings.max_bins) for column in inputs.T]
-        bins = [np.searchsorted(thresholds, column) for thresholds, column in zip(cuts, inputs.T)]
-
-        levels, grown = [], 0
-        while len(node):
-            value = np.bincount(node, weight * labels[row]) / np.bincount(node, weight)
-            candidates = zip(cuts, (binned[row] for binned in bins)) if len(levels) < settings.max_depth else ()
-            feature, threshold = _best_splits(node, weight, labels[row] - value[node], candidates)
-            grown += len(value)
-            first_child = 2 * (np.cumsum(feature != _LEAF) - 1)
-            levels.append((feature, threshold, grown + first_child, grown + first_child + 1, value))
-            goes_on = feature[node] != _LEAF
-            node, row, weight = node[goes_on], row[goes_on], weight[goes_on]
-            node = first_child[node] + (inputs[row, feature[node]] > threshold[node])
-        return cls(np.arange(settings.trees), *map(np.concatenate, zip(*levels)))
-
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame) -> Self:
         """From one row per ``tree`` and ``node``, where each tree numbers its nodes from 0 at the root."""
@@ -95,38 +67,7 @@ class Trees:
         """For each level from the roots down, the node of every row in every tree."""
         node = np.tile(self.roots, (len(inputs), 1))
         yield node
-        while (splits := self.feature[node] != _LEAF).any():
+        while (splits := self.feature[node] != LEAF).any():
             goes_left = np.take_along_axis(inputs, self.feature[node], axis=1) <= self.threshold[node]
             node = np.where(splits, np.where(goes_left, self.left[node], self.right[node]), node)
             yield node
-
-
-def _candidate_thresholds(column: np.ndarray, max_bins: int) -> np.ndarray:
-    """Midpoints between the distinct values, or between their quantiles if there are more than bins."""
-    values = np.unique(column)
-    if len(values) > max_bins:
-        values = np.unique(np.sort(column)[np.linspace(0, len(column) - 1, max_bins).astype(int)])
-    return (values[:-1] + values[1:]) / 2
-
-
-def _best_splits(
-    node: np.ndarray, weight: np.ndarray, residual: np.ndarray, candidates: Iterable[tuple[np.ndarray, np.ndarray]]
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, the input and threshold that remove the most variance, given thresholds and bins per input."""
-    size = np.bincount(node, weight)[:, None]
-    nodes, weighted_residual = len(size), weight * residual
-    best, feature, threshold = np.full(nodes, _NEGLIGIBLE_GAIN), np.full(nodes, _LEAF), np.zeros(nodes)
-    for index, (thresholds, bins) in enumerate(candidates):
-        width = len(thresholds) + 1
-        cells = node * width + bins
-        on_left, left_residual = (
-            np.bincount(cells, amount, nodes * width).reshape(nodes, width).cumsum(axis=1)
-            for amount in (weight, weighted_residual)
-        )
-        balance = on_left * (size - on_left)
-        gain = np.divide(left_residual**2, balance, out=np.zeros_like(balance), where=balance > 0)
-        cut = gain.argmax(axis=1)
-        highest = gain[np.arange(nodes), cut]
-        wins = highest > best
-        best[wins], feature[wins], threshold[wins] = highest[wins], index, thresholds[cut[wins]]
-    return feature, threshold

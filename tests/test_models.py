@@ -1,7 +1,9 @@
 """Judging and explaining the forest, and the other models, against brute force and held-out accuracy."""
 
+import json
 from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import MagicMock, create_autospec
 
 import numpy as np
 import pandas as pd
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 
 from liftcast.features.sessions import session_features
 from liftcast.models.cold_start import first_session_forecasts
+from liftcast.models.encoding import Encoding
 from liftcast.models.examples import Examples
 from liftcast.models.explanation import permutation_importance, top_importances
-from liftcast.models.forest import PREDICTION, ForestSettings
+from liftcast.models.forest import PREDICTION, ForestSettings, VolumeModel
 from liftcast.models.intervals import IntervalModel, holdout_intervals
 from liftcast.models.metrics import BASELINES, error_measures
 from liftcast.models.muscle_classifier import predict_muscle_groups
@@ -21,13 +24,14 @@ from liftcast.models.ridge import ridge_coefficients
 from liftcast.models.smoothing import smoothed_volume
 from liftcast.models.trees import Trees
 from liftcast.models.validation import errors_by_segment, walk_forward
+from liftcast.operators.joins import having_keys
 from liftcast.plans.prediction import predict_personally
 from liftcast.plans.training import train_personal_models
 from liftcast.queries import models, serving_sql
 from liftcast.queries.shared_sql import DATED_CTE
 from liftcast.queries.training_sql import TRAINING_SET
 from liftcast.runtime import materialize
-from liftcast.schemas import CATEGORICAL_FEATURES, FEATURES, HISTORY_KEY, LABEL, NUMERIC_FEATURES
+from liftcast.schemas import CATEGORICAL_FEATURES, FEATURES, HISTORY_KEY, LABEL, NUMERIC_FEATURES, SESSION_KEY
 from liftcast.sources.tables import table_path
 from tests.compare import frame, records, sql_frame, tuples
 from tests.rows import BENCH, day, session, steady_log
@@ -108,11 +112,24 @@ def test_intervals_hold_about_nine_in_ten_and_are_narrower_than_the_labels(examp
     assert (found["upper_kg"] - found["lower_kg"]).mean() < (high - low) / 2
 
 
-def test_intervals_are_finite_even_after_a_short_history(table, rules):
-    short = Examples.of(session_features(table("exercise_sessions", steady_log(days=40)), rules), stored=False)
-    train, test = short.split()
-    found = frame(holdout_intervals(test, IntervalModel.fit(train, SMALL_FOREST)))
-    assert len(found) == 30 and np.isfinite(found[["lower_kg", "upper_kg"]]).all(axis=None)
+@pytest.mark.parametrize("days", [36, 40, 200])
+def test_intervals_are_calibrated_on_rows_that_were_not_fitted_after_any_history(table, rules, monkeypatch, days):
+    log = table("exercise_sessions", steady_log(days) * 2)
+    train, test = Examples.of(session_features(log, rules), stored=False).split()
+    fit, score = MagicMock(wraps=VolumeModel.fit), create_autospec(VolumeModel.score, side_effect=VolumeModel.score)
+    monkeypatch.setattr(VolumeModel, "fit", fit)
+    monkeypatch.setattr(VolumeModel, "score", score)
+    intervals = IntervalModel.fit(train, SMALL_FOREST)
+    fitted, measured = (tuples(rows, *SESSION_KEY) for rows in (fit.call_args.args[0].rows, score.call_args.args[1]))
+    assert fitted and measured and not set(fitted) & set(measured) and len(fitted + measured) == train.samples
+    found = frame(holdout_intervals(test, intervals))
+    assert len(found) == 60 and np.isfinite(found[["lower_kg", "upper_kg"]]).all(axis=None)
+
+
+def test_a_single_session_still_gives_finite_intervals(examples):
+    single = Examples.of(examples.rows.orderBy(*SESSION_KEY).limit(1).withColumn(LABEL, F.lit(50.0)))
+    found = holdout_intervals(single, IntervalModel.fit(single, SMALL_FOREST))
+    assert tuples(found, "lower_kg", "upper_kg") == [(0, 100)]
 
 
 @pytest.mark.parametrize("kept", ["true", "muscle_group = 'Back' AND hour_of_day = 18", "total_volume_kg = 0"])
@@ -141,37 +158,45 @@ def test_personal_models_use_each_athletes_own_split_and_beat_their_mean(persona
     assert len(seasoned) >= 10 and (seasoned["test_mae"] < seasoned["mean_mae"]).mean() >= 0.9
 
 
-def test_large_accounts_are_fitted_across_the_cluster_and_saved_models_reproduce_their_errors(examples, personal):
-    sizes = frame(examples.rows.groupBy("athlete_id").count()).nlargest(3, "count")
-    largest, *others = sizes["athlete_id"]
-    few = Examples.of(examples.rows.where(F.col("athlete_id").isin(largest, *others)))
-    refitted = materialize(fit_personal_models(few, max_rows_in_task=int(sizes["count"].iloc[1])))
-    before, after = (dict(tuples(fitted, "athlete_id", "test_mae")) for fitted in (personal[1], refitted))
-    assert [after[athlete] for athlete in others] == [before[athlete] for athlete in others]
-    assert after[largest] != before[largest] and after[largest] == pytest.approx(before[largest], rel=0.15)
+def test_an_account_gets_the_same_model_when_it_is_spread_over_tasks_or_alone(examples, personal):
+    sizes = frame(examples.rows.groupBy("athlete_id").count()).nlargest(2, "count")
+    few = Examples.of(examples.rows.where(F.col("athlete_id").isin(*sizes["athlete_id"])))
+    spread = materialize(fit_personal_models(few, max_rows_in_task=int(sizes["count"].iloc[0] * 0.8)))
+    whole = having_keys(personal[1], spread, ["athlete_id"])
+    before, after = (records(fitted.orderBy("athlete_id")) for fitted in (whole, spread))
+    assert max(row["train_samples"] for row in after) > sizes["count"].iloc[0] * 0.8
+    assert [row["trees"] for row in after] == [row["trees"] for row in before]
+    errors = {row["athlete_id"]: pytest.approx(row["test_mae"], rel=1e-12) for row in before}
+    assert {row["athlete_id"]: row["test_mae"] for row in after} == errors
 
-    held_out = few.rows.join(refitted.select("athlete_id", "cutoff_date"), "athlete_id")
-    scored = score_personally(held_out.where("workout_date > cutoff_date"), refitted, max_rows_in_task=10)
-    assert dict(tuples(scored.groupBy("athlete_id").agg(error_measures(PREDICTION)["mae"]))) == pytest.approx(after)
+    held_out = few.rows.join(spread.select("athlete_id", "cutoff_date"), "athlete_id")
+    scored = score_personally(held_out.where("workout_date > cutoff_date"), spread, max_rows_in_task=10)
+    assert dict(tuples(scored.groupBy("athlete_id").agg(error_measures(PREDICTION)["mae"]))) == errors
 
 
-def test_personal_answers_cover_the_athletes_with_a_model(spark, personal, trained, data_dir, tmp_path):
+def test_every_request_gets_a_personal_answer_or_the_reason_why_not(spark, personal, trained, data_dir, tmp_path):
     folder, saved = personal
     requests = table_path(data_dir, "prediction_requests")
     given = frame(predict_personally(spark, requests, trained.features, folder, tmp_path).rows).set_index("request_id")
+    assert sorted(given.index) == sorted(pd.read_parquet(requests)["request_id"])
     naive = sql_frame(serving_sql.BASELINE_PRESCRIPTIONS, data_dir).set_index("request_id")
-    naive = naive[naive["athlete_id"].isin(frame(saved.where("status = 'ok'").select("athlete_id"))["athlete_id"])]
-    assert sorted(given.index) == sorted(naive.index)
+    has_model = naive["athlete_id"].isin(frame(saved.where("status = 'ok'").select("athlete_id"))["athlete_id"])
+    assert sorted(given.index[given["status"] == "ok"]) == sorted(naive.index[has_model])
+    assert sorted(given.index[given["status"] == "no_model"]) == sorted(naive.index[~has_model]) != []
+    assert (given["error"].isna() == given["predicted_volume_kg"].notna()).all()
     assert given["predicted_volume_kg"].corr(naive["predicted_volume_kg"]) > 0.8
 
 
-def test_trees_find_a_planted_step_and_credit_only_its_input():
-    inputs = np.random.default_rng(0).integers(0, 5, (400, 3)).astype(float)
-    labels = np.where(inputs[:, 1] > 2, 100.0, 20.0)
-    trees = Trees.grow(inputs, labels, SMALL_FOREST)
-    assert trees.predict(inputs) == pytest.approx(labels)
-    assert trees.contributions(inputs) == pytest.approx(np.outer(labels - trees.base, [0, 1, 0]))
-    assert Trees.grow(inputs[:1], labels[:1], SMALL_FOREST).predict(inputs) == pytest.approx(labels[0])
+def test_personal_trees_find_a_planted_step_and_credit_only_its_input(examples):
+    step = F.when(F.col("hour_of_day") > 12, 100.0).otherwise(20.0)
+    planted = Examples.of(examples.rows.withColumns({"athlete_id": F.lit(1).cast("long"), LABEL: step}))
+    (fitted,) = fit_personal_models(planted, replace(SMALL_FOREST, max_depth=2)).toArrow().to_struct_array()
+    encoding, trees = Encoding.from_dict(json.loads(fitted["encoding"].as_py())), Trees.from_arrow(fitted["trees"])
+    rows = frame(planted.rows)
+    inputs, labels = encoding.unscaled(rows), rows[LABEL].to_numpy()
+    assert np.allclose(trees.predict(inputs), labels)
+    credited = np.outer(labels - trees.base, np.equal(encoding.names, "hour_of_day"))
+    assert np.allclose(trees.contributions(inputs), credited)
 
 
 @pytest.mark.usefixtures("tiny_blocks")
