@@ -17,7 +17,7 @@ from liftcast.features.muscles import MuscleRules
 from liftcast.models.examples import NotEnoughHistory
 from liftcast.models.forest import ForestSettings
 from liftcast.models.registry import NotAVolumeModel
-from liftcast.plans import daily, features, ingest, prediction, training
+from liftcast.plans import backfill, daily, features, ingest, prediction, releases, training
 from liftcast.queries.catalogue import QUERIES, run_query
 from liftcast.runtime import session_builder
 from liftcast.sources.service import HttpService
@@ -28,6 +28,7 @@ from liftcast.streaming import requests as request_streams
 from liftcast.streaming.batches import arrivals
 
 JOBS = [
+    daily.daily_poll,
     daily.daily_update,
     ingest.fetch_accounts,
     ingest.fetch_noticed_workouts,
@@ -44,6 +45,8 @@ JOBS = [
     features.refresh_features,
     features.export_features,
     features.publish_serving_state,
+    features.publish_serving_index,
+    backfill.backfill_features,
     training.train_model,
     training.select_model,
     training.backfill_models,
@@ -55,6 +58,8 @@ JOBS = [
     prediction.predict_batches,
     prediction.explain_requests,
     prediction.forecast_recent_exercises,
+    releases.deploy_release,
+    releases.serve_requests,
     ingest_streams.stream_webhook_ingest,
     ingest_streams.stream_daily_volume,
     ingest_streams.stream_fetch_delays,
@@ -72,6 +77,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "service": {"help": "base URL of the workout service", "type": HttpService},
     "callers": {"help": "most calls to the service at a time", "type": int},
     "exported_at": {"help": "UTC time to record for the export; now by default", "type": datetime.fromisoformat},
+    "page_size": {"help": "workouts to ask for per page; %(default)s by default", "type": int},
     "pages": {"help": "location of the export pages"},
     "workouts": {"help": "location of the workout documents"},
     "documents": {"help": "folder in which workout documents arrive"},
@@ -83,10 +89,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "rules": {"help": "folder of the two muscle rule tables; the built-in rules by default", "required": False},
     "store": {"help": "folder of the feature snapshots"},
     "models": {"help": "folder of the saved models"},
+    "releases": {"help": "folder of the serving releases"},
     "output": {"help": "folder to publish in"},
     "run_id": {"help": "name of the run; repeating it publishes nothing twice"},
     "source_commit": {"help": "commit to name in the run record"},
     "model_version": {"help": "saved model to use; the latest by default"},
+    "snapshot": {"help": "feature snapshot to use; the latest by default"},
+    "sessions_version": {"help": "published version of the session table to use; the latest by default"},
     "trees": {"help": "number of trees; %(default)s by default"},
     "max_depth": {"help": "greatest depth of a tree; %(default)s by default"},
     "max_bins": {"help": "most ranges into which a feature is cut to find splits; %(default)s by default"},

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftcast.features.default_rules import CATALOGUE, KEYWORDS
-from liftcast.functions.columns import computed_once, or_blank, or_zero
+from liftcast.functions.columns import computed_once, content_digest, or_blank, or_zero
 from liftcast.functions.text import sql_text
 from liftcast.operators.joins import lookup
 from liftcast.operators.reports import small_table
@@ -45,6 +45,10 @@ class MuscleRules:
         prioritised = [dict(rule, priority=priority) for priority, rule in enumerate(ordered, start=1)]
         return cls(small_table(spark, exact, EXACT_RULES), small_table(spark, prioritised, KEYWORD_RULES))
 
+    def digest(self) -> str:
+        """Text that changes with any rule."""
+        return " ".join(rules.agg(content_digest(rules.columns)).first()[0] for rules in (self.exact, self.keywords))
+
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add the ``muscle_group`` of each row's ``exercise_name``."""
         if self._inlined is None:

@@ -1,19 +1,28 @@
-"""The daily chain: ingest the exports, publish features, train a model and forecast with it."""
+"""The daily chain: poll the accounts, ingest the exports, publish features, train a model and forecast with it."""
 
-from pyspark.sql import SparkSession
+import hashlib
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftcast.features.definitions import is_complete
 from liftcast.features.muscles import MuscleRules
+from liftcast.functions.columns import content_digest, named, or_zero
+from liftcast.functions.numbers import sum_kg
 from liftcast.functions.times import utc_datetime
 from liftcast.models.forest import ForestSettings
 from liftcast.models.registry import ModelRegistry
 from liftcast.plans.features import publish_features
-from liftcast.plans.ingest import ingest_exports
-from liftcast.plans.outputs import JobResult, Workspace, publish
+from liftcast.plans.ingest import fetch_accounts, ingest_exports
+from liftcast.plans.outputs import JobResult, Workspace, publish, set_aside
 from liftcast.plans.training import train_model
 from liftcast.serving.planning import forecast_histories
+from liftcast.serving.requests import is_ok
+from liftcast.sources.archive import RawArchive
+from liftcast.sources.service import WORKOUTS_PER_PAGE, WorkoutService
 from liftcast.sources.tables import read_input
-from liftcast.sources.versions import feature_store
+from liftcast.sources.versions import VersionedTable, feature_store
 
 
 def daily_update(
@@ -25,23 +34,89 @@ def daily_update(
     source_commit: str | None = None,
     run_id: str | None = None,
 ) -> JobResult:
-    """Run all stages, and forecast every history as of the newest export.
+    """Run all stages from the stored pages on, and forecast every history as of the newest export.
+
+    Each stage reads the version that the one before it published, and a failed stage leaves earlier versions in
+    use. Outputs are marked with the ``run_id``, which by default follows from the pages, rules and settings. So
+    the same run picks up where it stopped and publishes nothing twice, and any change gives new versions.
+    """
+    stored, workspace = read_input(spark, pages, "workout_pages"), Workspace(output)
+    newest, pages_digest = stored.agg(F.unix_micros(F.max("exported_at")), content_digest(stored.columns)).first()
+    run_id = run_id or _run_id(spark, workspace, pages_digest, rules.digest(), settings, source_commit)
+
+    ingested = ingest_exports(spark, pages, workspace.ingested, run_id).report
+    session_table = ingested.get("session_table")
+    features = publish_features(spark, workspace.ingested, workspace.features, rules, run_id, session_table).report
+    locations = workspace.features, workspace.models
+    trained = train_model(spark, *locations, settings, source_commit, run_id, snapshot=features["version"]).report
+
+    model = ModelRegistry(spark, workspace.models).load(trained["model_version"])
+    snapshot = feature_store(spark, workspace.features).read(features["version"])
+    stages = {"run": run_id, "ingest": ingested, "features": features, "training": trained}
+    forecasts = forecast_histories(snapshot, model, utc_datetime(newest))
+    return publish(forecasts, workspace.forecasts, "forecasts", run_id, **stages)
+
+
+def daily_poll(
+    spark: SparkSession,
+    accounts: str,
+    service: WorkoutService,
+    pages: str,
+    output: str,
+    rules: MuscleRules,
+    settings: ForestSettings = ForestSettings(),
+    page_size: int = WORKOUTS_PER_PAGE,
+    callers: int | None = None,
+    exported_at: datetime | None = None,
+    source_commit: str | None = None,
+) -> JobResult:
+    """Poll every account into the page table, run the daily update on all its pages, and report per athlete.
 
-    Each stage reads what the one before it published, and a failed stage leaves earlier versions in use.
-    Outputs are marked with the ``run_id``, which by default follows from the pages. Starting the same run
-    again therefore picks up where it stopped and publishes nothing twice.
+    An account whose poll fails or lists nothing keeps its earlier log, and failed ones are set aside with the
+    reason. To resume a stopped run, give the same ``exported_at`` again.
     """
-    stored = read_input(spark, pages, "workout_pages")
-    newest, page_count = stored.agg(F.unix_micros(F.max("exported_at")), F.count("*")).first()
-    planned_at = utc_datetime(newest)
-    run_id = run_id or f"{page_count} pages through {planned_at}"
-    workspace = Workspace(output)
-
-    ingested = ingest_exports(spark, pages, workspace.ingested, run_id)
-    features = publish_features(spark, workspace.ingested, workspace.features, rules, run_id)
-    trained = train_model(spark, workspace.features, workspace.models, settings, source_commit, run_id)
-
-    model = ModelRegistry(spark, workspace.models).load(trained.report["model_version"])
-    snapshot = feature_store(spark, workspace.features).read(trained.report["snapshot"])
-    stages = {"ingest": ingested.report, "features": features.report, "training": trained.report}
-    return publish(forecast_histories(snapshot, model, planned_at), workspace.forecasts, "forecasts", run_id, **stages)
+    polled = fetch_accounts(spark, accounts, service, pages, callers, exported_at, page_size)
+    set_aside(polled.rows.where(F.isnotnull("fault")), output, "failed_accounts", polled.report["version"])
+    updated = daily_update(spark, pages, output, rules, settings, source_commit)
+    athletes = read_input(spark, pages, "workout_pages").select("athlete_id").distinct()
+    report = _athlete_report(athletes, polled.rows, updated, Workspace(output))
+    return publish(report, output, "daily_report", updated.report["run"], poll=polled.report, update=updated.report)
+
+
+def _run_id(spark: SparkSession, workspace: Workspace, *inputs: object) -> str:
+    """The id of the last finished run if that had the same inputs, and otherwise one that follows from both."""
+    digest = hashlib.sha256(repr(inputs).encode()).hexdigest()[:32]
+    last = VersionedTable(spark, workspace.forecasts, "forecasts").latest()
+    if last is None:
+        return digest
+    return last.facts["run_id"] if last.facts["run_id"].startswith(digest) else f"{digest} after {last.name}"
+
+
+def _athlete_report(athletes: DataFrame, polls: DataFrame, updated: JobResult, workspace: Workspace) -> DataFrame:
+    """Per athlete: how the poll went, which export is in use, and what the run made of it."""
+    spark, run = athletes.sparkSession, updated.report["training"]
+    archived = RawArchive(spark, workspace.ingested).read(updated.report["ingest"].get("raw_snapshot"))
+    trains = F.col("workout_date") <= F.to_date(F.lit(run["train_end_date"]))
+    sizes = {
+        "sessions": F.count("*"),
+        "train_samples": F.count_if(is_complete() & trains),
+        "test_samples": F.count_if(is_complete() & ~trains),
+    }
+    forecasts = {"forecasts": F.count_if(is_ok()), "predicted_volume_kg": sum_kg("predicted_volume_kg")}
+    report = athletes.join(polls.select("athlete_id", "status", "exported_at"), "athlete_id", "left")
+    for rows, measures in [
+        (archived, {"log_exported_at": F.max("fetched_at")}),
+        (feature_store(spark, workspace.features).read(run["snapshot"]), sizes),
+        (updated.rows, forecasts),
+    ]:
+        report = report.join(rows.groupBy("athlete_id").agg(*named(measures)), "athlete_id", "left")
+    is_fresh = (F.col("status") == "complete") & (F.col("exported_at") == F.col("log_exported_at"))
+    return report.select(
+        "athlete_id",
+        F.coalesce("status", F.lit("not_listed")).alias("poll_status"),
+        "log_exported_at",
+        is_fresh.eqNullSafe(True).alias("fresh"),
+        *[or_zero(name).alias(name) for name in [*sizes, "forecasts"]],
+        "predicted_volume_kg",
+        F.lit(run["model_version"]).alias("model_version"),
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from liftcast.features import muscles, sessions, workload
 from liftcast.operators.joins import lookup
+from liftcast.plans.backfill import backfill_features
 from liftcast.plans.features import publish_features, refresh_features
 from liftcast.queries import inputs
 from liftcast.runtime import scratch_folder
@@ -47,6 +48,12 @@ def refresh_features_after_merge(spark: SparkSession, data_dir: str) -> DataFram
     return marked.select(*SESSION_OUTLINE, F.isnotnull("edited").alias("touched"), *FEATURES)
 
 
+def backfill_feature_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the features of every archived export, and count the rows that each added, removed and restated."""
+    pages, output = table_path(data_dir, "workout_pages"), scratch_folder(spark, "backfill")
+    return backfill_features(spark, pages, output, read_rules(spark, data_dir)).rows
+
+
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each athlete's log is classified and usable for training."""
     return sessions.feature_coverage(inputs.sessions(spark, data_dir), read_rules(spark, data_dir))

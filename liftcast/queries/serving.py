@@ -6,6 +6,7 @@ from liftcast.models.forest import VolumeModel
 from liftcast.plans import prediction as jobs
 from liftcast.plans.daily import daily_update
 from liftcast.plans.features import publish_serving_state
+from liftcast.plans.releases import deploy_release
 from liftcast.plans.training import train_personal_models
 from liftcast.queries import inputs
 from liftcast.runtime import scratch_folder
@@ -59,7 +60,8 @@ def personal_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model for each athlete and answer that athlete's requests with it."""
     workspace, requests = inputs.workspace_with_features(spark, data_dir), table_path(data_dir, "prediction_requests")
     train_personal_models(spark, workspace.features, workspace.models)
-    return jobs.predict_personally(spark, requests, workspace.features, workspace.models, workspace.forecasts).rows
+    answered = jobs.predict_personally(spark, requests, workspace.features, workspace.models, workspace.forecasts)
+    return answered.rows.drop("features_used")
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +97,12 @@ def daily_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.drop("error", "features_used")
 
 
+def deploy_serving_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a model and deploy it, and return per athlete what the release holds and what its replay served."""
+    workspace, requests = inputs.workspace_with_model(spark, data_dir), table_path(data_dir, "prediction_requests")
+    return deploy_release(spark, workspace.features, workspace.models, requests, workspace.releases).rows
+
+
 def multi_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weekly forecasts of every answerable exercise, each fed back as if it had been performed."""
     train, _ = inputs.examples(spark, data_dir).split()
