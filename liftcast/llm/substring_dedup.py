@@ -4,13 +4,14 @@ One suffix array over a corpus fits no machine. Instead, the text is sharded by
 always meet in one shard (``anchors``), and each shard gets its own array (``suffix_array``). There, equal windows
 are neighbours, and all but those of the earliest document are removed.
 
-No shard may exceed ``shard_pieces`` pieces, however often a passage is copied. Crowds are thinned in three steps
-that lose nothing: of a passage with too many copies only the earliest is indexed, then the same for the segments
-of a crowded anchor, and what is left of those is sharded again window by window.
+Equal text is indexed only once, for its earliest document. An anchor that would still crowd one shard, as that of
+a line with ever new neighbours does, is sharded again window by window. A sample finds those anchors; it steers
+where windows meet, and never the result.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,20 @@ from pyspark.sql import functions as F
 
 from liftcast.functions.columns import or_empty
 from liftcast.llm.anchors import MIN_WINDOW_BYTES, segments, suspect_passages
-from liftcast.llm.arrays import joined_bytes, runs, runs_from
+from liftcast.llm.arrays import joined_bytes, ranges, runs, runs_from
 from liftcast.llm.execution import configure, per_row, spare_name, stored, text_bytes, with_fields
 from liftcast.llm.suffix_array import suffix_arrays
-from liftcast.operators.joins import lookup
+from liftcast.operators.joins import broadcast_if_small, lookup
 from liftcast.runtime import shuffle_partitions
 
 WINDOW_BYTES = 50
-SHARD_PIECES = 16
+SHARD_PIECES = 64
+
+_COPIES_PER_PIECE = 16
+_SAMPLED_PIECES = 8
+_BYTES_AT_ONCE = 16 * 2**20
+_PIECES_AT_ONCE = 6000
+_PIECE = ["doc_id", "start", "bytes"]
 
 
 def with_repeats_cut(docs: DataFrame, length: int = WINDOW_BYTES, shard_pieces: int = SHARD_PIECES) -> DataFrame:
@@ -49,7 +56,7 @@ def drop_repeats(docs: DataFrame, length: int = WINDOW_BYTES, shard_pieces: int
     Null text stays null, and a text that is repeated entirely becomes empty.
     """
 
-    def rest(text: bytes | None, spans: list[list[int]]) -> str | None:
+    def rest(text: bytes | None, spans: list[int]) -> str | None:
         return None if text is None else _cut(text, spans)[1].decode(errors="ignore")
 
     spans = spare_name()
@@ -58,51 +65,64 @@ def drop_repeats(docs: DataFrame, length: int = WINDOW_BYTES, shard_pieces: int
 
 
 def _with_spans(docs: DataFrame, name: str, length: int, shard_pieces: int) -> DataFrame:
-    """Add the column ``name``, the sorted starts and ends of what each document loses."""
+    """Add the column ``name``, the sorted spans that each document loses, each as ``start * 2**32 + end``."""
     if length < MIN_WINDOW_BYTES:
         raise ValueError(f"Repeats must be at least {MIN_WINDOW_BYTES} bytes long")
     configure(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("bytes")).dropna(subset="doc_id")
     repeats = _repeats(texts, length, shard_pieces).repartition("doc_id")
-    spans = stored(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias(name)))
+    span = F.col("start").cast("bigint") * 2**32 + F.col("end")
+    spans = stored(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias(name)))
     return lookup(docs, spans, ["doc_id"]).withColumn(name, or_empty(name))
 
 
 def _repeats(texts: DataFrame, length: int, shard_pieces: int) -> DataFrame:
     """The spans to remove, as ``doc_id``, ``start`` and ``end``. They may overlap."""
-    content = F.unhex(F.md5("bytes"))
-    is_crowded, is_shared = F.col("pieces") > shard_pieces, F.col("earliest") < F.col("latest")
     is_copy = F.col("doc_id") > F.col("earliest")
+    passages = _with_copies(suspect_passages(texts, length))
+    originals = passages.where(~is_copy)
+    anchored, crowded = segments(originals, length), _crowded_anchors(originals, length, shard_pieces)
 
-    passages = _with_group(suspect_passages(texts, length), content)
-    anchored = _with_group(segments(passages.where(~(is_crowded & is_copy)), length), F.col("anchor"), is_shared)
-    crowds = _with_group(anchored.where(is_crowded), content)
-    windows = _with_group(_single_windows(crowds.where(~is_copy), length), content, is_shared)
+    crowds = _with_copies(stored(lookup(anchored, crowded, ["anchor"], "left_semi")))
+    windows = _with_copies(_single_windows(crowds.where(~is_copy), length), F.col("earliest") < F.col("latest"))
+    is_mass = F.col("copies") > shard_pieces
+    sharded_windows = windows.where(~is_mass).select(*_PIECE, F.xxhash64("bytes").alias("anchor"))
 
-    shards = anchored.unionByName(windows.withColumn("anchor", F.xxhash64("bytes"))).where(~is_crowded)
     found = (
-        shards.repartition(shuffle_partitions(texts.sparkSession), "anchor")
-        .sortWithinPartitions("pieces", "anchor")
-        .select("anchor", "doc_id", "start", "bytes")
+        lookup(anchored, crowded, ["anchor"], "left_anti")
+        .unionByName(sharded_windows)
+        .repartition(shuffle_partitions(texts.sparkSession), "anchor")
+        .sortWithinPartitions("anchor")
         .mapInArrow(partial(_search, length), "doc_id bigint, start int, end int")
     )
-    copies = [passages.where(is_crowded & is_copy), crowds.where(is_copy), windows.where(is_crowded & is_copy)]
+    copies = [rows.where(is_copy) for rows in (passages, crowds, windows.where(is_mass))]
     spans = [rows.select("doc_id", "start", F.col("start") + F.octet_length("bytes")) for rows in copies]
     return reduce(DataFrame.union, spans, found)
 
 
-def _with_group(pieces: DataFrame, key: Column, wanted: Column | str = "true") -> DataFrame:
-    """The pieces whose group by ``key`` is ``wanted``, with its size and its earliest and latest document."""
-    keyed = pieces.drop("pieces", "earliest", "latest").withColumn("key", key)
-    groups = keyed.groupBy("key").agg(
-        F.count("*").alias("pieces"), F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
+def _with_copies(pieces: DataFrame, wanted: Column | str = "true") -> DataFrame:
+    """The ``wanted`` pieces, each with the number of its ``copies`` and their earliest and latest document."""
+    digest = {f"digest_{half}": F.xxhash64(F.lit(half), "bytes") for half in range(2)}
+    keyed = pieces.select(*_PIECE).withColumns(digest)
+    groups = keyed.groupBy(*digest).agg(
+        F.count("*").alias("copies"), F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
     )
-    return stored(lookup(keyed, groups.where(wanted), ["key"], "inner").drop("key"))
+    return stored(lookup(keyed, groups.where(wanted), list(digest), "inner").drop(*digest))
+
+
+def _crowded_anchors(passages: DataFrame, length: int, shard_pieces: int) -> DataFrame:
+    """The anchors that seem to have more than ``shard_pieces`` distinct segments, or very many copies of them."""
+    fraction = min(1.0, _SAMPLED_PIECES / shard_pieces)
+    sampled = segments(passages.sample(fraction, seed=0), length)
+    distinct = sampled.groupBy("anchor", F.xxhash64("bytes")).count()
+    load = F.greatest(F.count("*"), F.sum("count") / _COPIES_PER_PIECE)
+    loads = distinct.groupBy("anchor").agg(load.alias("load"))
+    return broadcast_if_small(loads.where(F.col("load") > shard_pieces * fraction).select("anchor"))
 
 
 def _single_windows(pieces: DataFrame, length: int) -> DataFrame:
     offset = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("offset")
-    return pieces.select("doc_id", "start", "bytes", offset).select(
+    return pieces.select(*_PIECE, offset).select(
         "doc_id",
         (F.col("start") + F.col("offset")).alias("start"),
         F.substring("bytes", F.col("offset") + 1, length).alias("bytes"),
@@ -110,39 +130,68 @@ def _single_windows(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def _search(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search each batch's shards, but hold back the last, which may go on in the next batch."""
+    for shards in _whole_shards(batches):
+        yield from (_later_windows(alike, length) for alike in _by_size(shards))
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather batches that are sorted by anchor into larger ones that end where a shard ends."""
     held = []
     for batch in batches:
-        batch = pa.concat_batches([*held, batch])
         last = runs(batch["anchor"].to_numpy())[0][-1]
-        held = [batch[last:]]
-        if last:
-            yield _later_windows(batch[:last], length)
-    yield from (_later_windows(batch, length) for batch in held)
+        if last and sum(part.nbytes for part in held) >= _BYTES_AT_ONCE:
+            yield pa.concat_batches([*held, batch[:last]])
+            held, batch = [], batch[last:]
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
 
 
-def _later_windows(shards: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The spans of the windows that have an equal neighbour from an earlier document in their suffix array."""
-    data, bounds = joined_bytes(shards["bytes"])
-    suffixes = suffix_arrays(data, np.append(bounds[runs(shards["anchor"].to_numpy())[0]], len(data)))
-    piece_of = np.repeat(np.arange(len(shards)), np.diff(bounds))
-    windows = suffixes[suffixes + length <= bounds[piece_of[suffixes] + 1]]
+def _by_size(shards: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The shards with several documents, in sets of similar size, whose arrays take about equally many steps."""
+    (firsts, rows), doc_ids = runs(shards["anchor"].to_numpy()), shards["doc_id"].to_numpy()
+    distinct = np.diff(np.maximum.reduceat(shards["bytes"].dictionary_encode().indices.to_numpy(), firsts), prepend=-1)
+    shared = np.flatnonzero(np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts))
+    shared = shared[np.argsort(distinct[shared], kind="stable")]
+    for first, count in zip(*runs(np.cumsum(distinct[shared]) // _PIECES_AT_ONCE)):
+        chosen = shared[first : first + count]
+        yield shards.take(ranges(firsts[chosen], rows[chosen]))
 
-    contents, doc_ids = sliding_window_view(data, length)[windows], shards["doc_id"].to_numpy()[piece_of[windows]]
-    firsts, sizes = runs_from(np.append(True, (contents[1:] != contents[:-1]).any(axis=1)))
-    later = np.sort(windows[doc_ids > np.repeat(np.minimum.reduceat(doc_ids, firsts), sizes)])
 
-    firsts, sizes = runs(later - np.arange(len(later)))
-    pieces = piece_of[later[firsts]]
-    starts = (later[firsts] - bounds[pieces] + shards["start"].to_numpy()[pieces]).astype(np.int32)
+def _later_windows(shards: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The spans of the windows that, by their shard's suffix array, belong to an earlier document."""
+    encoded, doc_ids = shards["bytes"].dictionary_encode(), shards["doc_id"].to_numpy()
+    (data, bounds), piece_of_row = joined_bytes(encoded.dictionary), encoded.indices.to_numpy()
+    earliest = np.full(len(encoded.dictionary), doc_ids.max())
+    np.minimum.at(earliest, piece_of_row, doc_ids)
+    shard_bounds = np.append(bounds[piece_of_row[runs(shards["anchor"].to_numpy())[0]]], len(data))
+    owners = _owners(data, bounds, suffix_arrays(data, shard_bounds), earliest, length)
+
+    counts = np.diff(bounds)[piece_of_row] - length + 1
+    rows, windows = np.repeat(np.arange(len(shards)), counts), ranges(bounds[piece_of_row], counts)
+    is_later = owners[windows] < doc_ids[rows]
+    rows, windows = rows[is_later], windows[is_later]
+    firsts, sizes = runs((rows << 32) + windows - np.arange(len(windows)))
+    rows = rows[firsts]
+    starts = (windows[firsts] - bounds[piece_of_row[rows]] + shards["start"].to_numpy()[rows]).astype(np.int32)
     ends = (starts + sizes + length - 1).astype(np.int32)
-    return pa.record_batch({"doc_id": shards["doc_id"].take(pieces), "start": starts, "end": ends})
+    return pa.record_batch({"doc_id": doc_ids[rows], "start": starts, "end": ends})
+
+
+def _owners(data: np.ndarray, bounds: np.ndarray, suffixes: np.ndarray, doc_ids: np.ndarray, length: int) -> np.ndarray:
+    """At the start of each window within a piece, the earliest document among its equal neighbours in ``suffixes``."""
+    piece_of = np.repeat(np.arange(len(doc_ids)), np.diff(bounds))
+    windows = suffixes[suffixes + length <= bounds[piece_of[suffixes] + 1]]
+    contents, owners = sliding_window_view(data, length)[windows], np.empty(len(data), np.int64)
+    firsts, sizes = runs_from(np.append(True, (contents[1:] != contents[:-1]).any(axis=1)))
+    owners[windows] = np.repeat(np.minimum.reduceat(doc_ids[piece_of[windows]], firsts), sizes)
+    return owners
 
 
-def _cut(text: bytes, spans: list[list[int]]) -> tuple[list[tuple[int, int]], bytes]:
+def _cut(text: bytes, spans: list[int]) -> tuple[list[tuple[int, int]], bytes]:
     """Merge sorted spans into maximal runs, and join what lies between those."""
     removed, kept, done = [], [], 0
-    for start, end in spans:
+    for start, end in map(divmod, spans, repeat(2**32)):
         if start >= len(text) or end <= done:
             continue
         if removed and start <= done:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from liftcast.llm import queries
+from liftcast.llm import queries, substring_dedup
 from liftcast.llm.substring_dedup import drop_repeats, with_repeats_cut
 from liftcast.llm.suffix_array import suffix_arrays
 from tests.compare import records, tuples
@@ -49,7 +49,9 @@ def test_odd_rows_keep_their_other_columns(odd_docs):
     assert tuples(cut, "bytes", "start") == [("mine", "mine")] * (len(ODD_TEXTS) + 1)
 
 
-def test_crowds_of_copies_and_contexts_are_thinned_without_loss(spark):
+def test_crowded_anchors_and_shards_across_batches_lose_nothing(spark, setting, monkeypatch):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    monkeypatch.setattr(substring_dedup, "_BYTES_AT_ONCE", 5000)
     chance = random.Random(5)
     texts = ["".join(chance.choices("ab", k=300)) for _ in range(60)]
     texts += [prose(0)] * 30 + [f"{prose(seed, 4)} a line that all of them have {prose(seed, 3)}" for seed in range(50)]
