@@ -6,7 +6,6 @@ into shards of bounded size with one tree each. A shard searches its own tree wh
 with several shards are broadcast to the other shards, or sent by a shuffle if they measure too large for that.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
