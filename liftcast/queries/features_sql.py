@@ -1,6 +1,6 @@
 """The results of the queries on muscle groups, daily load and the feature table, stated in DuckDB SQL."""
 
-from liftcast.queries.ingest_sql import MERGED_SESSIONS
+from liftcast.queries.ingest_sql import EXPORTS_CTE, MERGED_SESSIONS, flattened
 from liftcast.queries.shared_sql import (
     DATED_CTE,
     FEATURE_LIST,
@@ -10,8 +10,9 @@ from liftcast.queries.shared_sql import (
     exact_sum,
     features_cte,
     muscle_group,
+    rounded,
 )
-from liftcast.schemas import FEATURE_TABLE, SESSION_OUTLINE
+from liftcast.schemas import CATEGORICAL_FEATURES, FEATURE_TABLE, SESSION_OUTLINE, VARIABLES
 
 _NAMES_CTE = f"""
 names AS (
@@ -66,6 +67,29 @@ FROM features WHERE muscle_group IS NOT NULL GROUP BY ALL
 
 SESSION_FEATURES = f"WITH {FEATURES_CTE} SELECT {', '.join(FEATURE_TABLE.fieldNames())} FROM features"
 
+_COMPARED = ", ".join([*CATEGORICAL_FEATURES, *(f"{rounded(name, 6)} + 0" for name in VARIABLES)])
+FEATURE_CHANGES = f"""
+WITH {EXPORTS_CTE},
+versions AS (
+    SELECT *, row_number() OVER (ORDER BY athlete_id, exported_at) AS version,
+           lag(exported_at) OVER (PARTITION BY athlete_id ORDER BY exported_at) AS previous_exported_at
+    FROM (SELECT DISTINCT athlete_id, exported_at FROM listed)
+), apart AS (SELECT listed.* REPLACE (version AS athlete_id) FROM listed JOIN versions USING (athlete_id, exported_at)),
+{features_cte(flattened("apart"))},
+pairs AS (
+    SELECT athlete_id AS version, workout_id, exercise_pos, list_sort(list(row({_COMPARED})::VARCHAR)) AS content,
+           count(*) FILTER ({IS_COMPLETE}) AS complete
+    FROM features GROUP BY ALL
+), earlier AS (SELECT version + 1 AS version, workout_id, exercise_pos, content AS before FROM pairs)
+SELECT athlete_id, exported_at, previous_exported_at, coalesce(sum(len(content)), 0)::BIGINT AS feature_rows,
+       coalesce(sum(complete), 0)::BIGINT AS complete_rows,
+       count(content) FILTER (before IS NULL OR previous_exported_at IS NULL) AS added,
+       count(before) FILTER (content IS NULL AND previous_exported_at NOTNULL) AS removed,
+       count(previous_exported_at) FILTER (content <> before) AS restated
+FROM versions LEFT JOIN (FROM pairs FULL JOIN earlier USING (version, workout_id, exercise_pos)) USING (version)
+GROUP BY ALL
+"""
+
 REFRESHED_FEATURES = f"""
 WITH {features_cte(f"({MERGED_SESSIONS})")}
 SELECT {", ".join(SESSION_OUTLINE)}, athlete_id IN (SELECT athlete_id FROM workouts) AS touched, {FEATURE_LIST}

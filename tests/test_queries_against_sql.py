@@ -40,6 +40,7 @@ STATEMENTS = {
     features.daily_muscle_volume: features_sql.DAILY_MUSCLE_VOLUME,
     features.session_features: features_sql.SESSION_FEATURES,
     features.refresh_features_after_merge: features_sql.REFRESHED_FEATURES,
+    features.backfill_feature_versions: features_sql.FEATURE_CHANGES,
     features.feature_coverage: features_sql.FEATURE_COVERAGE,
     features.chronological_preview: features_sql.EARLIEST_FEATURES,
     training.training_set: training_sql.TRAINING_SET,
