@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from liftcast.operators.joins import broadcast_if_small, lookup
 
+_SPARE_RANKS = 100
+
 
 def balanced_sample(rows: DataFrame, size: int, stratum: Column | None = None) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of ``doc_id``, and about equally many from each ``stratum``.
 
     A stratum that is too small for its share is taken whole. The cut-off is found without reading other columns.
     """
-    ranked = rows.withColumn("_rank", F.xxhash64("doc_id") / 2.0**64 + 0.5)
-    if stratum is not None:
-        ranked = ranked.withColumn("_stratum", stratum)
-        sizes = broadcast_if_small(ranked.groupBy("_stratum").agg(F.count("*").alias("_size")))
-        ranked = lookup(ranked, sizes, ["_stratum"], "inner").withColumn("_rank", F.col("_rank") * F.col("_size"))
-    lowest = [row["_rank"] for row in ranked.select("_rank").orderBy("_rank").take(size + 1)]
-    if len(lowest) <= size:
-        return rows
-    sample = ranked.where(F.col("_rank") <= lowest[-2]).select(*rows.columns)
-    return sample.limit(size) if lowest[-2] == lowest[-1] else sample
+    strata = rows.withColumn("_stratum", F.isnull("doc_id") if stratum is None else stratum)
+    sizes = broadcast_if_small(strata.groupBy("_stratum").agg(F.count("*").alias("_size")))
+    # A stratum has about one row per unit of rank, so ranks far beyond the size need not be sorted.
+    rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("_size")
+    ranked = lookup(strata, sizes, ["_stratum"], "inner").withColumn("_rank", rank)
+    lowest = ranked.where(F.col("_rank") <= 2 * size + _SPARE_RANKS).select("_rank").orderBy("_rank").take(size + 1)
+    if not lowest:
+        return rows.limit(size)
+    cut_off = lowest[:size][-1]
+    sample = ranked.where(F.col("_rank") <= cut_off["_rank"]).select(*rows.columns)
+    return sample.limit(size) if cut_off in lowest[size:] else sample
