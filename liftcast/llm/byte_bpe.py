@@ -86,8 +86,15 @@ class ByteBpe:
 
     def _decoder(self) -> Callable[[bytes | None], bytes]:
         token_of = dict(zip(self.ranks, map(unspelled, self._pieces())))
-        tokens = pa.array([token_of.get(rank, b"") for rank in range(self.ranks[-1] + 1)], pa.large_binary())
-        return lambda ids: joined_bytes(tokens.take(np.frombuffer(ids or b"", "<u4")))[0].tobytes()
+        tokens = pa.array(map(token_of.get, range(self.ranks[-1] + 1)), pa.large_binary())
+
+        def decode(ids: bytes | None) -> bytes:
+            found = tokens.take(np.frombuffer(ids or b"", "<u4"))
+            if found.null_count:
+                raise IndexError("An id is not in the vocabulary")
+            return joined_bytes(found)[0].tobytes()
+
+        return decode
 
     def _pieces(self) -> list[str]:
         return SentencePieceProcessor(model_proto=self.model).id_to_piece(list(range(len(self.ranks))))
