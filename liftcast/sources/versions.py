@@ -131,8 +131,8 @@ class VersionStore:
 class VersionedTable(VersionStore):
     """A store whose versions are states of one table, as Parquet unless a subclass says otherwise.
 
-    ``publish`` writes a state in full. ``upsert`` keeps the table in *buckets* by a hash of its keys, and writes
-    only the buckets that change. The fact ``buckets`` names, for each bucket, the version that holds its files.
+    ``publish`` writes a state in full. ``rewrite`` and ``upsert`` keep the table in *buckets* by a hash of its
+    keys, and write only those that change. The fact ``buckets`` names the version that holds each one's files.
     """
 
     def publish(
@@ -165,27 +165,38 @@ class VersionedTable(VersionStore):
     ) -> Version:
         """Let ``rows`` replace all stored rows of their keys, and drop the stored rows of the keys in ``remove``.
 
-        Keys are never null. Buckets go by all of them, or by those in ``bucket_by``; a table that is not yet
-        bucketed so is rewritten once. Repeating the latest ``run_id``, as a restarted stream does, changes nothing.
+        Keys are never null. This is a ``rewrite`` with buckets by all of them, or by those in ``bucket_by``.
         """
-        latest, bucket_by = self.latest(), list(bucket_by or keys)
-        if latest and latest.facts["run_id"] == run_id:
-            return latest
-        if latest is None:
-            return self._write_buckets(rows, bucket_by, self._new_buckets(), run_id)
-        is_bucketed = latest.facts.get("bucket_by") == bucket_by
-        holders = latest.facts["buckets"] if is_bucketed else self._new_buckets()
 
+        def replaced(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            unchanged = lookup(stored, changes.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+            return changes.where(~F.col(_REMOVAL)).drop(_REMOVAL).union(unchanged)
+
+        if self.latest() is None:
+            return self.publish_bucketed(rows, bucket_by or keys, run_id)
         changes = rows.withColumn(_REMOVAL, F.lit(False))
         if remove is not None:
             changes = changes.unionByName(remove.select(*keys, F.lit(True).alias(_REMOVAL)), allowMissingColumns=True)
+        return self.rewrite(changes, bucket_by or keys, replaced, run_id)
+
+    def rewrite(
+        self, changes: DataFrame, bucket_by: Sequence[str], merge: Callable[..., DataFrame], run_id: str
+    ) -> Version:
+        """Replace the buckets that ``changes`` fall in by ``merge`` of their stored rows and the changes.
+
+        A table that is not yet bucketed in this way is rewritten in full. Repeating the latest ``run_id``, as a
+        restarted stream does, changes nothing.
+        """
+        latest, bucket_by = self.latest(), list(bucket_by)
+        if latest and latest.facts["run_id"] == run_id:
+            return latest
+        if latest is None or latest.facts.get("bucket_by") != bucket_by:
+            return self.publish_bucketed(merge(self.read_or_empty(changes.schema), changes), bucket_by, run_id)
+        holders = latest.facts["buckets"]
         changes, measured = materialize_measuring(changes, touched=F.collect_set(_bucket(bucket_by, len(holders))))
         touched = set(measured["touched"])
-        stored = self._read_buckets(latest, touched) if is_bucketed else self.read(latest.name)
-        unchanged = lookup(stored, changes.select(*keys).distinct(), keys, "left_anti")
-        merged = changes.where(~F.col(_REMOVAL)).drop(_REMOVAL).unionByName(unchanged)
         carried = [None if bucket in touched else holder for bucket, holder in enumerate(holders)]
-        return self._write_buckets(merged, bucket_by, carried, run_id)
+        return self._write_buckets(merge(self._read_buckets(latest, touched), changes), bucket_by, carried, run_id)
 
     def read(self, name: str | None = None) -> DataFrame:
         """The rows of the named or latest version, with the schema that they were written with."""

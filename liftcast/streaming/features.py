@@ -83,10 +83,11 @@ def stream_serving_state(
     """
 
     def absorb(batch: DataFrame, run_id: str) -> None:
-        table = serving_state_table(batch.sparkSession, output)
-        arrived = materialize(history_states(rules.classify(batch)))
-        stored = table.read_near(arrived, arrived.schema).join(arrived, HISTORY_KEY, "left_semi")
-        table.upsert(serving_state(combined_states(stored, arrived)), HISTORY_KEY, run_id)
+        arrived = history_states(rules.classify(batch))
+        serving_state_table(batch.sparkSession, output).rewrite(arrived, HISTORY_KEY, merged, run_id)
+
+    def merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return serving_state(combined_states(stored, arrived))
 
     # A batch is read before the job sees it, so the wide texts have to be left out here.
     dated = dated_sessions(sessions).drop("set_details", "workout_title")

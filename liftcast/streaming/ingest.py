@@ -11,12 +11,11 @@ from liftcast.ingest.documents import current_documents, exercise_count, flatten
 from liftcast.ingest.notices import fetch_delays, with_workout_id
 from liftcast.operators.joins import having_keys, lookup
 from liftcast.runtime import materialize, scratch_folder
-from liftcast.schemas import DATE, DAY_KEY, DOCUMENT_KEY, DOUBLE, INSTANT, LONG, TEXT, WORKOUT_KEY, struct_of
+from liftcast.schemas import DAY_KEY, DOCUMENT_KEY, DOUBLE, INSTANT, LONG, TEXT, WORKOUT_KEY, struct_of
 from liftcast.sources.tables import read_input
 from liftcast.sources.versions import VersionedTable, session_table
 from liftcast.streaming.batches import for_each_batch, memory_folder
 
-DAILY_VOLUME = struct_of(athlete_id=LONG, workout_date=DATE, workouts=LONG, sessions=LONG, volume_kg=DOUBLE)
 FETCH_DELAYS = struct_of(
     delivery_id=LONG, athlete_id=LONG, workout_id=TEXT, received_at=INSTANT, fetched_at=INSTANT, delay_seconds=DOUBLE
 )
@@ -82,13 +81,7 @@ def stream_daily_volume(documents: DataFrame, output: str, keep_running: bool =
         changes = newer.select(
             "athlete_id", F.inline(F.array(_signed(F.col("share"), 1), _signed(F.col("before.share"), -1)))
         ).where(F.isnotnull("workout_date"))
-        stored = having_keys(daily.read_near(changes, DAILY_VOLUME), changes, DAY_KEY)
-        totals = stored.union(changes).groupBy(*DAY_KEY).agg(
-            F.sum("workouts").alias("workouts"),
-            F.sum("sessions").alias("sessions"),
-            sum_kg("volume_kg").alias("volume_kg"),
-        )
-        daily.upsert(totals.where(F.col("workouts") > 0), DAY_KEY, run_id, remove=changes)
+        daily.rewrite(changes, DAY_KEY, _daily_sums, run_id)
         counted.upsert(newer.drop("before"), DOCUMENT_KEY, run_id)
 
     shares = documents.select(*DOCUMENT_KEY, "fetched_at", _share_of_day().alias("share"))
@@ -123,6 +116,15 @@ def stream_fetch_delays(
     return for_each_batch(announced.unionByName(fetched, allowMissingColumns=True), absorb, memory, keep_running)
 
 
+def _daily_sums(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    totals = stored.union(changes).groupBy(*DAY_KEY).agg(
+        F.sum("workouts").alias("workouts"),
+        F.sum("sessions").alias("sessions"),
+        sum_kg("volume_kg").alias("volume_kg"),
+    )
+    return totals.where(F.col("workouts") > 0)
+
+
 def _share_of_day() -> Column:
     """What a document adds to its date. Without entries or a usable start it has no date."""
     entry_volumes = F.transform(or_empty("exercises"), lambda entry: unrounded_volume(entry["sets"]))

@@ -11,7 +11,7 @@ from liftcast.features.definitions import dated_sessions
 from liftcast.features.muscles import MuscleRules
 from liftcast.models.forest import VolumeModel
 from liftcast.models.registry import ModelRegistry
-from liftcast.operators.joins import having_keys, lookup
+from liftcast.operators.joins import lookup
 from liftcast.runtime import materialize, scratch_folder
 from liftcast.schemas import FLAG, HISTORY_KEY, INSTANT, LONG, REQUEST_IDS, struct_of
 from liftcast.serving.answers import answers
@@ -89,15 +89,17 @@ def stream_request_traffic(
         )
         marked = materialize(lookup(calls, callers.read_near(calls, _CALLERS), key))
         changes = marked.withColumn("athletes", F.isnull("seen").cast("long")).select(*HOURLY_TRAFFIC.fieldNames())
-        stored = having_keys(hourly.read_near(changes, HOURLY_TRAFFIC), changes, ["hour_start"])
-        totals = stored.union(changes).groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in _TRAFFIC_COUNTS])
-        hourly.upsert(totals, ["hour_start"], run_id)
+        hourly.rewrite(changes, ["hour_start"], _hourly_sums, run_id)
         newcomers = marked.where(F.isnull("seen")).select(*key, F.lit(True).alias("seen"))
         callers.upsert(newcomers, key, run_id, bucket_by=["hour_start"])
 
     return for_each_batch(requests, absorb, memory, keep_running)
 
 
+def _hourly_sums(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.union(changes).groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in _TRAFFIC_COUNTS])
+
+
 def _answer(
     requests: DataFrame,
     versions: Callable[[], dict[str, str]],
