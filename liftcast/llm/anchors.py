@@ -6,7 +6,6 @@ mostly pick the same one and form a *segment*. The choice is the mod-minimizer o
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftcast.llm.arrays import joined_bytes, runs, runs_from
-from liftcast.llm.execution import stored
+from liftcast.llm.execution import Batches, per_task, stored
 from liftcast.runtime import shuffle_partitions
 
 MIN_WINDOW_BYTES = 16
@@ -84,7 +83,7 @@ def _anchor_offsets(words: np.ndarray, count: int, choices: int) -> np.ndarray:
 def segments(pieces: DataFrame, length: int) -> DataFrame:
     """Cut pieces of documents into overlapping segments, each with the hash of its ``anchor``."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in batches:
             data, bounds = joined_bytes(batch["bytes"])
             found, source = _Segments.of(data, bounds, length), data.tobytes()
@@ -97,7 +96,7 @@ def segments(pieces: DataFrame, length: int) -> DataFrame:
                 "anchor": found.anchor_hash.view(np.int64),
             })
 
-    return pieces.select("doc_id", "start", "bytes").mapInArrow(cut, f"{PIECES}, anchor bigint")
+    return per_task(pieces.select("doc_id", "start", "bytes"), cut, f"{PIECES}, anchor bigint")
 
 
 def suspect_passages(texts: DataFrame, length: int) -> DataFrame:
@@ -107,12 +106,11 @@ def suspect_passages(texts: DataFrame, length: int) -> DataFrame:
     """
     total_bytes = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     buckets = max(math.ceil(total_bytes / _TEXT_BYTES_PER_BUCKET), 3 * shuffle_partitions(texts.sparkSession))
-    postings = texts.mapInArrow(
-        partial(_postings, length, buckets), "bucket int, key array<int>, doc_id array<bigint>, place array<int>"
-    )
+    lists = "bucket int, key array<int>, doc_id array<bigint>, place array<int>"
+    postings = per_task(texts, partial(_postings, length, buckets), lists)
     shared = postings.groupBy("bucket").applyInArrow(_shared_anchors, "doc_id bigint, place int")
     places = stored(shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("place").alias("places")))
-    return texts.join(places, "doc_id").mapInArrow(partial(_passages, length), PIECES)
+    return per_task(texts.join(places, "doc_id"), partial(_passages, length), PIECES)
 
 
 def _in_several_documents(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -121,7 +119,7 @@ def _in_several_documents(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return np.repeat(np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts), sizes)
 
 
-def _postings(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _postings(length: int, buckets: int, batches: Batches) -> Batches:
     """List each batch's anchors in one row per hash bucket.
 
     The entries of an anchor that is shared within the batch vouch for each other in any bucket. They go to a
@@ -160,7 +158,7 @@ def _shared_anchors(bucket: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc_ids[shared], "place": places[shared]})
 
 
-def _passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _passages(length: int, batches: Batches) -> Batches:
     """Merge the windows that contain one of a document's shared anchors into maximal pieces."""
     reach = _choices(length) - 1
     for batch in batches:

@@ -1,12 +1,11 @@
 """From links between near duplicates to their groups."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftcast.llm.execution import Batches, per_task
 from liftcast.operators.components import component_roots
 from liftcast.operators.joins import lookup
 
@@ -22,12 +21,12 @@ def unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` the lowest one that it reaches, as ``component_id``. Links join ``node`` and ``other``."""
-    stars = links.select("node", "other").mapInArrow(_as_stars, "node bigint, other bigint")
+    stars = per_task(links.select("node", "other"), _as_stars, "node bigint, other bigint")
     joined = lookup(nodes, component_roots(stars), ["node"])
     return joined.withColumn("component_id", F.coalesce("root", "node")).drop("root")
 
 
-def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_stars(batches: Batches) -> Batches:
     """Shorten the paths within each batch, which saves passes over all links."""
     for batch in batches:
         nodes, ends = np.unique([batch["node"].to_numpy(), batch["other"].to_numpy()], return_inverse=True)

@@ -11,7 +11,6 @@ task sees more than two blocks or emits more than one row per vector.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from liftcast.functions.columns import or_zero
 from liftcast.llm.arrays import joined_bytes
 from liftcast.llm.clusters import unite, with_component_ids
-from liftcast.llm.execution import stored
+from liftcast.llm.execution import Batches, per_task, stored
 from liftcast.operators.joins import lookup
 
 _MAX_CELL_BITS = 40
@@ -124,7 +123,7 @@ def _coded(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     sizes = vectors.groupBy("label", "dimension").agg(F.count("*").alias("vectors"))
     vectors = lookup(vectors, sizes, ["label", "dimension"]).repartition("node")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for batch in batches:
             shapes = np.column_stack([batch["dimension"], batch["vectors"]])
             for dimension, size in np.unique(shapes, axis=0).tolist():
@@ -135,7 +134,7 @@ def _coded(distinct: DataFrame, search: CosineSearch) -> DataFrame:
                 yield pa.record_batch([*part.columns, *added], [*part.column_names, "code", "factor", "cells"])
 
     schema = f"{vectors.schema.toDDL()}, code binary, factor double, cells array<bigint>"
-    return stored(vectors.mapInArrow(encode, schema))
+    return stored(per_task(vectors, encode, schema))
 
 
 def _links(coded: DataFrame, search: CosineSearch) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql.types import DataType
 from liftcast import runtime
 from liftcast.functions.columns import computed_once, or_blank
 
+Batches = Iterator[pa.RecordBatch]
+
 CORPUS_SETTINGS = {
     # A batch of texts is bounded by its bytes, whatever the length of the documents.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
@@ -43,15 +45,23 @@ def per_row(prepare: Callable[[], Callable[..., Any]], result: str, *arguments:
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
-    @F.arrow_udf(result_type)
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
             yield pa.array(list(map(function, *(column.to_pylist() for column in batch.flatten()))), arrow_type)
 
+    @F.arrow_udf(result_type)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release(results(batches))
+
     return apply(F.struct(*arguments))
 
 
+def per_task(rows: DataFrame, function: Callable[[Batches], Batches], result: str) -> DataFrame:
+    """Apply a function to the Arrow batches of each task."""
+    return rows.mapInArrow(lambda batches: _then_release(function(batches)), result)
+
+
 def spare_name() -> str:
     """A name for a helper column that no column of the caller has."""
     return f"_{uuid.uuid4().hex}"
@@ -74,3 +84,10 @@ def stored(rows: DataFrame) -> DataFrame:
         return runtime.materialize(rows.select("*"))
     finally:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _then_release(results: Iterator) -> Iterator:
+    """Python workers outlive their tasks, and would otherwise each keep the most memory that they ever needed."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -5,6 +5,8 @@ bin completion packs each shard. That leaves about one partly filled sequence pe
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -16,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from liftcast.llm.arrays import runs
 from liftcast.llm.bin_completion import complete_bins
-from liftcast.llm.execution import text_bytes
-from liftcast.llm.token_ids import token_ids
+from liftcast.llm.execution import per_row, text_bytes
+from liftcast.llm.token_ids import encoder
 from liftcast.llm.vocabularies import ID_BYTES, packed_ids
 
 SEQUENCE_TOKENS = 2048
@@ -55,13 +57,14 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _pieces(docs: DataFrame, tokenizer_file: Path | str, capacity: int, end_id: int) -> DataFrame:
-    @F.arrow_udf("array<binary>")
-    def cut(batch: pa.Array) -> pa.Array:
-        step, documents = capacity * ID_BYTES, (ids + packed_ids([end_id]) for ids in batch.to_pylist())
-        pieces = [[ids[first : first + step] for first in range(0, len(ids), step)] for ids in documents]
-        return pa.array(pieces, pa.list_(pa.binary()))
+    definition, step = Path(tokenizer_file).read_text(encoding="utf-8"), capacity * ID_BYTES
 
-    return docs.select("doc_id", F.posexplode(cut(token_ids(tokenizer_file))).alias("piece", "ids")).select(
+    def cut(encode: Callable[[bytes], bytes], text: bytes) -> list[bytes]:
+        ids = encode(text) + packed_ids([end_id])
+        return [ids[first : first + step] for first in range(0, len(ids), step)]
+
+    pieces = per_row(lambda: partial(cut, encoder(definition)), "array<binary>", text_bytes())
+    return docs.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("bigint") * capacity).alias("start"),
@@ -76,8 +79,8 @@ def _packed(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
         return _pack_shard(shard, capacity, shards)
 
     schema = StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long")
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)))
-    return dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(pack, schema)
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)).cast("int"))
+    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack, schema)
 
 
 def _pack_shard(pieces: pa.Table, capacity: int, shards: int) -> pa.Table:

@@ -7,7 +7,6 @@ ever next to ordinary text. The other identifiers next to trusted patterns becom
 """
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftcast.functions.columns import or_empty, or_zero
-from liftcast.llm.execution import per_row, spare_name, stored, text_bytes
+from liftcast.llm.execution import Batches, per_row, per_task, spare_name, stored, text_bytes
 from liftcast.llm.pii_patterns import CONTEXT_WORDS, FORMATS, IDENTIFIER, context_words, mentions
 from liftcast.operators.joins import lookup
 
@@ -125,11 +124,11 @@ def _uses(phrases: DataFrame, texts: DataFrame) -> DataFrame:
     """
     listed = phrases.take(_MAX_SHIPPED_PHRASES + 1)
     wanted = frozenset(bytes(row.words) for row in listed) if len(listed) <= _MAX_SHIPPED_PHRASES else None
-    counts = texts.select("text").mapInArrow(partial(_count_phrases, wanted), "words binary, uses bigint")
+    counts = per_task(texts.select("text"), partial(_count_phrases, wanted), "words binary, uses bigint")
     return counts.groupBy("words").agg(F.sum("uses").alias("uses")).join(phrases, "words", "left_semi")
 
 
-def _count_phrases(wanted: frozenset[bytes] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_phrases(wanted: frozenset[bytes] | None, batches: Batches) -> Batches:
     for batch in batches:
         counts = Counter()
         for words in map(context_words, batch["text"].to_pylist()):

@@ -6,7 +6,6 @@ into shards of bounded size with one tree each. A shard searches its own tree wh
 with several shards are broadcast to the other shards, or sent by a shuffle if they measure too large for that.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
 
@@ -19,7 +18,7 @@ from xxhash import xxh64_intdigest
 from liftcast.llm import bk_tree
 from liftcast.llm.arrays import list_bounds
 from liftcast.llm.clusters import unite, with_component_ids
-from liftcast.llm.execution import per_row, stored, text_bytes
+from liftcast.llm.execution import Batches, per_row, per_task, stored, text_bytes
 from liftcast.operators.joins import broadcast_if_small, lacking_keys, lookup
 from liftcast.runtime import materialize_measuring, shuffle_partitions
 
@@ -117,10 +116,10 @@ def _links(trees: DataFrame, radius: int) -> DataFrame:
     visitors = visitors.repartition(shuffle_partitions(trees.sparkSession), "bucket", "origin")
     visits = visitors.join(broadcast_if_small(split), "bucket").where(F.col("origin") < F.col("shard"))
     searches = trees.select(F.col("tree").alias("probes"), "tree").union(visits.select("probes", "tree"))
-    return searches.mapInArrow(partial(_probe, radius), "node bigint, other bigint")
+    return stored(per_task(searches, partial(_probe, radius), "node bigint, other bigint"))
 
 
-def _probe(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probe(radius: int, batches: Batches) -> Batches:
     """Search the trees, and emit only as many links as it takes to connect what was found."""
     for batch in batches:
         probes, probe_ids, _ = (field.to_numpy() for field in batch["probes"].flatten().flatten())

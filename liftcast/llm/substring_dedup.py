@@ -9,7 +9,6 @@ a line with ever new neighbours does, is sharded again window by window. A sampl
 where windows meet, and never the result.
 """
 
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import repeat
 
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from liftcast.functions.columns import or_empty
 from liftcast.llm.anchors import MIN_WINDOW_BYTES, segments, suspect_passages
 from liftcast.llm.arrays import joined_bytes, ranges, runs, runs_from
-from liftcast.llm.execution import configure, per_row, spare_name, stored, text_bytes, with_fields
+from liftcast.llm.execution import Batches, configure, per_row, per_task, spare_name, stored, text_bytes, with_fields
 from liftcast.llm.suffix_array import suffix_arrays
 from liftcast.operators.joins import broadcast_if_small, lookup
 from liftcast.runtime import shuffle_partitions
@@ -88,13 +87,9 @@ def _repeats(texts: DataFrame, length: int, shard_pieces: int) -> DataFrame:
     is_mass = F.col("copies") > shard_pieces
     sharded_windows = windows.where(~is_mass).select(*_PIECE, F.xxhash64("bytes").alias("anchor"))
 
-    found = (
-        lookup(anchored, crowded, ["anchor"], "left_anti")
-        .unionByName(sharded_windows)
-        .repartition(shuffle_partitions(texts.sparkSession), "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_search, length), "doc_id bigint, start int, end int")
-    )
+    shards = lookup(anchored, crowded, ["anchor"], "left_anti").unionByName(sharded_windows)
+    shards = shards.repartition(shuffle_partitions(texts.sparkSession), "anchor").sortWithinPartitions("anchor")
+    found = per_task(shards, partial(_search, length), "doc_id bigint, start int, end int")
     copies = [rows.where(is_copy) for rows in (passages, crowds, windows.where(is_mass))]
     spans = [rows.select("doc_id", "start", F.col("start") + F.octet_length("bytes")) for rows in copies]
     return reduce(DataFrame.union, spans, found)
@@ -129,12 +124,12 @@ def _single_windows(pieces: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _search(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(length: int, batches: Batches) -> Batches:
     for shards in _whole_shards(batches):
         yield from (_later_windows(alike, length) for alike in _by_size(shards))
 
 
-def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_shards(batches: Batches) -> Batches:
     """Gather batches that are sorted by anchor into larger ones that end where a shard ends."""
     held = []
     for batch in batches:
@@ -147,7 +142,7 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(held)
 
 
-def _by_size(shards: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _by_size(shards: pa.RecordBatch) -> Batches:
     """The shards with several documents, in sets of similar size, whose arrays take about equally many steps."""
     (firsts, rows), doc_ids = runs(shards["anchor"].to_numpy()), shards["doc_id"].to_numpy()
     distinct = np.diff(np.maximum.reduceat(shards["bytes"].dictionary_encode().indices.to_numpy(), firsts), prepend=-1)

@@ -2,13 +2,9 @@
 
 import re
 from collections.abc import Callable
-from functools import partial
-from pathlib import Path
 
-from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from liftcast.llm.execution import per_row, text_bytes
 from liftcast.llm.vocabularies import Memo, packed_ids, spelled
 
 # Latin letters, then closing signs. Such a word needs no normalisation but lower case, and splits between the two.
@@ -16,11 +12,6 @@ _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
 _PROBE = "It's  a\tTEST, isn't it?!\n\n Ça  coûte 12,50€; McÄrger ÿß é ́ΟΔΟΣ x#$%&* "
 
 
-def token_ids(tokenizer_file: Path | str, text: Column | str = "text") -> Column:
-    """The ids of a text without added special tokens, packed as 32-bit integers. Null text has none."""
-    return per_row(partial(encoder, Path(tokenizer_file).read_text(encoding="utf-8")), "binary", text_bytes(text))
-
-
 def encoder(definition: str) -> Callable[[bytes], bytes]:
     """A function from UTF-8 to packed ids, for a tokenizer given as JSON.
 
@@ -35,17 +26,17 @@ def encoder(definition: str) -> Callable[[bytes], bytes]:
     def whole(text: bytes) -> bytes:
         return packed_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
+    def lower_case(letters: str) -> bytes:
+        return packed_ids([token.id for token in merge(letters if letters.isascii() else spelled(letters.encode()))])
+
     def single(word: bytes) -> bytes:
+        if word.isalpha():
+            return stems[word.decode().lower()]
         plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            return whole(word)
-        letters = plain[1].lower().encode()
-        if letters != word:
-            return words[letters] + words[plain[2].encode()]
-        return packed_ids([token.id for token in merge(spelled(word))])
+        return stems[plain[1].lower()] + signs[plain[2].encode()] if plain else whole(word)
 
     def by_words(text: bytes) -> bytes:
         return b"".join(map(words.__getitem__, text.split()))
 
-    words = Memo(single)
+    words, stems, signs = Memo(single), Memo(lower_case), Memo(whole)
     return by_words if by_words(_PROBE.encode()) == whole(_PROBE.encode()) else whole

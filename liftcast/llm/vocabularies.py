@@ -9,7 +9,7 @@ from typing import Any
 
 ID_BYTES = 4
 
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 340_000
 _LONGEST_MEMO_KEY = 64
 
 
@@ -43,15 +43,13 @@ def packed_ids(ids: Sequence[int]) -> bytes:
 
 
 class Memo(dict):
-    """Remembers a function's results for short keys, and starts afresh when it is full."""
+    """Remembers a function's results for the first short keys that it sees, which include the frequent ones."""
 
     def __init__(self, function: Callable[[Any], Any]) -> None:
         self._function = function
 
     def __missing__(self, key: Hashable) -> Any:
         value = self._function(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _LONGEST_MEMO_KEY:
+        if len(self) < _MEMO_ENTRIES and len(key) <= _LONGEST_MEMO_KEY:
             self[key] = value
         return value
