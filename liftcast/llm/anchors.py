@@ -6,6 +6,7 @@ mostly pick the same one and form a *segment*. The choice is the mod-minimizer o
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +27,8 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_WINDOWS = 2**15
 _PLACE_MASK = np.uint64(2**24 - 1)
 _TEXT_BYTES_PER_BUCKET = 24 * 2**20
+_PASSAGE_WINDOWS = 2048
+_PIECE_TYPE = pa.struct({"doc_id": pa.int64(), "start": pa.int32(), "bytes": pa.binary()})
 
 
 def _choices(length: int) -> int:
@@ -159,16 +162,20 @@ def _shared_anchors(bucket: pa.Table) -> pa.Table:
 
 
 def _passages(length: int, batches: Batches) -> Batches:
-    """Merge the windows that contain one of a document's shared anchors into maximal pieces."""
-    reach = _choices(length) - 1
     for batch in batches:
-        doc_ids, starts, pieces = [], [], []
-        for doc_id, text, listed in zip(batch["doc_id"].to_pylist(), batch["bytes"].to_pylist(), batch["places"]):
-            places = np.sort(listed.values.to_numpy())
-            firsts, sizes = runs_from(np.append(True, np.diff(places) > length + reach))
-            for first, last in zip(places[firsts].tolist(), places[firsts + sizes - 1].tolist()):
-                doc_ids.append(doc_id)
-                starts.append(max(first - reach, 0))
-                pieces.append(text[starts[-1] : last + length])
-        columns = [pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(pieces, pa.binary())]
-        yield pa.record_batch(columns, ["doc_id", "start", "bytes"])
+        pieces = [
+            (doc_id, start, text[start:end])
+            for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["bytes"].to_pylist(), batch["places"])
+            for start, end in _around(np.sort(places.values.to_numpy()), length, len(text))
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE_TYPE))
+
+
+def _around(places: np.ndarray, length: int, text_bytes: int) -> Iterator[tuple[int, int]]:
+    """Ranges of bounded length that hold every window which contains an anchor at one of the sorted ``places``."""
+    reach = _choices(length) - 1
+    firsts, sizes = runs_from(np.append(True, np.diff(places) > length + reach))
+    for first, last in zip(places[firsts].tolist(), places[firsts + sizes - 1].tolist()):
+        end = min(last + length, text_bytes)
+        for start in range(max(first - reach, 0), end - length + 1, _PASSAGE_WINDOWS):
+            yield start, min(start + _PASSAGE_WINDOWS + length - 1, end)
