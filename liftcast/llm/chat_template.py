@@ -73,7 +73,8 @@ def format_chats(
 ) -> DataFrame:
     """To the columns of ``with_canonical_turns``, add or replace ``segments`` and their joined text, ``formatted``.
 
-    Both are null for a record of no known layout. An empty turn is rendered like any other.
+    Both are null for a record of no known layout. Empty and very long turns are rendered like any other, repeated
+    records each give their own row, and an empty table stays empty.
     """
     canonical = with_canonical_turns(records, record, layouts)
     rendered = canonical.withColumn("segments", computed_once(template.segments("turns")))

@@ -92,7 +92,7 @@ def near_duplicates(embeddings: DataFrame, search: CosineSearch = CosineSearch()
 
     Only vectors with the same ``label`` and length are compared. A row links with nothing if its id, label or
     ``embedding`` is null, or if the embedding is empty, zero, or has a null or non-finite component. Repeated rows
-    are one vector and give repeated results; other columns are ignored.
+    are one vector and give repeated results. Other columns are ignored, and an empty table gives no rows.
     """
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding")
     rows = rows.withColumn("content", F.when(_is_usable(), F.unhex(F.md5(F.to_json(F.struct("label", "embedding"))))))

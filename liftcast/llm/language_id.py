@@ -80,7 +80,8 @@ class LanguageModel:
 
         Only the whole text of each row is used, so repeated rows agree and other nulls do not matter. A result is
         ambiguous if it leads the next language by less than ``min_lead``; a tie goes to the first name. Text that
-        is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
+        is null or has no letter is ``und`` with score 0, as is every text if no language was learned. An empty
+        table stays empty.
         """
 
         def predict(text: bytes) -> tuple[str, float, bool]:

@@ -1,7 +1,8 @@
 """Pack tokenised documents into as few training sequences as possible, cutting only those that cannot fit.
 
 Spark deals the pieces into shards of bounded size by a hash, so each shard sees the corpus's mix of lengths, and
-bin completion packs each shard. That leaves about one partly filled sequence per shard.
+bin completion packs each shard. That leaves about one partly filled sequence per shard. A search that has not
+proved its packing optimal after ``STEPS_PER_PIECE`` steps per piece keeps the best that it has found.
 """
 
 import math
@@ -41,7 +42,7 @@ def pack_documents(
     ``capacity`` is cut into full pieces and a rest. A piece has its ``doc_id``, its number ``piece``, the
     ``start`` and ``length`` of its ids in the document, their ``ids_crc32`` and, if wanted, the packed ``ids``.
     Every row is packed, even if it is repeated or has no id; other columns are ignored. Among pieces of equal
-    length, lower ids get earlier places.
+    length, lower ids get earlier places. An empty table gives no pieces.
     """
     # No token is shorter than a byte, which bounds the number of pieces before any text is tokenised.
     most_pieces = docs.agg(F.sum(F.floor(F.octet_length(text_bytes()) / capacity) + 1)).first()[0] or 1

@@ -48,7 +48,7 @@ def with_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), colu
 
     Offsets count code points, and ends are exclusive. Spans that only their context reveals have the kind
     ``identifier`` and overlap no others. Texts of any length are searched whole; null and empty ones have no
-    spans. Rows with repeated or null ids each get the spans of their own text.
+    spans. Rows with repeated or null ids each get the spans of their own text, and an empty table stays empty.
     """
     texts = docs.select(_row_key().alias("row"), text_bytes().alias("text"))
     found = texts.select("row", F.inline(per_row(lambda: mentions, _MENTIONS, "text")))

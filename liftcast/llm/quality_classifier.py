@@ -127,7 +127,7 @@ class QualityClassifier:
     ) -> "QualityClassifier":
         """Estimate the labellers' accuracies on all documents, and fit the scorer on at most ``sample_size``.
 
-        There are at most three to the power of the labellers patterns of votes. An empty corpus gives a scorer
+        There are at most four to the power of the labellers patterns of votes. An empty corpus gives a scorer
         that accepts every text with a word.
         """
         texts = docs.select("doc_id", text_bytes().alias("text"))
@@ -147,7 +147,8 @@ class QualityClassifier:
         """Add ``quality_score``, from 0 to 1, and ``kept``, which holds from ``threshold`` on.
 
         They replace columns of those names. Every row is scored on its own and on its whole text, repeated or
-        not and whatever else in it is null. A text that is null or has no word scores 0.
+        not and whatever else in it is null. A text that is null or has no word scores 0, and an empty table
+        stays empty.
         """
 
         def verdict(text: bytes) -> tuple[float, bool]:

@@ -61,7 +61,7 @@ def apply_rules(docs: DataFrame, trees: BoostedTrees, threshold: float = 0.5) ->
 
     A document fails the base rules with under 20 words, which includes null and empty text, or with over 30% of
     them in repeated windows. It is kept if it passes them and scores at least ``threshold``. Every row is judged
-    on its own, repeated or not and whatever else in it is null.
+    on its own, repeated or not and whatever else in it is null. An empty table stays empty.
     """
 
     @F.arrow_udf("quality_score double")

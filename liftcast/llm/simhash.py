@@ -50,6 +50,7 @@ def near_duplicates(
     Fingerprints link if they differ in at most ``radius`` bits; no link is missed, whatever ``tree_nodes`` is.
     Texts of any length count whole, repeated rows give repeated results, and other columns are ignored. A row
     without an id takes the component of its fingerprint, or null if no row with an id has that fingerprint.
+    Null and empty texts all have the fingerprint zero, a tied bit is 0, and an empty table gives no rows.
     """
     fingerprints = fingerprint("text", shingle_words).alias("fingerprint")
     documents = stored(docs.select(F.col("doc_id").cast("bigint"), fingerprints))

@@ -43,6 +43,7 @@ def with_repeats_cut(docs: DataFrame, length: int = WINDOW_BYTES, shard_pieces:
     replace columns of those names. Matches are judged on the input, and never cross documents. Null text is
     empty, and texts of any length are searched whole. Rows that share an id are one document: they never count
     against each other and lose the same offsets. A row without an id loses nothing and counts against nothing.
+    An empty table stays empty.
     """
     spans = spare_name()
     cut = per_row(lambda: _cut, "removed array<struct<start: int, end: int>>, kept_bytes binary", text_bytes(), spans)

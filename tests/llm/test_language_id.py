@@ -24,7 +24,7 @@ def invented():
 
 @pytest.fixture(scope="module")
 def language_model(spark, invented):
-    unusable = [(-1, None, "none"), (-2, "123", "digits"), (-3, "words", None)]
+    unusable = [(-1, None, "none"), (-2, "123", "digits"), (None, "words", None)]
     return LanguageModel.fit(documents(spark, invented[:-80] + unusable), sample_size=120)
 
 

@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from liftcast.llm.tables import read_corpus
 from tests.compare import tuples
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, with_clashes
 
 # All of these are made up for the test.
 ORIGINAL, PASSAGE = prose(20, 600), prose(21, 60)
@@ -40,10 +40,22 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, data_dir, tmp_pat
     assert tuples(pieces.where("piece = 0"), "doc_id") == tuples(stages[-1], "doc_id")
 
 
-@pytest.mark.parametrize(("place", "least_rows"), [*enumerate([5, 10, 14, 14, 15])])
-def test_every_stage_takes_odd_and_empty_tables(spark, odd_docs, no_docs, place, least_rows):
-    name, stage = corpus_pipeline.STAGES[place]
-    result = stage(spark, odd_docs, "")
-    assert len(tuples(result)) >= least_rows
-    assert (result.dtypes == no_docs.dtypes) == (name != "best_fit_packing")
+def test_the_filtering_stages_decide_on_odd_rows_as_described(spark):
+    rows = [(1, None), (2, ""), (3, prose(1)), (3, prose(1)), (None, prose(2)), (None, prose(2)), (4, prose(3, 30_000))]
+    docs = with_clashes(documents(spark, rows))
+    good, single = (tuples(stage(spark, docs, ""), "doc_id") for _, stage in corpus_pipeline.STAGES[:2])
+    assert (good, single) == ([(3,), (3,), (4,), (None,), (None,)], [(1,), (3,), (4,), (None,)])
+
+
+def test_the_other_stages_keep_every_odd_row(spark, odd_docs):
+    docs = odd_docs.unionByName(documents(spark, [(None, prose(2))]), allowMissingColumns=True)
+    cut, masked, packed = (stage(spark, docs, "") for _, stage in corpus_pipeline.STAGES[2:])
+    assert cut.columns == masked.columns == corpus_pipeline.DOCUMENT_COLUMNS
+    assert tuples(masked, "doc_id") == tuples(packed.where("piece = 0"), "doc_id") == tuples(docs, "doc_id")
+    lengths = tuples(cut, "doc_id", "n_chars")
+    assert lengths[:2] + lengths[-3:] == [(-3, None), (-2, 0), (9, 0), (9, 0), (None, len(prose(2)))]
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_an_empty_table_stays_empty(spark, no_docs, stage):
     assert stage(spark, no_docs, "").isEmpty()

@@ -88,7 +88,7 @@ def test_the_statistics_of_the_sample_corpus_equal_brute_force(spark, data_dir,
 
 @pytest.mark.parametrize("labels", [[], [(9, 1), (9, 1), (9, 0), (8, None), (None, 1), (99, 0), (-3, 0)]])
 def test_the_rules_judge_odd_rows_with_odd_labels_or_none(spark, odd_docs, no_docs, labels):
-    borderline = {20: prose(1, 19), 21: prose(1, 20), 22: f"{prose(3, 9)} {prose(4, 42)} {prose(3, 9)}"}
+    borderline = {None: prose(1, 19), 21: prose(1, 20), 22: f"{prose(3, 9)} {prose(4, 42)} {prose(3, 9)}"}
     docs = odd_docs.unionByName(documents(spark, borderline.items()), allowMissingColumns=True)
     trees = fit_trees(docs, corpus_table(spark, "labels", labels))
     assert_base_rules_hold(records(apply_rules(docs, trees)), ODD_TEXTS | borderline)
