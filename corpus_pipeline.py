@@ -1,8 +1,8 @@
 """From a raw corpus to packed training sequences, in five stages built on ``liftcast.llm``.
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``, whatever other
-columns come in, with ``n_chars`` counted anew where the text may have changed. Nulls, empty and long texts, ties
-and repeated rows are treated as each operator describes, and an empty table gives an empty table.
+columns come in, with ``n_chars`` counted anew where the text may have changed. Texts of any length are processed
+whole, nulls in ``lang``, ``source`` and ``n_chars`` decide nothing, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,28 +23,40 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on these documents rejects, which includes every text without a word."""
+    """Drop what a classifier trained on these documents rejects.
+
+    Null texts and those without a word go. Every other row is judged by its whole text alone, repeated or not.
+    """
     docs = _documents(spark, docs)
     return QualityClassifier.fit(docs).score(docs).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the lowest id."""
+    """Of each group of near duplicates, keep the document with the lowest id.
+
+    Null and empty texts are one group. A repeated row stays once, and rows without an id stay once per text.
+    """
     return drop_near_duplicates(_documents(spark, docs), shingle_words=3, radius=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 bytes or more that a document with a lower id also holds."""
+    """Cut the passages of 50 bytes or more that a document with a lower id also holds.
+
+    Every row stays, if only with an empty text. Null text stays null, and rows without an id lose nothing.
+    """
     return _recounted(drop_repeats(_documents(spark, docs)))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by marks that name their kind."""
+    """Replace personal data and secrets by marks that name their kind. Every row stays, and null text stays null."""
     return _recounted(redact(_documents(spark, docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece with its ids and its place in a sequence of 2,048 tokens."""
+    """Tokenise the documents, and give each piece with its ids and its place in a sequence of 2,048 tokens.
+
+    Every row is packed, repeated or not. A null or empty text is the end token alone, and long ones are cut.
+    """
     return pack_documents(_documents(spark, docs), vocabulary_file(PACKING_TOKENIZER))
 
 
