@@ -13,8 +13,8 @@ class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(str(path))
+        self._jvm = spark._jvm
+        self._path = self._hadoop("Path")(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -39,7 +39,7 @@ class Location:
         """The names in this folder that match a glob pattern, ascending; none if the folder is absent."""
         if not self.exists():
             return []
-        listing = self._files.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+        listing = self._files.listStatus(self._path, self._hadoop("GlobFilter")(pattern))
         return sorted(status.getPath().getName() for status in listing)
 
     def write_json(self, value: Any) -> None:
@@ -66,6 +66,9 @@ class Location:
         with suppress(Py4JJavaError, TypeError, ValueError):
             return self.read_json() if self.exists() else None
 
+    def _hadoop(self, name: str) -> Any:
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
+
     def _write(self, path: Any, value: Any) -> None:
         stream = self._files.create(path, True)
         try:
