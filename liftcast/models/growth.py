@@ -57,12 +57,15 @@ def grow_forests(
     part = F.pmod("draw", "parts").alias("part")
     members = F.collect_list(F.struct("draw", "label", "inputs")).alias("rows")
     parts = rows.groupBy("athlete_id", "parts", part).agg(members)
-    parts = materialize(lookup(parts, _candidates(rows, settings.max_bins), ["athlete_id"]))
+    parts = lookup(parts, _candidates(rows, settings.max_bins), ["athlete_id"])
+    parts = materialize(parts.withColumn("candidates", or_empty("candidates")))
 
-    grown = parts.select("athlete_id", F.array().cast(f"array<struct<{_NODES}>>").alias("nodes")).limit(0)
+    part_key = ["athlete_id", "part"]
+    part_keys = materialize(parts.select(*part_key))
+    grown = part_keys.select("athlete_id", F.array().cast(f"array<struct<{_NODES}>>").alias("nodes")).distinct()
     for depth in range(settings.max_depth + 1):
-        state = lookup(parts, grown, ["athlete_id"]).repartition(tasks, "athlete_id", "part")
-        state = state.withColumns({name: or_empty(name) for name in ("nodes", "candidates")})
+        copies = lookup(part_keys, grown, ["athlete_id"]).repartition(tasks, *part_key)
+        state = parts.repartition(tasks, *part_key).join(copies, part_key)
         nodes = _next_level(state, settings, depth).unionByName(grown.select(F.inline("nodes")))
         grown = materialize(nodes.groupBy("athlete_id").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("nodes")))
     return grown.select("athlete_id", _as_trees(settings.trees).alias("trees"))
