@@ -23,9 +23,10 @@ from liftcast.runtime import materialize_measuring, shuffle_partitions
 from liftcast.sources.files import Location
 
 FINISHED_MARKER = "_FINISHED"
-# How many buckets a new bucketed table gets. By default, as many as there are shuffle partitions.
+# How many buckets a new bucketed table gets. By default one per shuffle partition, but only a few per core.
 BUCKETS_SETTING = "spark.liftcast.stateBuckets"
 
+_BUCKETS_PER_CORE = 4
 _STAMP = "%Y%m%d_%H%M%S"
 _BUCKET, _REMOVAL = "key_bucket", "_removal"
 
@@ -218,7 +219,8 @@ class VersionedTable(VersionStore):
         return self._read_buckets(latest, wanted.agg(F.collect_set(bucket)).first()[0])
 
     def _new_buckets(self) -> list[str | None]:
-        return [None] * int(self.spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(self.spark))))
+        default = min(shuffle_partitions(self.spark), _BUCKETS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        return [None] * int(self.spark.conf.get(BUCKETS_SETTING, str(default)))
 
     def _read_buckets(self, version: Version, buckets: Iterable[int]) -> DataFrame:
         holders, schema = version.facts["buckets"], StructType.fromJson(version.facts["schema"])
