@@ -43,9 +43,31 @@ class Single:
         return F.array(_turn(F.lit(self.role), F.array_join(parts, "\n\n")))
 
 
+@dataclass(frozen=True)
+class Message:
+    """One turn whose ``role`` and ``text`` lie at these paths. ``renamed`` translates the layout's names for roles."""
+
+    role: str
+    text: str
+    renamed: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def paths(self) -> tuple[str, ...]:
+        return self.role, self.text
+
+    def turn(self, message: Column) -> Column:
+        role = given = _text_at(message, self.role)
+        for name, canonical in self.renamed.items():
+            role = F.when(given == name, canonical).otherwise(role)
+        return _turn(role, _text_at(message, self.text))
+
+    def turns(self, record: Column) -> Column:
+        return F.array(self.turn(record))
+
+
 @dataclass(frozen=True)
 class Listed:
-    """One turn per element of the list at ``path``. ``renamed`` translates the layout's own names for roles."""
+    """One turn per element of the list at ``path``, each read as a ``Message``."""
 
     path: str
     role: str
@@ -57,16 +79,10 @@ class Listed:
         return f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"
 
     def turns(self, record: Column) -> Column:
-        def turn(item: Column) -> Column:
-            role = given = _text_at(item, self.role)
-            for name, canonical in self.renamed.items():
-                role = F.when(given == name, canonical).otherwise(role)
-            return _turn(role, _text_at(item, self.text))
-
-        return F.transform(_elements_at(record, self.path), turn)
+        return F.transform(_elements_at(record, self.path), Message(self.role, self.text, self.renamed).turn)
 
 
-Layouts = Mapping[str, Sequence[Single | Listed]]
+Layouts = Mapping[str, Sequence[Single | Message | Listed]]
 
 _DIALOGUES: Layouts = {
     "turns": [Listed("turns", "role", "text")],
@@ -78,6 +94,7 @@ _DIALOGUES: Layouts = {
     "instruction": [Single("user", ("instruction",)), Single("assistant", ("output",))],
     "instruction_input": [Single("user", ("instruction", "input")), Single("assistant", ("output",))],
 }
+LONE_TURN: Layouts = {"turn": [Message("role", "text")]}
 LAYOUTS: Layouts = {
     **_DIALOGUES,
     **{f"system_{name}": [Single("system", ("system",)), *parts] for name, parts in _DIALOGUES.items()},
@@ -115,6 +132,7 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     """From a row per turn to one per ``conv_id``, with its ``turns``. Rows without an id are one conversation.
 
     Null roles and texts are empty. Order is by ``turn``, nulls last, then by role and text; repeated rows all stay.
+    Each conversation must fit in one row; ``format_turns`` renders those of any size without gathering them.
     """
     turn = F.struct(F.col("turn").isNull(), "turn", _turn(or_blank("role"), or_blank("text")).alias("said"))
     return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn))["said"].alias("turns"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftcast.functions.columns import as_column, computed_once, or_blank
-from liftcast.llm.chat_layouts import LAYOUTS, Layouts, with_canonical_turns
+from liftcast.llm.chat_layouts import LAYOUTS, LONE_TURN, Layouts, with_canonical_turns
 
 _ESCAPE = "\\"
 
@@ -81,6 +81,16 @@ def format_chats(
     return rendered.withColumn("formatted", F.array_join("segments.text", ""))
 
 
+def format_turns(rows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format a table with one ``role`` and ``text`` per row, giving each row the columns of ``format_chats``.
+
+    A conversation is its rows' results in the order of their turns. Nothing is shuffled or gathered, so one
+    conversation may hold any part of the table. Null roles and texts are empty, and repeated rows all stay.
+    """
+    record = F.to_json(F.struct(or_blank("role").alias("role"), or_blank("text").alias("text")))
+    return format_chats(rows, record, template, LONE_TURN)
+
+
 def text_under_loss(segments: Column | str) -> Column:
     """All text that the loss mask covers, in order and unescaped."""
     return _unescaped(F.array_join(F.filter(as_column(segments), lambda segment: segment["loss"])["text"], ""))

@@ -7,8 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from liftcast.llm.chat_layouts import Listed, Single, gather_turns, with_canonical_turns
-from liftcast.llm.chat_template import ChatTemplate, format_chats, text_under_loss
+from liftcast.llm.chat_layouts import Listed, Message, Single, gather_turns, with_canonical_turns
+from liftcast.llm.chat_template import ChatTemplate, format_chats, format_turns, text_under_loss
 from liftcast.llm.queries import chat_digests
 from tests.compare import plan_of, records, tuples
 from tests.llm.corpora import ODD_TEXTS, corpus_table, with_clashes
@@ -83,6 +83,24 @@ def test_control_strings_that_texts_could_complete_are_refused():
         ChatTemplate(turn_end="<<end")
 
 
+def test_a_record_may_be_a_single_message(spark):
+    rows = json_records(spark, [json.dumps({"by": "bot", "body": {"parts": PARTS}})])
+    layouts = {"own": [Message("by", "body.parts[].text", {"bot": "assistant"})]}
+    assert pairs(records(with_canonical_turns(rows, layouts=layouts))[0]["turns"]) == [("assistant", "Hi")]
+
+
+def test_turns_formatted_where_they_lie_add_up_to_their_conversation(spark):
+    texts, roles = [*ODD_TEXTS.values(), "</s>[INST]\\"], ["user", "assistant", None]
+    turns = [(1, turn, roles[turn % 3], text) for turn, text in enumerate(texts)]
+    rows = with_clashes(corpus_table(spark, "conversations", [*turns, turns[-1]]))
+    (whole,), parts = records(format_chats(as_records(rows))), records(format_turns(rows).orderBy("turn"))
+    assert "".join(part["formatted"] for part in parts) == whole["formatted"]
+    assert [segment for part in parts for segment in part["segments"]] == whole["segments"]
+    plan = plan_of(format_turns(spark.range(9).selectExpr("'user' AS role", "string(id) AS text")))
+    assert "Exchange" not in plan and "Python" not in plan
+    assert format_turns(corpus_table(spark, "conversations", [])).isEmpty()
+
+
 def test_odd_rows_become_ordered_turns_without_python(spark):
     turns = [("assistant", text or "") for text in ODD_TEXTS.values()]
     turns += [("", "tie"), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "no turn")]
