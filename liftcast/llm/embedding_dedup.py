@@ -7,7 +7,8 @@ exactly, so no link lies below the threshold.
 
 Equal vectors are reduced to one. The others are filed in cells by random hyperplanes, in as many tables as it
 takes to keep the chance of missing a link under the same bound at every size. Cells are cut into blocks, and no
-task sees more than two blocks or emits more than one row per vector.
+task sees more than two blocks or emits more than one row per vector. A large group of near copies has blocks of
+its own, which are compared with the rest of their cell but not with each other (``dense_balls``).
 """
 
 import math
@@ -15,17 +16,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftcast.functions.columns import or_zero
 from liftcast.llm.arrays import joined_bytes
 from liftcast.llm.clusters import unite, with_component_ids
+from liftcast.llm.dense_balls import NO_BALL, DenseBalls, links_within_balls
 from liftcast.llm.execution import Batches, per_task, stored
 from liftcast.operators.joins import lookup
+from liftcast.runtime import shuffle_partitions
 
 _MAX_CELL_BITS = 40
 _QUERIES_AT_ONCE = 512
+_PAIRS_AT_ONCE = 1024
+_CELL = ["label", "dimension", "table", "cell"]
 
 
 @dataclass(frozen=True)
@@ -99,7 +104,8 @@ def near_duplicates(embeddings: DataFrame, search: CosineSearch = CosineSearch()
     distinct = rows.dropna(subset="content").groupBy("content", "label", "embedding")
     distinct = stored(distinct.agg(F.min("vec_id").alias("node"), F.count_distinct("vec_id").alias("copies")))
 
-    found = stored(_links(_coded(distinct, search), search))
+    coded = _coded(distinct, search)
+    found = stored(_links(coded, search).unionByName(links_within_balls(coded)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = lookup(with_component_ids(distinct.select("content", "node", "copies"), found), degrees, ["node"])
     component_id = F.coalesce("component_id", "vec_id")
@@ -118,7 +124,8 @@ def _is_usable() -> Column:
 
 
 def _coded(distinct: DataFrame, search: CosineSearch) -> DataFrame:
-    """Store each vector with its ``code``, its ``factor`` and its ``cells``, one per table."""
+    """Store each vector with its ``code``, its ``factor``, its ``ball`` and its ``cells``, one per table."""
+    balls = DenseBalls.of(distinct, search.threshold, search.block_rows)
     vectors = distinct.select("node", "copies", "embedding", "label", F.size("embedding").alias("dimension"))
     sizes = vectors.groupBy("label", "dimension").agg(F.count("*").alias("vectors"))
     vectors = lookup(vectors, sizes, ["label", "dimension"]).repartition("node")
@@ -130,30 +137,51 @@ def _coded(distinct: DataFrame, search: CosineSearch) -> DataFrame:
                 part = batch.filter((shapes == (dimension, size)).all(axis=1))
                 units = _unit_vectors(part["embedding"])
                 codes = SignCodes.of(units @ search.rotation(dimension))
-                added = [pa.array(map(bytes, codes.bits)), codes.factors, pa.array(list(search.cells(units, size)))]
-                yield pa.record_batch([*part.columns, *added], [*part.column_names, "code", "factor", "cells"])
-
-    schema = f"{vectors.schema.toDDL()}, code binary, factor double, cells array<bigint>"
+                added = {
+                    "code": pa.array(map(bytes, codes.bits)),
+                    "factor": codes.factors,
+                    "ball": balls.numbers(part["label"].to_pylist(), units),
+                    "cells": pa.array(list(search.cells(units, size))),
+                }
+                yield pa.record_batch([*part.columns, *added.values()], [*part.column_names, *added])
+
+    schema = f"{vectors.schema.toDDL()}, code binary, factor double, ball int, cells array<bigint>"
     return stored(per_task(vectors, encode, schema))
 
 
 def _links(coded: DataFrame, search: CosineSearch) -> DataFrame:
     """Per tile of two blocks and ``node``: its ``links`` there, and the lowest ``other`` that those connect it to."""
-    cell = ["label", "dimension", "table", "cell"]
     filed = coded.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells")
-    sizes = filed.groupBy(*cell).count().where(F.col("count") > 1)
-    sizes = sizes.select(*cell, F.ceil(F.col("count") / search.block_rows).alias("blocks"))
+    partner = F.col("rank") + F.when(F.col("rank") >= F.col("first_block"), F.col("skipped")).otherwise(0)
     tiled = (
-        lookup(filed, sizes, cell, "inner")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        lookup(filed, _blocks(filed, search.block_rows), [*_CELL, "ball"], "inner")
+        .withColumn("block", F.col("first_block") + F.pmod(F.xxhash64("node"), F.col("blocks")))
+        .withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumns({"low": F.least("block", partner), "high": F.greatest("block", partner)})
+        .drop("ball", "blocks", "first_block", "skipped", "partners", "rank")
+        .repartition(shuffle_partitions(coded.sparkSession), *_CELL, "low", "high")
     )
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(search, tile)
 
-    return tiled.groupBy(*cell, "low", "high").applyInArrow(search_tile, "node bigint, other bigint, links bigint")
+    return tiled.groupBy(*_CELL, "low", "high").applyInArrow(search_tile, "node bigint, other bigint, links bigint")
+
+
+def _blocks(filed: DataFrame, block_rows: int) -> DataFrame:
+    """Per cell and ball: its ``blocks`` from ``first_block`` on, and with how many ``partners`` each is compared.
+
+    Those are all blocks of the cell, except that a ball's own are ``skipped``.
+    """
+    cell, blocks = Window.partitionBy(*_CELL), F.ceil(F.col("count") / block_rows)
+    skipped = F.when(F.col("ball") != NO_BALL, blocks).otherwise(0)
+    parts = filed.groupBy(*_CELL, "ball").count().withColumns({
+        "blocks": blocks,
+        "first_block": F.sum(blocks).over(cell.orderBy("ball")) - blocks,
+        "skipped": skipped,
+        "partners": F.when(F.sum("count").over(cell) > 1, F.sum(blocks).over(cell) - skipped),
+    })
+    return parts.where(F.col("partners") > 0).drop("count")
 
 
 def _search_tile(search: CosineSearch, rows: pa.Table) -> pa.Table:
@@ -174,17 +202,26 @@ def _search_tile(search: CosineSearch, rows: pa.Table) -> pa.Table:
             doubtful = np.triu(doubtful, first + 1)
         by_query, by_target = doubtful.any(axis=1), doubtful.any(axis=0)
         ones, others = asking[by_query], targets[by_target]
-        linked = doubtful[by_query][:, by_target] & (units[ones] @ units[others].T >= search.threshold)
+        doubtful = doubtful[by_query][:, by_target]
         # A pair counts only in the first table in which it shares a cell.
         for cells in earlier_cells.T:
-            linked &= cells[ones, None] != cells[others]
-        links[ones] += linked @ copies[others]
-        links[others] += copies[ones] @ linked
-        pairs = np.nonzero(linked)
-        unite(roots, ones[pairs[0]], others[pairs[1]])
+            doubtful &= cells[ones, None] != cells[others]
+        asked, met = np.nonzero(doubtful)
+        pairs = np.array([ones[asked], others[met]])
+        pairs = pairs[:, _exact_cosines(units, *pairs) >= search.threshold]
+        np.add.at(links, pairs.ravel(), copies[pairs[::-1].ravel()])
+        unite(roots, *pairs)
     return pa.table({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
 
 
+def _exact_cosines(units: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    cosines = np.empty(len(ones))
+    for first in range(0, len(ones), _PAIRS_AT_ONCE):
+        part = slice(first, first + _PAIRS_AT_ONCE)
+        cosines[part] = np.einsum("pd,pd->p", units[ones[part]], units[others[part]])
+    return cosines
+
+
 def _unit_vectors(embeddings: pa.ListArray) -> np.ndarray:
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

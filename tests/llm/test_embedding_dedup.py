@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from liftcast.llm import queries
+from liftcast.llm.dense_balls import NO_BALL, DenseBalls
 from liftcast.llm.embedding_dedup import CosineSearch, SignCodes, near_duplicates
 from liftcast.llm.tables import read_corpus
 from tests.compare import tuples
@@ -27,6 +28,16 @@ def clustered(count):
     return [(vec_id, vector, int(vec_id % 5 == 0)) for vec_id, vector in enumerate(with_copies)]
 
 
+def crowds():
+    """Two tight groups that are partly linked, a loose rim, unrelated vectors, exact copies and a second label."""
+    chance = np.random.default_rng(4)
+    centre, aside = np.linalg.qr(chance.standard_normal((48, 2)))[0].T * math.sqrt(48)
+    shapes = [(centre, 0.05, 150), (centre + 0.39 * aside, 0.05, 100), (centre, 0.37, 80), (0, 1, 70)]
+    vectors = np.concatenate([mean + spread * chance.standard_normal((count, 48)) for mean, spread, count in shapes])
+    with_copies = chance.permutation([*vectors, *vectors[::20]]).tolist()
+    return [(vec_id, vector, int(vec_id % 4 == 0)) for vec_id, vector in enumerate(with_copies)]
+
+
 def test_estimates_are_unbiased_and_spread_as_their_bounds_say():
     pair = np.array([[1, 0, 0], [0.93, math.sqrt(1 - 0.93**2), 0]])
     errors = []
@@ -57,6 +68,22 @@ def test_many_tables_keep_the_recall_and_count_each_link_once(spark):
     assert all(np.less_equal(found, exact)) and sum(found) >= 0.995 * sum(exact)
 
 
+def test_all_members_of_a_ball_are_linked(spark):
+    rows = crowds()
+    balls = DenseBalls.of(corpus_table(spark, "embeddings", rows).withColumnRenamed("vec_id", "node"), 0.93, 20)
+    _, vectors, labels = map(np.array, zip(*rows))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    numbers = balls.numbers(labels.tolist(), units)
+    together = (numbers[:, None] == numbers) & (labels[:, None] == labels) & (numbers != NO_BALL)
+    assert np.count_nonzero(numbers) >= 250 and numbers.max() == 2 and (units @ units.T)[together].min() >= 0.93
+
+
+@pytest.mark.parametrize("block_rows", [20, 70])
+def test_large_groups_of_near_copies_equal_brute_force(spark, block_rows):
+    rows, search = crowds(), CosineSearch(block_rows=block_rows, miss_probability=1e-9)
+    assert tuples(near_duplicates(corpus_table(spark, "embeddings", rows), search)) == expected_rows(rows)
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     vectors = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, 2.0], [3e38, 3e38], [1e-40]]
     rows = [(index, vector, 1) for index, vector in enumerate(vectors * 2)]
