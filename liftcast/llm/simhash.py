@@ -4,9 +4,12 @@ Equal fingerprints are reduced to one. Two that differ in few bits agree on most
 in one bucket per choice of blocks (Manku et al., 2007), and every close pair shares a bucket. A bucket is split
 into shards of bounded size with one tree each. A shard searches its own tree where it lies; the trees of buckets
 with several shards are broadcast to the other shards, or sent by a shuffle if they measure too large for that.
+
+Texts that share boilerplate crowd a few buckets. Close pairs in such a bucket also agree on a block of the bits
+that its mask leaves out, so it is replaced by finer buckets for as long as that spares comparisons.
 """
 
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -29,8 +32,10 @@ TREE_NODES = 512
 _SEED = 42
 _BITS = 64
 _MAX_KEY_BLOCKS = 3
+_CROWDED_SHARDS = 8
 _HASHES_AT_ONCE = 2**15
 _PROBES_AT_ONCE = 2048
+_BUCKET = ["mask", "bits"]
 
 
 def fingerprint(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -56,7 +61,7 @@ def near_duplicates(
     documents = stored(docs.select(F.col("doc_id").cast("bigint"), fingerprints))
     distinct = documents.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     distinct, measured = materialize_measuring(distinct, count=F.count("*"))
-    trees = _shard_trees(distinct, bucket_masks(measured["count"], radius, tree_nodes), tree_nodes)
+    trees = _shard_trees(in_buckets(distinct, bucket_masks(measured["count"], radius, tree_nodes), radius, tree_nodes))
     components = with_component_ids(distinct, _links(trees, radius))
     return lookup(documents, components.drop("node"), ["fingerprint"])
 
@@ -85,6 +90,52 @@ def bucket_masks(fingerprints: int, radius: int, tree_nodes: int) -> list[int]:
     return np.array([sum(choice) for choice in combinations(parts, chosen)], np.uint64).view(np.int64).tolist()
 
 
+def in_buckets(distinct: DataFrame, masks: list[int], radius: int, tree_nodes: int) -> DataFrame:
+    """Each ``fingerprint`` and ``node`` once per bucket that it shares, with that bucket's number of ``shards``.
+
+    A bucket is a ``mask`` and the ``bits`` under it. All fingerprints within ``radius`` of each other share one.
+    """
+    filed, settled = distinct.withColumn("mask", F.explode(F.lit(masks))).withColumn("bits", _under("mask")), []
+    is_crowded = F.col("shards") >= _CROWDED_SHARDS
+    while True:
+        sizes = filed.groupBy(*_BUCKET).count().where(F.col("count") > 1)
+        sizes = sizes.withColumn("shards", F.ceil(F.col("count") / tree_nodes))
+        sizes, measured = materialize_measuring(sizes, crowded=F.count_if(is_crowded))
+        if not measured["crowded"]:
+            return reduce(DataFrame.unionByName, settled, lookup(filed, sizes, _BUCKET, "inner")).drop("count")
+        finer, replaced = _finer_buckets(filed, sizes.where(is_crowded), radius)
+        settled.append(lookup(filed, lookup(sizes, replaced, _BUCKET, "left_anti"), _BUCKET, "inner"))
+        filed = finer
+
+
+def _under(mask: str) -> Column:
+    return F.col("fingerprint").bitwiseAND(F.col(mask))
+
+
+def _finer_buckets(filed: DataFrame, crowded: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
+    """The members of ``crowded`` buckets in finer ones where that halves their pairs, and the buckets so replaced."""
+    parents = crowded.select(*_BUCKET, F.col("count").alias("size"), _wider_masks(radius).alias("wider"))
+    members = stored(lookup(filed, broadcast_if_small(parents), _BUCKET, "inner"))
+    cut = members.withColumn("wider", F.explode("wider"))
+    parts = cut.groupBy(*_BUCKET, "size", "wider", _under("wider")).count()
+    shares = parts.groupBy(*_BUCKET).agg(F.sum((F.col("count") / F.col("size")) ** 2).alias("pairs_left"))
+    replaced = broadcast_if_small(shares.where(F.col("pairs_left") <= 0.5).select(*_BUCKET))
+    finer = lookup(cut, replaced, _BUCKET, "left_semi").withColumns({"mask": F.col("wider"), "bits": _under("wider")})
+    return finer.select(*filed.columns), replaced
+
+
+def _wider_masks(radius: int) -> Column:
+    """The ``mask``, widened by each of ``radius + 1`` blocks of the other bits."""
+    single_bits = F.expr(f"transform(sequence(0, {_BITS - 1}), place -> shiftleft(1L, place))")
+    free = F.filter(single_bits, lambda bit: F.col("mask").bitwiseAND(bit) == 0)
+
+    def widened(block: Column) -> Column:
+        chosen = F.filter(free, lambda _, place: place % (radius + 1) == block)
+        return F.aggregate(chosen, F.col("mask").cast("bigint"), lambda wider, bit: wider.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(radius)), widened)
+
+
 def _fingerprint(shingle_words: int, text: bytes) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
@@ -96,26 +147,24 @@ def _fingerprint(shingle_words: int, text: bytes) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
-def _shard_trees(distinct: DataFrame, masks: list[int], tree_nodes: int) -> DataFrame:
-    """One row per ``bucket`` and ``shard``, with the bucket's number of ``shards`` and the shard's ``tree``."""
-    keys = [F.array(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in masks]
-    filed = distinct.withColumn("bucket", F.explode(F.array(*keys)))
-    sizes = filed.groupBy("bucket").count().where(F.col("count") > 1)
-    sizes = sizes.select("bucket", F.ceil(F.col("count") / tree_nodes).alias("shards"))
+def _shard_trees(filed: DataFrame) -> DataFrame:
+    """One row per bucket and ``shard``, with the bucket's number of ``shards`` and the shard's ``tree``."""
     shard = F.pmod(F.xxhash64("fingerprint"), F.col("shards")).alias("shard")
     members = F.collect_list(F.struct("fingerprint", "node")).alias("members")
-    shards = lookup(filed, sizes, ["bucket"], "inner").groupBy("bucket", "shards", shard).agg(members)
+    shards = filed.groupBy(*_BUCKET, "shards", shard).agg(members)
     nodes = "array<struct<fingerprint: bigint, node: bigint, edge: int>>"
     tree = per_row(lambda: bk_tree.grow, nodes, "members.fingerprint", "members.node")
-    return stored(shards.select("bucket", "shards", "shard", tree.alias("tree")))
+    return stored(shards.select(*_BUCKET, "shards", "shard", tree.alias("tree")))
 
 
 def _links(trees: DataFrame, radius: int) -> DataFrame:
     """Let the fingerprints of each shard probe its own tree, and those of the later shards of its bucket."""
     split = trees.where(F.col("shards") > 1)
-    visitors = split.select("bucket", F.col("shard").alias("origin"), F.col("tree").alias("probes"))
-    visitors = visitors.repartition(shuffle_partitions(trees.sparkSession), "bucket", "origin")
-    visits = visitors.join(broadcast_if_small(split), "bucket").where(F.col("origin") < F.col("shard"))
+    origins = split.where(F.col("shard") < F.col("shards") - 1)
+    origins = origins.repartition(shuffle_partitions(trees.sparkSession), *_BUCKET, "shard")
+    later_shard = F.explode(F.sequence(F.col("shard") + 1, F.col("shards") - 1)).alias("shard")
+    visitors = origins.select(*_BUCKET, later_shard, F.col("tree").alias("probes"))
+    visits = lookup(visitors, broadcast_if_small(split), [*_BUCKET, "shard"], "inner")
     searches = trees.select(F.col("tree").alias("probes"), "tree").union(visits.select("probes", "tree"))
     return stored(per_task(searches, partial(_probe, radius), "node bigint, other bigint"))
 

@@ -1,12 +1,13 @@
 """Fingerprints, trees and groups against comparing all with all."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from liftcast.llm import bk_tree, queries
-from liftcast.llm.simhash import bucket_masks, drop_near_duplicates, near_duplicates
+from liftcast.llm.simhash import bucket_masks, drop_near_duplicates, in_buckets, near_duplicates
 from tests.compare import tuples
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -38,6 +39,21 @@ def test_close_fingerprints_share_a_bucket_at_every_size(fingerprints, tables):
     assert len(masks) == tables and all(any(not mask & bits for mask in masks) for bits in differences)
 
 
+def test_a_crowded_bucket_gives_way_to_finer_ones_that_keep_every_close_pair(spark):
+    masks, chance = bucket_masks(2000, 3, 16), random.Random(3)
+    free_bits = [1 << bit for bit in range(63) if not masks[0] >> bit & 1]
+    values = {sum(chance.sample(free_bits, 24)) for _ in range(1000)}
+    values = np.array([*values | {value ^ sum(chance.sample(free_bits, 3)) for value in values}])
+    distinct = spark.createDataFrame(list(enumerate(values.tolist())), "node bigint, fingerprint bigint")
+    buckets_of = defaultdict(set)
+    for node, *bucket in in_buckets(distinct, masks, 3, 16).select("node", "mask", "bits").collect():
+        buckets_of[node].add(tuple(bucket))
+    close = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 3, 1))
+    assert len(close) >= 1000 and all(buckets_of[one] & buckets_of[other] for one, other in close)
+    sizes = Counter(bucket for buckets in buckets_of.values() for bucket in buckets)
+    assert sum(size**2 for size in sizes.values()) < len(values) ** 2 / 100
+
+
 def test_the_sample_corpus_equals_brute_force(spark, data_dir, sample_texts):
     expected = [(doc_id, f"{bits:016x}", root) for doc_id, bits, root in expected_groups(sample_texts)]
     assert tuples(queries.simhash_duplicates(spark, data_dir)) == expected
