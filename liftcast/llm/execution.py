@@ -17,7 +17,7 @@ Batches = Iterator[pa.RecordBatch]
 
 CORPUS_SETTINGS = {
     # A batch of texts is bounded by its bytes, whatever the length of the documents.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20),
     # If a task that is run again deals out its rows differently, all readers of its shuffle start over.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",

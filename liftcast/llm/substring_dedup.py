@@ -31,7 +31,7 @@ SHARD_PIECES = 64
 
 _COPIES_PER_PIECE = 16
 _SAMPLED_PIECES = 8
-_BYTES_AT_ONCE = 16 * 2**20
+_BYTES_AT_ONCE = 8 * 2**20
 _PIECES_AT_ONCE = 6000
 _PIECE = ["doc_id", "start", "bytes"]
 
