@@ -1,7 +1,8 @@
 """How the corpus operators hand texts to Python, add their results to a table and store what they reuse."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice, starmap
 from typing import Any
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.types import DataType
 
 from liftcast import runtime
 from liftcast.functions.columns import computed_once, or_blank
+from liftcast.llm.arrays import runs
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -23,6 +25,7 @@ CORPUS_SETTINGS = {
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TUPLES_PER_BATCH = 1024
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -62,6 +65,36 @@ def per_task(rows: DataFrame, function: Callable[[Batches], Batches], result: st
     return rows.mapInArrow(lambda batches: _then_release(function(batches)), result)
 
 
+def tuples_per_task(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], result: str) -> DataFrame:
+    """Like ``per_task``, for a function from tuples to tuples. Only one batch of either is held at a time."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result))
+
+    def results(batches: Batches) -> Batches:
+        given = (zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        produced = iter(function(chain.from_iterable(given)))
+        while some := list(islice(produced, _TUPLES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, arrow_type))
+
+    return per_task(rows, results, result)
+
+
+def expanded(rows: DataFrame, function: Callable[..., Iterable[tuple]], result: str) -> DataFrame:
+    """Replace each row by the tuples that ``function`` gives for its values."""
+    return tuples_per_task(rows, lambda given: chain.from_iterable(starmap(function, given)), result)
+
+
+def whole_groups(batches: Batches, key: str) -> Batches:
+    """Recut batches that are sorted by the number ``key``, so that no group lies in two of them."""
+    held = []
+    for batch in filter(len, batches):
+        if last := runs(batch[key].to_numpy())[0][-1]:
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def spare_name() -> str:
     """A name for a helper column that no column of the caller has."""
     return f"_{uuid.uuid4().hex}"

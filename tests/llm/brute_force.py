@@ -1,8 +1,9 @@
 """Plain, slow statements of what the exact operators compute."""
 
 import base64
+import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from itertools import groupby
 
@@ -108,3 +109,86 @@ def rank_encoding(name: str) -> tiktoken.Encoding:
     lines = map(bytes.split, vocabulary_file(name).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def nulls_first(value: object) -> tuple:
+    return (value is not None, value.encode() if isinstance(value, str) else value)
+
+
+def word_repeats(texts: Mapping[int, str | None], length: int = 20) -> dict[int, tuple[int, list[tuple], str]]:
+    """Per document, its number of words, its removed runs and its remaining words."""
+    seen, results = set(), {}
+    for doc_id in sorted(texts):
+        words = WORD.findall(texts[doc_id] or "")
+        gone = bytearray(len(words))
+        for start in range(len(words) - length + 1):
+            window = " ".join(words[start : start + length])
+            if window in seen:
+                gone[start : start + length] = b"\1" * length
+            seen.add(window)
+        kept = " ".join(word for word, is_gone in zip(words, gone) if not is_gone)
+        results[doc_id] = len(words), [run.span() for run in re.finditer(b"\1+", gone)], kept
+    return results
+
+
+def merkle_leaf(row: Mapping) -> str:
+    values = (row.get(name) for name in ("doc_id", "source", "lang", "n_chars", "text"))
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_proofs(nodes: list[str], arity: int = 3) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The top of a tree, and for each node its left and right siblings level by level."""
+    if len(nodes) == 1:
+        return nodes[0], [[]]
+    groups = [nodes[first : first + arity] for first in range(0, len(nodes), arity)]
+    top, above = merkle_proofs([sha256(*group) for group in groups], arity)
+    return top, [
+        [("".join(group[:slot]), "".join(group[slot + 1 :])), *steps]
+        for group, steps in zip(groups, above)
+        for slot in range(len(group))
+    ]
+
+
+def merkle_fold(digest: str, proof: Iterable[tuple[str, str]]) -> str:
+    for left, right in proof:
+        digest = sha256(left, digest, right)
+    return digest
+
+
+def merkle_entries(rows: list[Mapping]) -> list[tuple]:
+    """Per row, its id, leaf, subroot, root and proof."""
+    by_source = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (*map(nulls_first, (row["source"], row["doc_id"])), merkle_leaf(row))):
+        by_source[row["source"]].append(row)
+    trees = [merkle_proofs(list(map(merkle_leaf, members))) for members in by_source.values()]
+    root, crowns = merkle_proofs([subroot for subroot, _ in trees])
+    return [
+        (row["doc_id"], merkle_leaf(row), subroot, root, proof + crown)
+        for members, (subroot, proofs), crown in zip(by_source.values(), trees, crowns)
+        for row, proof in zip(members, proofs)
+    ]
+
+
+def trie_nodes(conversations: Mapping[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Per node: least member, depth, parent's least member, members, children, leaves, saved bytes and ends."""
+    members, children, leaves, saved = defaultdict(list), Counter(), Counter(), Counter()
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children.update(prefix[:-1] for prefix in members if prefix)
+    for prefix, ids in members.items():
+        for depth in range(len(prefix) + 1):
+            leaves[prefix[:depth]] += not children[prefix]
+            saved[prefix[:depth]] += (len(ids) - 1) * len(prefix[-1][1].encode()) if prefix else 0
+    return sorted(
+        (
+            *(ids[0], len(prefix), members[prefix[:-1]][0] if prefix else None),
+            *(len(ids), children[prefix], leaves[prefix], saved[prefix]),
+            sha256(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix))),
+        )
+        for prefix, ids in members.items()
+    )

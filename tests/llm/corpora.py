@@ -12,9 +12,10 @@ from liftcast.operators.reports import small_table
 
 SYLLABLES = ["an", "bel", "cor", "du", "en", "fi", "gor", "hal", "is", "jo", "ka", "lum", "ne", "os", "pra", "ti"]
 CLASHING_NAMES = """
-    anchor bucket bytes component_id content count end features fingerprint formatted ids kept kept_bytes key kind
-    lang_pred layout length n_words node offset piece pii quality quality_score removed root row score segments
-    shard start turns votes _rank
+    anchor base block bucket bytes component_id content count depth digest end features fingerprint formatted id ids
+    kept kept_bytes kept_text key kind lang_pred layout leaf length n_words name node offset pairs piece pii place
+    position problem quality quality_score removed repeats root row score segments shard size start tree turns variant
+    votes _rank
 """.split()
 
 
