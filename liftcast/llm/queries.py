@@ -7,15 +7,20 @@ from liftcast.functions.columns import computed_once
 from liftcast.llm import embedding_dedup, quality_rules, simhash
 from liftcast.llm.byte_bpe import ByteBpe
 from liftcast.llm.chat_template import ChatTemplate, format_chats, text_under_loss
+from liftcast.llm.digests import listed_sha256
 from liftcast.llm.execution import text_bytes
 from liftcast.llm.language_id import LanguageModel
+from liftcast.llm.merkle import build_manifest, verify
 from liftcast.llm.packing import pack_documents
 from liftcast.llm.pii import with_personal_data
 from liftcast.llm.pii_patterns import FORMATS
+from liftcast.llm.prefix_trie import prefix_trie
 from liftcast.llm.quality_classifier import QualityClassifier
+from liftcast.llm.seed_extension import with_repeated_words_cut
 from liftcast.llm.substring_dedup import with_repeats_cut
 from liftcast.llm.tables import read_corpus
 from liftcast.llm.vocabularies import ID_BYTES, vocabulary_file
+from liftcast.operators.joins import lookup
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -116,5 +121,30 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs``, and verify ``copy`` against it document by document."""
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    proof_sha256 = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    audit = verify(build_manifest(docs), copy)
+    return audit.select("doc_id", "leaf", "subroot", "root", proof_sha256, "folded_root", "verified")
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that repeat 20 or more from earlier in the corpus, and a digest of the rest."""
+    n_removed = F.aggregate("repeats", F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"])
+    return with_repeated_words_cut(read_corpus(spark, data_dir), single_spaces=True).select(
+        "doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the ids of those that end there."""
+    trie = prefix_trie(turns, conversations)
+    nodes = lookup(trie.nodes, listed_sha256(trie.ends, "node_id", "conv_id"), ["node_id"])
+    return nodes.withColumn("ends_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))).drop(
+        "node_id", "parent_id", "sha256"
+    )
+
+
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("bigint")
