@@ -33,9 +33,9 @@ class Sample:
     least: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Self:
-        """A sample that each use draws anew, reading only the columns that it needs."""
-        least = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+    def of(cls, rows: DataFrame, least: int = DEFAULT_MIN_BLOCK_ROWS) -> Self:
+        """A sample that each use draws anew, reading only the columns that it needs. The setting beats ``least``."""
+        least = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(least)))
         fraction = min(1.0, _SAMPLES_PER_BLOCK / least)
         return cls(rows.sample(fraction, _SEED), fraction, least)
 
