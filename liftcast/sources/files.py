@@ -1,5 +1,6 @@
 """Small files and folder listings on whatever file system Spark is configured for."""
 
+import fnmatch
 import json
 import uuid
 from contextlib import suppress
@@ -36,11 +37,14 @@ class Location:
         return qualified_path.startswith(self._files.makeQualified(self._path).toString().rstrip("/") + "/")
 
     def children(self, pattern: str) -> list[str]:
-        """The names in this folder that match a glob pattern, ascending; none if the folder is absent."""
+        """The names without a comma that match a glob pattern in this folder, ascending; none if the folder is absent."""
         if not self.exists():
             return []
         listing = self._files.listStatus(self._path, self._hadoop("GlobFilter")(pattern))
-        return sorted(status.getPath().getName() for status in listing)
+        # Fetched as one text, since a call into the JVM costs more than listing an entry.
+        as_text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+        paths = as_text(self._hadoop("FileUtil").stat2Paths(listing))[1:-1].split(",")
+        return sorted(fnmatch.filter((path.rsplit("/", 1)[-1] for path in paths), pattern))
 
     def write_json(self, value: Any) -> None:
         """Create a one-line JSON file that appears whole or not at all. An existing file is an error."""

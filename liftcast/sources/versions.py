@@ -7,8 +7,9 @@ that is left to the retention rules of the storage.
 
 import hashlib
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
@@ -17,18 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftcast.functions.columns import named
-from liftcast.operators.joins import lookup
+from liftcast.operators.joins import having_keys
 from liftcast.operators.reports import small_table
-from liftcast.runtime import materialize_measuring, shuffle_partitions
+from liftcast.runtime import materialize_measuring
 from liftcast.sources.files import Location
+from liftcast.sources.layers import REMOVAL, Layer, flattened, lasting, slots_of
 
 FINISHED_MARKER = "_FINISHED"
-# How many buckets a new bucketed table gets. By default one per shuffle partition, but only a few per core.
-BUCKETS_SETTING = "spark.liftcast.stateBuckets"
 
-_BUCKETS_PER_CORE = 4
 _STAMP = "%Y%m%d_%H%M%S"
-_BUCKET, _REMOVAL = "key_bucket", "_removal"
+# Every lookup scans all of a table that was published whole. After this many changes, it is put into buckets.
+_CHANGES_BEFORE_BUCKETING = 16
 
 
 class NoFinishedVersion(FileNotFoundError):
@@ -43,16 +43,22 @@ class Version:
     path: str
     facts: dict[str, Any]
 
+    @property
+    def folder(self) -> str:
+        """Where the version's own files are, under the root of its store."""
+        return self.facts.get("folder", self.name)
+
 
 class VersionStore:
     """Folders named ``<kind>_YYYYMMDD_HHMMSS`` (UTC), each finished by a marker file that is written last.
 
     Before a version is begun, hints note it as a candidate for the latest and as the version of its run. Neither
-    lookup then has to list the store, unless it finds its hint half written.
+    lookup then has to list the store, unless it finds its hint half written. Other tools may copy versions into a
+    ``shared`` store, so its latest version is always found from the names.
     """
 
-    def __init__(self, spark: SparkSession, root: str, kind: str) -> None:
-        self.spark, self.root, self.kind = spark, str(root).rstrip("/"), kind
+    def __init__(self, spark: SparkSession, root: str, kind: str, shared: bool = False) -> None:
+        self.spark, self.root, self.kind, self._shared = spark, str(root).rstrip("/"), kind, shared
         self._name_pattern = re.compile(rf"{re.escape(kind)}_\d{{8}}_\d{{6}}")
 
     def exists(self) -> bool:
@@ -63,10 +69,13 @@ class VersionStore:
         """The finished versions, greatest name first."""
         return filter(None, map(self._finished, reversed(self._names())))
 
+    def finished_names(self) -> list[str]:
+        """Their names, ascending, without opening any."""
+        return [name for name in self._names() if self._marker(name).exists()]
+
     def latest(self) -> Version | None:
         """The finished version with the greatest name, whenever it was written."""
-        candidates = self._hint("latest").read_hint() or self._names()
-        return next(filter(None, map(self._finished, sorted(candidates, reverse=True))), None)
+        return next(filter(None, map(self._finished, sorted(self._candidates(), reverse=True))), None)
 
     def version(self, name: str | None = None) -> Version:
         """The named or the latest version, which must exist."""
@@ -84,21 +93,28 @@ class VersionStore:
         return next((version for version in versions if version.facts["run_id"] == run_id), None)
 
     def create(
-        self, write: Callable[[str], dict[str, Any]], name: str | None = None, run_id: str | None = None
+        self,
+        write: Callable[[str], dict[str, Any]],
+        name: str | None = None,
+        run_id: str | None = None,
+        resume: bool = False,
     ) -> Version:
-        """Let ``write`` fill a new folder, then finish it with the facts that ``write`` returns."""
+        """Let ``write`` fill a new folder, then finish it with the facts that ``write`` returns.
+
+        To ``resume`` is to accept a folder that was left unfinished, whose files ``write`` must then keep clear of.
+        """
         name = name or self._next_name()
         if not self._name_pattern.fullmatch(name):
             raise ValueError(f"A version is named {self.kind}_YYYYMMDD_HHMMSS, not {name}")
         path = self.path_of(name)
-        if Location(self.spark, path).exists():
+        if (self._marker(name) if resume else Location(self.spark, path)).exists():
             raise FileExistsError(f"{path} exists, and versions are never overwritten")
         latest = self.latest()
         self._hint("latest").write_hint([name, latest.name] if latest else [name])
         if run_id is not None:
             self._run_hint(run_id).write_hint([name])
         facts = {**write(path), "run_id": run_id}
-        Location(self.spark, f"{path}/{FINISHED_MARKER}").write_json(facts)
+        self._marker(name).write_json(facts)
         return self.version(name)
 
     def path_of(self, name: str) -> str:
@@ -107,13 +123,20 @@ class VersionStore:
     def _next_name(self) -> str:
         """The name for the current time, moved past any existing name so that names sort in write order."""
         moment = datetime.now(UTC)
-        if names := self._hint("latest").read_hint() or self._names():
+        if names := self._candidates():
             greatest = datetime.strptime(max(names), f"{self.kind}_{_STAMP}").replace(tzinfo=UTC)
             moment = max(moment, greatest + timedelta(seconds=1))
         while Location(self.spark, self.path_of(name := f"{self.kind}_{moment.strftime(_STAMP)}")).exists():
             moment += timedelta(seconds=1)
         return name
 
+    def _candidates(self) -> list[str]:
+        """Names among which are the greatest one and that of the latest version."""
+        return self._names() if self._shared else self._hint("latest").read_hint() or self._names()
+
+    def _marker(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path_of(name)}/{FINISHED_MARKER}")
+
     def _hint(self, topic: str) -> Location:
         return Location(self.spark, f"{self.root}/_hints/{self.kind}/{topic}")
 
@@ -125,15 +148,15 @@ class VersionStore:
         return list(filter(self._name_pattern.fullmatch, names))
 
     def _finished(self, name: str) -> Version | None:
-        marker = Location(self.spark, f"{self.path_of(name)}/{FINISHED_MARKER}")
+        marker = self._marker(name)
         return Version(name, self.path_of(name), marker.read_json()) if marker.exists() else None
 
 
 class VersionedTable(VersionStore):
     """A store whose versions are states of one table, as Parquet unless a subclass says otherwise.
 
-    ``publish`` writes a state in full. ``rewrite`` and ``upsert`` keep the table in *buckets* by a hash of its
-    keys, and write only those that change. The fact ``buckets`` names the version that holds each one's files.
+    ``publish`` writes a state in full. ``upsert`` and ``update`` write only the keys that change, as one more of the
+    table's ``layers``; that fact names the earlier folders which a version builds on.
     """
 
     def publish(
@@ -152,9 +175,24 @@ class VersionedTable(VersionStore):
 
         return self.version_of_run(run_id) or self.create(write, name, run_id)
 
+    def publish_checked(self, rows: DataFrame, name: str, check: Callable[[DataFrame], dict[str, Any]]) -> Version:
+        """Publish ``rows`` unless ``check`` raises on what was written. It returns the facts, ``rows`` among them.
+
+        Each attempt has a folder of its own within the version, so one that was stopped does not block the name.
+        """
+
+        def write(_: str) -> dict[str, Any]:
+            folder = f"{name}/attempt-{uuid.uuid4().hex[:12]}"
+            self._write(rows, self.path_of(folder))
+            facts = check(self._read([self.path_of(folder)], rows.schema))
+            return {"schema": rows.schema.jsonValue(), "folder": folder, **facts}
+
+        return self.create(write, name, resume=True)
+
     def publish_bucketed(self, rows: DataFrame, bucket_by: Sequence[str], run_id: str | None = None) -> Version:
         """Replace the table's content with ``rows``, so that ``read_near`` can find them by ``bucket_by``."""
-        return self._write_buckets(rows, list(bucket_by), self._new_buckets(), run_id)
+        rows, measured = materialize_measuring(_marked(rows, F.lit(False)), count=F.count("*"))
+        return self._add_layer(None, rows, measured["count"], bucket_by, bucket_by, run_id)
 
     def upsert(
         self,
@@ -166,45 +204,37 @@ class VersionedTable(VersionStore):
     ) -> Version:
         """Let ``rows`` replace all stored rows of their keys, and drop the stored rows of the keys in ``remove``.
 
-        Keys are never null. This is a ``rewrite`` with buckets by all of them, or by those in ``bucket_by``.
+        Keys are never null. Buckets go by all of them, or by those in ``bucket_by``. Repeating the latest
+        ``run_id``, as a restarted stream does, changes nothing.
         """
-
-        def replaced(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            unchanged = lookup(stored, changes.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
-            return changes.where(~F.col(_REMOVAL)).drop(_REMOVAL).union(unchanged)
-
-        if self.latest() is None:
-            return self.publish_bucketed(rows, bucket_by or keys, run_id)
-        changes = rows.withColumn(_REMOVAL, F.lit(False))
+        if (latest := self.latest()) and latest.facts["run_id"] == run_id:
+            return latest
+        changes = _marked(rows, F.lit(False))
         if remove is not None:
-            changes = changes.unionByName(remove.select(*keys, F.lit(True).alias(_REMOVAL)), allowMissingColumns=True)
-        return self.rewrite(changes, bucket_by or keys, replaced, run_id)
+            marks = _marked(remove.select(*keys).distinct(), F.lit(True))
+            changes = changes.unionByName(marks, allowMissingColumns=True)
+        changes, measured = materialize_measuring(changes, count=F.count("*"))
+        return self._add_layer(latest, changes, measured["count"], keys, bucket_by or keys, run_id)
 
-    def rewrite(
-        self, changes: DataFrame, bucket_by: Sequence[str], merge: Callable[..., DataFrame], run_id: str
+    def update(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        run_id: str,
+        remove_if: Column | None = None,
     ) -> Version:
-        """Replace the buckets that ``changes`` fall in by ``merge`` of their stored rows and the changes.
-
-        A table that is not yet bucketed in this way is rewritten in full. Repeating the latest ``run_id``, as a
-        restarted stream does, changes nothing.
-        """
-        latest, bucket_by = self.latest(), list(bucket_by)
-        if latest and latest.facts["run_id"] == run_id:
+        """Upsert the one row per key that ``combine`` makes of the stored rows of these keys and the ``changes``."""
+        if (latest := self.latest()) and latest.facts["run_id"] == run_id:
             return latest
-        if latest is None or latest.facts.get("bucket_by") != bucket_by:
-            return self.publish_bucketed(merge(self.read_or_empty(changes.schema), changes), bucket_by, run_id)
-        holders = latest.facts["buckets"]
-        changes, measured = materialize_measuring(changes, touched=F.collect_set(_bucket(bucket_by, len(holders))))
-        touched = set(measured["touched"])
-        carried = [None if bucket in touched else holder for bucket, holder in enumerate(holders)]
-        return self._write_buckets(merge(self._read_buckets(latest, touched), changes), bucket_by, carried, run_id)
+        changes, measured = materialize_measuring(changes, count=F.count("*"))
+        stored = having_keys(self.read_near(changes), changes, keys) if latest else changes.limit(0)
+        combined = _marked(combine(stored, changes), F.lit(False) if remove_if is None else remove_if)
+        return self._add_layer(latest, combined, measured["count"], keys, keys, run_id)
 
     def read(self, name: str | None = None) -> DataFrame:
         """The rows of the named or latest version, with the schema that they were written with."""
-        version = self.version(name)
-        if "buckets" in version.facts:
-            return self._read_buckets(version, range(len(version.facts["buckets"])))
-        return self._read([version.path], StructType.fromJson(version.facts["schema"]))
+        return self._rows(self.version(name))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The latest rows, or none of ``schema`` before the first version."""
@@ -213,29 +243,43 @@ class VersionedTable(VersionStore):
     def read_near(self, wanted: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Like ``read_or_empty``, but only the buckets that can hold the keys of ``wanted``."""
         latest = self.version() if schema is None else self.latest()
-        if latest is None or "buckets" not in latest.facts:
-            return self.read_or_empty(schema)
-        bucket = _bucket(latest.facts["bucket_by"], len(latest.facts["buckets"]))
-        return self._read_buckets(latest, wanted.agg(F.collect_set(bucket)).first()[0])
-
-    def _new_buckets(self) -> list[str | None]:
-        default = min(shuffle_partitions(self.spark), _BUCKETS_PER_CORE * self.spark.sparkContext.defaultParallelism)
-        return [None] * int(self.spark.conf.get(BUCKETS_SETTING, str(default)))
-
-    def _read_buckets(self, version: Version, buckets: Iterable[int]) -> DataFrame:
-        holders, schema = version.facts["buckets"], StructType.fromJson(version.facts["schema"])
-        paths = [f"{self.path_of(holders[bucket])}/{_BUCKET}={bucket}" for bucket in buckets if holders[bucket]]
-        return self._read(paths, schema) if paths else small_table(self.spark, [], schema)
-
-    def _write_buckets(
-        self, rows: DataFrame, bucket_by: list[str], carried: list[str | None], run_id: str | None
+        return self._rows(latest, wanted) if latest else small_table(self.spark, [], schema)
+
+    def _rows(self, version: Version, wanted: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromJson(version.facts["schema"])
+        if "layers" not in version.facts:
+            return self._read([self.path_of(version.folder)], schema)
+        layers = _layers(version)
+        slots = None if wanted is None else slots_of(wanted, version.facts["bucket_by"], layers)
+        rows = flattened([layer.read(self.spark, self.root, schema, slots) for layer in layers], version.facts["keys"])
+        return rows.where(F.isnull(REMOVAL)).drop(REMOVAL)
+
+    def _add_layer(
+        self,
+        base: Version | None,
+        changes: DataFrame,
+        most_rows: int,
+        keys: Sequence[str],
+        bucket_by: Sequence[str],
+        run_id: str | None,
     ) -> Version:
+        """Publish ``base`` with marked ``changes`` on top. It is written anew if it has other keys or buckets."""
+        schema, layers = changes.drop(REMOVAL).schema, _layers(base) if base else []
+        layout, before = {"keys": list(keys), "bucket_by": list(bucket_by)}, base.facts if base else {}
+        age, kept = before.get("changes", 0) + 1, lasting(layers, most_rows)
+        if kept and not _fits(base, layout, age):
+            kept = []
+        absorbed = layers[len(kept) :]
+        if kept:
+            changes = flattened([*(layer.read(self.spark, self.root, schema) for layer in absorbed), changes], keys)
+        else:
+            stored = [_marked(self._rows(base), F.lit(False))] if base else []
+            changes = flattened([*stored, changes], keys).where(F.isnull(REMOVAL))
+        most_rows += sum(layer.rows for layer in absorbed)
+
         def write(path: str) -> dict[str, Any]:
-            bucketed = rows.withColumn(_BUCKET, _bucket(bucket_by, len(carried)))
-            bucketed.hint("rebalance", _BUCKET).write.parquet(path, partitionBy=_BUCKET)
-            name, written = path.rsplit("/", 1)[-1], set(Location(self.spark, path).children(f"{_BUCKET}=*"))
-            holders = [name if f"{_BUCKET}={bucket}" in written else holder for bucket, holder in enumerate(carried)]
-            return {"schema": rows.schema.jsonValue(), "bucket_by": bucket_by, "buckets": holders}
+            added = Layer.write(changes, self.root, path.rsplit("/", 1)[-1], bucket_by, most_rows)
+            return {"schema": schema.jsonValue(), **layout, "changes": age, "layers": [*map(asdict, [*kept, added])]}
 
         return self.create(write, run_id=run_id)
 
@@ -271,8 +315,8 @@ class AppendLog(VersionStore):
 
 
 def feature_store(spark: SparkSession, root: str) -> VersionedTable:
-    """The feature snapshots under ``root``."""
-    return VersionedTable(spark, root, "features")
+    """The feature snapshots under ``root``, including any that another tool has copied there."""
+    return VersionedTable(spark, root, "features", shared=True)
 
 
 def session_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -285,6 +329,19 @@ def serving_state_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, root, "serving_state")
 
 
-def _bucket(keys: Sequence[str], buckets: int) -> Column:
-    """Keys are hashed as text, so that the width of a number does not matter."""
-    return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(buckets))
+def _marked(rows: DataFrame, is_removed: Column) -> DataFrame:
+    return rows.withColumn(REMOVAL, F.when(is_removed, True))
+
+
+def _layers(version: Version) -> list[Layer]:
+    if "layers" in version.facts:
+        return [Layer(**layer) for layer in version.facts["layers"]]
+    return [Layer(version.folder, version.facts["rows"], buckets=0)]
+
+
+def _fits(base: Version, layout: dict[str, list[str]], age: int) -> bool:
+    """Whether a layer of this ``layout`` may go on top of those of ``base``."""
+    oldest, *newer = _layers(base)
+    same = {name: base.facts.get(name, value) == value for name, value in layout.items()}
+    needs_buckets = not oldest.buckets and age > _CHANGES_BEFORE_BUCKETING
+    return same["bucket_by"] and (same["keys"] or not newer) and not needs_buckets

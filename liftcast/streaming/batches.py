@@ -1,7 +1,8 @@
 """Reading folders as streams, and running a job once per micro-batch with exactly-once effect.
 
-A workout can be edited months after it took place, so no watermark could drop late rows safely. The jobs keep
-what they must remember in tables instead, and each batch reads and rewrites only the buckets of its own keys.
+A workout can be edited months after it took place, so no watermark could drop late rows safely. Running aggregates
+are Spark's own keyed state, kept on disk. All else that a job must remember is in tables, of which a batch reads only
+the buckets of its own keys and writes only the rows that it changes.
 """
 
 import math
@@ -14,6 +15,13 @@ from liftcast.runtime import configure, scratch_folder
 from liftcast.sources.tables import TABLE_SCHEMAS
 
 FILES_PER_BATCH = 1_000
+# Keyed state never expires, so it stays off the heap, and a batch saves only what it has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -52,11 +60,13 @@ def for_each_batch(
     """Call ``absorb`` with each batch and a run id, which is the same again if a stop makes the batch repeat.
 
     Upserts ignore a repeated run id. A job that computes changes from one of its tables therefore only has to
-    write that table last.
+    write that table last. If the stream aggregates, a batch holds the groups that have changed.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stream_id = configure(batch.sparkSession).sparkContext.getLocalProperty("sql.streaming.queryId")
         absorb(batch, f"{stream_id}/{batch_id}")
 
+    for key, value in STATE_SETTINGS.items():
+        stream.sparkSession.conf.set(key, value)
     return start(stream.writeStream.outputMode("update").foreachBatch(run), memory, keep_running)

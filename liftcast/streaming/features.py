@@ -25,7 +25,7 @@ def stream_feature_refresh(
     """Publish a new feature snapshot whenever arriving pages complete an athlete's newest export.
 
     Pages are held back until then. The export replaces all that athlete's rows, which absorbs late, edited
-    and deleted workouts alike, and only that athlete's bucket of the store is rewritten.
+    and deleted workouts alike, and only that athlete's rows are written.
     """
     memory = memory_folder(store, "feature_refresh")
 
@@ -84,7 +84,7 @@ def stream_serving_state(
 
     def absorb(batch: DataFrame, run_id: str) -> None:
         arrived = history_states(rules.classify(batch))
-        serving_state_table(batch.sparkSession, output).rewrite(arrived, HISTORY_KEY, merged, run_id)
+        serving_state_table(batch.sparkSession, output).update(arrived, HISTORY_KEY, merged, run_id)
 
     def merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return serving_state(combined_states(stored, arrived))

@@ -36,38 +36,27 @@ def fetch_delay_table(spark: SparkSession, output: str) -> VersionedTable:
 def stream_webhook_ingest(notices: DataFrame, workouts: str, output: str, keep_running: bool = False) -> StreamingQuery:
     """Look up the workout of each notice as it arrives, flatten it and upsert it into the session table.
 
-    Bad payloads and unknown ids are quarantined, each once with its number of deliveries. The current documents
-    of ``workouts`` are put into buckets at each start, so that a batch reads only those of its own notices.
+    Spark's keyed state tallies the deliveries of each notice. Bad payloads and unknown ids are quarantined, each once
+    with that number. The current documents of ``workouts`` are put into buckets at each start, so that a batch reads
+    only those of its own notices.
     """
-    memory, key = memory_folder(output, "webhook_ingest"), ["athlete_id", "subject", "is_workout"]
     current = current_documents(read_input(notices.sparkSession, workouts, "workouts"))
     index = VersionedTable(notices.sparkSession, scratch_folder(notices.sparkSession, "lookup"), "documents")
     index.publish_bucketed(current.withColumn("workout_id", F.col("id")), WORKOUT_KEY)
 
-    def tallied(rows: DataFrame) -> DataFrame:
-        tally = F.min("first_notice_at").alias("first_notice_at"), F.sum("deliveries").alias("deliveries")
-        return materialize(rows.groupBy(*key, "workout_id").agg(*tally))
-
     def absorb(batch: DataFrame, run_id: str) -> None:
-        spark, arrived = batch.sparkSession, tallied(batch)
-        subjects = VersionedTable(spark, memory, "subjects")
-        noticed = tallied(subjects.read_near(arrived, arrived.schema).join(arrived, key, "left_semi").union(arrived))
+        spark, noticed = batch.sparkSession, materialize(batch)
         documents = materialize(noticed.join(index.read_near(noticed), WORKOUT_KEY))
-        reason = F.when(F.col("is_workout"), "unknown workout").otherwise("bad payload").alias("reason")
+        reason = F.when(F.isnotnull("workout_id"), "unknown workout").otherwise("bad payload").alias("reason")
         unusable = lookup(noticed, documents, WORKOUT_KEY, "left_anti")
         unusable = unusable.select("athlete_id", "subject", "first_notice_at", "deliveries", reason)
         quarantined_notices(spark, output).upsert(unusable, ["athlete_id", "reason", "subject"], run_id)
         session_table(spark, output).upsert(flatten(documents, "first_notice_at"), WORKOUT_KEY, run_id, documents)
-        subjects.upsert(noticed, key, run_id)
-
-    deliveries = with_workout_id(notices).select(
-        *WORKOUT_KEY,
-        or_blank(F.coalesce("workout_id", "payload")).alias("subject"),
-        F.isnotnull("workout_id").alias("is_workout"),
-        F.col("received_at").alias("first_notice_at"),
-        F.lit(1).alias("deliveries"),
-    )
-    return for_each_batch(deliveries, absorb, memory, keep_running)
+
+    subject = or_blank(F.coalesce("workout_id", "payload")).alias("subject")
+    tally = F.min("received_at").alias("first_notice_at"), F.count("*").alias("deliveries")
+    tallies = with_workout_id(notices).groupBy(*WORKOUT_KEY, subject).agg(*tally)
+    return for_each_batch(tallies, absorb, memory_folder(output, "webhook_ingest"), keep_running)
 
 
 def stream_daily_volume(documents: DataFrame, output: str, keep_running: bool = False) -> StreamingQuery:
@@ -81,7 +70,7 @@ def stream_daily_volume(documents: DataFrame, output: str, keep_running: bool =
         changes = newer.select(
             "athlete_id", F.inline(F.array(_signed(F.col("share"), 1), _signed(F.col("before.share"), -1)))
         ).where(F.isnotnull("workout_date"))
-        daily.rewrite(changes, DAY_KEY, _daily_sums, run_id)
+        daily.update(changes, DAY_KEY, _daily_sums, run_id, remove_if=F.col("workouts") == 0)
         counted.upsert(newer.drop("before"), DOCUMENT_KEY, run_id)
 
     shares = documents.select(*DOCUMENT_KEY, "fetched_at", _share_of_day().alias("share"))
@@ -117,12 +106,11 @@ def stream_fetch_delays(
 
 
 def _daily_sums(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    totals = stored.union(changes).groupBy(*DAY_KEY).agg(
+    return stored.union(changes).groupBy(*DAY_KEY).agg(
         F.sum("workouts").alias("workouts"),
         F.sum("sessions").alias("sessions"),
         sum_kg("volume_kg").alias("volume_kg"),
     )
-    return totals.where(F.col("workouts") > 0)
 
 
 def _share_of_day() -> Column:

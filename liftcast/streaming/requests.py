@@ -1,7 +1,7 @@
 """Streams that answer requests and watch their traffic."""
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,8 @@ from liftcast.features.definitions import dated_sessions
 from liftcast.features.muscles import MuscleRules
 from liftcast.models.forest import VolumeModel
 from liftcast.models.registry import ModelRegistry
-from liftcast.operators.joins import lookup
 from liftcast.runtime import materialize, scratch_folder
-from liftcast.schemas import FLAG, HISTORY_KEY, INSTANT, LONG, REQUEST_IDS, struct_of
+from liftcast.schemas import HISTORY_KEY, INSTANT, LONG, REQUEST_IDS, struct_of
 from liftcast.serving.answers import answers
 from liftcast.serving.index import PublishedIndex, snapshot_index
 from liftcast.serving.requests import STATUSES, known_histories, with_planned_at, with_status
@@ -24,7 +23,6 @@ from liftcast.streaming.batches import for_each_batch, memory_folder
 
 _TRAFFIC_COUNTS = ["requests", "athletes", *STATUSES]
 HOURLY_TRAFFIC = struct_of(hour_start=INSTANT, **dict.fromkeys(_TRAFFIC_COUNTS, LONG))
-_CALLERS = struct_of(hour_start=INSTANT, athlete_id=LONG, seen=FLAG)
 
 
 def streamed_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -72,32 +70,37 @@ def stream_latest_predictions(
 def stream_request_traffic(
     requests: DataFrame, sessions: str, output: str, rules: MuscleRules, keep_running: bool = False
 ) -> StreamingQuery:
-    """Keep a table of each hour's requests, its exact number of athletes, and the calls by status."""
+    """Keep a table of each hour's requests, its exact number of athletes, and the calls by status.
+
+    Spark's keyed state counts each athlete's calls per hour. An athlete is new to an hour if one batch holds them all.
+    """
     memory, key = memory_folder(output, "request_traffic"), ["hour_start", "athlete_id"]
     logged = dated_sessions(read_input(requests.sparkSession, sessions, "exercise_sessions"))
     histories = VersionedTable(requests.sparkSession, scratch_folder(requests.sparkSession, "lookup"), "histories")
     histories.publish_bucketed(known_histories(rules.classify(logged)), HISTORY_KEY)
 
     def absorb(batch: DataFrame, run_id: str) -> None:
-        spark = batch.sparkSession
-        callers, hourly = VersionedTable(spark, memory, "callers"), traffic_table(spark, output)
+        events = materialize(batch)
+        arrived, totals = events.where(F.isnull("so_far")), events.dropna(subset="so_far").select(*key, "so_far")
         by_status = [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
-        calls = materialize(
-            with_status(with_planned_at(batch), histories.read_near(batch))
-            .groupBy(F.date_trunc("hour", "received_at").alias("hour_start"), "athlete_id")
+        changes = (
+            with_status(with_planned_at(arrived), histories.read_near(arrived))
+            .groupBy(*key)
             .agg(F.count("*").alias("requests"), *by_status)
+            .join(totals, key)
+            .withColumn("athletes", (F.col("requests") == F.col("so_far")).cast("long"))
+            .select(*HOURLY_TRAFFIC.fieldNames())
         )
-        marked = materialize(lookup(calls, callers.read_near(calls, _CALLERS), key))
-        changes = marked.withColumn("athletes", F.isnull("seen").cast("long")).select(*HOURLY_TRAFFIC.fieldNames())
-        hourly.rewrite(changes, ["hour_start"], _hourly_sums, run_id)
-        newcomers = marked.where(F.isnull("seen")).select(*key, F.lit(True).alias("seen"))
-        callers.upsert(newcomers, key, run_id, bucket_by=["hour_start"])
+        traffic_table(batch.sparkSession, output).update(_hourly_sums(changes), ["hour_start"], _hourly_sums, run_id)
 
-    return for_each_batch(requests, absorb, memory, keep_running)
+    calls = requests.withColumn("hour_start", F.date_trunc("hour", "received_at"))
+    running = calls.groupBy(*key).agg(F.count("*").alias("so_far"))
+    return for_each_batch(calls.unionByName(running, allowMissingColumns=True), absorb, memory, keep_running)
 
 
-def _hourly_sums(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.union(changes).groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in _TRAFFIC_COUNTS])
+def _hourly_sums(*counts: DataFrame) -> DataFrame:
+    hours = reduce(DataFrame.union, counts).groupBy("hour_start")
+    return hours.agg(*[F.sum(name).alias(name) for name in _TRAFFIC_COUNTS])
 
 
 def _answer(

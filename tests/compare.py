@@ -11,6 +11,7 @@ from typing import Any
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from liftcast.sources.tables import TABLE_SCHEMAS, table_path
@@ -51,6 +52,11 @@ def set_aside_rows(spark: SparkSession, output: Path, kind: str) -> DataFrame:
     return VersionedTable(spark, f"{output}/set_aside", kind).read()
 
 
+def rows_on_disk(folder: Path | str) -> int:
+    """The rows of all Parquet files under a folder, and so of all versions that were ever written there."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()

@@ -12,8 +12,9 @@ from liftcast.operators.reports import small_table
 from liftcast.operators.skew import MIN_BLOCK_ROWS_SETTING
 from liftcast.queries.inputs import workspace_with_model
 from liftcast.runtime import session_builder
+from liftcast.sources.layers import BUCKET_ROWS_SETTING
 from liftcast.sources.tables import TABLE_SCHEMAS
-from liftcast.sources.versions import BUCKETS_SETTING, feature_store
+from liftcast.sources.versions import feature_store
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 
@@ -21,7 +22,7 @@ from tests.rows import write_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": False}
-    settings[BUCKETS_SETTING] = 8
+    settings[BUCKET_ROWS_SETTING] = 500
     session = session_builder("liftcast-tests").master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session

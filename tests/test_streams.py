@@ -5,7 +5,6 @@ from dataclasses import replace
 from functools import partial
 from itertools import count
 from pathlib import Path
-from unittest.mock import create_autospec
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -21,12 +20,13 @@ from liftcast.plans.prediction import predict_requests
 from liftcast.plans.training import train_model
 from liftcast.schemas import FEATURE_TABLE
 from liftcast.serving.state import history_states, serving_state
+from liftcast.sources.layers import BUCKET_ROWS_SETTING, Layer
 from liftcast.sources.tables import table_path
-from liftcast.sources.versions import VersionedTable, feature_store, serving_state_table, session_table
+from liftcast.sources.versions import feature_store, serving_state_table, session_table
 from liftcast.streaming import features, ingest, requests
 from liftcast.streaming.batches import arrivals
 from tests import golden
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, rows_on_disk, tuples
 from tests.rows import BENCH, at, day, document, entry, fetched, notice, page, request, session, steady_log, write_rows
 from tests.stops import stopping_before
 
@@ -122,21 +122,53 @@ def test_serving_state_goes_by_start_time_and_not_by_arrival(spark, table, deliv
     assert_same_rows(serving_state_table(spark, output).read(), serving_state(history_states(log)))
 
 
-def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, deliver, rules, output, monkeypatch):
+def test_a_batch_of_one_key_reads_one_bucket_and_writes_one_row(spark, deliver, rules, output, monkeypatch, setting):
     def arrive(athletes):
         stream = deliver("exercise_sessions", [session(day(0), athlete_id=athlete) for athlete in athletes])
         features.stream_serving_state(stream, output, rules).awaitTermination()
-        return [str(bucket) for bucket in Path(serving_state_table(spark, output).version().path).glob("*=*")]
+        return Path(serving_state_table(spark, output).version().path)
 
-    all_buckets, read = arrive(range(100)), create_autospec(VersionedTable._read, side_effect=VersionedTable._read)
-    monkeypatch.setattr(VersionedTable, "_read", read)
-    (rewritten,) = arrive([7])
-    (opened,) = {path for call in read.call_args_list for path in call.args[1]}
-    assert len(all_buckets) == 8 and opened in all_buckets and Path(opened).name == Path(rewritten).name
+    def watched(*arguments, read=Layer.read):
+        opened.update(Path(urlparse(file).path).parent for file in read(*arguments).inputFiles())
+        return read(*arguments)
+
+    setting(BUCKET_ROWS_SETTING, 16)
+    all_buckets, opened = set(arrive(range(100)).glob("*=*")), set()
+    monkeypatch.setattr(Layer, "read", watched)
+    assert rows_on_disk(arrive([7])) == len(opened) == 1 and len(all_buckets) == 8 and opened < all_buckets
     lengths = tuples(serving_state_table(spark, output).read(), "athlete_id", "sessions")
     assert lengths == [(athlete, 1 + (athlete == 7)) for athlete in range(100)]
 
 
+@pytest.mark.parametrize("job", ["features", "webhooks", "daily_volume", "fetch_delays", "traffic"])
+def test_one_athlete_after_hundreds_costs_a_handful_of_rows(deliver, rules, output, tmp_path, job):
+    def workout(athlete):
+        return document("a", day(athlete), entry(BENCH, (10, 10)))
+
+    def fetches(athletes, when):
+        return [fetched(workout(athlete), when, athlete_id=athlete) for athlete in athletes]
+
+    workouts = write_rows(tmp_path / "documents", "workouts", fetches(range(200), day(300)))
+    log = write_rows(tmp_path / "log", "exercise_sessions", golden.SESSIONS)
+
+    def arrive(athletes, when):
+        pages = deliver("workout_pages", [page(when, 1, 1, workout(one), athlete_id=one) for one in athletes])
+        sent = [notice(one + len(athletes), "a", when, athlete_id=one) for one in athletes]
+        calls = deliver("prediction_requests", [request(one, BENCH, day(one), athlete_id=one) for one in athletes])
+        notices, documents = deliver("workout_webhooks", sent), deliver("workouts", fetches(athletes, when))
+        {
+            "features": partial(features.stream_feature_refresh, pages, output, rules),
+            "webhooks": partial(ingest.stream_webhook_ingest, notices, workouts, output),
+            "daily_volume": partial(ingest.stream_daily_volume, documents, output),
+            "fetch_delays": partial(ingest.stream_fetch_delays, notices, documents, output),
+            "traffic": partial(requests.stream_request_traffic, calls, log, output, rules),
+        }[job]().awaitTermination()
+        return rows_on_disk(output)
+
+    stored = arrive(range(200), day(300))
+    assert stored >= 200 and 0 < arrive([7], day(301)) - stored <= 4
+
+
 def test_serving_state_continues_from_the_batch_job_with_rules_of_any_size(spark, table, deliver, rules, tmp_path):
     store, output = tmp_path / "store", tmp_path / "state"
     publish_features(spark, write_rows(tmp_path / "log", "exercise_sessions", golden.SESSIONS[::2]), store, rules)
@@ -181,7 +213,7 @@ def test_late_requests_count_in_their_own_hour_and_athletes_once(spark, deliver,
     sessions = write_rows(tmp_path / "log", "exercise_sessions", golden.SESSIONS)
     first = [request(1, BENCH, at("03-01 10:00")), request(2, None, at("03-09 10:00"))]
     second = [request(3, golden.CARRY, at("03-01 10:59")), request(4, BENCH, at("03-01 10:30"), athlete_id=2)]
-    for rows, stops in [(first, []), (second, ["hourly_traffic", "callers"])]:
+    for rows, stops in [(first, []), (second, ["hourly_traffic"])]:
         stream = deliver("prediction_requests", rows)
         catch_up(partial(requests.stream_request_traffic, stream, sessions, output, rules), *stops)
     found = [row[1:] for row in tuples(requests.traffic_table(spark, output).read())]

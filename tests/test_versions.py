@@ -1,14 +1,19 @@
 """Versioned outputs, and where intermediate results are kept."""
 
+import math
+import random
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from liftcast.runtime import CHECKPOINT_SETTING, materialize, scratch_folder
+from liftcast.sources import versions
 from liftcast.sources.files import Location
-from liftcast.sources.versions import BUCKETS_SETTING, AppendLog, NoFinishedVersion, feature_store
-from tests.compare import tuples
+from liftcast.sources.layers import BUCKET_ROWS_SETTING, Layer, lasting
+from liftcast.sources.versions import AppendLog, NoFinishedVersion, feature_store, session_table
+from tests.compare import rows_on_disk, tuples
 
 
 @pytest.fixture
@@ -57,9 +62,11 @@ def test_a_run_publishes_once(spark, store):
     assert [version.facts["rows"] for version in store.versions()] == [3, 2]
 
 
-def test_upserts_replace_whole_keys(spark, store, setting):
-    setting(BUCKETS_SETTING, 3)
+@pytest.mark.parametrize("bystanders", [0, 30])
+def test_upserts_replace_whole_keys(spark, store, setting, bystanders):
+    setting(BUCKET_ROWS_SETTING, 8)
     steps = [({1: 2, 2: 1, 3: 1}, []), ({1: 1}, [2]), ({2: 3}, [2, 9]), ({}, [1]), ({4: 1}, [3]), ({1: 1}, [])]
+    steps[0][0].update(dict.fromkeys(range(10, 10 + bystanders), 1))
     expected = {}
     for step, (sizes, removed) in enumerate(steps):
         written = {key: [(key, step)] * size for key, size in sizes.items()}
@@ -70,13 +77,75 @@ def test_upserts_replace_whole_keys(spark, store, setting):
         assert tuples(store.read()) == sorted(sum(expected.values(), []))
 
 
-def test_the_latest_version_and_that_of_a_run_are_found_without_listing(spark, store, tmp_path, monkeypatch):
+@pytest.mark.parametrize("in_buckets", [True, False])
+def test_small_batches_write_what_they_hold_and_not_the_table(spark, store, tmp_path, setting, in_buckets):
+    setting(BUCKET_ROWS_SETTING, 100_000)
+    table = spark.range(1_000_000).withColumn("step", F.lit(-1))
+    if in_buckets:
+        store.publish_bucketed(table, ["id"])
+    else:
+        store.publish(table)
+    for step in range(10):
+        store.upsert(spark.range(step, 1_000_000, 10_000).withColumn("step", F.lit(step)), ["id"], f"step {step}")
+    assert rows_on_disk(tmp_path) - 1_000_000 < 3 * 1_000
+    assert tuples(store.read().groupBy("step").count()) == [(-1, 999_000), *((step, 100) for step in range(10))]
+    assert (store.read_near(spark.range(1)).count() < 100_000) == in_buckets
+
+
+def test_layers_stay_few_and_rows_are_seldom_written_again():
+    chance, layers, arrived, written = random.Random(1), [], 0, 0
+    for _ in range(20_000):
+        rows = chance.choice([0, 1, 100, 10_000])
+        kept, arrived = lasting(layers, rows), arrived + rows
+        rows += sum(layer.rows for layer in layers[len(kept) :])
+        layers, written = [*kept, Layer("", rows, 1)], written + rows
+        assert len(layers) <= 1 + math.log2(1 + arrived)
+    assert written < arrived * math.log2(20_000)
+
+
+def test_a_table_that_was_published_whole_gets_buckets_once_it_keeps_changing(spark, store, monkeypatch):
+    monkeypatch.setattr(versions, "_CHANGES_BEFORE_BUCKETING", 1)
+    store.publish(spark.range(1500))
+    stacks = [store.upsert(spark.range(key, key + 1), ["id"], str(key)).facts["layers"] for key in (7, 1500)]
+    assert [[layer["buckets"] for layer in stack] for stack in stacks] == [[0, 1], [4]]
+    assert tuples(store.read()) == [(key,) for key in range(1501)]
+
+
+def test_updates_combine_with_the_newest_row_and_removals_outlast_compaction(spark, store):
+    def add(run_id, amounts):
+        def summed(stored, changes):
+            return stored.union(changes).groupBy("key").agg(F.sum("amount").alias("amount"))
+
+        changes = spark.createDataFrame(list(amounts.items()), "key long, amount long")
+        return store.update(changes, ["key"], summed, run_id, remove_if=F.col("amount") == 0)
+
+    add("first", dict.fromkeys(range(50), 1))
+    assert add("second", {0: -1, 1: 5}) == add("second", {0: -1, 1: 5})
+    assert [layer["rows"] for layer in add("third", {1: 5, 2: -1}).facts["layers"]] == [50, 3]
+    add("fourth", {2: 7})
+    assert tuples(store.read()) == [(1, 11), (2, 7), *((key, 1) for key in range(3, 50))]
+
+
+def test_a_snapshot_that_another_tool_copied_in_counts_but_not_without_its_layers(spark, store, tmp_path):
+    other = feature_store(spark, tmp_path / "other")
+    store.publish(spark.range(1), "features_20250401_060000")
+    whole = other.publish_bucketed(spark.range(9), ["id"]).name
+    changed = other.upsert(spark.range(9, 10), ["id"], "change").name
+    shutil.copytree(other.path_of(changed), store.path_of(changed))
+    with pytest.raises(FileNotFoundError, match="builds on it"):
+        store.read()
+    shutil.copytree(other.path_of(whole), store.path_of(whole))
+    assert store.read().count() == 10 and store.publish(spark.range(1)).name > changed
+
+
+def test_the_latest_version_and_that_of_a_run_are_found_without_listing(spark, tmp_path, monkeypatch):
+    store = session_table(spark, tmp_path)
     first = store.publish(spark.range(1), run_id="monday")
     with monkeypatch.context() as patch:
         patch.delattr(Location, "children")
         second = store.publish(spark.range(2), run_id="tuesday")
         assert (store.latest(), store.version_of_run("monday"), store.version_of_run("friday")) == (second, first, None)
-    for hint in (tmp_path / "_hints" / "features").glob("[!.]*"):
+    for hint in (tmp_path / "_hints" / store.kind).glob("[!.]*"):
         hint.write_text('["half')
     assert (store.latest(), store.version_of_run("monday")) == (second, first)
 
