@@ -17,7 +17,7 @@ from liftcast.features.muscles import MuscleRules
 from liftcast.models.examples import NotEnoughHistory
 from liftcast.models.forest import ForestSettings
 from liftcast.models.registry import NotAVolumeModel
-from liftcast.plans import backfill, daily, features, ingest, prediction, releases, training
+from liftcast.plans import backfill, daily, features, handover, ingest, prediction, releases, training
 from liftcast.queries.catalogue import QUERIES, run_query
 from liftcast.runtime import session_builder
 from liftcast.sources.service import HttpService
@@ -46,6 +46,8 @@ JOBS = [
     features.export_features,
     features.publish_serving_state,
     features.publish_serving_index,
+    handover.push_snapshots,
+    handover.restore_snapshots,
     backfill.backfill_features,
     training.train_model,
     training.select_model,
@@ -88,6 +90,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "batches": {"help": "location of the batch requests"},
     "rules": {"help": "folder of the two muscle rule tables; the built-in rules by default", "required": False},
     "store": {"help": "folder of the feature snapshots"},
+    "remote": {"help": "folder of the remote copy of the snapshots"},
     "models": {"help": "folder of the saved models"},
     "releases": {"help": "folder of the serving releases"},
     "output": {"help": "folder to publish in"},
