@@ -14,7 +14,7 @@ from liftcast.functions.times import utc_datetime
 from liftcast.models.forest import ForestSettings
 from liftcast.models.registry import ModelRegistry
 from liftcast.plans.features import publish_features
-from liftcast.plans.ingest import fetch_accounts, ingest_exports
+from liftcast.plans.ingest import ingest_exports, poll_into_pages
 from liftcast.plans.outputs import JobResult, Workspace, publish, set_aside
 from liftcast.plans.training import train_model
 from liftcast.serving.planning import forecast_histories
@@ -72,11 +72,11 @@ def daily_poll(
 ) -> JobResult:
     """Poll every account into the page table, run the daily update on all its pages, and report per athlete.
 
-    An account whose poll fails or lists nothing keeps its earlier log, and failed ones are set aside with the
-    reason. To resume a stopped run, give the same ``exported_at`` again.
+    An account whose poll is skipped, fails or lists nothing keeps its earlier log, and the first two are set aside
+    with the reason. To resume a stopped run, give the same ``exported_at`` again.
     """
-    polled = fetch_accounts(spark, accounts, service, pages, callers, exported_at, page_size)
-    set_aside(polled.rows.where(F.isnotnull("fault")), output, "failed_accounts", polled.report["version"])
+    polled = poll_into_pages(spark, accounts, service, pages, callers, exported_at, page_size)
+    set_aside(polled.rows.dropna(subset="error"), output, "failed_accounts", polled.report["version"])
     updated = daily_update(spark, pages, output, rules, settings, source_commit)
     athletes = read_input(spark, pages, "workout_pages").select("athlete_id").distinct()
     report = _athlete_report(athletes, polled.rows, updated, Workspace(output))
@@ -103,7 +103,7 @@ def _athlete_report(athletes: DataFrame, polls: DataFrame, updated: JobResult, w
         "test_samples": F.count_if(is_complete() & ~trains),
     }
     forecasts = {"forecasts": F.count_if(is_ok()), "predicted_volume_kg": sum_kg("predicted_volume_kg")}
-    report = athletes.join(polls.select("athlete_id", "status", "exported_at"), "athlete_id", "left")
+    report = athletes.join(polls.select("athlete_id", "status", "exported_at"), "athlete_id", "full")
     for rows, measures in [
         (archived, {"log_exported_at": F.max("fetched_at")}),
         (feature_store(spark, workspace.features).read(run["snapshot"]), sizes),

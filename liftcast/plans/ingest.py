@@ -17,7 +17,7 @@ from liftcast.insights.exercises import TOP_EXERCISES
 from liftcast.operators.reports import small_table
 from liftcast.plans.outputs import JobResult, publish, published, reported, set_aside
 from liftcast.runtime import materialize, materialize_measuring
-from liftcast.schemas import SESSIONS, TEXT
+from liftcast.schemas import EXPORT_KEY, SESSIONS, TEXT
 from liftcast.sources.archive import RawArchive, read_document_arrays
 from liftcast.sources.service import WORKOUTS_PER_PAGE, WorkoutService, fetch_workouts, poll_accounts, poll_outcomes
 from liftcast.sources.session_csv import bad_records, good_records, parse_session_files, read_session_files, session_csv
@@ -36,18 +36,41 @@ def fetch_accounts(
     exported_at: datetime | None = None,
     page_size: int = WORKOUTS_PER_PAGE,
 ) -> JobResult:
-    """Poll the service for every account, add the answers to the page table, and tell how each export went.
+    """Poll the service for every account, archive the documents of complete polls, and tell how each poll went.
 
-    A poll that gets the same answers for the same time as the one before it adds nothing.
+    All answers go to the page table under ``output``. Failed and skipped accounts deliver no document, and are
+    set aside with the reason.
     """
+    polled = poll_into_pages(spark, accounts, service, output, callers, exported_at, page_size)
+    version, complete = polled.report["version"], polled.rows.where(F.col("status") == "complete")
+    set_aside(polled.rows.dropna(subset="error"), output, "failed_accounts", version)
+    if not polled.report["complete"]:
+        return polled
+    pages = AppendLog(spark, output, "workout_pages").added_by([version])
+    documents = exports.documents_of(pages, complete.select(*EXPORT_KEY, "expected_pages"), TEXT)
+    raw = RawArchive(spark, f"{output}/polled").add_listed(documents, version)
+    return reported(polled.rows, **polled.report, raw_snapshot=raw.name, workouts=raw.facts["rows"])
+
+
+def poll_into_pages(
+    spark: SparkSession,
+    accounts: str,
+    service: WorkoutService,
+    output: str,
+    callers: int | None,
+    exported_at: datetime | None,
+    page_size: int,
+) -> JobResult:
+    """Add the answers of a poll to the page table, unless the poll before it got the same for the same time."""
     exported_at = exported_at.replace(tzinfo=exported_at.tzinfo or UTC) if exported_at else datetime.now(UTC)
     callers = callers or spark.sparkContext.defaultParallelism
-    pages = poll_accounts(read_input(spark, accounts, "accounts"), service, exported_at, callers, page_size)
+    listed = read_input(spark, accounts, "accounts")
+    pages = poll_accounts(listed, service, exported_at, callers, page_size)
     page_table = AppendLog(spark, output, "workout_pages")
     version = page_table.append(pages, run_id=pages.agg(content_digest(pages.columns)).first()[0])
-    outcomes, counts = materialize_measuring(
-        poll_outcomes(page_table.added_by([version.name])), accounts=F.count("*"), failed=F.count("failed_page")
-    )
+    by_status = {name: F.count_if(F.col("status") == name) for name in ("complete", "empty", "failed", "skipped")}
+    outcomes = poll_outcomes(listed, page_table.added_by([version.name]))
+    outcomes, counts = materialize_measuring(outcomes, accounts=F.count("*"), **by_status)
     return reported(outcomes, version=version.name, **counts)
 
 

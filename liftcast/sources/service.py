@@ -15,15 +15,17 @@ from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from liftcast.functions.columns import or_blank, or_zero
 from liftcast.functions.text import with_json
-from liftcast.ingest.exports import HTTP_OK, announced_pages, audit_exports, summarise_pages
+from liftcast.ingest.documents import exercise_count
+from liftcast.ingest.exports import HTTP_OK, OUTLINE, announced_pages, audit_exports, parse_pages, summarise_pages
 from liftcast.operators.joins import lacking_keys, lookup
 from liftcast.runtime import materialize
-from liftcast.schemas import DOCUMENT, EXPORT_KEY, INT, LONG, PAGES, TEXT, WORKOUT_KEY, struct_of
+from liftcast.schemas import DOCUMENT, INT, LONG, PAGE_KEY, PAGES, TEXT, WORKOUT_KEY, struct_of
 
 WORKOUTS_PER_PAGE = 10
 # The pages of a large account are shared out between tasks in runs of this many.
@@ -80,7 +82,7 @@ def poll_accounts(
     callers: int,
     page_size: int = WORKOUTS_PER_PAGE,
 ) -> DataFrame:
-    """One export of every account, as rows of the page table, with at most ``callers`` calls at a time.
+    """One export of every account with a key, as rows of the page table, with at most ``callers`` calls at a time.
 
     Page 1 dates the export and tells how many pages there are, and the rest are asked for in ever wider waves. A
     failed call leaves the export incomplete and keeps the account out of later waves; others are not affected.
@@ -90,7 +92,7 @@ def poll_accounts(
         for run in (run for batch in batches for run in batch.to_pylist()):
             answered = []
             for page_no in range(run["first_page"], run["last_page"] + 1):
-                answer = service.page(run["api_key"], page_no, page_size) if run["api_key"] else Answer()
+                answer = service.page(run["api_key"], page_no, page_size)
                 answer = answer._replace(exported_at=run.get("exported_at") or answer.exported_at or exported_at)
                 answered.append(dict(answer._asdict(), athlete_id=run["athlete_id"], page_no=page_no))
                 if answer.http_status != HTTP_OK:
@@ -101,7 +103,7 @@ def poll_accounts(
         answered = runs.repartition(callers, "athlete_id", "first_page").mapInArrow(call, PAGES)
         return materialize(answered)
 
-    accounts = accounts.select("athlete_id", "api_key")
+    accounts = accounts.where(_has_key()).select("athlete_id", "api_key")
     waves = [fetch(accounts.withColumns({"first_page": F.lit(1), "last_page": F.lit(1)}))]
     pending = announced_pages(summarise_pages(waves[0]))
     asked = 1
@@ -112,23 +114,32 @@ def poll_accounts(
     return reduce(DataFrame.union, waves)
 
 
-def poll_outcomes(pages: DataFrame) -> DataFrame:
-    """Per polled account, whether its export is complete, and if not the first call at fault."""
-    summaries = materialize(summarise_pages(pages))
-    failures = summaries.where(F.isnotnull("fault")).groupBy(*EXPORT_KEY)
-    first_failure = failures.agg(F.min("page_no").alias("failed_page"), F.min_by("fault", "page_no").alias("fault"))
-    return (
-        audit_exports(summaries)
-        .join(first_failure, EXPORT_KEY, "left")
-        .select(
-            *EXPORT_KEY,
-            F.when(F.col("complete"), "complete").otherwise("failed").alias("status"),
-            "expected_pages",
-            (F.col("good_pages") + F.col("failed_pages")).alias("calls"),
-            F.when(F.col("complete"), F.col("documents")).alias("workouts"),
-            "failed_page",
-            "fault",
-        )
+def poll_outcomes(accounts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per account, whether its poll was ``skipped`` for lack of a key, ``failed``, or is ``empty`` or ``complete``.
+
+    The first two have an ``error``, and a failed one its lowest page at fault. Only a complete one counts documents.
+    """
+    parsed = materialize(parse_pages(pages, OUTLINE))
+    faults = parsed.dropna(subset="fault").join(pages.select(*PAGE_KEY, "http_status"), PAGE_KEY)
+    failures = faults.groupBy("athlete_id").agg(F.min(F.struct("page_no", "http_status", "fault")).alias("failure"))
+    sizes = parsed.select("athlete_id", F.explode("workouts").alias("workout")).groupBy("athlete_id").agg(
+        F.sum(exercise_count("workout.exercises")).alias("sessions"),
+        F.count_distinct("workout.id").alias("distinct_workouts"),
+    )
+    for facts in (audit_exports(parsed), failures, sizes):
+        accounts = accounts.join(facts, "athlete_id", "left")
+    status = F.when(~_has_key(), "skipped").when(F.col("usable"), "complete").when(F.col("complete"), "empty")
+    counts = ["documents", "sessions", "distinct_workouts"]
+    return accounts.select(
+        "athlete_id",
+        status.otherwise("failed").alias("status"),
+        "expected_pages",
+        F.col("failure.page_no").alias("failed_page"),
+        "failure.http_status",
+        F.when(_has_key(), F.col("failure.fault")).otherwise("no key").alias("error"),
+        *(or_zero(F.when(F.col("usable"), F.col(name))).alias(name) for name in counts),
+        "exported_at",
+        or_zero(F.col("good_pages") + F.col("failed_pages")).alias("calls"),
     )
 
 
@@ -146,6 +157,10 @@ def fetch_workouts(wanted: DataFrame, accounts: DataFrame, service: WorkoutServi
     return with_json(answered, "document", body, DOCUMENT).drop("body")
 
 
+def _has_key() -> Column:
+    return or_blank("api_key") != ""
+
+
 def _runs(accounts: DataFrame, first_page: int, last_page: int) -> DataFrame:
     """Each account's announced pages within a range, cut into runs."""
     end = F.least(F.col("expected_pages").cast("long"), F.lit(last_page))

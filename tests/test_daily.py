@@ -70,10 +70,10 @@ def test_a_poll_refreshes_the_logs_that_it_can_and_a_rerun_adds_nothing(spark, t
         (1, "complete", new, True, 8, 3, 3, 1, False),
         (2, "failed", old, False, 3, 1, 0, 1, False),
         (3, "not_listed", old, False, 1, 0, 0, 0, True),
-        (4, "failed", None, False, 0, 0, 0, 0, True),
+        (4, "skipped", None, False, 0, 0, 0, 0, True),
     ]
-    failed = tuples(set_aside_rows(spark, tmp_path, "failed_accounts"), "athlete_id", "fault")
-    assert failed == [(2, "refused with status 401"), (4, "no answer")]
+    failed = tuples(set_aside_rows(spark, tmp_path, "failed_accounts"), "athlete_id", "error")
+    assert failed == [(2, "refused with status 401"), (4, "no key")]
     published = finished(tmp_path)
     assert poll().count() == 4 and finished(tmp_path) == published
 

@@ -17,6 +17,7 @@ import pytest
 from liftcast.plans import ingest as jobs
 from liftcast.queries import ingest as queries
 from liftcast.sources import service
+from liftcast.sources.archive import RawArchive
 from liftcast.sources.service import Answer, HttpService
 from liftcast.sources.session_csv import FILE_COLUMNS
 from liftcast.sources.tables import read_input, read_table, table_path
@@ -142,14 +143,18 @@ def accounts(tmp_path):
 
 def test_a_refused_call_fails_only_its_own_account(spark, accounts, tmp_path):
     polled = jobs.fetch_accounts(spark, accounts, ScriptedService(), tmp_path / "pages", callers=3)
-    assert tuples(polled.rows, "athlete_id", "status", "calls", "workouts", "failed_page", "fault") == [
-        (1, "complete", 1, 10, None, None),
-        (2, "complete", 130, 1300, None, None),
-        (3, "failed", 3, None, 3, "refused with status 429"),
-        (4, "failed", 1, None, 1, "refused with status 429"),
-        (5, "failed", 1, None, 1, "no answer"),
-        (6, "failed", 100, None, 100, "refused with status 429"),
+    assert tuples(polled.rows, "athlete_id", "status", "calls", "documents", "failed_page", "http_status", "error") == [
+        (1, "complete", 1, 10, None, None, None),
+        (2, "complete", 130, 1300, None, None, None),
+        (3, "failed", 3, 0, 3, 429, "refused with status 429"),
+        (4, "failed", 1, 0, 1, 429, "refused with status 429"),
+        (5, "skipped", 0, 0, None, None, "no key"),
+        (6, "failed", 100, 0, 100, 429, "refused with status 429"),
     ]
+    delivered = RawArchive(spark, tmp_path / "pages" / "polled").read()
+    assert tuples(delivered.groupBy("athlete_id").count()) == [(1, 10), (2, 1300)]
+    undelivered = set_aside_rows(spark, tmp_path / "pages", "failed_accounts")
+    assert tuples(undelivered, "athlete_id") == [(3,), (4,), (5,), (6,)]
     assert jobs.ingest_exports(spark, tmp_path / "pages", tmp_path / "ingested").report["workouts"] == 1310
 
 
