@@ -3,28 +3,51 @@
 A record's *fingerprint* is a hash of the nested field paths that it has, such as ``messages[].role``. It selects
 one of the declared layouts, which says where the turns are. Fields that no layout reads do not count, so records
 may carry any metadata, and one table may mix all layouts.
+
+Typed records are read as they are: their paths follow from the schema, and no value is serialised. Only records
+that arrive as JSON text are parsed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from liftcast.functions.columns import as_column, computed_once, or_blank
+from liftcast.functions.columns import as_column, computed_once, or_blank, or_empty
 from liftcast.llm.execution import spare_name
 
+NO_RECORD, UNKNOWN_LAYOUT = "the record is null", "no layout has its fields"
+UNPARSED = "the JSON is malformed, or beyond the parser's 20 million characters per string or 128 MiB per record"
+
+_TURNS = "array<struct<role: string, text: string>>"
+
+
+@dataclass(frozen=True)
+class _Value:
+    """A record or a part of one, either typed or as a variant."""
 
-def _text_at(value: Column, path: str) -> Column:
-    """The text at a path. That of all elements is joined where the path goes through a list."""
-    head, is_list, rest = path.partition("[].")
-    if is_list:
-        return or_blank(F.array_join(F.transform(_elements_at(value, head), lambda item: _text_at(item, rest)), ""))
-    return or_blank(F.try_variant_get(value, f"$.{path}", "string"))
+    column: Column
+    is_typed: bool
 
+    def text(self, path: str) -> Column:
+        """The text at a path. That of all elements is joined where the path goes through a list."""
+        head, is_list, rest = path.partition("[].")
+        if is_list:
+            return F.array_join(self.each(head, lambda item: item.text(rest)), "")
+        return or_blank(self._at(path, "string").cast("string"))
 
-def _elements_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+    def each(self, path: str, read: Callable[["_Value"], Column]) -> Column:
+        """What ``read`` makes of each element of the list at a path."""
+        return or_empty(F.transform(self._at(path, "array<variant>"), lambda item: read(_Value(item, self.is_typed))))
+
+    def _at(self, path: str, kind: str) -> Column:
+        if self.is_typed:
+            return reduce(getitem, path.split("."), self.column)
+        return F.try_variant_get(self.column, f"$.{path}", kind)
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -38,8 +61,8 @@ class Single:
     role: str
     paths: tuple[str, ...]
 
-    def turns(self, record: Column) -> Column:
-        parts = F.array_remove(F.array(*(_text_at(record, path) for path in self.paths)), "")
+    def turns(self, record: _Value) -> Column:
+        parts = F.array_remove(F.array(*map(record.text, self.paths)), "")
         return F.array(_turn(F.lit(self.role), F.array_join(parts, "\n\n")))
 
 
@@ -55,13 +78,13 @@ class Message:
     def paths(self) -> tuple[str, ...]:
         return self.role, self.text
 
-    def turn(self, message: Column) -> Column:
-        role = given = _text_at(message, self.role)
+    def turn(self, message: _Value) -> Column:
+        role = given = message.text(self.role)
         for name, canonical in self.renamed.items():
             role = F.when(given == name, canonical).otherwise(role)
-        return _turn(role, _text_at(message, self.text))
+        return _turn(role, message.text(self.text))
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, record: _Value) -> Column:
         return F.array(self.turn(record))
 
 
@@ -78,8 +101,8 @@ class Listed:
     def paths(self) -> tuple[str, ...]:
         return f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"
 
-    def turns(self, record: Column) -> Column:
-        return F.transform(_elements_at(record, self.path), Message(self.role, self.text, self.renamed).turn)
+    def turns(self, record: _Value) -> Column:
+        return record.each(self.path, Message(self.role, self.text, self.renamed).turn)
 
 
 Layouts = Mapping[str, Sequence[Single | Message | Listed]]
@@ -94,38 +117,44 @@ _DIALOGUES: Layouts = {
     "instruction": [Single("user", ("instruction",)), Single("assistant", ("output",))],
     "instruction_input": [Single("user", ("instruction", "input")), Single("assistant", ("output",))],
 }
-LONE_TURN: Layouts = {"turn": [Message("role", "text")]}
+# Per role, the fields that may hold its turn on their own, as in logs with one record per turn.
+_LONE_FIELDS = {"system": ["system"], "user": ["prompt", "instruction"], "assistant": ["response", "output"]}
 LAYOUTS: Layouts = {
+    "turn": [Message("role", "text")],
+    **{f"lone_{name}": [Single(role, (name,))] for role, names in _LONE_FIELDS.items() for name in names},
     **_DIALOGUES,
     **{f"system_{name}": [Single("system", ("system",)), *parts] for name, parts in _DIALOGUES.items()},
 }
 
 
 def with_canonical_turns(records: DataFrame, record: Column | str = "record", layouts: Layouts = LAYOUTS) -> DataFrame:
-    """Read JSON records, and add or replace ``fingerprint``, ``layout`` and ``turns``, a list of role and text.
+    """Add or replace ``fingerprint``, ``layout``, ``turns``, a list of role and text, and ``problem``.
 
-    For typed columns, pass ``to_json(struct(...))``. A null at the top of a record is an absent field; deeper
-    down it is empty text. A record that is null, malformed or of no known layout stays, with null layout and
-    turns. Each row is converted on its own and whole, repeated or not.
+    ``record`` is a struct, such as ``struct("*")``, or JSON text. A null at the top of a record is an absent field;
+    deeper down it is empty. A record that is null, cannot be parsed or has no known layout stays, with null layout
+    and turns, and ``problem`` says which it is. Each row is converted on its own and whole, repeated or not.
     """
     paths = {name: sorted({path for part in parts for path in part.paths}) for name, parts in layouts.items()}
     if len(set(map(tuple, paths.values()))) < len(paths):
         raise ValueError("Layouts must differ in the fields that they read")
-    known = sorted(set().union(*paths.values()))
-    depth = max(path.count(".") + path.count("[]") for path in known)
-
-    parsed = spare_name()
-    records = records.withColumn(parsed, computed_once(F.try_parse_json(as_column(record))))
-    fields = F.filter(_fields(F.col(parsed)), lambda entry: ~F.is_variant_null(entry["value"]))
-    present = F.flatten(F.transform(fields, lambda entry: _leaf_paths(entry["value"], entry["key"], depth)))
-    records = records.withColumn("fingerprint", computed_once(_fingerprint(F.array_intersect(present, F.lit(known)))))
-
-    layout = turns = F.lit(None)
-    for name, parts in layouts.items():
+    given, parsed, known = spare_name(), spare_name(), set().union(*paths.values())
+    records = records.withColumn(given, as_column(record))
+    if isinstance(schema := records.schema[given].dataType, StructType):
+        known &= set(_schema_paths(schema))
+        value, present = _Value(F.col(given), is_typed=True), _typed_paths(F.col(given), known)
+    else:
+        records = records.withColumn(parsed, computed_once(F.try_parse_json(given)))
+        value, present = _Value(F.col(parsed), is_typed=False), _json_paths(F.col(parsed), known)
+    records = records.withColumn("fingerprint", computed_once(_fingerprint(present)))
+
+    layout, turns = F.lit(None).cast("string"), F.lit(None).cast(_TURNS)
+    for name in (name for name in layouts if known.issuperset(paths[name])):
         matches = F.col("fingerprint") == _fingerprint(F.lit(paths[name]))
         layout = F.when(matches, name).otherwise(layout)
-        turns = F.when(matches, F.concat(*(part.turns(F.col(parsed)) for part in parts))).otherwise(turns)
-    return records.withColumns({"layout": layout, "turns": turns}).drop(parsed)
+        turns = F.when(matches, F.concat(*(part.turns(value) for part in layouts[name]))).otherwise(turns)
+    problem = F.when(F.isnull(given), NO_RECORD).when(value.column.isNull(), UNPARSED)
+    results = {"layout": layout, "turns": turns, "problem": problem.when(layout.isNull(), UNKNOWN_LAYOUT)}
+    return records.withColumns(results).drop(given, parsed)
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:
@@ -142,6 +171,30 @@ def _fingerprint(paths: Column) -> Column:
     return F.xxhash64(F.sort_array(paths))
 
 
+def _schema_paths(kind: DataType, path: str = "") -> Iterator[str]:
+    if isinstance(kind, StructType):
+        for member in kind:
+            if "." not in member.name:
+                yield from _schema_paths(member.dataType, f"{path}.{member.name}" if path else member.name)
+    elif isinstance(kind, ArrayType):
+        yield from _schema_paths(kind.elementType, f"{path}[]")
+    else:
+        yield path
+
+
+def _typed_paths(record: Column, known: set[str]) -> Column:
+    """The ``known`` paths, all of which the schema has, that lie under a field which is set in this row."""
+    tops = {path: path.split(".")[0].removesuffix("[]") for path in sorted(known)}
+    return F.array_compact(F.array(*(F.when(record[top].isNotNull(), path) for path, top in tops.items())))
+
+
+def _json_paths(record: Column, known: set[str]) -> Column:
+    depth = max(path.count(".") + path.count("[]") for path in known)
+    fields = F.filter(_fields(record), lambda entry: ~F.is_variant_null(entry["value"]))
+    present = F.flatten(F.transform(fields, lambda entry: _leaf_paths(entry["value"], entry["key"], depth)))
+    return F.array_intersect(present, F.lit(sorted(known)))
+
+
 def _fields(value: Column) -> Column:
     return F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftcast.functions.columns import as_column, computed_once, or_blank
-from liftcast.llm.chat_layouts import LAYOUTS, LONE_TURN, Layouts, with_canonical_turns
+from liftcast.llm.chat_layouts import LAYOUTS, Layouts, with_canonical_turns
+from liftcast.llm.execution import spare_name
 
 _ESCAPE = "\\"
 
@@ -73,22 +74,29 @@ def format_chats(
 ) -> DataFrame:
     """To the columns of ``with_canonical_turns``, add or replace ``segments`` and their joined text, ``formatted``.
 
-    Both are null for a record of no known layout. Empty and very long turns are rendered like any other, repeated
-    records each give their own row, and an empty table stays empty.
+    Both are null for a record with a ``problem``. Empty turns are rendered like any other, and so are typed ones of
+    any length. Repeated records each give their own row, and an empty table stays empty.
     """
-    canonical = with_canonical_turns(records, record, layouts)
-    rendered = canonical.withColumn("segments", computed_once(template.segments("turns")))
-    return rendered.withColumn("formatted", F.array_join("segments.text", ""))
+    return _rendered(with_canonical_turns(records, record, layouts), template)
 
 
-def format_turns(rows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format a table with one ``role`` and ``text`` per row, giving each row the columns of ``format_chats``.
+def format_turns(
+    records: DataFrame,
+    record: Column | str | None = None,
+    template: ChatTemplate = ChatTemplate(),
+    layouts: Layouts = LAYOUTS,
+) -> DataFrame:
+    """Like ``format_chats``, with a row for each turn and its ``position`` in the record, and one if there is none.
 
-    A conversation is its rows' results in the order of their turns. Nothing is shuffled or gathered, so one
-    conversation may hold any part of the table. Null roles and texts are empty, and repeated rows all stay.
+    By default, a row's record is its own ``role`` and ``text``, with null as empty. A conversation is the results of
+    its turns in order. Nothing is shuffled or gathered, so one conversation may hold any part of the table.
     """
-    record = F.to_json(F.struct(or_blank("role").alias("role"), or_blank("text").alias("text")))
-    return format_chats(rows, record, template, LONE_TURN)
+    if record is None:
+        record = F.struct(or_blank("role").alias("role"), or_blank("text").alias("text"))
+    canonical, position, turn = with_canonical_turns(records, record, layouts), spare_name(), spare_name()
+    single = canonical.select("*", F.posexplode_outer("turns").alias(position, turn))
+    single = single.withColumns({"position": F.col(position), "turns": F.when(F.isnotnull(turn), F.array(turn))})
+    return _rendered(single.drop(position, turn), template)
 
 
 def text_under_loss(segments: Column | str) -> Column:
@@ -96,5 +104,10 @@ def text_under_loss(segments: Column | str) -> Column:
     return _unescaped(F.array_join(F.filter(as_column(segments), lambda segment: segment["loss"])["text"], ""))
 
 
+def _rendered(canonical: DataFrame, template: ChatTemplate) -> DataFrame:
+    rendered = canonical.withColumn("segments", computed_once(template.segments("turns")))
+    return rendered.withColumn("formatted", F.array_join("segments.text", ""))
+
+
 def _unescaped(text: Column) -> Column:
     return F.regexp_replace(text, f"(?s){re.escape(_ESCAPE)}(.)", "$1")

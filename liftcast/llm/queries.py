@@ -1,12 +1,12 @@
 """Each corpus operator on a whole table, with its results reduced to counts and digests that are easy to audit."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftcast.functions.columns import computed_once
+from liftcast.functions.columns import computed_once, or_zero
 from liftcast.llm import embedding_dedup, quality_rules, simhash
 from liftcast.llm.byte_bpe import ByteBpe
-from liftcast.llm.chat_template import ChatTemplate, format_chats, text_under_loss
+from liftcast.llm.chat_template import ChatTemplate, format_turns, text_under_loss
 from liftcast.llm.digests import listed_sha256
 from liftcast.llm.execution import text_bytes
 from liftcast.llm.language_id import LanguageModel
@@ -24,6 +24,8 @@ from liftcast.operators.joins import lookup
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+# Spark hashes only single values, and a row holds less than 2 GiB.
+MAX_DIGESTED_BYTES = 2**30
 _FOLDS = 5
 
 
@@ -67,18 +69,47 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format the JSON ``record`` of each ``conv_id``, and digest the turns and the loss text read back from that."""
-    read_back = F.struct(template.parse("formatted").alias("turns"), text_under_loss("segments").alias("loss"))
-    lines = F.transform("back.turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return format_chats(records, template=template).withColumn("back", computed_once(read_back)).select(
+def chat_digests(
+    records: DataFrame, template: ChatTemplate = ChatTemplate(), max_bytes: int = MAX_DIGESTED_BYTES
+) -> DataFrame:
+    """Per ``conv_id``, digests of the turns and of the loss text that are read back from its formatted records.
+
+    Each turn is formatted and read back where it lies. Order is by the ``turn`` of its ``record``, nulls last, then
+    by position, role and text. A record that gives no turn for a ``problem`` has that reported. Formatting has no
+    limit, but a conversation of more than ``max_bytes`` cannot be digested, and is an error.
+    """
+    back = F.struct(F.get(template.parse("formatted"), 0).alias("turn"), text_under_loss("segments").alias("loss"))
+    role, text = F.col("back.turn.role"), F.col("back.turn.text")
+    # The text under the mask travels only where it is not the turn's own.
+    said = F.struct(F.isnull("turn"), "turn", "position", role, text, F.nullif(F.col("back.loss"), text).alias("loss"))
+    turns = format_turns(records, "record", template).withColumn("back", computed_once(back)).select(
         "conv_id",
-        _count("back.turns").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("back.loss").cast("bigint").alias("loss_chars"),
-        F.sha2("back.loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
         "layout",
+        "problem",
+        F.when(text.isNotNull(), said).alias("said"),
+        F.length("formatted").alias("chars"),
+        F.octet_length("formatted").alias("bytes"),
+    )
+    size = or_zero(F.sum("bytes").over(Window.partitionBy("conv_id")))
+    too_large = F.format_string(f"Conversation %s has more than {max_bytes} bytes to digest", "conv_id")
+    checked = turns.withColumn("size", size).where(F.assert_true(F.col("size") <= max_bytes, too_large).isNull())
+    conversations = checked.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list("said")).alias("turns"),
+        or_zero(F.sum("chars")).alias("formatted_chars"),
+        F.array_join(F.sort_array(F.collect_set("layout")), ",").alias("layouts"),
+        F.min("problem").alias("problem"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    loss = F.array_join(F.transform("turns", lambda turn: F.coalesce(turn["loss"], turn["text"])), "")
+    return conversations.select(
+        "conv_id",
+        _count("turns").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("bigint").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "layouts",
+        "problem",
     )
 
 

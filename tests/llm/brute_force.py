@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
@@ -12,6 +13,8 @@ import tiktoken
 import xxhash
 
 from liftcast.llm.byte_bpe import SPLIT_PATTERN
+from liftcast.llm.pii import Bootstrap
+from liftcast.llm.pii_patterns import FORMATS, mentions, plain
 from liftcast.llm.vocabularies import vocabulary_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -192,3 +195,42 @@ def trie_nodes(conversations: Mapping[int, list[tuple[str, str]]]) -> list[tuple
         )
         for prefix, ids in members.items()
     )
+
+
+def chat_digest(turns: list[tuple[str, str]]) -> tuple[int, str, int, str]:
+    """The number and digest of the turns, and the length and digest of what the assistant says."""
+    loss = "".join(text for role, text in turns if role == "assistant")
+    return len(turns), sha256(*(f"{role}\n{text}\n" for role, text in turns)), len(loss), sha256(loss)
+
+
+def pattern_confidences(texts: list[str], bootstrap: Bootstrap) -> dict[tuple[bool, str], float]:
+    """The trusted patterns, by weighing each use of their words in turn."""
+    found, uses, beside = [mention for text in texts for mention in mentions(text.encode())], Counter(), {}
+    for words in (plain(text.encode()).decode().split() for text in texts):
+        uses.update([*words, *map(" ".join, zip(words, words[1:]))])
+    for kind, _, _, instance, patterns in found:
+        for leads, words in patterns:
+            beside.setdefault((leads, words.decode()), []).append((kind, instance))
+    scores = seeds = {instance: 1.0 for kind, _, _, instance, _ in found if kind in FORMATS}
+    trusted = {}
+    for _ in range(bootstrap.iterations):
+        before = len(trusted)
+        for (leads, words), neighbours in beside.items():
+            is_cue = leads and words in bootstrap.cues
+            unknown = (bootstrap.cue_prior, 1) if is_cue else (0, bootstrap.unknown_weight)
+            weighed = [(unknown[0], 1)] + [(0, 1)] * (uses[words] - len(neighbours))
+            for kind, instance in neighbours:
+                is_doubtful = instance not in scores and not (is_cue and kind == "number")
+                weighed.append(unknown if is_doubtful else (scores.get(instance, 0), 1))
+            confidence = sum(worth * weight for worth, weight in weighed) / sum(weight for _, weight in weighed)
+            is_attested = is_cue or len({one for _, one in neighbours} & set(scores)) >= bootstrap.min_instances
+            if is_attested and confidence >= trusted.get((leads, words), bootstrap.min_confidence):
+                trusted[leads, words] = confidence
+        misses = defaultdict(dict)
+        for pattern, confidence in trusted.items():
+            for _, instance in beside[pattern]:
+                misses[instance][pattern] = 1 - confidence
+        scores = {instance: 1 - math.prod(chances.values()) for instance, chances in misses.items()} | seeds
+        if len(trusted) == before:
+            break
+    return trusted

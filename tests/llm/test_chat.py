@@ -1,16 +1,18 @@
 """Layouts, escaping and the loss mask. All turns here are made up for the tests."""
 
-import hashlib
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from liftcast.llm import chat_layouts
 from liftcast.llm.chat_layouts import Listed, Message, Single, gather_turns, with_canonical_turns
 from liftcast.llm.chat_template import ChatTemplate, format_chats, format_turns, text_under_loss
 from liftcast.llm.queries import chat_digests
 from tests.compare import plan_of, records, tuples
+from tests.llm.brute_force import chat_digest
 from tests.llm.corpora import ODD_TEXTS, corpus_table, with_clashes
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Yo")]
@@ -43,6 +45,10 @@ def as_records(rows):
     return gather_turns(rows).select("conv_id", F.to_json(F.struct("turns")).alias("record"))
 
 
+def as_lone_turns(rows):
+    return rows.fillna("", ["role", "text"]).withColumn("record", F.struct("role", "text"))
+
+
 def test_the_fields_of_a_record_select_its_layout(spark):
     texts = [*(json.dumps(record) for record, _, _ in CASES), None, "", '{"prompt": "cut']
     found = records(format_chats(with_clashes(json_records(spark, texts))).orderBy("conv_id"))
@@ -50,6 +56,46 @@ def test_the_fields_of_a_record_select_its_layout(spark):
     assert [(row["layout"], pairs(row["turns"])) for row in found] == expected
     assert found[0]["fingerprint"] == found[1]["fingerprint"] != found[2]["fingerprint"]
     assert [found[0]["formatted"], found[-1]["formatted"]] == ["<s>user<|sep|>Hi</s><s>assistant<|sep|>Yo</s>", None]
+    problems = [None, *[chat_layouts.UNKNOWN_LAYOUT] * 3, chat_layouts.NO_RECORD, *[chat_layouts.UNPARSED] * 2]
+    assert [row["problem"] for row in found[-7:]] == problems
+
+
+def test_typed_records_get_the_fingerprints_and_turns_of_their_json_without_becoming_any(spark, tmp_path):
+    schema = """prompt string, response string, completion string, system string, instruction string, input string,
+        output string, meta struct<prompt: array<int>>, conversations array<struct<from: string, value: string>>,
+        messages array<struct<role: string, content: array<struct<type: string, text: string>>>>"""
+    texts = json_records(spark, [*(json.dumps(record) for record, _, _ in CASES[:6] + CASES[7:10]), None])
+    texts.withColumn("record", F.from_json("record", schema)).write.parquet(str(tmp_path / "typed"))
+    typed = format_chats(spark.read.parquet(str(tmp_path / "typed")))
+    assert tuples(typed.drop("record")) == tuples(format_chats(texts).drop("record"))
+    assert not re.search("[Jj]son|[Vv]ariant", plan_of(typed))
+    unrelated = format_chats(with_clashes(spark.range(1)), F.struct("*"))
+    assert tuples(unrelated, "problem") == [(chat_layouts.UNKNOWN_LAYOUT,)]
+
+
+def test_records_of_several_turns_are_formatted_turn_by_turn(spark):
+    rows = json_records(spark, [json.dumps(CASES[2][0]), "{"])
+    turns = ["<s>system<|sep|>Be</s>", "<s>user<|sep|>Hi</s>", "<s>assistant<|sep|>Yo</s>"]
+    assert tuples(format_turns(rows, "record"), "position", "formatted") == [*enumerate(turns), (None, None)]
+    whole, broken = tuples(chat_digests(rows.withColumn("turn", F.lit(0))))
+    assert whole[1:5] == chat_digest(CASES[2][2]) and broken[1:] == (*chat_digest([]), 0, "", chat_layouts.UNPARSED)
+
+
+@pytest.mark.parametrize(("turns", "repeats"), [(2, 2_100_000), (14_000, 1000)])
+def test_conversations_beyond_any_json_limit_equal_plain_python(spark, turns, repeats):
+    role, text = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant"), F.repeat(F.lit("long é</s>"), repeats)
+    rows = spark.range(turns).select(F.lit(1), "id", role, F.concat(F.col("id").cast("string"), text))
+    (found,) = tuples(chat_digests(as_lone_turns(rows.toDF("conv_id", "turn", "role", "text"))))
+    said = [(["user", "assistant"][turn % 2], str(turn) + "long é</s>" * repeats) for turn in range(turns)]
+    assert found[1:5] == chat_digest(said)
+
+
+def test_the_remaining_limits_are_reported_and_never_silent(spark):
+    huge = spark.range(1).select(F.to_json(F.struct(F.repeat(F.lit("a"), F.col("id") + 21_000_000).alias("prompt"))))
+    assert tuples(format_chats(huge.toDF("record")), "problem") == [(chat_layouts.UNPARSED,)]
+    rows = as_lone_turns(corpus_table(spark, "conversations", [(7, turn, "user", "a" * 40) for turn in range(2)]))
+    with pytest.raises(Exception, match="Conversation 7 has more than 100 bytes"):
+        chat_digests(rows, max_bytes=100).collect()
 
 
 def test_layouts_can_be_declared_but_must_differ(spark):
@@ -106,9 +152,9 @@ def test_odd_rows_become_ordered_turns_without_python(spark):
     turns += [("", "tie"), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "no turn")]
     rows = [(None, None, "user", "no turn"), (None, 99, "user", "b"), (None, 99, None, "tie")]
     rows += [(None, 99, "user", "a")] * 2 + [(None, turn, "assistant", text) for turn, text in ODD_TEXTS.items()]
-    digests = chat_digests(as_records(with_clashes(corpus_table(spark, "conversations", rows))))
-    lines, loss = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(filter(None, ODD_TEXTS.values()))
-    hashes = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss)]
-    assert [row[:5] for row in tuples(digests)] == [(None, len(turns), hashes[0], len(loss), hashes[1])]
+    table = corpus_table(spark, "conversations", rows)
+    digests = chat_digests(with_clashes(as_lone_turns(table)))
+    assert [row[:5] for row in tuples(digests)] == [(None, *chat_digest(turns))]
+    assert pairs(records(gather_turns(with_clashes(table)))[0]["turns"]) == turns
     assert "Python" not in plan_of(digests)
-    assert chat_digests(as_records(corpus_table(spark, "conversations", []))).isEmpty()
+    assert chat_digests(as_lone_turns(corpus_table(spark, "conversations", []))).isEmpty()
