@@ -4,36 +4,43 @@ Matches of the formats are the seed instances. The words next to an instance for
 and instances make a bipartite graph over the whole corpus, which Spark scores in turns (Agichtein and Gravano,
 "Snowball", 2000). A pattern is trusted if, wherever its words occur, they stand next to known instances and hardly
 ever next to ordinary text. The other identifiers next to trusted patterns become known, and induce more patterns.
+
+Being known does not get a string masked. Each occurrence needs a trusted pattern of its own, unless the string has
+one in most of its uses and in most of its distinct contexts, so that copies of one sentence cannot outvote the rest.
+Plain numbers always need their own, and dates are ordinary text.
 """
 
-from collections import Counter
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftcast.functions.columns import or_empty, or_zero
-from liftcast.llm.execution import Batches, per_row, per_task, spare_name, stored, text_bytes
-from liftcast.llm.pii_patterns import CONTEXT_WORDS, FORMATS, IDENTIFIER, context_words, mentions
+from liftcast.llm.execution import per_row, spare_name, stored, text_bytes
+from liftcast.llm.phrase_counts import phrase_uses
+from liftcast.llm.pii_patterns import FORMATS, IDENTIFIER, NUMBER, mentions
 from liftcast.operators.joins import lookup
+from liftcast.runtime import materialize_measuring
 
 KINDS = [*FORMATS, IDENTIFIER]
 
+_PATTERN = ["leads", "words"]
 _PATTERNS = "array<struct<leads: boolean, words: binary>>"
 _MENTIONS = f"array<struct<kind: string, start: int, end: int, instance: string, patterns: {_PATTERNS}>>"
-_MAX_SHIPPED_PHRASES = 200_000
+_SPAN = ["row", "kind", "start", "end"]
 
 
 @dataclass(frozen=True)
 class Bootstrap:
     """A pattern is trusted from ``min_instances`` distinct known instances and a confidence of ``min_confidence``.
 
-    Its confidence is the scores of the known instances next to it, as a share of all uses of its words plus one.
-    A use next to an unknown identifier counts only ``unknown_weight``. ``cues`` are lower-case phrases of one or
-    two words that are trusted from the start, for secrets that have no fixed format.
+    Its confidence is the mean worth of all uses of its words, and of one imaginary use next to an unknown
+    identifier. A use next to a known instance is worth that instance's score, and any other nothing; those next
+    to an unknown identifier weigh only ``unknown_weight``. A pattern keeps the best confidence that it has had.
+
+    ``cues`` are lower-case phrases of one or two words that tend to announce a secret. They need no known instance:
+    after them, an unknown identifier other than a plain number is worth ``cue_prior`` at full weight. That is only
+    a prior. Where a corpus uses a cue as an ordinary word, those uses overrule it.
     """
 
     iterations: int = 3
@@ -41,6 +48,11 @@ class Bootstrap:
     min_confidence: float = 0.7
     unknown_weight: float = 0.1
     cues: tuple[str, ...] = ("token", "password", "secret", "api key", "access key")
+    cue_prior: float = 0.9
+
+    def __post_init__(self) -> None:
+        if self.iterations < 1:
+            raise ValueError("The graph must be scored at least once")
 
 
 def with_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), column: str = "pii") -> DataFrame:
@@ -50,16 +62,15 @@ def with_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), colu
     ``identifier`` and overlap no others. Texts of any length are searched whole; null and empty ones have no
     spans. Rows with repeated or null ids each get the spans of their own text, and an empty table stays empty.
     """
-    texts = docs.select(_row_key().alias("row"), text_bytes().alias("text"))
-    found = texts.select("row", F.inline(per_row(lambda: mentions, _MENTIONS, "text")))
-    found = stored(found.withColumn("instance", F.unhex(F.md5("instance"))))
-    known = _known_instances(found, texts, bootstrap)
+    found = _mentions(docs)
+    discovered = _accepted(found, *_scores(found, docs, bootstrap)).withColumn("kind", F.lit(IDENTIFIER))
+    accepted = found.where(_is_seed()).select(*_SPAN).union(discovered)
 
     order = F.array_position(F.lit(KINDS), F.col("kind")).alias("order")
     ordered = F.sort_array(F.collect_set(F.struct("start", order, "end", "kind")))
     spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     key, listed = spare_name(), spare_name()
-    by_row = lookup(found, known, ["instance"], "left_semi").groupBy(F.col("row").alias(key)).agg(spans.alias(listed))
+    by_row = accepted.groupBy(F.col("row").alias(key)).agg(spans.alias(listed))
     joined = lookup(docs.withColumn(key, _row_key()), by_row, [key])
     return joined.withColumn(column, or_empty(listed)).drop(key, listed)
 
@@ -67,75 +78,87 @@ def with_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), colu
 def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Replace each span in ``text`` by a mark such as ``[EMAIL]``, and overlapping ones by one. Null stays null."""
     spans = spare_name()
-    masked = per_row(lambda: _masked, "string", F.col("text").cast("binary"), spans)
+    only_if_affected = F.when(F.size(spans) > 0, F.col("text").cast("binary"))
+    masked = F.coalesce(per_row(lambda: _masked, "string", only_if_affected, spans), "text")
     return with_personal_data(docs, bootstrap, spans).withColumn("text", masked).drop(spans)
 
 
+def trusted_patterns(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """What a corpus teaches, for review: each pattern's ``words``, whether it ``leads``, and its ``confidence``."""
+    patterns, _ = _scores(_mentions(docs), docs, bootstrap)
+    return patterns.withColumn("words", F.col("words").cast("string"))
+
+
 def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("content"))
 
 
-def _known_instances(found: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Each ``instance`` that counts as personal data, with a ``score`` that is 1 for seeds."""
-    graph = _graph(found, texts, bootstrap)
-    seeds = found.where(F.col("kind") != IDENTIFIER).select("instance", F.lit(1.0).alias("score"))
-    known = seeds = stored(seeds.distinct())
+def _is_seed() -> Column:
+    return F.col("kind").isin(*FORMATS)
+
+
+def _mentions(docs: DataFrame) -> DataFrame:
+    found = docs.select(_row_key().alias("row"), F.inline(per_row(lambda: mentions, _MENTIONS, text_bytes())))
+    return stored(found.withColumn("instance", F.unhex(F.md5("instance"))))
+
+
+def _scores(found: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, DataFrame]:
+    """The trusted patterns with their ``confidence``, and each known ``instance`` with a ``score``, 1 for seeds."""
+    graph = _graph(found, docs, bootstrap)
+    known = seeds = found.where(_is_seed()).select("instance", F.lit(1.0).alias("score")).distinct()
+    trusted, before = graph.select(*_PATTERN, F.lit(0.0).alias("confidence")).limit(0), 0
     for _ in range(bootstrap.iterations):
-        trusted = _trusted_patterns(lookup(graph, known, ["instance"]), bootstrap)
-        extracted = lookup(graph, trusted, ["leads", "words"], "inner").select("instance", "confidence")
+        scored = trusted.union(_confident_patterns(lookup(graph, known, ["instance"]), bootstrap))
+        best = scored.groupBy(*_PATTERN).agg(F.max("confidence").alias("confidence"))
+        trusted, measured = materialize_measuring(best, count=F.count("*"))
+        extracted = lookup(graph, trusted, _PATTERN, "inner").select("instance", "confidence")
         any_is_right = 1 - F.product(1 - F.col("score"))
-        before, known = known, stored(seeds.union(extracted).groupBy("instance").agg(any_is_right.alias("score")))
-        if known.count() == before.count():
+        known = seeds.union(extracted).groupBy("instance").agg(any_is_right.alias("score"))
+        if measured["count"] == before:
             break
-    return known
+        before = measured["count"]
+    return trusted, known
 
 
-def _graph(found: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _graph(found: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The edges of the patterns that have enough instances to be trusted, with the ``uses`` of their words."""
-    edges = stored(found.select("instance", F.inline("patterns")).groupBy("leads", "words", "instance").count())
-    patterns = edges.groupBy("leads", "words").count()
-    phrases = patterns.where((F.col("count") >= bootstrap.min_instances) | _is_cue(bootstrap)).select("words")
-    return stored(lookup(edges, _uses(stored(phrases.distinct()), texts), ["words"], "inner"))
+    edges = found.select("instance", "kind", F.inline("patterns")).groupBy(*_PATTERN, "instance")
+    edges = stored(edges.agg(F.count("*").alias("count"), F.bool_and(F.col("kind") == NUMBER).alias("is_number")))
+    patterns = edges.groupBy(*_PATTERN).count().where((F.col("count") >= bootstrap.min_instances) | _is_cue(bootstrap))
+    return stored(lookup(edges, phrase_uses(patterns, docs.select(text_bytes().alias("text"))), ["words"], "inner"))
 
 
-def _trusted_patterns(scored_edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    patterns = scored_edges.groupBy("leads", "words", "uses").agg(
+def _confident_patterns(scored_edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    is_cue = _is_cue(bootstrap)
+    is_unknown = F.col("score").isNull() & ~(is_cue & F.col("is_number"))
+    patterns = scored_edges.groupBy(*_PATTERN, "uses").agg(
         F.count("score").alias("instances"),
+        F.sum("count").alias("mentions"),
         or_zero(F.sum(F.col("count") * F.col("score"))).alias("support"),
-        or_zero(F.sum(F.when(F.col("score").isNull(), F.col("count")))).alias("unknown"),
-    )
-    evidence = F.greatest(F.col("uses") - (1 - bootstrap.unknown_weight) * F.col("unknown"), "support") + 1
-    confidence = F.when(_is_cue(bootstrap), 1.0).when(
-        F.col("instances") >= bootstrap.min_instances, F.col("support") / evidence
-    )
-    return patterns.select("leads", "words", confidence.alias("confidence")).where(
-        F.col("confidence") >= bootstrap.min_confidence
+        or_zero(F.sum(F.when(is_unknown, F.col("count")))).alias("unknown"),
     )
+    doubt = 1 + F.when(is_cue, 1).otherwise(bootstrap.unknown_weight) * F.col("unknown")
+    worth = F.col("support") + F.when(is_cue, bootstrap.cue_prior).otherwise(0) * doubt
+    confidence = worth / (F.greatest("uses", "mentions") - F.col("unknown") + doubt)
+    is_attested = is_cue | (F.col("instances") >= bootstrap.min_instances)
+    return patterns.where(is_attested & (confidence >= bootstrap.min_confidence)).select(*_PATTERN, confidence)
 
 
 def _is_cue(bootstrap: Bootstrap) -> Column:
     return F.col("leads") & F.col("words").cast("string").isin(list(bootstrap.cues))
 
 
-def _uses(phrases: DataFrame, texts: DataFrame) -> DataFrame:
-    """How often the ``words`` of each phrase occur in the corpus.
+def _accepted(found: DataFrame, trusted: DataFrame, known: DataFrame) -> DataFrame:
+    """The occurrences without a fixed format that are personal data."""
+    candidates = lookup(found.where(~_is_seed()), known, ["instance"], "left_semi")
+    sides = candidates.select(*_SPAN, "instance", F.xxhash64("patterns").alias("context"), F.inline_outer("patterns"))
+    uses = lookup(sides, trusted, _PATTERN).groupBy(*_SPAN, "instance", "context")
+    uses = stored(uses.agg(F.when(F.count("confidence") > 0, 1).otherwise(-1).alias("vote")))
 
-    If the phrases are few enough to send to every task, tasks count only those; otherwise they count all.
-    """
-    listed = phrases.take(_MAX_SHIPPED_PHRASES + 1)
-    wanted = frozenset(bytes(row.words) for row in listed) if len(listed) <= _MAX_SHIPPED_PHRASES else None
-    counts = per_task(texts.select("text"), partial(_count_phrases, wanted), "words binary, uses bigint")
-    return counts.groupBy("words").agg(F.sum("uses").alias("uses")).join(phrases, "words", "left_semi")
-
-
-def _count_phrases(wanted: frozenset[bytes] | None, batches: Batches) -> Batches:
-    for batch in batches:
-        counts = Counter()
-        for words in map(context_words, batch["text"].to_pylist()):
-            shifted = [words[skip:] for skip in range(CONTEXT_WORDS)]
-            phrases = chain(words, *(map(b" ".join, zip(*shifted[:count])) for count in range(2, CONTEXT_WORDS + 1)))
-            counts.update(phrases if wanted is None else filter(wanted.__contains__, phrases))
-        yield pa.record_batch({"words": pa.array(counts, pa.binary()), "uses": pa.array(counts.values(), pa.int64())})
+    contexts = uses.where(F.col("kind") != NUMBER).groupBy("instance", "context", "vote").count()
+    majority = F.least(F.sum("vote"), F.sum(F.col("vote") * F.col("count"))).alias("majority")
+    judged = lookup(uses, contexts.groupBy("instance").agg(majority), ["instance"])
+    return judged.where(F.greatest("vote", "majority") > 0).select(*_SPAN)
 
 
 def _masked(data: bytes | None, spans: list[dict]) -> str | None:

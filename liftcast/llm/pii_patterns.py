@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import regex
 
-IDENTIFIER = "identifier"
+IDENTIFIER, NUMBER = "identifier", "number"
 CONTEXT_WORDS = 2
 
 _CONTEXT_CHARS = 80
@@ -44,6 +44,12 @@ _TOKEN = regex.compile(
     r"|[\p{L}0-9]++(?:(?:[._/@+-]|(?<=[0-9])\)?\x20(?=[0-9]))[\p{L}0-9]++)*+"
 )
 _TELLTALE = regex.compile(r"[0-9@]")
+# Dates with the year first or last, perhaps with the hour after them, and spans of years.
+_DATE = regex.compile(
+    r"(?:\d{4}([./-])\d\d?\1\d\d?|\d\d?([./-])\d\d?\2\d{2,4})(?:[T\x20]\d\d?)?|(?:19|20)\d\d[/-](?:19|20)?\d\d"
+)
+# Counts and amounts: up to eight digits with any fraction, or digits in groups of three.
+_PLAIN_NUMBER = regex.compile(r"\d{1,8}(?:\.\d+)?|\d{1,3}(?:[\x20.]\d{3})+")
 
 
 def format_spans(text: str) -> list[tuple[str, int, int]]:
@@ -56,14 +62,16 @@ def format_spans(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
-def context_words(text: bytes) -> list[bytes]:
-    return text.lower().translate(_PUNCTUATION_AS_SPACES).split()
+def plain(text: bytes) -> bytes:
+    """A text in lower case and with spaces for its punctuation."""
+    return text.lower().translate(_PUNCTUATION_AS_SPACES)
 
 
 def mentions(data: bytes) -> list[tuple]:
     """The matches of the formats, and outside those the tokens that could be identifiers: long, with a digit or @.
 
-    Each comes as kind, start, end, its lower-cased text and the patterns of its context.
+    Dates are left out, and plain numbers are a kind of their own. Each mention comes as kind, start, end, its
+    lower-cased text and the patterns of its context.
     """
     text = data.decode(errors="replace")
     if not _TELLTALE.search(text):
@@ -72,15 +80,18 @@ def mentions(data: bytes) -> list[tuple]:
     for _, start, end in spans:
         taken[start:end] = b"\1" * (end - start)
     tokens = (match for match in _TOKEN.finditer(text) if len(match[0]) >= _MIN_IDENTIFIER_CHARS)
-    places = (token.span() for token in tokens if _TELLTALE.search(token[0]))
-    spans += [(IDENTIFIER, start, end) for start, end in places if not any(taken[start:end])]
+    spans += [
+        (NUMBER if _PLAIN_NUMBER.fullmatch(token[0]) else IDENTIFIER, *token.span())
+        for token in tokens
+        if _TELLTALE.search(token[0]) and not any(taken[slice(*token.span())]) and not _DATE.fullmatch(token[0])
+    ]
     return [(kind, start, end, text[start:end].lower(), [*_patterns(text, start, end)]) for kind, start, end in spans]
 
 
 def _patterns(text: str, start: int, end: int) -> Iterator[tuple[bool, bytes]]:
     """The one and two words on either side of a span, each with whether they lead up to it."""
-    before = context_words(text[max(start - _CONTEXT_CHARS, 0) : start].encode())
-    after = context_words(text[end : end + _CONTEXT_CHARS].encode())
+    before = plain(text[max(start - _CONTEXT_CHARS, 0) : start].encode()).split()
+    after = plain(text[end : end + _CONTEXT_CHARS].encode()).split()
     for count in range(1, CONTEXT_WORDS + 1):
         if count <= len(before):
             yield True, b" ".join(before[-count:])

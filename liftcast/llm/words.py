@@ -1,7 +1,6 @@
 """The words of a whole batch of texts as integers, so that numpy can hash and compare runs of them."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +39,10 @@ class Words:
 
     def hashes(self, size: int) -> np.ndarray:
         """For each place, a hash of the ``size`` words from there on, which is the same in every batch."""
+        of_words = np.fromiter(map(xxh3_64_intdigest, self.vocabulary.to_numpy(False)), np.uint64)[self.ids]
         hashes = np.zeros(max(len(self.ids) - size + 1, 0), np.uint64)
         for step in range(size):
-            hashes ^= self._word_hashes[step : step + len(hashes)]
+            hashes ^= of_words[step : step + len(hashes)]
             hashes *= _MIXER
             hashes ^= hashes >> np.uint64(32)
         return hashes
@@ -53,7 +53,3 @@ class Words:
         words = self.vocabulary.take(self.ids[ranges(starts, sizes)])
         listed = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), words)
         return pc.binary_join(listed, pa.scalar(b" ", pa.large_binary())).cast(pa.binary())
-
-    @cached_property
-    def _word_hashes(self) -> np.ndarray:
-        return np.fromiter(map(xxh3_64_intdigest, self.vocabulary.to_numpy(False)), np.uint64)[self.ids]

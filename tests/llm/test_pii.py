@@ -5,12 +5,17 @@ Every address, number, name and secret here is made up for the tests.
 
 import hashlib
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from liftcast.llm import pii, queries
-from liftcast.llm.pii import Bootstrap, redact, with_personal_data
-from liftcast.llm.pii_patterns import FORMATS, format_spans, mentions
+from liftcast.llm import queries
+from liftcast.llm.bloom import BloomFilter
+from liftcast.llm.phrase_counts import passing_phrases, phrase_uses
+from liftcast.llm.pii import Bootstrap, redact, trusted_patterns, with_personal_data
+from liftcast.llm.pii_patterns import FORMATS, format_spans, mentions, plain
+from liftcast.llm.words import Words
 from tests.compare import records, tuples
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -27,9 +32,12 @@ CHAIN = [
 ]
 
 
+def in_prose(lines):
+    return [f"{prose(seed, 6)} {line} {prose(1000 + seed, 6)}" for seed, line in enumerate(lines)]
+
+
 def discovered(spark, bootstrap):
-    texts = [f"{prose(seed, 6)} {line} {prose(1000 + seed, 6)}" for seed, line in enumerate(CHAIN)]
-    rows = records(with_personal_data(documents(spark, enumerate(texts)), bootstrap))
+    rows = records(with_personal_data(documents(spark, enumerate(in_prose(CHAIN))), bootstrap))
     spans = [(row["text"], span) for row in rows for span in row["pii"]]
     return {text[span["start"] : span["end"]] for text, span in spans if span["kind"] == "identifier"}
 
@@ -53,9 +61,61 @@ def test_patterns_and_instances_reveal_each_other_but_common_words_reveal_nothin
     assert discovered(spark, Bootstrap()) == first | {"handle_977"}
 
 
-def test_too_many_phrases_to_ship_give_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(pii, "_MAX_SHIPPED_PHRASES", 0)
-    assert discovered(spark, Bootstrap(cues=())) == {f"handle_{number}77" for number in [*range(6), 9]}
+def test_the_query_finds_planted_identifiers_by_induced_patterns_alone(spark, tmp_path):
+    texts = in_prose(CHAIN[:-1])
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = tuples(queries.personal_data(spark, str(tmp_path)), "doc_id", "spans")
+    added = [(doc_id, span) for doc_id, spans in rows for span in spans.split(",") if span.startswith("identifier")]
+    found = {texts[doc_id][slice(*map(int, span.split(":")[1:]))] for doc_id, span in added}
+    assert found == {f"handle_{number}77" for number in [*range(6), 9]} and len(added) == 25
+
+
+def test_pattern_scores_equal_weighing_every_use(spark):
+    keys = [f"api key k3y-{number}00" for number in range(9)]
+    texts = in_prose([*CHAIN, *keys, "api key 123456", "token 4711-x9", *["a token gesture"] * 3])
+    trusted = tuples(trusted_patterns(documents(spark, enumerate(texts))))
+    found = {(leads, words): confidence for leads, words, confidence in trusted}
+    assert found == pytest.approx(brute_force.pattern_confidences(texts, Bootstrap()))
+    assert {words for _, words in found} == {"reach her", "signed as", "password", "api key", "key"}
+
+
+def test_a_string_is_masked_elsewhere_only_if_most_of_its_uses_are_in_trusted_contexts(spark):
+    lines = {
+        "a token 100000 was paid": "",
+        "The town has 100000 people.": "",
+        "COVID-19 is a disease.": "",
+        "The access key 2024-05-17 audit": "",
+        "It opened on 2024-05-17 10:30.": "",
+        "password hunter-2024 works": "hunter-2024",
+        "my password: hunter-2024": "hunter-2024",
+        "so I typed hunter-2024 again": "hunter-2024",
+        "write to 48151623 today": "48151623",
+        "or write to 48151623": "48151623",
+        "We sold 48151623 nails.": "",
+    }
+    planted = [*lines.items(), *[("The secret COVID-19 memo", "COVID-19")] * 20]
+    seeds = in_prose(f"write to user{number}@example.org" for number in range(9))
+    masked = tuples(redact(documents(spark, enumerate([*(line for line, _ in planted), *seeds]))), "doc_id", "text")
+    expected = [line.replace(secret, "[IDENTIFIER]") if secret else line for line, secret in planted]
+    assert [text for _, text in masked[: len(planted)]] == expected
+
+
+@pytest.mark.parametrize("phrases_per_scan", [10**6, 150])
+def test_phrases_are_counted_exactly_in_any_number_of_scans(spark, phrases_per_scan):
+    texts, uses = [prose(seed, seed).encode() for seed in range(60)], Counter()
+    for words in (plain(text).split() for text in texts):
+        uses.update([*words, *map(b" ".join, zip(words, words[1:]))])
+    wanted = sorted(uses)[::7]
+    phrases = spark.createDataFrame([(words,) for words in [*wanted, wanted[0], b"never said"]], "words binary")
+    counted = phrase_uses(phrases, spark.createDataFrame([(text,) for text in texts], "text binary"), phrases_per_scan)
+    assert tuples(counted) == [(words, uses[words]) for words in wanted]
+
+
+def test_hardly_any_unwanted_phrase_leaves_its_task(spark):
+    wanted = Words.of(pa.array([" ".join(f"w{number}" for number in range(50_000)).encode()])).hashes(2)
+    bloom = BloomFilter.of(spark.createDataFrame(pa.table({"hash": wanted.view("int64")})), len(wanted))
+    passing = passing_phrases(bloom, [pa.record_batch({"text": [prose(1, 50_000).encode()]})])
+    assert bloom.may_hold(wanted).all() and sum(map(len, passing)) < 100
 
 
 def test_the_sample_corpus_keeps_its_base_spans_and_gains_only_secrets(spark, data_dir, sample_texts):
