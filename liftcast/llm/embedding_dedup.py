@@ -1,18 +1,20 @@
-"""Near-duplicate vectors, by binary codes with an error bound (Gao and Long, "RaBitQ", 2024).
+"""Near-duplicate vectors, searched by their ``sign_codes`` and confirmed by exact cosines.
 
-A unit vector is rotated at random and stored as its signs, with the cosine between it and those signs as a
-correction factor. Dividing a query's product with the signs by that factor estimates their inner product without
-bias, and the factor also gives a confidence bound. Only pairs whose bound reaches the threshold are recomputed
-exactly, so no link lies below the threshold.
+Vectors are coded where they lie, and equal ones are reduced to one. The codes of a large label are filed in cells by
+random hyperplanes, in as many tables as it takes to keep the chance of a miss under the same bound at every size.
+Cells are cut into blocks, and a task searches a *tile* of two blocks. A large group of near copies has blocks of its
+own, which are compared with the rest of their cell but not with each other (``dense_balls``).
 
-Equal vectors are reduced to one. The others are filed in cells by random hyperplanes, in as many tables as it
-takes to keep the chance of missing a link under the same bound at every size. Cells are cut into blocks, and no
-task sees more than two blocks or emits more than one row per vector. A large group of near copies has blocks of
-its own, which are compared with the rest of their cell but not with each other (``dense_balls``).
+Tiles hold codes alone. A pair is *doubtful* if the bound on its estimate reaches the threshold, and a tile gives the
+vectors of such pairs, in *patches* that no doubtful pair leaves. Only those vectors are fetched, and only doubtful
+pairs are recomputed, so no link lies below the threshold. No step emits pairs: a tile gives at most a row per vector.
+Tiles are searched in waves, each of which frees its shuffle, so the disk in use does not grow with the tables.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,37 +25,22 @@ from liftcast.functions.columns import or_zero
 from liftcast.llm.arrays import joined_bytes
 from liftcast.llm.clusters import unite, with_component_ids
 from liftcast.llm.dense_balls import NO_BALL, DenseBalls, links_within_balls
-from liftcast.llm.execution import Batches, per_task, stored
-from liftcast.operators.joins import lookup
+from liftcast.llm.execution import Batches, per_task, stored, tabled
+from liftcast.llm.sign_codes import SignCoder, deviations, error_lengths, worst_estimates
+from liftcast.operators.joins import broadcast_if_small, lookup, narrowed_to
 from liftcast.runtime import shuffle_partitions
 
-_MAX_CELL_BITS = 40
-_QUERIES_AT_ONCE = 512
+_MAX_CELL_BITS = 30
+_QUERIES_AT_ONCE = 128
 _PAIRS_AT_ONCE = 1024
-_CELL = ["label", "dimension", "table", "cell"]
-
-
-@dataclass(frozen=True)
-class SignCodes:
-    """Unit vectors as the packed signs of their rotated components, and the correction factor of each."""
-
-    bits: np.ndarray
-    factors: np.ndarray
-
-    @classmethod
-    def of(cls, rotated: np.ndarray) -> "SignCodes":
-        return cls(np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1]))
-
-    def estimates(self, rotated_queries: np.ndarray) -> np.ndarray:
-        """Unbiased inner products, with a row per query and a column per code."""
-        signs = np.unpackbits(self.bits, axis=1).astype(np.float32) * 2 - 1
-        scales = (1 / (self.factors * math.sqrt(signs.shape[1]))).astype(np.float32)
-        return rotated_queries.astype(np.float32) @ (signs * scales[:, None]).T
-
-    def deviations(self, cosine: float) -> np.ndarray:
-        """The standard deviation of each code's estimate for a query whose true cosine is ``cosine``."""
-        lost = np.maximum(1 - self.factors**2, 0) * (1 - cosine**2)
-        return np.sqrt(lost / (8 * self.bits.shape[1] - 1)) / self.factors
+_PATCH_ROWS = 512
+_WAVE_CODES_PER_VECTOR = 3
+_MIN_WAVE_CODES = 250_000
+_GROUP = ["label", "dimension"]
+_CELL = [*_GROUP, "table", "cell"]
+_SIDES, _CODES = ["low", "high"], ["low_code", "high_code"]
+_TILE = [*_CELL, *_SIDES]
+_CONTENT = ["content_0", "content_1"]
 
 
 @dataclass(frozen=True)
@@ -62,19 +49,34 @@ class CosineSearch:
 
     A pair at the threshold shares no cell with probability ``miss_probability`` at most, and is recomputed unless
     its estimate falls ``confidence`` standard deviations short. Closer pairs are missed more rarely still.
+
+    With a ``miss_probability`` of 0 the search is exact. All codes of a label then meet, at a cost that grows with
+    the square of its size, and they are longer, so that a bound which always holds still rules most pairs out.
     """
 
     threshold: float = 0.93
     miss_probability: float = 1e-3
     confidence: float = 5.0
-    block_rows: int = 2048
+    block_rows: int = 8192
     seed: int = 42
+    _last_coders: list[SignCoder] = field(default_factory=list, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 <= self.miss_probability < 1):
+            raise ValueError("The threshold must be a positive cosine, and the probability of a miss below 1")
+
+    def coders(self, dimension: int) -> list[SignCoder]:
+        """The coders for the low and for the high block of a tile."""
+        if not self._last_coders or len(self._last_coders[0].rotation) != dimension:
+            bits = max(256, dimension) if self.miss_probability else max(512, 4 * dimension)
+            self._last_coders[:] = [SignCoder.of(dimension, -(-bits // 64) * 64, self.seed, side) for side in range(2)]
+        return list(self._last_coders)
 
-    def rotation(self, dimension: int) -> np.ndarray:
-        """A random isometry into the next multiple of 64 dimensions."""
-        gaussian = np.random.default_rng([self.seed, 0]).standard_normal((-(-dimension // 64) * 64, dimension))
-        basis, triangle = np.linalg.qr(gaussian)
-        return (basis * np.sign(np.diag(triangle))).T
+    def least_estimates(self, ones: np.ndarray, others: np.ndarray, dimension: int) -> np.ndarray:
+        """The estimate from which a pair is doubtful, given the lengths of its two errors."""
+        if not self.miss_probability:
+            return worst_estimates(self.threshold, ones, others)
+        return self.threshold - self.confidence * deviations(self.threshold, ones, others, dimension)
 
     def layout(self, vectors: int) -> tuple[int, int]:
         """The tables and hyperplanes per table that keep the bound on misses with the fewest comparisons."""
@@ -82,14 +84,15 @@ class CosineSearch:
         layouts = [(1, 0)] + [
             (math.ceil(math.log(self.miss_probability) / math.log1p(-(same_side**bits))), bits)
             for bits in range(1, _MAX_CELL_BITS + 1)
+            if self.miss_probability
         ]
         return min(layouts, key=lambda layout: layout[0] * max(vectors / 2 ** layout[1], self.block_rows))
 
     def cells(self, units: np.ndarray, vectors: int) -> np.ndarray:
         """The cell of each unit vector in each table of a group of ``vectors``."""
         tables, bits = self.layout(vectors)
-        normals = np.random.default_rng([self.seed, 1]).standard_normal((units.shape[1], tables * bits))
-        return (units @ normals > 0).reshape(len(units), tables, bits) @ (1 << np.arange(bits))
+        normals = np.random.default_rng([self.seed, 2]).standard_normal((units.shape[1], tables * bits))
+        return (units @ normals > 0).reshape(len(units), tables, bits) @ (1 << np.arange(bits, dtype=np.int32))
 
 
 def near_duplicates(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -99,17 +102,18 @@ def near_duplicates(embeddings: DataFrame, search: CosineSearch = CosineSearch()
     ``embedding`` is null, or if the embedding is empty, zero, or has a null or non-finite component. Repeated rows
     are one vector and give repeated results. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding")
-    rows = rows.withColumn("content", F.when(_is_usable(), F.unhex(F.md5(F.to_json(F.struct("label", "embedding"))))))
-    distinct = rows.dropna(subset="content").groupBy("content", "label", "embedding")
-    distinct = stored(distinct.agg(F.min("vec_id").alias("node"), F.count_distinct("vec_id").alias("copies")))
-
-    coded = _coded(distinct, search)
-    found = stored(_links(coded, search).unionByName(links_within_balls(coded)))
+    dimension = F.size("embedding").alias("dimension")
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding", dimension)
+    content = F.isnull("vec_id"), F.isnull("label"), *_GROUP, "embedding"
+    rows = rows.withColumns({name: F.xxhash64(F.lit(half), *content) for half, name in enumerate(_CONTENT)})
+    usable = rows.where(_is_usable())
+
+    coded = _coded(usable, search)
+    found = stored(_links(_suspects(coded, search), usable, search).unionByName(links_within_balls(coded)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = lookup(with_component_ids(distinct.select("content", "node", "copies"), found), degrees, ["node"])
+    nodes = lookup(with_component_ids(coded.select(*_CONTENT, "node", "copies"), found), degrees, ["node"])
     component_id = F.coalesce("component_id", "vec_id")
-    return lookup(rows.select("vec_id", "content"), nodes, ["content"]).select(
+    return lookup(rows.select("vec_id", *_CONTENT), nodes, _CONTENT).select(
         "vec_id",
         (or_zero("links") + or_zero(F.col("copies") - 1)).alias("n_links"),
         component_id.alias("component_id"),
@@ -123,12 +127,12 @@ def _is_usable() -> Column:
     return is_named & is_finite & F.exists("embedding", lambda value: value != 0)
 
 
-def _coded(distinct: DataFrame, search: CosineSearch) -> DataFrame:
-    """Store each vector with its ``code``, its ``factor``, its ``ball`` and its ``cells``, one per table."""
-    balls = DenseBalls.of(distinct, search.threshold, search.block_rows)
-    vectors = distinct.select("node", "copies", "embedding", "label", F.size("embedding").alias("dimension"))
-    sizes = vectors.groupBy("label", "dimension").agg(F.count("*").alias("vectors"))
-    vectors = lookup(vectors, sizes, ["label", "dimension"]).repartition("node")
+def _coded(usable: DataFrame, search: CosineSearch) -> DataFrame:
+    """Each distinct vector as its least id ``node``, its ``copies``, its two codes, its ``ball`` and its ``cells``."""
+    counts = F.min("vec_id").alias("node"), F.count_distinct("vec_id").alias("copies")
+    distinct = tabled(usable.groupBy(*_CONTENT, *_GROUP).agg(*counts), "vectors")
+    sizes = broadcast_if_small(distinct.groupBy(*_GROUP).agg(F.count("*").alias("vectors")))
+    balls = DenseBalls.of(usable.withColumnRenamed("vec_id", "node"), search.threshold, search.block_rows // 4)
 
     def encode(batches: Batches) -> Batches:
         for batch in batches:
@@ -136,36 +140,46 @@ def _coded(distinct: DataFrame, search: CosineSearch) -> DataFrame:
             for dimension, size in np.unique(shapes, axis=0).tolist():
                 part = batch.filter((shapes == (dimension, size)).all(axis=1))
                 units = _unit_vectors(part["embedding"])
-                codes = SignCodes.of(units @ search.rotation(dimension))
-                added = {
-                    "code": pa.array(map(bytes, codes.bits)),
-                    "factor": codes.factors,
+                codes = (pa.array(map(bytes, coder.encode(units))) for coder in search.coders(dimension))
+                yield pa.record_batch({
+                    **{name: part[name] for name in _CONTENT},
+                    **dict(zip(_CODES, codes)),
                     "ball": balls.numbers(part["label"].to_pylist(), units),
                     "cells": pa.array(list(search.cells(units, size))),
-                }
-                yield pa.record_batch([*part.columns, *added.values()], [*part.column_names, *added])
+                })
 
-    schema = f"{vectors.schema.toDDL()}, code binary, factor double, ball int, cells array<bigint>"
-    return stored(per_task(vectors, encode, schema))
+    schema = "content_0 bigint, content_1 bigint, low_code binary, high_code binary, ball int, cells array<int>"
+    codes = per_task(lookup(usable, sizes, _GROUP), encode, schema).dropDuplicates(_CONTENT)
+    return tabled(codes.join(distinct.hint("merge"), _CONTENT), "codes")
 
 
-def _links(coded: DataFrame, search: CosineSearch) -> DataFrame:
-    """Per tile of two blocks and ``node``: its ``links`` there, and the lowest ``other`` that those connect it to."""
-    filed = coded.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells")
+def _suspects(coded: DataFrame, search: CosineSearch) -> DataFrame:
+    """Per tile, the vectors that are in a doubtful pair there, each with its ``patch``."""
+    filed = coded.select("*", F.posexplode("cells").alias("table", "cell"))
+    blocks = broadcast_if_small(_blocks(filed, search.block_rows))
     partner = F.col("rank") + F.when(F.col("rank") >= F.col("first_block"), F.col("skipped")).otherwise(0)
+    earlier_cells = F.slice("cells", 1, F.col("table")).alias("earlier")
+    own_codes = [F.when(F.col("block") == F.col(side), F.col(code)).alias(code) for side, code in zip(_SIDES, _CODES)]
     tiled = (
-        lookup(filed, _blocks(filed, search.block_rows), [*_CELL, "ball"], "inner")
+        lookup(filed, blocks, [*_CELL, "ball"], "inner")
         .withColumn("block", F.col("first_block") + F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("block", partner), "high": F.greatest("block", partner)})
-        .drop("ball", "blocks", "first_block", "skipped", "partners", "rank")
-        .repartition(shuffle_partitions(coded.sparkSession), *_CELL, "low", "high")
+        .select(*_TILE, "block", *_CONTENT, "node", "copies", earlier_cells, *own_codes)
     )
+    vectors, codes = blocks.selectExpr("sum(count) FILTER (WHERE table = 0)", "sum(count * partners)").first()
+    waves = math.ceil(codes / max(_WAVE_CODES_PER_VECTOR * (vectors or 0), _MIN_WAVE_CODES)) if codes else 1
+    schema = f"{tiled.drop(*_CODES).schema.toDDL()}, patch bigint"
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen(search, tile)
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        return _search_tile(search, tile)
+    def searched(wave: int) -> DataFrame:
+        tiles = tiled.where(F.pmod(F.xxhash64(*_TILE), F.lit(waves)) == wave)
+        tiles = tiles.repartition(shuffle_partitions(coded.sparkSession), *_TILE)
+        return tabled(tiles.groupBy(*_TILE).applyInArrow(screen, schema), "suspects")
 
-    return tiled.groupBy(*_CELL, "low", "high").applyInArrow(search_tile, "node bigint, other bigint, links bigint")
+    return reduce(DataFrame.union, map(searched, range(waves)))
 
 
 def _blocks(filed: DataFrame, block_rows: int) -> DataFrame:
@@ -181,39 +195,71 @@ def _blocks(filed: DataFrame, block_rows: int) -> DataFrame:
         "skipped": skipped,
         "partners": F.when(F.sum("count").over(cell) > 1, F.sum(blocks).over(cell) - skipped),
     })
-    return parts.where(F.col("partners") > 0).drop("count")
-
-
-def _search_tile(search: CosineSearch, rows: pa.Table) -> pa.Table:
-    tile = rows.sort_by("node").combine_chunks().to_batches()[0]
-    place = tile.select(["dimension", "vectors", "table", "low", "high"])[:1].to_pylist()[0]
-    nodes, copies, blocks, factors = (tile[name].to_numpy() for name in ("node", "copies", "block", "factor"))
-    queries, targets = np.flatnonzero(blocks == place["low"]), np.flatnonzero(blocks == place["high"])
-    units, rotation = _unit_vectors(tile["embedding"]), search.rotation(place["dimension"])
-    codes = SignCodes(joined_bytes(tile["code"])[0].reshape(len(tile), -1)[targets], factors[targets])
-    least_estimates = search.threshold - search.confidence * codes.deviations(search.threshold) - 1e-5
-    earlier_cells = search.cells(units, place["vectors"])[:, : place["table"]]
-
-    roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        asking = queries[first : first + _QUERIES_AT_ONCE]
-        doubtful = codes.estimates(units[asking] @ rotation) >= least_estimates.astype(np.float32)
-        if place["low"] == place["high"]:
-            doubtful = np.triu(doubtful, first + 1)
-        by_query, by_target = doubtful.any(axis=1), doubtful.any(axis=0)
-        ones, others = asking[by_query], targets[by_target]
-        doubtful = doubtful[by_query][:, by_target]
-        # A pair counts only in the first table in which it shares a cell.
-        for cells in earlier_cells.T:
-            doubtful &= cells[ones, None] != cells[others]
-        asked, met = np.nonzero(doubtful)
-        pairs = np.array([ones[asked], others[met]])
+    return parts.where(F.col("partners") > 0)
+
+
+def _links(suspects: DataFrame, usable: DataFrame, search: CosineSearch) -> DataFrame:
+    """Per patch and ``node``: its ``links`` there, and the lowest ``other`` that those connect it to."""
+    vectors = narrowed_to(usable.select(*_CONTENT, "embedding"), suspects, _CONTENT).dropDuplicates(_CONTENT)
+    patches = vectors.join(suspects.hint("merge"), _CONTENT)
+    patches = patches.repartition(shuffle_partitions(usable.sparkSession), *_TILE, "patch")
+
+    def confirm(patch: pa.Table) -> pa.Table:
+        return _confirm(search, patch)
+
+    return patches.groupBy(*_TILE, "patch").applyInArrow(confirm, "node bigint, other bigint, links bigint")
+
+
+def _screen(search: CosineSearch, tile: pa.Table) -> pa.Table:
+    codes = [joined_bytes(tile[name].combine_chunks().drop_null())[0] for name in _CODES]
+    roots = np.arange(len(tile))
+    for pairs in _doubtful_pairs(search, tile, codes):
+        unite(roots, *pairs)
+    sizes = np.bincount(roots, minlength=len(tile))
+    sizes[sizes == 1] = 0
+    patches = np.cumsum(sizes)[roots] // _PATCH_ROWS
+    return tile.drop_columns(_CODES).append_column("patch", pa.array(patches)).filter(sizes[roots] > 0)
+
+
+def _confirm(search: CosineSearch, rows: pa.Table) -> pa.Table:
+    patch = rows.sort_by("node")
+    nodes, copies = patch["node"].to_numpy(), patch["copies"].to_numpy()
+    units = _unit_vectors(patch["embedding"].combine_chunks())
+    codes = [coder.encode(units[side]) for coder, side in zip(search.coders(units.shape[1]), _sides(patch))]
+    roots, links = np.arange(len(patch)), np.zeros(len(patch), np.int64)
+    for pairs in _doubtful_pairs(search, patch, codes):
         pairs = pairs[:, _exact_cosines(units, *pairs) >= search.threshold]
         np.add.at(links, pairs.ravel(), copies[pairs[::-1].ravel()])
         unite(roots, *pairs)
     return pa.table({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
 
 
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The rows of the low block and those of the high one, which may be the same."""
+    return [np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in _SIDES]
+
+
+def _doubtful_pairs(search: CosineSearch, tile: pa.Table, codes: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Some at a time, the pairs of rows whose bound reaches the threshold, from the ``codes`` of the two sides."""
+    dimension, table, low, high = (tile[name][0].as_py() for name in ("dimension", "table", "low", "high"))
+    queries, targets = (coder.sketches(side) for coder, side in zip(search.coders(dimension), codes))
+    query_errors, target_errors, (lows, highs) = error_lengths(queries), error_lengths(targets), _sides(tile)
+    least_of_all = search.least_estimates(query_errors.max(initial=0), target_errors.max(initial=0), dimension)
+    earlier_cells = tile["earlier"].combine_chunks().flatten().to_numpy().reshape(len(tile), table)
+    for first in range(0, len(queries) if len(targets) else 0, _QUERIES_AT_ONCE):
+        skipped = first if low == high else 0
+        estimates = (queries[first : first + _QUERIES_AT_ONCE] @ targets[skipped:].T).ravel()
+        passing = np.flatnonzero(estimates >= least_of_all)
+        ones, others = np.divmod(passing, len(targets) - skipped) + np.array([[first], [skipped]])
+        bounds = search.least_estimates(query_errors[ones], target_errors[others], dimension)
+        is_doubtful = (estimates[passing] >= bounds) & ((ones < others) | (low != high))
+        pairs = np.array([lows[ones[is_doubtful]], highs[others[is_doubtful]]])
+        # A pair counts only in the first table in which it shares a cell.
+        for cells in earlier_cells.T:
+            pairs = pairs[:, cells[pairs[0]] != cells[pairs[1]]]
+        yield pairs
+
+
 def _exact_cosines(units: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     cosines = np.empty(len(ones))
     for first in range(0, len(ones), _PAIRS_AT_ONCE):

@@ -109,12 +109,21 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and let Spark free the disk of the shuffles that led to them."""
+    return _freeing_shuffles(rows, runtime.materialize)
+
+
+def tabled(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``stored``, but as Parquet, which is far smaller for rows of many narrow columns."""
+    return _freeing_shuffles(rows, lambda fresh: runtime.written(fresh, purpose))
+
+
+def _freeing_shuffles(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP_SETTING)
     settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         # A DataFrame takes the setting when it is made.
-        return runtime.materialize(rows.select("*"))
+        return store(rows.select("*"))
     finally:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from liftcast.llm import queries
+from liftcast.llm import embedding_dedup, queries
 from liftcast.llm.dense_balls import NO_BALL, DenseBalls
-from liftcast.llm.embedding_dedup import CosineSearch, SignCodes, near_duplicates
+from liftcast.llm.embedding_dedup import CosineSearch, near_duplicates
+from liftcast.llm.sign_codes import deviations, error_lengths, worst_estimates
 from liftcast.llm.tables import read_corpus
 from tests.compare import tuples
 from tests.llm import brute_force
@@ -38,18 +39,41 @@ def crowds():
     return [(vec_id, vector, int(vec_id % 4 == 0)) for vec_id, vector in enumerate(with_copies)]
 
 
+def pairs_at(cosine, count, dimension):
+    """Two arrays of unit vectors whose rows meet at ``cosine``."""
+    ones, asides = np.linalg.qr(np.random.default_rng(5).standard_normal((count, dimension, 2)))[0].transpose(2, 0, 1)
+    return ones, cosine * ones + math.sqrt(1 - cosine**2) * asides
+
+
+def estimated(search, pairs):
+    """The estimates of the pairs' cosines from their codes alone, and the lengths of the errors on both sides."""
+    sketches = [coder.sketches(coder.encode(side)) for coder, side in zip(search.coders(pairs[0].shape[1]), pairs)]
+    return np.einsum("pd,pd->p", *sketches), *map(error_lengths, sketches)
+
+
 def test_estimates_are_unbiased_and_spread_as_their_bounds_say():
-    pair = np.array([[1, 0, 0], [0.93, math.sqrt(1 - 0.93**2), 0]])
-    errors = []
-    for seed in range(2000):
-        vector, query = (pair @ CosineSearch(seed=seed).rotation(3))[:, None]
-        codes = SignCodes.of(vector)
-        errors.append((codes.estimates(query).item() - 0.93) / codes.deviations(0.93).item())
-    assert abs(np.mean(errors)) < 0.07 and np.std(errors) == pytest.approx(1, abs=0.07)
+    pair = pairs_at(0.93, 1, 8)
+    estimates, *errors = np.hstack([estimated(CosineSearch(seed=seed), pair) for seed in range(2000)])
+    scores = (estimates - 0.93) / deviations(0.93, *errors, 8)
+    assert abs(np.mean(scores)) < 0.07 and np.std(scores) == pytest.approx(1, abs=0.07)
+
+
+@pytest.mark.parametrize("dimension", [2, 3, 64])
+def test_no_estimate_falls_below_the_worst_case(dimension):
+    estimates, *errors = estimated(CosineSearch(miss_probability=0), pairs_at(0.93, 20_000, dimension))
+    bounds = worst_estimates(0.93, *errors)
+    assert (estimates >= bounds).all() and bounds.mean() > 0.6
+
+
+def test_the_exact_search_finds_every_pair_just_above_the_threshold(spark):
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(np.vstack(pairs_at(0.931, 9000, 64)).tolist())]
+    found = near_duplicates(corpus_table(spark, "embeddings", rows), CosineSearch(miss_probability=0))
+    assert tuples(found) == [(vec_id, 1, vec_id % 9000, vec_id < 9000) for vec_id in range(18_000)]
 
 
 def test_comparisons_grow_far_more_slowly_than_all_pairs():
-    assert CosineSearch().layout(1000) == (1, 0)
+    assert CosineSearch().layout(57_344) == CosineSearch(miss_probability=0).layout(10**9) == (1, 0)
+    assert CosineSearch().layout(57_345) != (1, 0)
     tables, bits = CosineSearch().layout(10**9)
     assert tables / 2**bits < 1e-3
 
@@ -60,7 +84,8 @@ def test_a_label_that_spans_several_blocks_equals_brute_force(spark):
     assert found == expected_rows(rows) and sum(links for _, links, _, _ in found) > 300
 
 
-def test_many_tables_keep_the_recall_and_count_each_link_once(spark):
+def test_many_tables_keep_the_recall_and_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_MIN_WAVE_CODES", 8000)
     rows, search = clustered(1500), CosineSearch(block_rows=64)
     assert search.layout(1200)[0] > 4
     found = [links for _, links, _, _ in tuples(near_duplicates(corpus_table(spark, "embeddings", rows), search))]
@@ -94,6 +119,10 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     assert near_duplicates(corpus_table(spark, "embeddings", [])).isEmpty()
 
 
-def test_the_sample_vectors_equal_brute_force(spark, data_dir):
-    rows = tuples(read_corpus(spark, data_dir, "embeddings"))
-    assert tuples(queries.embedding_duplicates(spark, data_dir)) == expected_rows(rows)
+def test_the_sample_vectors_with_planted_neighbours_equal_brute_force(spark, data_dir, tmp_path):
+    rows, chance = tuples(read_corpus(spark, data_dir, "embeddings")), np.random.default_rng(6)
+    for vec_id, (_, vector, label) in enumerate(rows[:100] * 3, start=10_000):
+        rows.append((vec_id, (vector + 0.37 * np.std(vector) * chance.standard_normal(len(vector))).tolist(), label))
+    corpus_table(spark, "embeddings", rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = tuples(queries.embedding_duplicates(spark, str(tmp_path)))
+    assert found == expected_rows(rows) and sum(links for _, links, _, _ in found) > 300
