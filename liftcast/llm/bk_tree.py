@@ -5,45 +5,71 @@ parent, so edges ascend, and the children within a range of distances are neighb
 """
 
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from liftcast.llm.arrays import ranges
+from liftcast.llm.arrays import joined_bytes, ranges
+
+NODE = np.dtype([("fingerprint", "<i8"), ("id", "<i8"), ("edge", "<i4")])
 
 _DISTANCES = 65
+# For each distance, one bit for every distance from 1 up to it.
+_UP_TO = np.array([2**distance - 1 for distance in range(_DISTANCES)], np.uint64)
 
 
-def grow(fingerprints: list[int], ids: list[int]) -> list[tuple[int, int, int]]:
-    """Arrange distinct fingerprints as a tree. Each node is a fingerprint, its id and its edge."""
+def grow(fingerprints: Iterable[int], ids: Iterable[int]) -> bytes:
+    """Arrange distinct fingerprints as a tree of packed nodes."""
     nodes, pending = [], deque([(0, sorted(zip(ids, fingerprints)))])
     while pending:
         edge, ((own_id, own), *descendants) = pending.popleft()
-        children = defaultdict(list)
-        for descendant in descendants:
-            children[((own ^ descendant[1]) % 2**64).bit_count()].append(descendant)
-        pending.extend((len(nodes) * _DISTANCES + distance, children[distance]) for distance in sorted(children))
+        if descendants:
+            children = defaultdict(list)
+            for descendant in descendants:
+                children[((own ^ descendant[1]) % 2**64).bit_count()].append(descendant)
+            pending.extend((len(nodes) * _DISTANCES + distance, children[distance]) for distance in sorted(children))
         nodes.append((own, own_id, edge))
-    return nodes
+    return np.array(nodes, NODE).tobytes()
+
+
+def unpacked(trees: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of all trees, one tree after the other, and the bounds of each among them."""
+    data, bounds = joined_bytes(trees)
+    return data.view(NODE), bounds // NODE.itemsize
 
 
 class Forest:
-    """Trees stored one after the other, with the root of tree ``i`` at ``bounds[i]``."""
+    """Trees that are searched side by side."""
 
-    def __init__(self, fingerprints: np.ndarray, edges: np.ndarray, bounds: np.ndarray) -> None:
-        self._fingerprints, self._roots = fingerprints, bounds[:-1]
-        self._edges = edges + np.repeat(self._roots, np.diff(bounds)) * _DISTANCES
+    def __init__(self, trees: pa.Array) -> None:
+        nodes, bounds = unpacked(trees)
+        self.fingerprints, self.ids, self._roots = nodes["fingerprint"].copy(), nodes["id"].copy(), bounds[:-1]
+        edges = nodes["edge"] + np.repeat(self._roots, np.diff(bounds)) * _DISTANCES
+        self._first_child = np.searchsorted(edges, np.arange(len(nodes)) * _DISTANCES + 1).astype(np.int32)
+        parents, distances = np.divmod(edges[nodes["edge"] > 0], _DISTANCES)
+        self._child_distances = np.zeros(len(nodes), np.uint64)
+        np.add.at(self._child_distances, parents, _UP_TO[distances - 1] + np.uint64(1))
 
-    def search(self, probes: np.ndarray, trees: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Level by level, the indices of the probes and of the nodes in their trees that lie within ``radius``.
+    def walk(self, probes: np.ndarray, trees: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Level by level, the indices of the probes and of the nodes that they visit, and the distances between them.
 
         By the triangle inequality, matches can only be under edges within ``radius`` of the probe's own distance.
         """
+        too_near = _UP_TO.take(np.arange(_DISTANCES) - radius - 1, mode="clip")
+        within = _UP_TO.take(np.arange(_DISTANCES) + radius, mode="clip") ^ too_near
         asking, nodes = np.arange(len(probes)), self._roots[trees]
         while len(nodes):
-            distances = np.bitwise_count((probes[asking] ^ self._fingerprints[nodes]).view(np.uint64)).astype(int)
-            yield asking[distances <= radius], nodes[distances <= radius]
-            nearest, farthest = np.maximum(distances - radius, 1), np.minimum(distances + radius, _DISTANCES - 1)
-            firsts = np.searchsorted(self._edges, nodes * _DISTANCES + nearest)
-            counts = np.searchsorted(self._edges, nodes * _DISTANCES + farthest, "right") - firsts
-            asking, nodes = np.repeat(asking, counts), ranges(firsts, counts)
+            distances = np.bitwise_count((probes[asking] ^ self.fingerprints[nodes]).view(np.uint64))
+            yield asking, nodes, distances
+            edges = self._child_distances[nodes]
+            followed = edges & within[distances]
+            going = np.flatnonzero(followed)
+            firsts = self._first_child[nodes[going]] + np.bitwise_count(edges[going] & too_near[distances[going]])
+            counts = np.bitwise_count(followed[going]).astype(int)
+            asking, nodes = np.repeat(asking[going], counts), ranges(firsts, counts)
+
+    def search(self, probes: np.ndarray, trees: np.ndarray, radius: int) -> np.ndarray:
+        """Two rows: the indices of the probes, and those of the nodes in their trees that lie within ``radius``."""
+        levels = ((asking, nodes, distances <= radius) for asking, nodes, distances in self.walk(probes, trees, radius))
+        return np.hstack([[asking[is_near], nodes[is_near]] for asking, nodes, is_near in levels])

@@ -19,17 +19,21 @@ def unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
             roots[:] = above
 
 
+def stars(ones: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
+    """The fewest links that connect the same ids: from each ``node`` to the lowest ``other`` that it reaches."""
+    nodes, ends = np.unique([ones, others], return_inverse=True)
+    roots = np.arange(len(nodes))
+    unite(roots, *ends.reshape(2, -1))
+    return pa.record_batch({"node": nodes, "other": nodes[roots]}).filter(nodes != nodes[roots])
+
+
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` the lowest one that it reaches, as ``component_id``. Links join ``node`` and ``other``."""
-    stars = per_task(links.select("node", "other"), _as_stars, "node bigint, other bigint")
-    joined = lookup(nodes, component_roots(stars), ["node"])
+    shortened = per_task(links.select("node", "other"), _as_stars, "node bigint, other bigint")
+    joined = lookup(nodes, component_roots(shortened), ["node"])
     return joined.withColumn("component_id", F.coalesce("root", "node")).drop("root")
 
 
 def _as_stars(batches: Batches) -> Batches:
     """Shorten the paths within each batch, which saves passes over all links."""
-    for batch in batches:
-        nodes, ends = np.unique([batch["node"].to_numpy(), batch["other"].to_numpy()], return_inverse=True)
-        roots = np.arange(len(nodes))
-        unite(roots, *ends.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "other": nodes[roots]})
+    return (stars(batch["node"].to_numpy(), batch["other"].to_numpy()) for batch in batches)

@@ -1,9 +1,12 @@
 """Near-duplicate documents by SimHash fingerprints, searched in BK-trees.
 
 Equal fingerprints are reduced to one. Two that differ in few bits agree on most blocks of bits, so each is filed
-in one bucket per choice of blocks (Manku et al., 2007), and every close pair shares a bucket. A bucket is split
-into shards of bounded size with one tree each. A shard searches its own tree where it lies; the trees of buckets
-with several shards are broadcast to the other shards, or sent by a shuffle if they measure too large for that.
+in one bucket per choice of blocks (Manku et al., 2007), and every close pair shares a bucket. Buckets only say which
+*shards* a fingerprint has to ask: many small ones are pooled in one shard, and a large one is split into several.
+Each shard is a tree of some hundred fingerprints, in which a search follows only the edges within the radius.
+
+If the trees measure small enough they are broadcast, and fingerprints probe them where they lie. Beyond that, each
+shard's fingerprints probe its tree where it was built, and go by a shuffle to the other shards of a split bucket.
 
 Texts that share boilerplate crowd a few buckets. Close pairs in such a bucket also agree on a block of the bits
 that its mask leaves out, so it is replaced by finer buckets for as long as that spares comparisons.
@@ -13,14 +16,14 @@ from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
-import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from liftcast.functions.columns import or_zero
 from liftcast.llm import bk_tree
-from liftcast.llm.arrays import list_bounds
-from liftcast.llm.clusters import unite, with_component_ids
+from liftcast.llm.clusters import stars, with_component_ids
 from liftcast.llm.execution import Batches, per_row, per_task, stored, text_bytes
 from liftcast.operators.joins import broadcast_if_small, lacking_keys, lookup
 from liftcast.runtime import materialize_measuring, shuffle_partitions
@@ -28,13 +31,15 @@ from liftcast.runtime import materialize_measuring, shuffle_partitions
 SHINGLE_WORDS = 3
 RADIUS = 3
 TREE_NODES = 512
+# Every Python worker holds its own copy of the broadcast trees.
+BROADCAST_BYTES = 10 * 2**20
 
 _SEED = 42
 _BITS = 64
 _MAX_KEY_BLOCKS = 3
 _CROWDED_SHARDS = 8
 _HASHES_AT_ONCE = 2**15
-_PROBES_AT_ONCE = 2048
+_PROBES_AT_ONCE = 1024
 _BUCKET = ["mask", "bits"]
 
 
@@ -48,11 +53,15 @@ def fingerprint(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS)
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, tree_nodes: int = TREE_NODES
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    radius: int = RADIUS,
+    tree_nodes: int = TREE_NODES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint``, and as ``component_id`` the lowest id that it reaches through links.
 
-    Fingerprints link if they differ in at most ``radius`` bits; no link is missed, whatever ``tree_nodes`` is.
+    Fingerprints link if they differ in at most ``radius`` bits; no link is missed, whatever the two sizes are.
     Texts of any length count whole, repeated rows give repeated results, and other columns are ignored. A row
     without an id takes the component of its fingerprint, or null if no row with an id has that fingerprint.
     Null and empty texts all have the fingerprint zero, a tied bit is 0, and an empty table gives no rows.
@@ -61,8 +70,8 @@ def near_duplicates(
     documents = stored(docs.select(F.col("doc_id").cast("bigint"), fingerprints))
     distinct = documents.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     distinct, measured = materialize_measuring(distinct, count=F.count("*"))
-    trees = _shard_trees(in_buckets(distinct, bucket_masks(measured["count"], radius, tree_nodes), radius, tree_nodes))
-    components = with_component_ids(distinct, _links(trees, radius))
+    filed = in_buckets(distinct, bucket_masks(measured["count"], radius, tree_nodes), radius, tree_nodes)
+    components = with_component_ids(distinct, _links(in_shards(filed, tree_nodes), radius, broadcast_bytes))
     return lookup(documents, components.drop("node"), ["fingerprint"])
 
 
@@ -91,21 +100,40 @@ def bucket_masks(fingerprints: int, radius: int, tree_nodes: int) -> list[int]:
 
 
 def in_buckets(distinct: DataFrame, masks: list[int], radius: int, tree_nodes: int) -> DataFrame:
-    """Each ``fingerprint`` and ``node`` once per bucket that it shares, with that bucket's number of ``shards``.
+    """Each ``fingerprint`` and ``node`` once per bucket, with the number of ``shards`` that this bucket needs.
 
     A bucket is a ``mask`` and the ``bits`` under it. All fingerprints within ``radius`` of each other share one.
     """
     filed, settled = distinct.withColumn("mask", F.explode(F.lit(masks))).withColumn("bits", _under("mask")), []
-    is_crowded = F.col("shards") >= _CROWDED_SHARDS
     while True:
-        sizes = filed.groupBy(*_BUCKET).count().where(F.col("count") > 1)
-        sizes = sizes.withColumn("shards", F.ceil(F.col("count") / tree_nodes))
-        sizes, measured = materialize_measuring(sizes, crowded=F.count_if(is_crowded))
-        if not measured["crowded"]:
-            return reduce(DataFrame.unionByName, settled, lookup(filed, sizes, _BUCKET, "inner")).drop("count")
-        finer, replaced = _finer_buckets(filed, sizes.where(is_crowded), radius)
-        settled.append(lookup(filed, lookup(sizes, replaced, _BUCKET, "left_anti"), _BUCKET, "inner"))
-        filed = finer
+        sizes = filed.groupBy(*_BUCKET).count().where(F.col("count") > tree_nodes)
+        large = broadcast_if_small(sizes.withColumn("shards", F.ceil(F.col("count") / tree_nodes)))
+        sized = lookup(filed, large.drop("count"), _BUCKET).fillna(1, "shards")
+        crowded = large.where(F.col("shards") >= _CROWDED_SHARDS)
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, settled, sized)
+        filed, replaced = _finer_buckets(filed, crowded, radius)
+        settled.append(lookup(sized, replaced, _BUCKET, "left_anti"))
+
+
+def in_shards(filed: DataFrame, tree_nodes: int) -> DataFrame:
+    """Each filed ``fingerprint`` and ``node`` with its ``shard``, and the ``last_shard`` of the same bucket.
+
+    Pools of whole buckets are numbered from 0. The shards of a split bucket follow each other from a hash of it.
+    """
+    is_pooled, bucket = F.col("shards") == 1, F.xxhash64(*_BUCKET)
+    pools = filed.where(is_pooled).count() // tree_nodes + 1
+    first = F.when(is_pooled, F.pmod(bucket, F.lit(pools))).otherwise(F.shiftright(bucket, 1))
+    shard = (first + F.pmod(F.xxhash64("fingerprint"), F.col("shards"))).alias("shard")
+    return filed.select("fingerprint", "node", shard, (first + F.col("shards") - 1).alias("last_shard"))
+
+
+def shard_trees(sharded: DataFrame) -> DataFrame:
+    """One row per ``shard``, with its ``last_shard`` and its packed ``tree``."""
+    members = F.collect_set(F.struct("fingerprint", "node")).alias("members")
+    shards = sharded.repartition(shuffle_partitions(sharded.sparkSession), "shard").groupBy("shard")
+    tree = per_row(lambda: bk_tree.grow, "binary", "members.fingerprint", "members.node").alias("tree")
+    return shards.agg(F.max("last_shard").alias("last_shard"), members).select("shard", "last_shard", tree)
 
 
 def _under(mask: str) -> Column:
@@ -147,40 +175,43 @@ def _fingerprint(shingle_words: int, text: bytes) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
-def _shard_trees(filed: DataFrame) -> DataFrame:
-    """One row per bucket and ``shard``, with the bucket's number of ``shards`` and the shard's ``tree``."""
-    shard = F.pmod(F.xxhash64("fingerprint"), F.col("shards")).alias("shard")
-    members = F.collect_list(F.struct("fingerprint", "node")).alias("members")
-    shards = filed.groupBy(*_BUCKET, "shards", shard).agg(members)
-    nodes = "array<struct<fingerprint: bigint, node: bigint, edge: int>>"
-    tree = per_row(lambda: bk_tree.grow, nodes, "members.fingerprint", "members.node")
-    return stored(shards.select(*_BUCKET, "shards", "shard", tree.alias("tree")))
-
-
-def _links(trees: DataFrame, radius: int) -> DataFrame:
-    """Let the fingerprints of each shard probe its own tree, and those of the later shards of its bucket."""
-    split = trees.where(F.col("shards") > 1)
-    origins = split.where(F.col("shard") < F.col("shards") - 1)
-    origins = origins.repartition(shuffle_partitions(trees.sparkSession), *_BUCKET, "shard")
-    later_shard = F.explode(F.sequence(F.col("shard") + 1, F.col("shards") - 1)).alias("shard")
-    visitors = origins.select(*_BUCKET, later_shard, F.col("tree").alias("probes"))
-    visits = lookup(visitors, broadcast_if_small(split), [*_BUCKET, "shard"], "inner")
+def _links(sharded: DataFrame, radius: int, broadcast_bytes: int) -> DataFrame:
+    """Let each fingerprint probe the tree of its own shard, and those of the later shards of its bucket."""
+    spark, schema = sharded.sparkSession, "node bigint, other bigint"
+    trees, measured = materialize_measuring(shard_trees(sharded), size=or_zero(F.sum(F.octet_length("tree"))))
+    if measured["size"] <= broadcast_bytes:
+        held = trees.toArrow().sort_by("shard")
+        forest = bk_tree.Forest(held["tree"].combine_chunks())
+        shipped = spark.sparkContext.broadcast((held["shard"].to_numpy(), forest))
+        probes = sharded.select("fingerprint", "node", F.explode(F.sequence("shard", "last_shard")).alias("shard"))
+        return stored(per_task(probes, partial(_probe_broadcast, shipped, radius), schema))
+
+    later_shard = F.explode(F.sequence(F.col("shard") + 1, "last_shard")).alias("shard")
+    visitors = trees.where(F.col("shard") < F.col("last_shard")).select(later_shard, F.col("tree").alias("probes"))
+    visits = visitors.repartition(shuffle_partitions(spark), "shard").join(trees.hint("merge"), "shard")
     searches = trees.select(F.col("tree").alias("probes"), "tree").union(visits.select("probes", "tree"))
-    return stored(per_task(searches, partial(_probe, radius), "node bigint, other bigint"))
+    return stored(per_task(searches, partial(_probe_in_place, radius), schema))
 
 
-def _probe(radius: int, batches: Batches) -> Batches:
-    """Search the trees, and emit only as many links as it takes to connect what was found."""
+def _probe_broadcast(shipped: Broadcast, radius: int, batches: Batches) -> Batches:
+    shards, forest = shipped.value
+    for batch in batches:
+        probes, ids, asked = (column.to_numpy() for column in batch.columns)
+        trees = np.searchsorted(shards[:-1], asked)
+        exists = shards[trees] == asked
+        yield from _probe(forest, probes[exists], ids[exists], trees[exists], radius)
+
+
+def _probe_in_place(radius: int, batches: Batches) -> Batches:
     for batch in batches:
-        probes, probe_ids, _ = (field.to_numpy() for field in batch["probes"].flatten().flatten())
-        fingerprints, node_ids, edges = (field.to_numpy() for field in batch["tree"].flatten().flatten())
-        forest = bk_tree.Forest(fingerprints, edges, list_bounds(batch["tree"]))
-        trees = np.repeat(np.arange(len(batch)), np.diff(list_bounds(batch["probes"])))
-        ids, index_of = np.unique(np.append(probe_ids, node_ids), return_inverse=True)
-        roots = np.arange(len(ids))
-        for first in range(0, len(probes), _PROBES_AT_ONCE):
-            part = slice(first, first + _PROBES_AT_ONCE)
-            for asking, found in forest.search(probes[part], trees[part], radius):
-                unite(roots, index_of[first + asking], index_of[len(probes) + found])
-        linked = ids != ids[roots]
-        yield pa.record_batch({"node": ids[linked], "other": ids[roots[linked]]})
+        probes, bounds = bk_tree.unpacked(batch["probes"])
+        trees = np.repeat(np.arange(len(batch)), np.diff(bounds))
+        yield from _probe(bk_tree.Forest(batch["tree"]), probes["fingerprint"].copy(), probes["id"], trees, radius)
+
+
+def _probe(forest: bk_tree.Forest, probes: np.ndarray, ids: np.ndarray, trees: np.ndarray, radius: int) -> Batches:
+    """Search the trees, and emit only as many links as it takes to connect what was found."""
+    for first in range(0, len(probes), _PROBES_AT_ONCE):
+        part = slice(first, first + _PROBES_AT_ONCE)
+        asking, found = forest.search(probes[part], trees[part], radius)
+        yield stars(ids[first + asking], forest.ids[found])

@@ -2,12 +2,22 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from liftcast.llm import bk_tree, queries
-from liftcast.llm.simhash import bucket_masks, drop_near_duplicates, in_buckets, near_duplicates
+from liftcast.llm.simhash import (
+    BROADCAST_BYTES,
+    bucket_masks,
+    drop_near_duplicates,
+    in_buckets,
+    in_shards,
+    near_duplicates,
+    shard_trees,
+)
 from tests.compare import tuples
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -25,11 +35,31 @@ def found_groups(groups):
 
 def test_a_tree_finds_exactly_the_nodes_within_the_radius():
     values = [value - 2**11 for value in random.Random(1).sample(range(2**12), 600)]
-    fingerprints, _, edges = map(np.array, zip(*bk_tree.grow(values, range(600))))
-    forest = bk_tree.Forest(fingerprints, edges, np.array([0, 600]))
-    found = [pair for level in forest.search(fingerprints, np.zeros(600, int), 2) for pair in zip(*level)]
+    forest = bk_tree.Forest(pa.array([bk_tree.grow([0, -1], [1, 2]), bk_tree.grow(values, range(600))]))
+    fingerprints = forest.fingerprints[2:]
+    found = forest.search(fingerprints, np.ones(600, int), 2).T - [0, 2]
     distances = np.bitwise_count((fingerprints[:, None] ^ fingerprints).view(np.uint64))
-    assert sorted(found) == list(map(tuple, np.argwhere(distances <= 2)))
+    assert sorted(found.tolist()) == np.argwhere(distances <= 2).tolist()
+    assert forest.search(np.array([-2]), np.array([0]), 2).tolist() == [[0], [1]]
+
+
+def test_a_search_follows_only_the_edges_within_the_radius():
+    values = np.random.default_rng(1).integers(-(2**63), 2**63, 512)
+    trees = pa.array([bk_tree.grow(values.tolist(), range(512))])
+    forest, (nodes, _), visits = bk_tree.Forest(trees), bk_tree.unpacked(trees), 0
+    for asking, visited, _ in list(forest.walk(values, np.zeros(512, int), 3))[1:]:
+        parents, edges = np.divmod(nodes["edge"][visited], 65)
+        to_parents = np.bitwise_count((values[asking] ^ forest.fingerprints[parents]).view(np.uint64))
+        assert np.abs(edges - to_parents).max() <= 3
+        visits += len(visited)
+    assert visits < 512 * 512 / 5
+
+
+def test_small_buckets_are_pooled_into_trees_of_hundreds_of_nodes(spark):
+    distinct = spark.range(9000).selectExpr("id AS node", "xxhash64(id) AS fingerprint")
+    trees = shard_trees(in_shards(in_buckets(distinct, bucket_masks(9000, 3, 512), 3, 512), 512))
+    sizes = [len(tree) // bk_tree.NODE.itemsize for (tree,) in tuples(trees, "tree")]
+    assert 350 < min(sizes) and max(sizes) < 650
 
 
 @pytest.mark.parametrize(("fingerprints", "tables"), [(10**3, 4), (10**9, 10), (10**12, 20)])
@@ -59,13 +89,15 @@ def test_the_sample_corpus_equals_brute_force(spark, data_dir, sample_texts):
     assert tuples(queries.simhash_duplicates(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("route", ["setting", "no_broadcasts"])
-def test_crowded_buckets_lose_no_link_between_their_shards(spark, request, route):
+@pytest.mark.parametrize(("route", "broadcast_bytes"), [("setting", BROADCAST_BYTES), ("no_broadcasts", 0)])
+def test_crowded_buckets_lose_no_link_between_their_shards(spark, request, monkeypatch, route, broadcast_bytes):
     request.getfixturevalue(route)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast := Mock(wraps=spark.sparkContext.broadcast))
     texts = {seed: prose(seed % 2, 150) + " " + prose(seed + 2, 10) for seed in range(200)}
     expected = expected_groups(texts)
     assert 2 < len({root for _, _, root in expected}) < 150
-    assert found_groups(near_duplicates(documents(spark, texts.items()), tree_nodes=4)) == expected
+    groups = near_duplicates(documents(spark, texts.items()), tree_nodes=4, broadcast_bytes=broadcast_bytes)
+    assert found_groups(groups) == expected and broadcast.called == bool(broadcast_bytes)
 
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, odd_docs):
