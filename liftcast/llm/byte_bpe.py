@@ -7,6 +7,7 @@ unsigned 32-bit integers, and there are no special tokens.
 """
 
 import base64
+import re
 import struct
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -14,11 +15,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
 from liftcast.llm.arrays import joined_bytes
+from liftcast.llm.character_classes import pinned
 from liftcast.llm.execution import per_row, text_bytes
 from liftcast.llm.vocabularies import Memo, packed_ids, spelled, unspelled
 
@@ -32,15 +33,20 @@ _MODEL_TYPE, _BPE = 3, 2
 _RULE_NAME, _ADD_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 1, 3, 4, 5
 # The format demands this piece. The byte alphabet has no space, so no token can be spelled like it.
 _UNKNOWN_PIECE = b"<no token>"
+_LAST_OF_BASIC_PLANE, _BEYOND_BASIC_PLANE = 0xFFFF, re.compile(rb"[\xf0-\xf4]")
 
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A serialised sentencepiece ``model``, and the rank of each of its pieces."""
+    """A serialised sentencepiece ``model``, the rank of each of its pieces, and the ``pinned`` split pattern.
+
+    ``basic_pattern`` is the same for texts within the basic plane of Unicode, where classes are fast bitmaps.
+    """
 
     model: bytes
     ranks: list[int]
-    pattern: str = SPLIT_PATTERN
+    pattern: str
+    basic_pattern: str
 
     @classmethod
     def from_rank_file(cls, path: Path | str, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
@@ -58,7 +64,8 @@ class ByteBpe:
         identity = {_RULE_NAME: b"identity", _ADD_PREFIX: 0, _SQUEEZE_SPACES: 0, _ESCAPE_SPACES: 0}
         settings = {_TRAINER: _message({_MODEL_TYPE: _BPE}), _NORMALISER: _message(identity)}
         model = b"".join(_message({_PIECES: _message(piece)}) for piece in pieces) + _message(settings)
-        return cls(model, [ranks[token] for token in tokens], pattern)
+        patterns = pinned(pattern), pinned(pattern, _LAST_OF_BASIC_PLANE)
+        return cls(model, [ranks[token] for token in tokens], *patterns)
 
     def encode(self, text: Column | str) -> Column:
         """The packed ids of a whole text of any length. Null and empty texts have none.
@@ -72,8 +79,12 @@ class ByteBpe:
         return per_row(self._decoder, "binary", ids)
 
     def _encoder(self) -> Callable[[bytes], bytes]:
-        processor, split = SentencePieceProcessor(model_proto=self.model), regex.compile(self.pattern).findall
-        rank_of = dict(zip(self._pieces(), self.ranks))
+        processor, rank_of = SentencePieceProcessor(model_proto=self.model), dict(zip(self._pieces(), self.ranks))
+        pattern, basic_pattern = re.compile(self.pattern), re.compile(self.basic_pattern)
+
+        def split(text: bytes) -> list[str]:
+            is_basic = text.isascii() or not _BEYOND_BASIC_PLANE.search(text)
+            return (basic_pattern if is_basic else pattern).findall(text.decode(errors="replace"))
 
         def merge(pre_token: str) -> bytes:
             piece = spelled(pre_token.encode())
@@ -82,7 +93,7 @@ class ByteBpe:
             return packed_ids([self.ranks[index] for index in processor.encode(piece)])
 
         merged = Memo(merge)
-        return lambda text: b"".join(map(merged.__getitem__, split(text.decode(errors="replace"))))
+        return lambda text: b"".join(map(merged.__getitem__, split(text)))
 
     def _decoder(self) -> Callable[[bytes | None], bytes]:
         token_of = dict(zip(self.ranks, map(unspelled, self._pieces())))

@@ -1,12 +1,15 @@
 """The serialised sentencepiece model against tiktoken, and exact round trips."""
 
 import random
+import sys
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftcast.llm import queries
 from liftcast.llm.byte_bpe import ByteBpe
+from liftcast.llm.character_classes import pinned
 from liftcast.llm.vocabularies import packed_ids, vocabulary_file
 from tests.compare import tuples
 from tests.llm.brute_force import rank_encoding
@@ -39,6 +42,20 @@ def test_odd_and_random_texts_round_trip_with_the_ids_of_tiktoken(spark, odd_doc
         assert (ids, decoded) == (packed_ids(encode(text or "")), (text or "").encode())
 
 
+def test_every_code_point_is_cut_from_its_neighbours_as_by_tiktoken(spark):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    blocks = (characters[first : first + 4096] for first in range(0, len(characters), 4096))
+    texts = ["".join(f"a{one}'s1{one}\n\n{one}" for one in block) for block in blocks]
+    tokenizer, encoding = ByteBpe.from_rank_file(vocabulary_file(queries.BYTE_RANKS)), rank_encoding(queries.BYTE_RANKS)
+    ids = documents(spark, enumerate(texts)).repartition(8).select("doc_id", F.sha2(tokenizer.encode("text"), 256))
+    assert tuples(ids) == [*enumerate(sha256(packed_ids(encoding.encode_ordinary(text))).hexdigest() for text in texts)]
+
+
+def test_a_pinned_pattern_names_no_class_and_keeps_its_other_escapes():
+    digits, spaces = r"\U00000030-\U00000039", r"\U00000009-\U0000000d\U00000020-\U00000020"
+    assert pinned(r"\p{N}+|[^\s\]\p{N}]\\s\[", last=0x7F) == rf"[{digits}]+|[^{spaces}\]{digits}]\\s\["
+
+
 def test_the_lowest_rank_merges_first_and_ties_go_to_the_left(spark, no_docs):
     tokenizer = ByteBpe.from_ranks({**{bytes([byte]): byte for byte in range(256)}, b"bc": 300, b"ab": 301, b"aa": 400})
     results = round_trips(tokenizer, documents(spark, [(1, "aaa"), (2, "abc")]))
