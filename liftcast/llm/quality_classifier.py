@@ -8,9 +8,8 @@ which also judges the documents on which the rules are silent or divided.
 
 import string
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from operator import eq
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from liftcast.functions.columns import or_zero
 from liftcast.llm.execution import per_row, text_bytes, with_fields
 from liftcast.llm.linear import LinearScorers, ngram_counts, packed, sigmoid, unit_vector, unpacked
+from liftcast.llm.numbering import distinct, numbered, parts, windows
 from liftcast.llm.sampling import balanced_sample
 from liftcast.llm.text_statistics import SHARES, STATISTICS_SCHEMA, measure
 
@@ -165,12 +165,18 @@ def _with_votes(texts: DataFrame, labellers: Sequence[Labeller]) -> DataFrame:
 
 def _features(text: bytes) -> np.ndarray:
     """Hashed words, hashed n-grams of character shapes, and how many words are echoes, repeats and new."""
-    words = text.lower().split()
-    slots = np.fromiter(map(zlib.crc32, words), np.int64) % 2**_SLOT_BITS
+    slots = np.zeros(2**_SLOT_BITS, np.int64)
+
+    def counted_words() -> Iterator[list[bytes]]:
+        for some in (part.lower().split() for part in parts(text)):
+            np.add.at(slots, np.fromiter(map(zlib.crc32, some), np.int64) % len(slots), 1)
+            yield some
+
+    words = numbered(counted_words())
     shapes = ngram_counts(text.translate(_SHAPES, _CONTINUATION_BYTES), _SHAPE_LENGTH, _SLOT_BITS)
-    echoes, repeats = sum(map(eq, words, words[1:])), len(words[2:]) - len(set(zip(words, words[1:], words[2:])))
+    echoes, repeats = np.count_nonzero(words[1:] == words[:-1]), len(words[2:]) - distinct(windows(words, 3))
     return np.concatenate([
-        _WORD_WEIGHT * unit_vector(np.bincount(slots, minlength=2**_SLOT_BITS)),
+        _WORD_WEIGHT * unit_vector(slots),
         unit_vector(shapes),
         np.array([echoes, repeats, len(words) - repeats], np.float32) / max(len(words), 1),
     ])

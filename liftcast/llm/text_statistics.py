@@ -1,14 +1,15 @@
 """Counts that describe a whole text. Words are separated by ASCII white space, and lines by line feeds."""
 
 import string
-from collections import Counter
-from operator import eq
 from typing import NamedTuple
 
 import numpy as np
 
+from liftcast.llm.numbering import LINE_END, distinct, is_repeated, numbered, parts, windows
+
 REPEAT_WINDOW_WORDS = 8
 
+_BYTES_AT_ONCE = 2**20
 _SPACES, _PUNCTUATION = string.whitespace.encode(), string.punctuation.encode()
 _ASCII, _LEADING_BYTES = bytes(range(0x80)), bytes(range(0xC0, 0x100))
 _CHARACTER_CLASSES = {
@@ -62,24 +63,30 @@ SHARES = {
 
 
 def measure(text: bytes) -> TextStatistics:
-    words, lines = text.split(), list(filter(bytes.strip, text.split(b"\n")))
-    characters = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _CLASS_OF_BYTE
+    """Exact counts for a text of any length, in memory of about ten times its size at most."""
+    words = numbered(part.split() for part in parts(text))
+    lines = numbered(list(filter(bytes.strip, part.split(b"\n"))) for part in parts(text, LINE_END))
     return TextStatistics(
         n_words=len(words),
-        n_distinct_words=len(set(words)),
-        n_echoes=sum(map(eq, words, words[1:])),
-        n_separators=len(words) - len(text.translate(None, _PUNCTUATION).split()),
+        n_distinct_words=distinct(words),
+        n_echoes=int(np.count_nonzero(words[1:] == words[:-1])),
+        n_separators=len(words) - sum(len(part.translate(None, _PUNCTUATION).split()) for part in parts(text)),
         n_repeat_words=_repeated_words(words),
         n_lines=len(lines),
-        n_dup_lines=len(lines) - len(set(lines)),
-        **dict(zip(_CHARACTER_CLASSES, characters.tolist())),
+        n_dup_lines=len(lines) - distinct(lines),
+        **dict(zip(_CHARACTER_CLASSES, (_byte_counts(text) @ _CLASS_OF_BYTE).tolist())),
     )
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[skip:] for skip in range(REPEAT_WINDOW_WORDS))))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    starts = np.flatnonzero(np.fromiter(map(counts.get, windows), int) > 1)
-    return int(np.minimum(np.diff(starts), REPEAT_WINDOW_WORDS).sum()) + REPEAT_WINDOW_WORDS
+def _byte_counts(text: bytes) -> np.ndarray:
+    data, counts = np.frombuffer(text, np.uint8), np.zeros(256, np.int64)
+    for first in range(0, len(data), _BYTES_AT_ONCE):
+        counts += np.bincount(data[first : first + _BYTES_AT_ONCE], minlength=256)
+    return counts
+
+
+def _repeated_words(words: np.ndarray) -> int:
+    starts, covered = is_repeated(windows(words, REPEAT_WINDOW_WORDS)), np.zeros(len(words), bool)
+    for step in range(REPEAT_WINDOW_WORDS if starts.any() else 0):
+        covered[step : step + len(starts)] |= starts
+    return int(np.count_nonzero(covered))
