@@ -1,5 +1,6 @@
 """Codes, decoding and accuracy on texts that the model has not seen."""
 
+import math
 import random
 import zlib
 
@@ -75,3 +76,24 @@ def test_held_out_documents_of_the_sample_corpus_are_identified(spark, data_dir)
     found = frame(queries.document_languages(spark, data_dir).join(read_corpus(spark, data_dir), "doc_id"))
     assert list(found.held_out) == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in found.doc_id]
     assert (found.lang == found.lang_pred)[found.held_out].mean() > 0.98
+
+
+def test_predictions_equal_hashing_each_ngram_and_weighing_each_bit(spark, language_model, invented):
+    texts = [text for _, text, _ in invented[-8:]] + [f"{invented[-1][1][:9]}, 12 {invented[-2][1][:9].upper()}"]
+    model, expected = language_model, []
+    for text in texts:
+        letters = "".join(sign if sign.isalpha() else " " for sign in text.lower())
+        data, counts = f" {' '.join(letters.split())} ".encode(), [0] * 4096
+        for start in range(len(data)):
+            state = 1
+            for byte in data[start : start + 4]:
+                state = (state ^ byte) * 0x9E3779B1 % 2**32
+                counts[state >> 20] += 1
+        logits, likelihoods = model.bits.logits(np.sqrt(np.array(counts) / sum(counts))), {}
+        for language, codeword, weights in zip(model.languages, model.code, model.reliability):
+            losses = [math.log1p(math.exp(-bit * logit)) for bit, logit in zip(codeword, logits)]
+            likelihoods[language] = math.exp(-sum(weight * loss for weight, loss in zip(weights, losses)))
+        nearest = max(likelihoods, key=likelihoods.get)
+        expected.append((nearest, pytest.approx(likelihoods[nearest] / sum(likelihoods.values()), abs=1e-4)))
+    found = tuples(model.identify(documents(spark, enumerate(texts))), "doc_id", "lang_pred", "score")
+    assert [row[1:] for row in found] == expected

@@ -1,11 +1,15 @@
 """The weak-label classifier and the boosted rules, against known truths and labels that they have not seen."""
 
+import math
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from liftcast.llm import queries
 from liftcast.llm.boosting import BoostedTrees
+from liftcast.llm.linear import LinearScorers
 from liftcast.llm.quality_classifier import NOT_ASKED, LabelModel, QualityClassifier
 from liftcast.llm.quality_rules import apply_rules, fit_trees
 from liftcast.llm.sampling import balanced_sample
@@ -37,6 +41,53 @@ def test_the_label_model_recovers_accuracies_and_beats_the_majority():
     assert ((model.posterior(votes) > 0.5) == is_clean).mean() > ((votes.sum(axis=1) >= 0) == is_clean).mean() + 0.02
 
 
+def test_the_label_model_equals_expectation_maximisation_document_by_document():
+    chance, starts = np.random.default_rng(15), [[0.4, 0.5, 0.1], [0.01, 0.69, 0.3]]
+    kinds = [[0.6, 0.2, 0.1, 0.1]] * 25 + [[0.05, 0.25, 0.6, 0.1]] * 75
+    votes = [chance.choice([-1, 0, 1, NOT_ASKED], 3, p=odds).tolist() for odds in kinds]
+    shares, confusion = [0.2, 0.8], {(kind, rule): starts[kind] for kind, rule in product(range(2), range(3))}
+    for _ in range(200):
+        beliefs = []
+        for row in votes:
+            cast = [(rule, vote + 1) for rule, vote in enumerate(row) if vote != NOT_ASKED]
+            joint = [shares[kind] * math.prod(confusion[kind, rule][vote] for rule, vote in cast) for kind in range(2)]
+            beliefs.append([part / sum(joint) for part in joint])
+        shares = [(sum(belief[kind] for belief in beliefs) + prior) / 110 for kind, prior in enumerate([2, 8])]
+        for kind, rule in confusion:
+            tallies = [10 * prior for prior in starts[kind]] + [0]
+            for row, belief in zip(votes, beliefs):
+                tallies[row[rule] + 1] += belief[kind]
+            confusion[kind, rule] = [tally / sum(tallies[:3]) for tally in tallies[:3]]
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert model.posterior(np.array(votes)) == pytest.approx([clean for _, clean in beliefs], abs=1e-6)
+
+
+def test_the_scorer_reaches_the_weights_of_plain_gradient_descent():
+    chance = np.random.default_rng(16)
+    features, targets, weights = chance.standard_normal((30, 2)), chance.random((30, 1)), [0.0] * 3
+    for _ in range(500):
+        slopes = [0.05 * weights[0], 0.05 * weights[1], 0]
+        for (one, other), (target,) in zip(features, targets):
+            error = 1 / (1 + math.exp(-weights[0] * one - weights[1] * other - weights[2])) - target
+            slopes = [slope + error * value / 30 for slope, value in zip(slopes, (one, other, 1))]
+        weights = [weight - slope for weight, slope in zip(weights, slopes)]
+    scorer = LinearScorers.fit(features, targets, penalty=0.05, steps=150)
+    assert scorer.logits(features)[:, 0] == pytest.approx(features @ weights[:2] + weights[2], abs=1e-4)
+
+
+def test_the_flattened_trees_equal_walking_each_tree_for_each_row():
+    features = np.random.default_rng(17).integers(0, 6, (300, 3)).astype(float)
+    trees = BoostedTrees.fit(features, features[:, 0] + features[:, 1] * features[:, 2] > 8, np.array([1, 0, 0]))
+
+    def leaf_value(node, row):
+        feature, threshold, left, right, value = trees.nodes[node].tolist()
+        return value if left == node else leaf_value(left if row[feature] <= threshold else right, row)
+
+    rows = np.vstack([features[:40], features[:40] + 0.5])
+    logits = [trees.base + sum(leaf_value(root, row) for root in trees.roots) for row in rows]
+    assert trees.probabilities(rows) == pytest.approx([1 / (1 + math.exp(-logit)) for logit in logits])
+
+
 def test_the_classifier_agrees_with_labels_that_it_never_saw(spark, data_dir):
     found = frame(queries.quality_scores(spark, data_dir).join(read_corpus(spark, data_dir, "labels"), "doc_id"))
     assert found.kept[found.quality == 1].mean() > 0.99 and found.kept[found.quality == 0].mean() < 0.05
