@@ -35,6 +35,7 @@ def pack_documents(
     end_id: int = 0,
     keep_ids: bool = True,
     shard_pieces: int = SHARD_PIECES,
+    steps_per_piece: int = STEPS_PER_PIECE,
 ) -> DataFrame:
     """One row per piece of a document, with its ``sequence_id`` and its gapless ``offset`` in that sequence.
 
@@ -43,11 +44,13 @@ def pack_documents(
     ``start`` and ``length`` of its ids in the document, their ``ids_crc32`` and, if wanted, the packed ``ids``.
     Every row is packed, even if it is repeated or has no id; other columns are ignored. Among pieces of equal
     length, lower ids get earlier places. An empty table gives no pieces.
+
+    When the search of a shard has used ``steps_per_piece``, the best packing so far stands.
     """
     # No token is shorter than a byte, which bounds the number of pieces before any text is tokenised.
     most_pieces = docs.agg(F.sum(F.floor(F.octet_length(text_bytes()) / capacity) + 1)).first()[0] or 1
-    pieces = _pieces(docs, tokenizer_file, capacity, end_id)
-    return _packed(pieces if keep_ids else pieces.drop("ids"), capacity, math.ceil(most_pieces / shard_pieces))
+    pieces, shards = _pieces(docs, tokenizer_file, capacity, end_id), math.ceil(most_pieces / shard_pieces)
+    return _packed(pieces if keep_ids else pieces.drop("ids"), capacity, shards, steps_per_piece)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -75,18 +78,18 @@ def _pieces(docs: DataFrame, tokenizer_file: Path | str, capacity: int, end_id:
     )
 
 
-def _packed(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
+def _packed(pieces: DataFrame, capacity: int, shards: int, steps_per_piece: int) -> DataFrame:
     def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, capacity, shards)
+        return _pack_shard(shard, capacity, shards, steps_per_piece)
 
     schema = StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long")
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)).cast("int"))
     return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack, schema)
 
 
-def _pack_shard(pieces: pa.Table, capacity: int, shards: int) -> pa.Table:
+def _pack_shard(pieces: pa.Table, capacity: int, shards: int, steps_per_piece: int) -> pa.Table:
     pieces = pieces.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "ids_crc32")])
-    bins = complete_bins(pieces["length"].to_pylist(), capacity, STEPS_PER_PIECE * max(len(pieces), 1000))
+    bins = complete_bins(pieces["length"].to_pylist(), capacity, steps_per_piece * max(len(pieces), 1000))
     lengths, numbers = np.fromiter(chain(*bins), np.int64), np.repeat(np.arange(len(bins)), list(map(len, bins)))
     before, (firsts, sizes) = np.cumsum(lengths) - lengths, runs(numbers)
     offsets, places = before - np.repeat(before[firsts], sizes), np.argsort(lengths, kind="stable")
