@@ -25,6 +25,7 @@ from liftcast.llm.execution import configure, expanded, stored
 from liftcast.llm.radix_tree import AdaptiveRadixTree
 from liftcast.operators.joins import lookup
 from liftcast.operators.ordered import OrderedGroups
+from liftcast.operators.skew import Sample
 from liftcast.runtime import materialize_measuring
 
 ID_BYTES = 16
@@ -150,7 +151,8 @@ def _shares(segments: DataFrame, shard_keys: int) -> DataFrame:
     totals = [F.count("*").alias("n_convs"), *(F.sum(name).alias(name) for name in _SUBTREE_SUMS)]
     keys = segments.groupBy("key", "base", "sizes", "head_id")
     keys = stored(keys.agg(F.min("conv_id").alias("conv_id"), F.bool_or("goes_on").alias("goes_on"), *totals))
-    ranked = OrderedGroups.of(keys.withColumn("all", F.lit(0)), ["all"], ["key"]).numbered("rank").rows
+    as_one = keys.withColumn("all", F.lit(0))
+    ranked = OrderedGroups.of(as_one, ["all"], ["key"], sample=Sample.of(as_one, SHARD_KEYS)).numbered("rank").rows
 
     # The first key of a shard also goes to the one before, to tell which of its nodes go on.
     own, previous = (F.ceil((F.col("rank") - back) / shard_keys) for back in range(2))
