@@ -7,25 +7,28 @@ Neither a conversation nor a prefix has to fit in a task:
 
 - Conversations are cut into *strata* of a fixed number of turns. The key of such a segment begins with a hash of
   all turns before it, so segments meet only below the same node.
-- Equal keys are counted, and the distinct ones are cut in sorted order into *shards* of equal size, one tree each.
+- Equal keys are counted, and the distinct ones are cut in sorted order into *shards* of bounded size, a tree each.
   A node that spans shards gets a share from each, and what must count once is counted by the last of them.
 - Sums over a subtree cross strata by way of the members. A first pass credits the subtrees of each later stratum
   to one of their conversations, which carries them up into its earlier segments.
 """
 
 import hashlib
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftcast.functions.columns import or_blank, or_zero
-from liftcast.llm.execution import configure, expanded, stored
+from liftcast.llm.execution import configure, stored, tabled, tuples_per_task
 from liftcast.llm.radix_tree import AdaptiveRadixTree
 from liftcast.operators.joins import lookup
-from liftcast.operators.ordered import OrderedGroups
-from liftcast.operators.skew import Sample
+from liftcast.operators.ordered import OrderedGroups, overall, so_far
 from liftcast.runtime import materialize_measuring
 
 ID_BYTES = 16
@@ -33,6 +36,7 @@ STRATUM_TURNS = 32
 SHARD_KEYS = 1024
 
 _SEGMENT = ["conv_id", "base"]
+_NO_TURNS_BEFORE = bytes(ID_BYTES)
 _SUBTREE_SUMS = ["n_leaves", "saved_tokens"]
 _SHARES = (
     "node_id binary, parent_id binary, conv_id bigint, depth bigint, "
@@ -68,43 +72,60 @@ def prefix_trie(
     conversation there is no node, not even a root.
     """
     configure(turns.sparkSession)
-    segments = _keyed(stored(_segments(turns, conversations, stratum_turns)))
+    segments = _segments(turns, conversations, stratum_turns)
     segments, measured = materialize_measuring(segments, later=F.count_if(F.col("base") > 0))
-    carrying = segments.withColumns(dict.fromkeys(_SUBTREE_SUMS, F.lit(0)))
+    is_whole, nothing_below = (F.col("base") == 0) & ~F.col("goes_on"), dict.fromkeys(_SUBTREE_SUMS, F.lit(0))
+    keyed = _below(segments.where(is_whole), F.lit(_NO_TURNS_BEFORE)).withColumns(nothing_below)
     if measured["later"]:
-        carrying = _with_sums_below(segments, _shares(carrying.where(F.col("base") > 0), shard_keys))
+        chained = stored(_chained(segments.where(~is_whole)))
+        later_shares = _shares(chained.where(F.col("base") > 0).withColumns(nothing_below), shard_keys)
+        keyed = keyed.unionByName(stored(_with_sums_below(chained, later_shares)))
 
     # The stratum below a node adds only to its children. The members bring up the rest.
     own = [F.sum(F.when(~_heads_a_stratum(), F.col(name))).alias(name) for name in ["n_convs", *_SUBTREE_SUMS]]
     least = [F.min(name).alias(name) for name in ("parent_id", "conv_id")]
-    shares = _shares(carrying, shard_keys).groupBy("node_id", "depth")
+    shares = _shares(keyed, shard_keys).groupBy("node_id", "depth")
     nodes = stored(shares.agg(*least, *own, F.sum("n_children").alias("n_children")))
     parents = nodes.where(F.col("n_children") > 0).selectExpr("node_id AS parent_id", "conv_id AS parent_conv_id")
     columns = ["node_id", "parent_id", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *_SUBTREE_SUMS]
-    ends = segments.where(~F.col("goes_on")).select("conv_id", F.col("end_id").alias("node_id"))
+    ends = keyed.where(~F.col("goes_on")).select("conv_id", F.col("end_id").alias("node_id"))
     return PrefixTrie(lookup(nodes, parents, ["parent_id"]).select(*columns), ends)
 
 
 def _segments(turns: DataFrame, conversations: DataFrame | None, stratum_turns: int) -> DataFrame:
-    """Per ``conv_id`` and stratum: the turns before it as ``base``, its ``path`` of ids and their ``sizes``."""
+    """Per ``conv_id`` and stratum: its ``path`` of turn ids with their ``sizes``, and whether it ``goes_on``.
+
+    ``base`` counts the turns before the stratum. A listed conversation adds a row without an id, which is no turn.
+    """
     role, text, conv_id = or_blank("role"), or_blank("text"), F.col("conv_id").cast("bigint")
     content = F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text)
     turn_id = F.substring(F.sha2(content, 256), 1, 2 * ID_BYTES).alias("id")
-    said = turns.select(conv_id, "turn", turn_id, F.octet_length(text).alias("size")).dropna(subset="conv_id")
-    numbered = OrderedGroups.of(said, ["conv_id"], ["turn", "id"]).numbered("depth").rows
+    said = turns.select(conv_id, "turn", turn_id, F.octet_length(text).alias("size"))
+    if conversations is not None:
+        said = said.unionByName(conversations.select(conv_id), allowMissingColumns=True)
+    ordered = OrderedGroups.of(tabled(said.dropna(subset="conv_id"), "turn-ids"), ["conv_id"], ["turn", "id"])
+    is_turn = F.isnotnull("id")
+    numbered = ordered.scan(depth=so_far(F.sum, is_turn.cast("int")), length=overall(F.sum, is_turn.cast("int"))).rows
+
+    before = F.when(is_turn, F.col("depth") - 1).otherwise(0)
+    in_order = F.sort_array(F.collect_list(F.when(is_turn, F.struct("depth", "id", "size"))))
+    segments = numbered.groupBy("conv_id", (before - before % stratum_turns).alias("base")).agg(
+        F.unhex(F.array_join(in_order["id"], "")).alias("path"),
+        in_order["size"].alias("sizes"),
+        F.max("length").alias("length"),
+    )
+    facts = {"digest": _md5("path"), "goes_on": F.col("length") > F.col("base") + stratum_turns}
+    return segments.withColumns(facts).drop("length")
+
 
-    base = (F.col("depth") - 1 - (F.col("depth") - 1) % stratum_turns).alias("base")
-    in_order = F.sort_array(F.collect_list(F.struct("depth", "id", "size")))
-    path = F.unhex(F.array_join(in_order["id"], "")).alias("path")
-    segments = numbered.groupBy("conv_id", base).agg(path, in_order["size"].alias("sizes"))
-    if conversations is None:
-        return segments
-    turnless = conversations.select(conv_id).dropna().distinct().subtract(said.select("conv_id").distinct())
-    return segments.union(turnless.select("conv_id", F.lit(0), F.lit(b""), F.array()))
+def _below(segments: DataFrame, before: Column) -> DataFrame:
+    """Add the hash of the turns ``before`` each segment, the node at its end, and the root as that at its head."""
+    ids = {"end_id": _md5(F.concat("before", "digest")), "head_id": F.lit(_node_id(_NO_TURNS_BEFORE))}
+    return segments.withColumn("before", before).withColumns(ids)
 
 
-def _keyed(segments: DataFrame) -> DataFrame:
-    """Give each segment its ``key``, the nodes that it leads from and to, and whether its conversation ``goes_on``.
+def _chained(segments: DataFrame) -> DataFrame:
+    """Put each segment of a long conversation ``_below`` the earlier ones.
 
     The window over a conversation sees one digest per stratum. A sum of hashes stands for all strata before one, as
     a chain of them could only be computed one after the other.
@@ -112,15 +133,9 @@ def _keyed(segments: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("conv_id").orderBy("base")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     halves = (or_zero(F.bit_xor(F.xxhash64(F.lit(half), "base", "digest")).over(earlier)) for half in range(2))
-    chained = (
-        segments.select(*_SEGMENT, _md5("path").alias("digest"))
-        .withColumn("before", F.unhex(F.concat(*(F.lpad(F.hex(half), ID_BYTES, "0") for half in halves))))
-        .withColumn("end_id", _md5(F.concat("before", "digest")))
-        .withColumn("head_id", F.coalesce(F.lag("end_id").over(in_order), F.lit(_node_id(bytes(ID_BYTES)))))
-        .withColumn("goes_on", F.lead("base").over(in_order).isNotNull())
-    )
-    key = F.concat("before", "path").alias("key")
-    return segments.join(chained, _SEGMENT).select(*_SEGMENT, key, "sizes", "head_id", "end_id", "goes_on")
+    before = F.unhex(F.concat(*(F.lpad(F.hex(half), ID_BYTES, "0") for half in halves)))
+    chain = _below(segments.select(*_SEGMENT, "digest"), before).drop("digest")
+    return segments.join(chain.withColumn("head_id", F.coalesce(F.lag("end_id").over(in_order), "head_id")), _SEGMENT)
 
 
 def _md5(data: Column | str) -> Column:
@@ -139,37 +154,51 @@ def _heads_a_stratum() -> Column:
 def _with_sums_below(segments: DataFrame, later_shares: DataFrame) -> DataFrame:
     """Add to each segment the subtree sums that are credited to its conversation in all later strata."""
     heads = later_shares.where(_heads_a_stratum()).select("conv_id", F.col("depth").alias("base"), *_SUBTREE_SUMS)
-    long_ones = segments.where(F.col("goes_on") | (F.col("base") > 0)).select(*_SEGMENT)
     later = Window.partitionBy("conv_id").orderBy(F.desc("base")).rowsBetween(Window.unboundedPreceding, -1)
     sums = {name: F.sum(name).over(later) for name in _SUBTREE_SUMS}
-    below = long_ones.join(heads, _SEGMENT, "left").withColumns(sums)
+    below = segments.select(*_SEGMENT).join(heads, _SEGMENT, "left").withColumns(sums)
     return segments.join(below, _SEGMENT, "left").fillna(0, _SUBTREE_SUMS)
 
 
+class _Entry(NamedTuple):
+    """A distinct key, with the least of its conversations, their number and the sums that they carry up."""
+
+    key: bytes
+    base: int
+    sizes: list[int]
+    head_id: bytes
+    conv_id: int
+    goes_on: bool
+    n_convs: int
+    n_leaves: int
+    saved_tokens: int
+
+
 def _shares(segments: DataFrame, shard_keys: int) -> DataFrame:
-    """What each shard adds to each of its nodes."""
-    totals = [F.count("*").alias("n_convs"), *(F.sum(name).alias(name) for name in _SUBTREE_SUMS)]
-    keys = segments.groupBy("key", "base", "sizes", "head_id")
-    keys = stored(keys.agg(F.min("conv_id").alias("conv_id"), F.bool_or("goes_on").alias("goes_on"), *totals))
-    as_one = keys.withColumn("all", F.lit(0))
-    ranked = OrderedGroups.of(as_one, ["all"], ["key"], sample=Sample.of(as_one, SHARD_KEYS)).numbered("rank").rows
-
-    # The first key of a shard also goes to the one before, to tell which of its nodes go on.
-    own, previous = (F.ceil((F.col("rank") - back) / shard_keys) for back in range(2))
-    dealt = ranked.withColumn("shard", F.explode(F.array_distinct(F.array(own, previous)))).where(F.col("shard") > 0)
-    is_own = F.col("shard") == own
-    shards = dealt.groupBy("shard").agg(
-        F.collect_list(F.when(is_own, F.struct(*keys.columns))).alias("entries"),
-        F.coalesce(F.max(F.when(~is_own, F.col("key"))), F.lit(b"")).alias("next_key"),
-    )
-    return expanded(shards.drop("shard"), _shard_shares, _SHARES)
+    """What each shard adds to each of its nodes. The key that follows a shard tells which of those go on."""
+    totals = F.min("conv_id"), F.bool_or("goes_on"), F.count("*"), *map(F.sum, _SUBTREE_SUMS)
+    keys = segments.groupBy(F.concat("before", "path"), "base", "sizes", "head_id").agg(*totals).toDF(*_Entry._fields)
+    is_first = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    in_order = stored(keys.repartitionByRange("key").sortWithinPartitions("key").withColumn("is_first", is_first))
+    # One key per partition.
+    firsts = sorted(bytes(row.key) for row in in_order.where("is_first").select("key").collect())
+    return tuples_per_task(in_order.drop("is_first"), partial(_partition_shares, firsts, shard_keys), _SHARES)
+
+
+def _partition_shares(firsts: list[bytes], shard_keys: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    entries = map(_Entry._make, rows)
+    shard = list(islice(entries, shard_keys))
+    while shard:
+        following, later = list(islice(entries, shard_keys)), bisect(firsts, shard[-1].key)
+        yield from _shard_shares(shard, following[0].key if following else b"".join(firsts[later : later + 1]))
+        shard = following
 
 
 @dataclass(slots=True)
 class _Subtree:
     """A shard's share of all that lies under a place in its tree, with any one ``entry`` from there."""
 
-    entry: dict
+    entry: _Entry
     conv_id: int
     n_convs: int
     n_children: int
@@ -184,15 +213,15 @@ class _Subtree:
         self.saved_tokens += other.saved_tokens
 
 
-def _shard_shares(entries: list[dict], next_key: bytes) -> Iterator[tuple]:
+def _shard_shares(entries: list[_Entry], next_key: bytes) -> Iterator[tuple]:
     tree, finished = AdaptiveRadixTree(), []
     for entry in entries:
-        tree.insert(entry["key"], entry)
+        tree.insert(entry.key, entry)
     for path, node in tree.bottom_up():
         parts = [finished.pop() for _ in range(len(node.children))]
         if entry := node.value:
-            n_leaves = entry["n_leaves"] + (not (parts or entry["goes_on"] or next_key.startswith(path)))
-            parts.append(_Subtree(entry, entry["conv_id"], entry["n_convs"], 0, n_leaves, entry["saved_tokens"]))
+            n_leaves = entry.n_leaves + (not (parts or entry.goes_on or next_key.startswith(path)))
+            parts.append(_Subtree(entry, entry.conv_id, entry.n_convs, 0, n_leaves, entry.saved_tokens))
         subtree = parts.pop()
         for part in parts:
             subtree.absorb(part)
@@ -205,10 +234,10 @@ def _shard_shares(entries: list[dict], next_key: bytes) -> Iterator[tuple]:
 def _leave(subtree: _Subtree, key: bytes, is_last: bool) -> tuple:
     """The share of the node at ``key``. Afterwards, ``subtree`` is what that node adds to its parent."""
     turns, entry = len(key) // ID_BYTES - 1, subtree.entry
-    node_id, parent_id = entry["head_id"], None
+    node_id, parent_id = entry.head_id, None
     if turns:
-        node_id, parent_id = _node_id(key), _node_id(key[:-ID_BYTES]) if turns > 1 else entry["head_id"]
-        subtree.saved_tokens += (subtree.n_convs - is_last) * entry["sizes"][turns - 1]
+        node_id, parent_id = _node_id(key), _node_id(key[:-ID_BYTES]) if turns > 1 else entry.head_id
+        subtree.saved_tokens += (subtree.n_convs - is_last) * entry.sizes[turns - 1]
     n_children, subtree.n_children = subtree.n_children, int(is_last)
     counts = subtree.n_convs, n_children, subtree.n_leaves, subtree.saved_tokens
-    return node_id, parent_id, subtree.conv_id, entry["base"] + turns, *counts
+    return node_id, parent_id, subtree.conv_id, entry.base + turns, *counts

@@ -54,8 +54,9 @@ def test_a_tree_holds_its_keys_and_has_nodes_only_where_they_part_or_end():
 @pytest.mark.parametrize(
     ("stratum_turns", "shard_keys", "route"), [(1, 1000, "setting"), (3, 1, "no_broadcasts"), (4, 7, "tiny_blocks")]
 )
-def test_strata_and_shards_of_any_size_give_the_same_trie(spark, request, stratum_turns, shard_keys, route):
+def test_strata_and_shards_of_any_size_give_the_same_trie(spark, request, setting, stratum_turns, shard_keys, route):
     request.getfixturevalue(route)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", route == "tiny_blocks")
     conversations = branching(150, 12) | {5000: [("user", "é")] * 200, 5001: [("user", "é")] * 60}
     ids = spark.createDataFrame([(conv_id,) for conv_id in conversations], "conv_id bigint")
     trie = prefix_trie(turn_rows(spark, conversations), ids, stratum_turns, shard_keys)
