@@ -19,8 +19,7 @@ from liftcast.functions.columns import or_empty, or_zero
 from liftcast.llm.execution import per_row, spare_name, stored, text_bytes
 from liftcast.llm.phrase_counts import phrase_uses
 from liftcast.llm.pii_patterns import FORMATS, IDENTIFIER, NUMBER, mentions
-from liftcast.operators.joins import lookup
-from liftcast.runtime import materialize_measuring
+from liftcast.operators.joins import broadcast_if_small, lookup
 
 KINDS = [*FORMATS, IDENTIFIER]
 
@@ -105,18 +104,17 @@ def _mentions(docs: DataFrame) -> DataFrame:
 def _scores(found: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, DataFrame]:
     """The trusted patterns with their ``confidence``, and each known ``instance`` with a ``score``, 1 for seeds."""
     graph = _graph(found, docs, bootstrap)
-    known = seeds = found.where(_is_seed()).select("instance", F.lit(1.0).alias("score")).distinct()
-    trusted, before = graph.select(*_PATTERN, F.lit(0.0).alias("confidence")).limit(0), 0
+    seeds = found.where(_is_seed()).select("instance", F.lit(1.0).alias("score"))
+    known, trusted, sizes = seeds.distinct(), graph.select(*_PATTERN, F.lit(0.0).alias("confidence")).limit(0), [0]
     for _ in range(bootstrap.iterations):
         scored = trusted.union(_confident_patterns(lookup(graph, known, ["instance"]), bootstrap))
-        best = scored.groupBy(*_PATTERN).agg(F.max("confidence").alias("confidence"))
-        trusted, measured = materialize_measuring(best, count=F.count("*"))
+        trusted = broadcast_if_small(scored.groupBy(*_PATTERN).agg(F.max("confidence").alias("confidence")))
         extracted = lookup(graph, trusted, _PATTERN, "inner").select("instance", "confidence")
         any_is_right = 1 - F.product(1 - F.col("score"))
         known = seeds.union(extracted).groupBy("instance").agg(any_is_right.alias("score"))
-        if measured["count"] == before:
+        sizes.append(trusted.count())
+        if sizes[-1] == sizes[-2]:
             break
-        before = measured["count"]
     return trusted, known
 
 
