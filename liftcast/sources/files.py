@@ -37,7 +37,7 @@ class Location:
         return qualified_path.startswith(self._files.makeQualified(self._path).toString().rstrip("/") + "/")
 
     def children(self, pattern: str) -> list[str]:
-        """The names without a comma that match a glob pattern in this folder, ascending; none if the folder is absent."""
+        """The names without a comma that match a glob pattern here, ascending; none if the folder is absent."""
         if not self.exists():
             return []
         listing = self._files.listStatus(self._path, self._hadoop("GlobFilter")(pattern))
