@@ -180,9 +180,7 @@ def _links(sharded: DataFrame, radius: int, broadcast_bytes: int) -> DataFrame:
     spark, schema = sharded.sparkSession, "node bigint, other bigint"
     trees, measured = materialize_measuring(shard_trees(sharded), size=or_zero(F.sum(F.octet_length("tree"))))
     if measured["size"] <= broadcast_bytes:
-        held = trees.toArrow().sort_by("shard")
-        forest = bk_tree.Forest(held["tree"].combine_chunks())
-        shipped = spark.sparkContext.broadcast((held["shard"].to_numpy(), forest))
+        shipped = spark.sparkContext.broadcast(trees.toArrow().sort_by("shard"))
         probes = sharded.select("fingerprint", "node", F.explode(F.sequence("shard", "last_shard")).alias("shard"))
         return stored(per_task(probes, partial(_probe_broadcast, shipped, radius), schema))
 
@@ -194,7 +192,7 @@ def _links(sharded: DataFrame, radius: int, broadcast_bytes: int) -> DataFrame:
 
 
 def _probe_broadcast(shipped: Broadcast, radius: int, batches: Batches) -> Batches:
-    shards, forest = shipped.value
+    shards, forest = shipped.value["shard"].to_numpy(), bk_tree.Forest(shipped.value["tree"].combine_chunks())
     for batch in batches:
         probes, ids, asked = (column.to_numpy() for column in batch.columns)
         trees = np.searchsorted(shards[:-1], asked)
