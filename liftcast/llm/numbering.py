@@ -17,6 +17,7 @@ WORD_END, LINE_END = re.compile(rb"\s"), re.compile(rb"\n")
 
 _PART_BYTES = 2**19
 _WINDOWS_AT_ONCE = 2**18
+_KEY_BITS = 63
 
 
 def parts(text: bytes, boundary: re.Pattern = WORD_END) -> Iterator[bytes]:
@@ -45,11 +46,17 @@ def numbered(lists: Iterable[list[bytes]]) -> np.ndarray:
 
 
 def windows(numbers: np.ndarray, size: int) -> np.ndarray:
-    """For each run of ``size`` numbers, two or more, how many of the runs sort before it."""
-    ranks, covered = numbers.copy(), 1
+    """A rank for each run of ``size`` numbers, two or more. Equal runs tie, and the ranks after a tie are skipped.
+
+    Each pass joins as many shorter runs into one key as fit, so a short text needs fewer passes than a long one.
+    """
+    ranks, covered, bits = numbers.copy(), 1, max(len(numbers).bit_length(), 1)
     while covered < size:
-        step = min(covered, size - covered)
-        ranks, covered = _rank_pairs(ranks[:-step], ranks[step:]), covered + step
+        length = min(covered * (_KEY_BITS // bits), size)
+        offsets = [*range(0, length - covered, covered), length - covered]
+        ranks, covered = _rank_tuples(ranks, offsets, bits), length
+        if ranks is None:
+            return np.arange(len(numbers) - size + 1, dtype=np.int32)
     return ranks
 
 
@@ -68,18 +75,23 @@ def _taken(numbers: np.ndarray) -> np.ndarray:
     return taken
 
 
-def _rank_pairs(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-    """Overwrite ``firsts`` with the ranks of the pairs. ``seconds`` may be a later part of the same array."""
+def _rank_tuples(numbers: np.ndarray, offsets: list[int], bits: int) -> np.ndarray | None:
+    """Overwrite ``numbers`` with the ranks of their tuples at ``offsets``, or give None if no tuple repeats."""
+    tuples = max(len(numbers) - offsets[-1], 0)
 
-    def keys(part: slice) -> np.ndarray:
-        joined = np.left_shift(firsts[part], 32, dtype=np.int64)
-        joined |= seconds[part]
+    def keys(first: int, end: int) -> np.ndarray:
+        joined = numbers[first:end].astype(np.int64)
+        for offset in offsets[1:]:
+            joined <<= bits
+            joined |= numbers[first + offset : end + offset]
         return joined
 
-    ascending = keys(slice(None))
+    ascending = keys(0, tuples)
     ascending.sort()
-    for first in range(0, len(firsts), _WINDOWS_AT_ONCE):
-        some = keys(slice(first, first + _WINDOWS_AT_ONCE))
+    if (ascending[1:] != ascending[:-1]).all():
+        return None
+    for first in range(0, tuples, _WINDOWS_AT_ONCE):
+        some = keys(first, min(first + _WINDOWS_AT_ONCE, tuples))
         order = some.argsort()
-        firsts[first + order] = ascending.searchsorted(some[order])
-    return firsts
+        numbers[first + order] = ascending.searchsorted(some[order])
+    return numbers[:tuples]

@@ -5,6 +5,8 @@ import string
 import subprocess
 import sys
 import zlib
+from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -49,6 +51,18 @@ def test_counts_equal_those_of_the_words_themselves(any_parts):
         assert counts.n_separators == sum(not word.strip(string.punctuation) for word in words)
 
 
+@pytest.mark.parametrize("key_bits", [18, 27, 63])
+def test_windows_tie_exactly_where_their_words_do_however_many_fit_in_a_key(any_parts, monkeypatch, key_bits):
+    monkeypatch.setattr(numbering, "_KEY_BITS", key_bits)
+    chance = random.Random(3)
+    for length, kinds, size in product([0, 1, 2, 7, 8, 9, 40, 300], [1, 2, 5, 300], [2, 3, 8, 20]):
+        words = [b"%d" % chance.randrange(kinds) for _ in range(length)]
+        runs = list(zip(*(words[skip:] for skip in range(size))))
+        ranks, counts = numbering.windows(numbering.numbered([words]), size), Counter(runs)
+        assert numbering.distinct(ranks) == len(counts) == len(set(zip(runs, ranks, strict=True)))
+        assert numbering.is_repeated(ranks).tolist() == [counts[run] > 1 for run in runs]
+
+
 def test_the_word_features_of_the_classifier_equal_plain_counting(any_parts):
     for text in awkward_texts():
         features, words = quality_classifier._features(text.encode()), text.encode().lower().split()
