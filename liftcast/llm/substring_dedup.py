@@ -53,14 +53,16 @@ def with_repeats_cut(docs: DataFrame, length: int = WINDOW_BYTES, shard_pieces:
 def drop_repeats(docs: DataFrame, length: int = WINDOW_BYTES, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """All rows and columns, with the same repeats cut from ``text``. A character that a cut splits goes whole.
 
-    Null text stays null, and a text that is repeated entirely becomes empty.
+    Null text stays null, and a text that is repeated entirely becomes empty. A text without a repeat stays as it
+    is, byte for byte, and is not sent to Python again.
     """
 
     def rest(text: bytes | None, spans: list[int]) -> str | None:
         return None if text is None else _cut(text, spans)[1].decode(errors="ignore")
 
     spans = spare_name()
-    text = per_row(lambda: rest, "string", F.col("text").cast("binary"), spans)
+    only_if_affected = F.when(F.size(spans) > 0, F.col("text").cast("binary"))
+    text = F.coalesce(per_row(lambda: rest, "string", only_if_affected, spans), "text")
     return _with_spans(docs, spans, length, shard_pieces).withColumn("text", text).drop(spans)
 
 
