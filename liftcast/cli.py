@@ -17,7 +17,7 @@ from liftcast.features.muscles import MuscleRules
 from liftcast.models.examples import NotEnoughHistory
 from liftcast.models.forest import ForestSettings
 from liftcast.models.registry import NotAVolumeModel
-from liftcast.plans import backfill, daily, features, handover, ingest, prediction, releases, training
+from liftcast.plans import backfill, daily, features, handover, ingest, prediction, releases, training, upkeep
 from liftcast.queries.catalogue import QUERIES, run_query
 from liftcast.runtime import session_builder
 from liftcast.sources.service import HttpService
@@ -48,6 +48,7 @@ JOBS = [
     features.publish_serving_index,
     handover.push_snapshots,
     handover.restore_snapshots,
+    upkeep.rebuild_hints,
     backfill.backfill_features,
     training.train_model,
     training.select_model,

@@ -27,6 +27,7 @@ from liftcast.sources.layers import REMOVAL, Layer, flattened, lasting, slots_of
 FINISHED_MARKER = "_FINISHED"
 
 _STAMP = "%Y%m%d_%H%M%S"
+_STAMP_PATTERN = r"\d{8}_\d{6}"
 # Every lookup scans all of a table that was published whole. After this many changes, it is put into buckets.
 _CHANGES_BEFORE_BUCKETING = 16
 
@@ -54,12 +55,13 @@ class VersionStore:
 
     Before a version is begun, hints note it as a candidate for the latest and as the version of its run. Neither
     lookup then has to list the store, unless it finds its hint half written. Other tools may copy versions into a
-    ``shared`` store, so its latest version is always found from the names.
+    ``shared`` store, so its latest version is always found from the names. Any other store sees such a version
+    after ``rebuild_hints``.
     """
 
     def __init__(self, spark: SparkSession, root: str, kind: str, shared: bool = False) -> None:
         self.spark, self.root, self.kind, self._shared = spark, str(root).rstrip("/"), kind, shared
-        self._name_pattern = re.compile(rf"{re.escape(kind)}_\d{{8}}_\d{{6}}")
+        self._name_pattern = re.compile(f"{re.escape(kind)}_{_STAMP_PATTERN}")
 
     def exists(self) -> bool:
         """Whether any version was ever begun here."""
@@ -117,6 +119,17 @@ class VersionStore:
         self._marker(name).write_json(facts)
         return self.version(name)
 
+    def rebuild_hints(self) -> Version | None:
+        """Write the hints anew from the folders that are there, and give the latest version. This counts as a write."""
+        finished = list(self.versions())
+        earliest_of_run = {version.facts.get("run_id"): version.name for version in finished}
+        for run_id, name in earliest_of_run.items():
+            if run_id is not None:
+                self._run_hint(run_id).write_hint([name])
+        if names := self._names():
+            self._hint("latest").write_hint([names[-1], *(version.name for version in finished[:1])])
+        return self.latest()
+
     def path_of(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -314,6 +327,12 @@ class AppendLog(VersionStore):
         return self.spark.read.schema(schema).parquet(*map(self.path_of, names))
 
 
+def stores_in(spark: SparkSession, root: str) -> list[VersionStore]:
+    """One store for each kind of version that was begun directly under ``root``."""
+    matches = map(re.compile(f"(.+)_{_STAMP_PATTERN}").fullmatch, Location(spark, root).children("*"))
+    return [VersionStore(spark, root, kind) for kind in sorted({match[1] for match in matches if match})]
+
+
 def feature_store(spark: SparkSession, root: str) -> VersionedTable:
     """The feature snapshots under ``root``, including any that another tool has copied there."""
     return VersionedTable(spark, root, "features", shared=True)
