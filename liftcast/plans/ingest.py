@@ -69,7 +69,7 @@ def poll_into_pages(
     page_table = AppendLog(spark, output, "workout_pages")
     version = page_table.append(pages, run_id=pages.agg(content_digest(pages.columns)).first()[0])
     by_status = {name: F.count_if(F.col("status") == name) for name in ("complete", "empty", "failed", "skipped")}
-    outcomes = poll_outcomes(listed, page_table.added_by([version.name]))
+    outcomes = poll_outcomes(listed, page_table.added_by([version.name]), exported_at)
     outcomes, counts = materialize_measuring(outcomes, accounts=F.count("*"), **by_status)
     return reported(outcomes, version=version.name, **counts)
 
