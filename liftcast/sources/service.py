@@ -118,7 +118,7 @@ def poll_outcomes(accounts: DataFrame, pages: DataFrame, exported_at: datetime)
     """Per account, whether its poll was ``skipped`` for lack of a key, ``failed``, or is ``empty`` or ``complete``.
 
     The first two have an ``error``, and a failed one its lowest page at fault. Only a complete one counts documents.
-    Every account has the time of the poll, even one for which no call was made.
+    Each account has the time of its pages, or the poll's ``exported_at`` if no call was made for it.
     """
     parsed = materialize(parse_pages(pages, OUTLINE))
     faults = parsed.dropna(subset="fault").join(pages.select(*PAGE_KEY, "http_status"), PAGE_KEY)
@@ -139,7 +139,7 @@ def poll_outcomes(accounts: DataFrame, pages: DataFrame, exported_at: datetime)
         "failure.http_status",
         F.when(_has_key(), F.col("failure.fault")).otherwise("no key").alias("error"),
         *(or_zero(F.when(F.col("usable"), F.col(name))).alias(name) for name in counts),
-        F.lit(exported_at).alias("exported_at"),
+        F.coalesce("exported_at", F.lit(exported_at)).alias("exported_at"),
         or_zero(F.col("good_pages") + F.col("failed_pages")).alias("calls"),
     )
 
