@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from liftcast.llm.execution import Batches, per_task, stored
 from liftcast.runtime import shuffle_partitions
 
 MIN_WINDOW_BYTES = 16
+DIRECT_BUCKETS = 2**14
 PIECES = "doc_id bigint, start int, bytes binary"
 
 _WORD_BYTES = 8
@@ -27,6 +29,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_WINDOWS = 2**15
 _PLACE_MASK = np.uint64(2**24 - 1)
 _TEXT_BYTES_PER_BUCKET = 24 * 2**20
+_POSTINGS = "bucket int, key array<int>, doc_id array<bigint>, place array<int>"
 _PASSAGE_WINDOWS = 2048
 _PIECE_TYPE = pa.struct({"doc_id": pa.int64(), "start": pa.int32(), "bytes": pa.binary()})
 
@@ -102,15 +105,23 @@ def segments(pieces: DataFrame, length: int) -> DataFrame:
     return per_task(pieces.select("doc_id", "start", "bytes"), cut, f"{PIECES}, anchor bigint")
 
 
-def suspect_passages(texts: DataFrame, length: int) -> DataFrame:
+def suspect_passages(texts: DataFrame, length: int, direct_buckets: int = DIRECT_BUCKETS) -> DataFrame:
     """From ``doc_id`` and ``bytes``, the pieces around all anchors that occur in more than one document.
 
     Every window that two documents share lies within such a piece in both, so the rest need not be indexed.
+
+    Anchors travel in one row per batch and bucket, and buckets grow in number with the corpus. Beyond
+    ``direct_buckets``, about 400 GB of text, such rows would be nearly empty. A batch then sends one row per range of
+    buckets to a *relay*, which packs the rows of many batches anew. That never affects the result.
     """
     total_bytes = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     buckets = max(math.ceil(total_bytes / _TEXT_BYTES_PER_BUCKET), 3 * shuffle_partitions(texts.sparkSession))
-    lists = "bucket int, key array<int>, doc_id array<bigint>, place array<int>"
-    postings = per_task(texts, partial(_postings, length, buckets), lists)
+    if buckets <= direct_buckets:
+        postings = per_task(texts, partial(_postings, length, buckets, 1), _POSTINGS)
+    else:
+        by_range = partial(_postings, length, buckets, math.isqrt(buckets) + 1)
+        relays = per_task(texts, by_range, f"{_POSTINGS}, target array<int>").groupBy("bucket")
+        postings = relays.applyInArrow(_forwarded, _POSTINGS)
     shared = postings.groupBy("bucket").applyInArrow(_shared_anchors, "doc_id bigint, place int")
     places = stored(shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("place").alias("places")))
     return per_task(texts.join(places, "doc_id"), partial(_passages, length), PIECES)
@@ -122,11 +133,12 @@ def _in_several_documents(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return np.repeat(np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts), sizes)
 
 
-def _postings(length: int, buckets: int, batches: Batches) -> Batches:
-    """List each batch's anchors in one row per hash bucket.
+def _postings(length: int, buckets: int, buckets_per_row: int, batches: Batches) -> Batches:
+    """List each batch's anchors in one row per hash bucket, or per range of them with each anchor's ``target``.
 
     The entries of an anchor that is shared within the batch vouch for each other in any bucket. They go to a
-    salted one and leave a single witness at home, so no anchor is frequent enough to overload its bucket.
+    salted one and leave a single witness at home, so no anchor is frequent enough to overload its bucket. A range
+    has as many relays as buckets, and the same salt picks one, so a relay gets no more than a bucket does.
     """
     for batch in batches:
         data, bounds = joined_bytes(batch["bytes"])
@@ -148,14 +160,33 @@ def _postings(length: int, buckets: int, batches: Batches) -> Batches:
         targets = np.append((home + salt * is_shared) % buckets, home[witnesses])
         sent = np.append(np.arange(len(hashes)), witnesses)
         by_bucket = np.argsort(targets << 32 | order[sent])
-        targets, sent = targets[by_bucket], sent[by_bucket]
-        offsets = np.append(runs(targets)[0], len(sent)).astype(np.int32)
-        lists = {name: pa.ListArray.from_arrays(offsets, values[sent]) for name, values in entries.items()}
-        yield pa.record_batch({"bucket": targets[offsets[:-1]].astype(np.int32), **lists})
+        targets, sent = targets[by_bucket].astype(np.int32), sent[by_bucket]
+        entries = {name: values[sent] for name, values in entries.items()}
+        if buckets_per_row > 1:
+            entries["target"] = targets
+        yield _packed(targets - targets % buckets_per_row + salt % buckets_per_row, entries)
+
+
+def _packed(buckets: np.ndarray, entries: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row of lists for each run of equal ``buckets``."""
+    offsets = np.append(runs(buckets)[0], len(buckets)).astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in entries.items()}
+    return pa.record_batch({"bucket": buckets[offsets[:-1]], **lists})
+
+
+def _unpacked(rows: pa.Table) -> dict[str, np.ndarray]:
+    return {name: rows[name].combine_chunks().flatten().to_numpy() for name in rows.column_names if name != "bucket"}
+
+
+def _forwarded(relay: pa.Table) -> pa.Table:
+    entries = _unpacked(relay)
+    targets = entries.pop("target")
+    order = np.argsort(targets, kind="stable")
+    return pa.table(_packed(targets[order], {name: values[order] for name, values in entries.items()}))
 
 
 def _shared_anchors(bucket: pa.Table) -> pa.Table:
-    keys, doc_ids, places = (bucket[name].combine_chunks().flatten().to_numpy() for name in ("key", "doc_id", "place"))
+    keys, doc_ids, places = itemgetter("key", "doc_id", "place")(_unpacked(bucket))
     order = np.argsort(keys)
     shared = np.sort(order[_in_several_documents(keys[order], doc_ids[order])])
     return pa.table({"doc_id": doc_ids[shared], "place": places[shared]})

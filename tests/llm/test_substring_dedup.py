@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from liftcast.llm import queries, substring_dedup
+from liftcast.llm.anchors import suspect_passages
+from liftcast.llm.execution import text_bytes
 from liftcast.llm.substring_dedup import drop_repeats, with_repeats_cut
 from liftcast.llm.suffix_array import suffix_arrays
 from tests.compare import records, tuples
@@ -60,6 +62,15 @@ def test_crowded_anchors_and_shards_across_batches_lose_nothing(spark, setting,
     assert_equals_brute_force(cut, dict(enumerate(texts)), length=17)
 
 
+def test_anchors_that_travel_by_way_of_relays_give_the_same_passages(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    texts = [f"{prose(seed, 60)} {prose(1000 + seed % 40, 15)} {prose(2000 + seed, 60)}" for seed in range(100)]
+    docs = documents(spark, enumerate([*texts, *[prose(3000)] * 20, prose(3001), "", None]))
+    pieces = docs.select("doc_id", text_bytes().alias("bytes"))
+    direct, relayed = (sorted(suspect_passages(pieces, 50, limit).collect()) for limit in (2**14, 0))
+    assert relayed == direct and {passage.doc_id for passage in relayed} == set(range(120))
+
+
 def test_dropping_leaves_valid_text_and_spares_short_or_crossing_matches(spark):
     shared, short, crossing = prose(1)[:50], prose(2)[:49], prose(3)[:60]
     rows = [(1, f"{shared}é|{short}|{crossing[:30]}"), (2, crossing[30:]), (3, f"<{shared}è> {short} {crossing}")]
