@@ -131,12 +131,15 @@ class QualityClassifier:
         that accepts every text with a word.
         """
         texts = docs.select("doc_id", text_bytes().alias("text"))
-        patterns = sorted(_with_votes(texts, labellers).groupBy("votes").count().collect())
+        measured = with_fields(texts, per_row(lambda: measure, STATISTICS_SCHEMA, "text"))
+        patterns = sorted(measured.groupBy(_votes(labellers)).count().collect())
         votes = np.array([row.votes for row in patterns]).reshape(-1, len(labellers))
         label_model = LabelModel.fit(votes, np.array([row["count"] for row in patterns]))
 
-        features = per_row(lambda: lambda text: packed(_features(text)), "binary", "text").alias("features")
-        sample = sorted(_with_votes(balanced_sample(texts, sample_size), labellers).select("votes", features).collect())
+        # Two Python steps in one task would leave every core with a second worker for the rest of the application.
+        described = per_row(lambda: _statistics_and_features, f"{STATISTICS_SCHEMA}, features binary", "text")
+        examples = with_fields(balanced_sample(texts, sample_size), described)
+        sample = sorted(examples.select(_votes(labellers), "features").collect())
         if not sample:
             return cls(label_model, LinearScorers(np.zeros((_FEATURES, 1)), np.zeros(1)))
         labels = label_model.posterior(np.array([row.votes for row in sample]))[:, None]
@@ -158,9 +161,12 @@ class QualityClassifier:
         return with_fields(docs, per_row(lambda: verdict, "quality_score double, kept boolean", text_bytes()))
 
 
-def _with_votes(texts: DataFrame, labellers: Sequence[Labeller]) -> DataFrame:
-    measured = with_fields(texts, per_row(lambda: measure, STATISTICS_SCHEMA, "text"))
-    return measured.withColumn("votes", F.array(*(labeller.vote() for labeller in labellers)))
+def _votes(labellers: Sequence[Labeller]) -> Column:
+    return F.array(*(labeller.vote() for labeller in labellers)).alias("votes")
+
+
+def _statistics_and_features(text: bytes) -> tuple:
+    return *measure(text), packed(_features(text))
 
 
 def _features(text: bytes) -> np.ndarray:
