@@ -45,9 +45,11 @@ def with_repeats_cut(docs: DataFrame, length: int = WINDOW_BYTES, shard_pieces:
     against each other and lose the same offsets. A row without an id loses nothing and counts against nothing.
     An empty table stays empty.
     """
-    spans = spare_name()
-    cut = per_row(lambda: _cut, "removed array<struct<start: int, end: int>>, kept_bytes binary", text_bytes(), spans)
-    return with_fields(_with_spans(docs, spans, length, shard_pieces), cut).drop(spans)
+    spans, result = spare_name(), "removed array<struct<start: int, end: int>>, kept_bytes binary"
+    is_affected = F.size(spans) > 0
+    cut = per_row(lambda: _cut, result, F.when(is_affected, text_bytes()).otherwise(F.lit(b"")), spans)
+    rows = with_fields(_with_spans(docs, spans, length, shard_pieces), cut)
+    return rows.withColumn("kept_bytes", F.when(is_affected, F.col("kept_bytes")).otherwise(text_bytes())).drop(spans)
 
 
 def drop_repeats(docs: DataFrame, length: int = WINDOW_BYTES, shard_pieces: int = SHARD_PIECES) -> DataFrame:
