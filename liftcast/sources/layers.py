@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from liftcast.functions.columns import or_zero
-from liftcast.operators.joins import lookup
+from liftcast.operators.joins import broadcast_if_small, lookup
 from liftcast.operators.reports import small_table
 from liftcast.sources.files import Location
 
@@ -76,12 +76,15 @@ def lasting(layers: Sequence[Layer], new_rows: int) -> list[Layer]:
 
 
 def flattened(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """From layers, oldest first, each key's rows and marks in the newest one that has any."""
+    """From layers, oldest first, each key's rows and marks in the newest one that has any.
+
+    One key may hold any number of rows, so the changed keys are measured, and taken to the rows if they are few.
+    """
     if len(layers) == 1:
         return layers[0]
     oldest, *newer = (layer.withColumn(_HEIGHT, F.lit(height)) for height, layer in enumerate(layers))
     changes = reduce(DataFrame.unionByName, newer)
-    tops = changes.groupBy(*keys).agg(F.max(_HEIGHT).alias(_TOP))
+    tops = broadcast_if_small(changes.groupBy(*keys).agg(F.max(_HEIGHT).alias(_TOP)))
     stacked = changes.unionByName(oldest.select(*changes.columns))
     return lookup(stacked, tops, keys).where(F.col(_HEIGHT) == or_zero(_TOP)).drop(_HEIGHT, _TOP)
 

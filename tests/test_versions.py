@@ -13,7 +13,7 @@ from liftcast.sources import versions
 from liftcast.sources.files import Location
 from liftcast.sources.layers import BUCKET_ROWS_SETTING, Layer, lasting
 from liftcast.sources.versions import AppendLog, NoFinishedVersion, feature_store, session_table
-from tests.compare import rows_on_disk, tuples
+from tests.compare import plan_of, rows_on_disk, tuples
 
 
 @pytest.fixture
@@ -165,3 +165,11 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path
     session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
     assert materialize(session.range(3)).count() == 3
     assert list(tmp_path.rglob("part-*")) and str(tmp_path) in scratch_folder(session, "anything")
+
+
+def test_replacing_a_few_keys_never_gathers_the_rows_of_one_in_a_task(spark, store, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    store.publish(spark.range(1000).withColumn("athlete_id", F.least("id", F.lit(2))))
+    store.upsert(spark.range(-1, 0).withColumn("athlete_id", -F.col("id")), ["athlete_id"], "an edit")
+    assert "Exchange hashpartitioning" not in plan_of(store.read())
+    assert tuples(store.read()) == [(-1, 1), (0, 0), *((number, 2) for number in range(2, 1000))]
