@@ -28,6 +28,12 @@ def round_exact(value: Column, places: int) -> Column:
     return F.when(F.abs(scaled) < _ALL_WHOLE_FROM, F.rint(scaled + nudge) / scale + 0.0).otherwise(value)
 
 
+def round_to_bits(value: Column | str, bits: int) -> Column:
+    """Keep so many bits after the leading one, which leaves few distinct values however many rows there are."""
+    unit = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(value))) - bits)
+    return F.coalesce(F.rint(F.try_divide(value, unit)) * unit, F.lit(0.0))
+
+
 def to_hundredths(kg: Column | str) -> Column:
     """Kilograms as whole hundredths, which doubles add exactly and in any order (below 9e13 kg)."""
     return F.rint(as_column(kg) * 100)

@@ -20,8 +20,11 @@ from liftcast.schemas import FEATURES, LABEL
 PREDICTION = "prediction"
 
 _HISTOGRAM_MB_PER_TASK = 64
-_MAX_ROWS_PER_TASK = 1_000_000
+_MAX_ROWS_PER_TASK = 300_000
 _TASKS_PER_ROOT_OF_ROWS = 1 / 32
+# Equally long tasks come by the dozen, which leaves no core idle on most small clusters.
+_TASKS_PER_STEP = 12
+_RECENT_VOLUME = "rolling_5s_avg_volume"
 
 
 @dataclass(frozen=True)
@@ -88,9 +91,14 @@ def arranged(train: Examples) -> DataFrame:
     """Every row, copies included, laid out in a way that depends on nothing but the values.
 
     Bootstrap draws follow the layout, so this makes a seed repeatable.
+
+    Every task reports one histogram per tree node whatever its size. Many rows are therefore put into few tasks, each
+    with one range of recent volume. Such rows reach few of the nodes, and empty histograms compress to almost nothing.
     """
     # Rows with a similar recent volume take similar paths, so sorting by it keeps the histograms in cache.
-    values = list(dict.fromkeys(["rolling_5s_avg_volume", *FEATURES, LABEL]))
-    # Every task reports one histogram per tree node whatever its size, so their number grows slowly at first.
-    tasks = max(2, math.sqrt(train.samples) * _TASKS_PER_ROOT_OF_ROWS, train.samples / _MAX_ROWS_PER_TASK)
-    return numbered_copies(train.rows.select(*values), math.ceil(tasks)).select(*values).sortWithinPartitions(*values)
+    values = list(dict.fromkeys([_RECENT_VOLUME, *FEATURES, LABEL]))
+    tasks, along = max(2, math.ceil(math.sqrt(train.samples) * _TASKS_PER_ROOT_OF_ROWS)), None
+    if tasks > _TASKS_PER_STEP:
+        steps = math.ceil(train.samples / (_TASKS_PER_STEP * _MAX_ROWS_PER_TASK))
+        tasks, along = steps * _TASKS_PER_STEP, _RECENT_VOLUME
+    return numbered_copies(train.rows.select(*values), tasks, along).select(*values).sortWithinPartitions(*values)

@@ -1,28 +1,43 @@
 """Telling equal rows apart in a way that depends on nothing but their values."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftcast.functions.numbers import round_to_bits
 from liftcast.operators.ordered import OrderedGroups
+from liftcast.operators.reports import small_table
 from liftcast.runtime import materialize
+from liftcast.schemas import DOUBLE, struct_of
 
 COPY = "copy"
 
 _COPIES_PER_RUN = 100
+_LEVEL_BITS = 6
+_DRAWS = 2**30
+_LEVEL_SHARES = struct_of(_level=DOUBLE, _share_below=DOUBLE, _share=DOUBLE)
 
 
-def numbered_copies(rows: DataFrame, tasks: int) -> DataFrame:
+def numbered_copies(rows: DataFrame, tasks: int, along: str | None = None) -> DataFrame:
     """Every row, with its ``copy`` number from 0 among the rows that equal it, dealt over ``tasks`` by a hash.
 
+    If they are dealt ``along`` a number that is never null, each task gets an equally full range of it instead.
     A mass of equal rows crosses the shuffles as counts, and is dealt out in short runs.
     """
     first, last = F.col("_first"), F.col("count") - 1
     runs = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
     counted = rows.groupBy(*rows.columns).count().withColumn("_first", runs)
+    draw = F.xxhash64(*rows.columns, first)
+    if along is None:
+        dealt = counted.repartition(tasks, draw)
+    else:
+        placed = counted.join(F.broadcast(_level_shares(rows, along)), _level(along) == F.col("_level"))
+        share = F.col("_share_below") + F.col("_share") * (F.pmod(draw, _DRAWS) / _DRAWS)
+        dealt = placed.repartitionById(tasks, F.floor(share * tasks).cast("int"))
     copies = F.explode(F.sequence(first, F.least(first + (_COPIES_PER_RUN - 1), last)))
-    return counted.repartition(tasks, F.xxhash64(*rows.columns, first)).select(*rows.columns, copies.alias(COPY))
+    return dealt.select(*rows.columns, copies.alias(COPY))
 
 
 def with_donors(rows: DataFrame, donated: Sequence[str], tasks: int, seed: int) -> DataFrame:
@@ -35,3 +50,18 @@ def with_donors(rows: DataFrame, donated: Sequence[str], tasks: int, seed: int)
     takers, givers = (OrderedGroups.of(drawn, ["_all"], [order]).numbered("_seat").rows for order in orders)
     donors = givers.select("_seat", F.struct(*donated).alias("donor"))
     return takers.join(donors, "_seat").select(*rows.columns, "donor")
+
+
+def _level(number: str) -> Column:
+    return round_to_bits(number, _LEVEL_BITS)
+
+
+def _level_shares(rows: DataFrame, number: str) -> DataFrame:
+    """The share of the rows at and below each rounded value. The range of a double bounds how many there are."""
+    levels = rows.groupBy(_level(number).alias("_level")).count().orderBy("_level").collect()
+    *below, total = accumulate((count for _, count in levels), initial=0)
+    records = [
+        {"_level": level, "_share_below": before / total, "_share": count / total}
+        for (level, count), before in zip(levels, below)
+    ]
+    return small_table(rows.sparkSession, records, _LEVEL_SHARES)

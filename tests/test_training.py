@@ -128,6 +128,20 @@ def test_all_of_a_mass_of_equal_rows_reach_the_fit_in_several_tasks(examples):
     assert sum(sizes) == 1000 and len(sizes) > 1
 
 
+def test_many_rows_reach_the_fit_in_few_equal_and_repeatable_ranges_of_recent_volume(spark):
+    def layout(partitions):
+        volume = F.greatest(F.col("id") - 60_000, F.lit(0)).cast("double")
+        rows = spark.range(240_000, numPartitions=partitions).withColumns(dict.fromkeys([*FEATURES, LABEL], volume))
+        tasks = arranged(Examples(rows, {day(0).date(): 240_000})).groupBy(F.spark_partition_id())
+        return tuples(tasks.agg(F.count("*"), F.min(LABEL), F.max(LABEL), F.sum(LABEL)))
+
+    found = layout(3)
+    _, sizes, lowest, highest, _ = np.array(found).T
+    assert sizes.sum() == 240_000 and list(sizes) == pytest.approx([20_000] * 12, rel=0.15)
+    assert (highest[:-1] <= lowest[1:] * 1.02).all()
+    assert layout(5) == found
+
+
 def test_a_mass_of_equal_rows_keeps_its_weight(spark, examples):
     same_features = examples.rows.orderBy(*SESSION_KEY).limit(1)
     rows = same_features.withColumn(LABEL, F.explode(F.lit([0.0] * 100 + [1000.0] * 900)))
