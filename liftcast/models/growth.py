@@ -1,8 +1,9 @@
-"""Grow a regression forest for every athlete at once, one level of all trees per Spark job.
+"""Grow a regression forest for every athlete at once.
 
-An athlete's rows are stored in *parts* of bounded size. For each level, every part sums its rows into a histogram
-per tree node, Spark merges the histograms of an athlete's parts, and each node takes the best of the athlete's
-*candidate* splits. An athlete with one part has nothing to merge, so that histogram is never shuffled.
+An athlete whose rows fit one task gets all levels there, so no node is ever shuffled. The rows of a larger account
+are stored in *parts* of bounded size, and one level of all trees grows per Spark job: every part sums its rows into a
+histogram per tree node, Spark merges the histograms of an athlete's parts, and each node takes the best of the
+athlete's *candidate* splits.
 
 Bootstrap weights come from a hash of the row and its copy number, and all sums are of whole numbers. How the rows
 are divided into parts therefore has no effect on the trees.
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from liftcast.functions.columns import or_empty
-from liftcast.functions.numbers import to_hundredths
+from liftcast.functions.numbers import round_to_bits, to_hundredths
 from liftcast.models.forest import ForestSettings
-from liftcast.models.trees import LEAF, TREES
+from liftcast.models.trees import LEAF, TREES, Trees
 from liftcast.operators.copies import COPY, numbered_copies
 from liftcast.operators.joins import lookup
 from liftcast.runtime import materialize
@@ -49,7 +50,7 @@ def grow_forests(
     rows = lookup(rows, seen, ["athlete_id"], "inner").select(
         "athlete_id",
         F.ceil(F.col("train_samples") / rows_per_part).alias("parts"),
-        F.xxhash64(F.lit(settings.seed), LABEL, *FEATURES, COPY).alias("draw"),
+        row_draw(settings).alias("draw"),
         to_hundredths(LABEL).alias("label"),
         F.concat(*map(_indicators, CATEGORICAL_FEATURES), F.array(*NUMERIC_FEATURES)).alias("inputs"),
     )
@@ -71,6 +72,24 @@ def grow_forests(
     return grown.select("athlete_id", _as_trees(settings.trees).alias("trees"))
 
 
+def grow_forest(inputs: np.ndarray, labels: np.ndarray, draws: np.ndarray, settings: ForestSettings) -> Trees:
+    """The trees that ``grow_forests`` gives an athlete, from all their rows at hand. Labels are in hundredths."""
+    drawn, candidates = _bootstrap(draws, settings.trees), _candidates_at_hand(inputs, settings.max_bins)
+    tree, row = np.nonzero(drawn)
+    node, levels = settings.trees + tree, []
+    while len(row):
+        offered = _offered(*candidates, settings, depth=len(levels))
+        histogram = _Histogram.of_rows(0, inputs, labels, drawn, node, row, *offered)
+        levels.append(histogram.nodes().to_struct_array())
+        node, row = _descend(inputs, node, row, levels[-1], settings.trees, levels=1)
+    return _linked(pa.concat_arrays(levels), settings.trees)
+
+
+def row_draw(settings: ForestSettings) -> Column:
+    """The hash from which the bootstrap weights of a numbered copy follow."""
+    return F.xxhash64(F.lit(settings.seed), LABEL, *FEATURES, F.col(COPY).cast("long"))
+
+
 def _indicators(feature: str) -> Column:
     return F.transform(f"seen_{feature}", lambda value: (F.col(feature) == value).cast("double"))
 
@@ -81,8 +100,7 @@ def _candidates(rows: DataFrame, max_bins: int) -> DataFrame:
     Values are first rounded to a few significant bits, which bounds their number however many rows there are.
     """
     values = rows.select("athlete_id", F.posexplode("inputs").alias("feature", "value"))
-    unit = F.pow(F.lit(2.0), F.floor(F.log2(F.abs("value"))) - _SIGNIFICANT_BITS)
-    level = F.coalesce(F.rint(F.try_divide("value", unit)) * unit, F.lit(0.0)).alias("level")
+    level = round_to_bits("value", _SIGNIFICANT_BITS).alias("level")
     levels = values.groupBy("athlete_id", "feature", level).count().repartition("athlete_id")
 
     whole = Window.partitionBy("athlete_id", "feature")
@@ -96,6 +114,27 @@ def _candidates(rows: DataFrame, max_bins: int) -> DataFrame:
     )
 
 
+def _candidates_at_hand(inputs: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features and thresholds of one athlete's ``_candidates``."""
+    mantissas, exponents = np.frexp(np.where(np.isfinite(inputs), inputs, np.nan))
+    rounded = np.ldexp(np.rint(np.ldexp(mantissas, _SIGNIFICANT_BITS + 1)), exponents - (_SIGNIFICANT_BITS + 1))
+    bin_rows, thresholds = len(inputs) / max_bins, []
+    for values in rounded.T:
+        levels, counts = np.unique(values, return_counts=True)
+        ends_bin = np.diff(np.floor(np.cumsum(counts) / bin_rows), prepend=0)[:-1] > 0
+        midpoints = (levels[:-1] + levels[1:]) / 2
+        thresholds.append(midpoints[(ends_bin | (len(levels) <= max_bins)) & ~np.isnan(midpoints)])
+    return np.repeat(np.arange(len(thresholds)), list(map(len, thresholds))), np.concatenate(thresholds)
+
+
+def _offered(
+    features: np.ndarray, thresholds: np.ndarray, settings: ForestSettings, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """What a node at ``depth`` chooses from: to stay a leaf, and above the last level any of the candidates."""
+    count = len(features) if depth < settings.max_depth else 0
+    return np.append(LEAF, features[:count]), np.append(np.inf, thresholds[:count])
+
+
 def _next_level(state: DataFrame, settings: ForestSettings, depth: int) -> DataFrame:
     """The nodes at ``depth``, from the parts with their athlete's ``candidates`` and the ``nodes`` above."""
 
@@ -135,20 +174,33 @@ class _Histogram:
         draws, labels, inputs = part["rows"].values.flatten()
         inputs = inputs.flatten().to_numpy().reshape(len(draws), -1)
         drawn = _bootstrap(draws.to_numpy(), settings.trees)
-        node, row = _descend(inputs, *np.nonzero(drawn), part["nodes"].values, settings.trees, depth)
-        weight = drawn[node % settings.trees, row].astype(float)
-        numbers, node = np.unique(node, return_inverse=True)
+        tree, row = np.nonzero(drawn)
+        node, row = _descend(inputs, settings.trees + tree, row, part["nodes"].values, settings.trees, depth)
+        offered = _offered(*(field.to_numpy() for field in part["candidates"].values.flatten()), settings, depth)
+        return cls.of_rows(part["athlete_id"].as_py(), inputs, labels.to_numpy(), drawn, node, row, *offered)
 
-        features, thresholds = (field.to_numpy() for field in part["candidates"].values.flatten())
-        offered = len(features) if depth < settings.max_depth else 0
-        features, thresholds = np.append(LEAF, features[:offered]), np.append(np.inf, thresholds[:offered])
-        amounts, sums = (weight, weight * labels.to_numpy()[row]), np.empty((2, len(features), len(numbers)))
+    @classmethod
+    def of_rows(
+        cls,
+        athlete_id: int,
+        inputs: np.ndarray,
+        labels: np.ndarray,
+        drawn: np.ndarray,
+        node: np.ndarray,
+        row: np.ndarray,
+        features: np.ndarray,
+        thresholds: np.ndarray,
+    ) -> Self:
+        """From the pairs of a ``node`` and a ``row`` that has reached it."""
+        weight = drawn[node % len(drawn), row].astype(float)
+        numbers, node = np.unique(node, return_inverse=True)
+        amounts, sums = (weight, weight * labels[row]), np.empty((2, len(features), len(numbers)))
         for feature, first, count in zip(*np.unique(features, return_index=True, return_counts=True)):
             cells = np.searchsorted(thresholds[first : first + count], inputs[:, feature])[row] * len(numbers) + node
             for amount, target in zip(amounts, sums):
                 binned = np.bincount(cells, amount, (count + 1) * len(numbers)).reshape(count + 1, len(numbers))
                 np.cumsum(binned[:-1], axis=0, out=target[first : first + count])
-        return cls(part["athlete_id"].as_py(), numbers, features, thresholds, *sums)
+        return cls(athlete_id, numbers, features, thresholds, *sums)
 
     @classmethod
     def of_cells(cls, cells: pa.Table) -> Self:
@@ -189,12 +241,11 @@ def _bootstrap(draws: np.ndarray, trees: int) -> np.ndarray:
 
 
 def _descend(
-    inputs: np.ndarray, tree: np.ndarray, row: np.ndarray, nodes: pa.StructArray, trees: int, depth: int
+    inputs: np.ndarray, node: np.ndarray, row: np.ndarray, nodes: pa.StructArray, trees: int, levels: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The node at ``depth`` and the row of each drawn pair of tree and row that has not come to rest above it."""
+    """Pairs of node and row, so many ``levels`` further down, without those that come to rest on the way."""
     numbers, features, thresholds = (nodes.field(name).to_numpy() for name in ("node", "feature", "threshold"))
-    node = trees + tree
-    for _ in range(depth):
+    for _ in range(levels):
         index = np.searchsorted(numbers, node)
         splits = features[index] != LEAF
         index, row = index[splits], row[splits]
@@ -206,17 +257,18 @@ def _left_child(node: np.ndarray, trees: int) -> np.ndarray:
     return 2 * node - node % trees
 
 
+def _linked(nodes: pa.StructArray, trees: int) -> Trees:
+    arrays = {name: nodes.field(name).to_numpy() for name in ("node", "feature", "threshold", "value")}
+    numbers = arrays.pop("node")
+    left, right = (np.searchsorted(numbers, _left_child(numbers, trees) + side) for side in (0, trees))
+    return Trees(roots=np.flatnonzero(numbers < 2 * trees), left=left, right=right, **arrays)
+
+
 def _as_trees(trees: int) -> Column:
     """The sorted ``nodes`` of an athlete in the form of ``Trees``."""
 
-    def flattened(nodes: pa.StructArray) -> dict[str, np.ndarray]:
-        arrays = {name: nodes.field(name).to_numpy() for name in ("node", "feature", "threshold", "value")}
-        numbers = arrays.pop("node")
-        left, right = (np.searchsorted(numbers, _left_child(numbers, trees) + side) for side in (0, trees))
-        return {"roots": np.flatnonzero(numbers < 2 * trees), "left": left, "right": right, **arrays}
-
     @F.arrow_udf(TREES)
     def convert(forests: pa.Array) -> pa.Array:
-        return pa.array([flattened(forest.values) for forest in forests], to_arrow_type(TREES))
+        return pa.array([vars(_linked(forest.values, trees)) for forest in forests], to_arrow_type(TREES))
 
     return convert("nodes")

@@ -6,19 +6,22 @@ Standardising a number changes no split, so these trees keep their thresholds in
 
 import json
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from liftcast.features.definitions import is_complete
+from liftcast.functions.numbers import to_hundredths
 from liftcast.models.encoding import Encoding, encoding_aggregate
 from liftcast.models.examples import HOLDOUT_DAYS, Examples
 from liftcast.models.forest import PREDICTION, ForestSettings
-from liftcast.models.growth import grow_forests
+from liftcast.models.growth import grow_forest, grow_forests, row_draw
 from liftcast.models.metrics import error_measures
-from liftcast.models.trees import Trees
-from liftcast.operators.joins import lookup
+from liftcast.models.trees import TREES, Trees
+from liftcast.operators.copies import COPY
+from liftcast.operators.joins import broadcast_if_small, lookup
 from liftcast.runtime import materialize, task_count
 from liftcast.schemas import DATE, DOUBLE, FEATURES, LABEL, LONG, TEXT, struct_of
 from liftcast.sources.versions import VersionedTable
@@ -35,6 +38,7 @@ PERSONAL_METRICS = struct_of(
     test_rmse=DOUBLE,
     test_mae=DOUBLE,
 )
+_PERSONAL_MODELS = struct_of(PERSONAL_METRICS, encoding=TEXT, trees=TREES)
 
 
 def personal_model_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -49,32 +53,17 @@ def fit_personal_models(
     ``max_rows_in_task`` decides how an account is spread over tasks, and has no effect on its model.
     """
     cutoff = F.date_sub(F.max("workout_date"), HOLDOUT_DAYS).alias("cutoff_date")
-    dated = lookup(examples.rows, examples.rows.groupBy("athlete_id").agg(cutoff), ["athlete_id"])
+    accounts = broadcast_if_small(examples.rows.groupBy("athlete_id").agg(cutoff, F.count("*").alias("samples")))
     trains = (F.col("workout_date") <= F.col("cutoff_date")).alias("trains")
-    rows = materialize(dated.select("athlete_id", "cutoff_date", trains, LABEL, *FEATURES))
-    train, test = rows.where("trains"), rows.where("NOT trains")
-
-    learnt = F.count("*").alias("train_samples"), encoding_aggregate().alias("encoding")
-    encodings = materialize(train.groupBy("athlete_id").agg(*learnt))
-    categories = encodings.select("athlete_id", "train_samples", "encoding.categories.*")
-    tasks = task_count(rows.sparkSession, examples.samples, MAX_ROWS_IN_TASK)
-    forests = grow_forests(train, categories, settings, tasks, max_rows_in_task)
-    described = {"mean": F.col("encoding.spreads")[LABEL]["mean"], "encoding": F.to_json("encoding")}
-    models = materialize(encodings.withColumns(described).join(forests, "athlete_id"))
-
-    means = models.select("athlete_id", "mean")
-    scored = lookup(score_personally(test, models, max_rows_in_task), means, ["athlete_id"])
-    errors = scored.groupBy("athlete_id", "cutoff_date").agg(
-        F.count("*").alias("test_samples"),
-        error_measures("mean")["mae"].alias("mean_mae"),
-        *[error_measures(PREDICTION)[name].alias(f"test_{name}") for name in ("rmse", "mae")],
-    )
-    return (
-        errors.join(models, "athlete_id", "left")
-        .withColumn("status", F.when(F.isnull("encoding"), "no_training_rows").otherwise("ok"))
-        .fillna(0, "train_samples")
-        .select(*PERSONAL_METRICS.fieldNames(), "encoding", "trees")
-    )
+    dated, is_large = lookup(examples.rows, accounts, ["athlete_id"]), F.col("samples") > max_rows_in_task
+    columns = ["athlete_id", "cutoff_date", trains, LABEL, *FEATURES]
+    ordinary, large = dated.where(~is_large).select(*columns), dated.where(is_large).select(*columns)
+    spark = dated.sparkSession
+    models = _fit_in_one_task_each(ordinary, settings, task_count(spark, examples.samples, MAX_ROWS_IN_TASK))
+    if large_samples := accounts.where(is_large).agg(F.sum("samples")).first()[0]:
+        tasks = task_count(spark, large_samples, MAX_ROWS_IN_TASK)
+        models = models.unionByName(_fit_in_parts(materialize(large), settings, tasks, max_rows_in_task))
+    return models
 
 
 def score_personally(rows: DataFrame, models: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
@@ -102,3 +91,62 @@ def score_personally(rows: DataFrame, models: DataFrame, max_rows_in_task: int =
 
     paired = dealt.toDF(*dealt.columns).groupBy("athlete_id", "part").cogroup(copies.groupBy("owner", "part"))
     return paired.applyInArrow(score, schema).withColumn(PREDICTION, F.when(is_complete(), F.col(PREDICTION)))
+
+
+def _encodings(rows: DataFrame) -> DataFrame:
+    learnt = F.count("*").alias("train_samples"), encoding_aggregate().alias("encoding")
+    return materialize(rows.where("trains").groupBy("athlete_id").agg(*learnt))
+
+
+def _fit_in_one_task_each(rows: DataFrame, settings: ForestSettings, tasks: int) -> DataFrame:
+    """Grow and test each forest where its rows are. It is many times their size, and so is never shuffled."""
+    arrow_schema = to_arrow_schema(_PERSONAL_MODELS)
+
+    def fit(own: pa.Table, learnt: pa.Table) -> pa.Table:
+        log = own.to_pandas()
+        train, test = log[log["trains"]], log[~log["trains"]]
+        model = {name: own[name][0].as_py() for name in ("athlete_id", "cutoff_date")}
+        model |= {"status": "no_training_rows", "train_samples": len(train), "test_samples": len(test)}
+        if len(train):
+            described = learnt["encoding"][0].as_py()
+            encoding = Encoding.from_dict(json.loads(described))
+            trees = grow_forest(encoding.unscaled(train), train["label"].to_numpy(), train["draw"].to_numpy(), settings)
+            errors = _errors(test[LABEL].to_numpy(), trees.predict(encoding.unscaled(test)), encoding.label.mean)
+            model |= {"status": "ok", "encoding": described, "trees": vars(trees), **errors}
+        return pa.Table.from_pylist([model], arrow_schema)
+
+    equal_rows = Window.partitionBy("athlete_id", "trains", LABEL, *FEATURES).orderBy("cutoff_date")
+    numbered = rows.repartition(tasks, "athlete_id").withColumn(COPY, F.row_number().over(equal_rows) - 1)
+    drawn = numbered.withColumns({"draw": row_draw(settings), "label": to_hundredths(LABEL)})
+    encodings = _encodings(rows).select(F.col("athlete_id").alias("owner"), F.to_json("encoding").alias("encoding"))
+    paired = drawn.groupBy("athlete_id").cogroup(encodings.repartition(tasks, "owner").groupBy("owner"))
+    return paired.applyInArrow(fit, _PERSONAL_MODELS)
+
+
+def _errors(labels: np.ndarray, forecasts: np.ndarray, mean: float) -> dict[str, float]:
+    """The test errors of rows that one task holds, as ``error_measures`` defines them."""
+    mae, rmse = np.abs(forecasts - labels).mean(), np.sqrt(np.square(forecasts - labels).mean())
+    return {"mean_mae": np.abs(mean - labels).mean(), "test_rmse": np.maximum(rmse, mae), "test_mae": mae}
+
+
+def _fit_in_parts(rows: DataFrame, settings: ForestSettings, tasks: int, max_rows_in_task: int) -> DataFrame:
+    """Grow and test the forests of accounts that are too large for one task."""
+    train, test, encodings = rows.where("trains"), rows.where("NOT trains"), _encodings(rows)
+    categories = encodings.select("athlete_id", "train_samples", "encoding.categories.*")
+    forests = grow_forests(train, categories, settings, tasks, max_rows_in_task)
+    described = {"mean": F.col("encoding.spreads")[LABEL]["mean"], "encoding": F.to_json("encoding")}
+    models = materialize(encodings.withColumns(described).join(forests, "athlete_id"))
+
+    means = models.select("athlete_id", "mean")
+    scored = lookup(score_personally(test, models, max_rows_in_task), means, ["athlete_id"])
+    errors = scored.groupBy("athlete_id", "cutoff_date").agg(
+        F.count("*").alias("test_samples"),
+        error_measures("mean")["mae"].alias("mean_mae"),
+        *[error_measures(PREDICTION)[name].alias(f"test_{name}") for name in ("rmse", "mae")],
+    )
+    return (
+        errors.join(models, "athlete_id", "left")
+        .withColumn("status", F.when(F.isnull("encoding"), "no_training_rows").otherwise("ok"))
+        .fillna(0, "train_samples")
+        .select(*PERSONAL_METRICS.fieldNames(), "encoding", "trees")
+    )

@@ -33,7 +33,7 @@ from liftcast.queries.training_sql import TRAINING_SET
 from liftcast.runtime import materialize
 from liftcast.schemas import CATEGORICAL_FEATURES, FEATURES, HISTORY_KEY, LABEL, NUMERIC_FEATURES, SESSION_KEY
 from liftcast.sources.tables import table_path
-from tests.compare import frame, records, sql_frame, tuples
+from tests.compare import assert_same_rows, frame, plan_of, records, sql_frame, tuples
 from tests.rows import BENCH, day, session, steady_log
 
 SMALL_FOREST = ForestSettings(trees=10, max_depth=4)
@@ -174,6 +174,17 @@ def test_an_account_gets_the_same_model_when_it_is_spread_over_tasks_or_alone(ex
     assert dict(tuples(scored.groupBy("athlete_id").agg(error_measures(PREDICTION)["mae"]))) == errors
 
 
+def test_ordinary_accounts_get_the_forests_of_spread_ones_without_shuffling_them(table, rules):
+    log = table("exercise_sessions", steady_log() + steady_log(days=20, athlete_id=2))
+    features = session_features(log, rules)
+    copied, settings = Examples.of(features.union(features), stored=False), ForestSettings(5, max_depth=2, max_bins=8)
+    whole = fit_personal_models(copied, settings)
+    after_growth, growth, _ = plan_of(whole).partition("FlatMapCoGroupsInArrow")
+    assert growth and "Exchange" not in after_growth and "Join" not in after_growth
+    spread = fit_personal_models(copied, settings, max_rows_in_task=25)
+    assert_same_rows(whole.drop("encoding"), spread.drop("encoding"))
+
+
 def test_every_request_gets_a_personal_answer_or_the_reason_why_not(spark, personal, trained, data_dir, tmp_path):
     folder, saved = personal
     requests = table_path(data_dir, "prediction_requests")
