@@ -28,6 +28,10 @@ from liftcast.sources.versions import VersionedTable
 
 MAX_ROWS_IN_TASK = 50_000
 
+# When scoring is divided into tasks, a forest counts as the rows that take up as much memory.
+_ROWS_PER_MODEL = 1_000
+_SCORED_ROWS_PER_TASK = 500_000
+
 PERSONAL_METRICS = struct_of(
     athlete_id=LONG,
     status=TEXT,
@@ -70,10 +74,14 @@ def score_personally(rows: DataFrame, models: DataFrame, max_rows_in_task: int =
     """Add each row's ``prediction`` by its athlete's model. It is null without a model, or if a feature is null.
 
     An athlete's rows are dealt into as many parts as their number needs, and each part gets a copy of the
-    model. The deal is stored, because a retried task could not repeat it.
+    model. The deal is stored, because a retried task could not repeat it. The forests outweigh the rows, so
+    they are shuffled only once, into as many tasks as their number needs.
     """
     drawn = materialize(rows.withColumn("draw", F.rand()))
-    parts = drawn.groupBy("athlete_id").agg(F.ceil(F.count("*") / max_rows_in_task).alias("parts"))
+    needed = F.ceil(F.count("*") / max_rows_in_task).alias("parts"), F.count("*").alias("asked")
+    sizes = broadcast_if_small(drawn.groupBy("athlete_id").agg(*needed))
+    load = sizes.agg(F.sum(F.col("asked") + F.col("parts") * _ROWS_PER_MODEL)).first()[0]
+    parts, tasks = sizes.drop("asked"), task_count(rows.sparkSession, load or 0, _SCORED_ROWS_PER_TASK)
     dealt = lookup(drawn, parts, ["athlete_id"]).withColumn("part", F.floor(F.col("draw") * F.col("parts")))
     each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     copies = models.where(F.isnotnull("encoding")).join(parts, "athlete_id")
@@ -89,6 +97,7 @@ def score_personally(rows: DataFrame, models: DataFrame, max_rows_in_task: int =
             forecasts = Trees.from_arrow(model["trees"][0]).predict(inputs)
         return pa.table([*part.select(columns).columns, forecasts], schema=arrow_schema)
 
+    dealt, copies = dealt.repartition(tasks, "athlete_id", "part"), copies.repartition(tasks, "owner", "part")
     paired = dealt.toDF(*dealt.columns).groupBy("athlete_id", "part").cogroup(copies.groupBy("owner", "part"))
     return paired.applyInArrow(score, schema).withColumn(PREDICTION, F.when(is_complete(), F.col(PREDICTION)))
 

@@ -1,6 +1,7 @@
 """Judging and explaining the forest, and the other models, against brute force and held-out accuracy."""
 
 import json
+import re
 from dataclasses import replace
 from datetime import timedelta
 from unittest.mock import MagicMock, create_autospec
@@ -185,6 +186,14 @@ def test_ordinary_accounts_get_the_forests_of_spread_ones_without_shuffling_them
     assert_same_rows(whole.drop("encoding"), spread.drop("encoding"))
 
 
+def test_scoring_shuffles_the_forests_once_into_as_many_tasks_as_they_need(spark, personal, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    asked = spark.range(100_000).toDF("athlete_id").withColumns(dict.fromkeys(FEATURES, F.lit(1)))
+    plan = plan_of(score_personally(asked, personal[1]))
+    tasks = [int(count) for count in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", plan)]
+    assert len(tasks) == 2 and min(tasks) >= 200
+
+
 def test_every_request_gets_a_personal_answer_or_the_reason_why_not(spark, personal, trained, data_dir, tmp_path):
     folder, saved = personal
     requests = table_path(data_dir, "prediction_requests")
