@@ -6,10 +6,11 @@ jobs only ever add snapshots, and pick up where they stopped when they are run a
 """
 
 import hashlib
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from liftcast.functions.columns import content_digest
@@ -32,8 +33,7 @@ def push_snapshots(spark: SparkSession, store: str, remote: str) -> JobResult:
     source, target = feature_store(spark, store), feature_store(spark, remote)
     outcomes = dict.fromkeys(target.finished_names(), ("kept", None))
     for name in _names_to_copy(source, outcomes):
-        rows = source.read(name)
-        _copy(rows, target, name, _record(rows)["digest"])
+        _push(source.read(name), target, name)
         outcomes[name] = "pushed", None
     return _result(spark, outcomes)
 
@@ -47,8 +47,7 @@ def restore_snapshots(spark: SparkSession, remote: str, store: str) -> JobResult
     outcomes = dict.fromkeys(target.finished_names(), ("kept", None))
     for name in _names_to_copy(source, outcomes):
         try:
-            rows, digest = _verified(source, name)
-            _copy(rows, target, name, digest)
+            _restore(source, target, name)
             outcomes[name] = "restored", None
         except DamagedSnapshot as damage:
             outcomes[name] = "rejected", str(damage)
@@ -69,7 +68,23 @@ def _names_to_copy(source: VersionedTable, present: dict[str, tuple]) -> list[st
 
 def _record(rows: DataFrame) -> dict[str, int | str]:
     count, content = rows.agg(F.count("*"), content_digest(rows.columns)).first()
-    return {"rows": count, "digest": hashlib.sha256(f"{rows.schema.simpleString()} {content}".encode()).hexdigest()}
+    return {"rows": count, "digest": _digest(rows, content)}
+
+
+def _digest(rows: DataFrame, content: str) -> str:
+    return hashlib.sha256(f"{rows.schema.simpleString()} {content}".encode()).hexdigest()
+
+
+def _push(rows: DataFrame, remote: VersionedTable, name: str) -> None:
+    """The digest is taken of the rows as they are copied, so that they are read only once."""
+    seen = Observation()
+    observed = rows.observe(seen, content_digest(rows.columns).alias("content"))
+    _copy(observed, remote, name, lambda: _digest(rows, seen.get["content"]))
+
+
+def _restore(remote: VersionedTable, target: VersionedTable, name: str) -> None:
+    rows, digest = _verified(remote, name)
+    _copy(rows, target, name, lambda: digest)
 
 
 def _verified(remote: VersionedTable, name: str) -> tuple[DataFrame, str]:
@@ -85,9 +100,9 @@ def _verified(remote: VersionedTable, name: str) -> tuple[DataFrame, str]:
     return rows, pushed
 
 
-def _copy(rows: DataFrame, target: VersionedTable, name: str, digest: str) -> None:
+def _copy(rows: DataFrame, target: VersionedTable, name: str, digest: Callable[[], str]) -> None:
     def vouch(copied: DataFrame) -> dict[str, int | str]:
-        if (record := _record(copied))["digest"] != digest:
+        if (record := _record(copied))["digest"] != digest():
             raise DamagedSnapshot("it changed while it was copied")
         return record
 

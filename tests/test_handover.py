@@ -1,10 +1,12 @@
 """Pushing snapshots and restoring them into a store in use. All damage here is made up for the tests."""
 
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 
-from liftcast.plans.handover import push_snapshots, restore_snapshots
+from liftcast.plans import handover
+from liftcast.plans.handover import DamagedSnapshot, push_snapshots, restore_snapshots
 from liftcast.sources.versions import FINISHED_MARKER, NoFinishedVersion, VersionedTable, feature_store
 from tests.compare import set_aside_rows, tuples
 from tests.stops import StagedStop, stopping_before
@@ -71,6 +73,20 @@ def test_a_copy_that_goes_wrong_on_the_way_is_rejected(spark, stores, monkeypatc
     assert tuples(restored.rows, "reason") == [("it changed while it was copied",)] and local.latest() is None
 
 
+def test_a_push_reads_only_the_copy_again_and_notices_if_it_differs(spark, stores, monkeypatch):
+    origin, remote, _ = stores
+    monkeypatch.setattr(handover, "_record", record := MagicMock(wraps=handover._record))
+    origin.publish(spark.range(5), NAMES[0])
+    push_snapshots(spark, origin.root, remote.root)
+    assert record.call_count == 1 and remote.version().facts["digest"] == record(origin.read())["digest"]
+
+    origin.publish(spark.range(5), NAMES[1])
+    monkeypatch.setattr(VersionedTable, "_write", lambda _, rows, path: rows.where("id > 0").write.parquet(path))
+    with pytest.raises(DamagedSnapshot):
+        push_snapshots(spark, origin.root, remote.root)
+    assert remote.finished_names() == NAMES[:1]
+
+
 def test_a_remote_without_snapshots_is_an_error(spark, stores):
     with pytest.raises(NoFinishedVersion):
         restore_snapshots(spark, stores[1].root, stores[2].root)
