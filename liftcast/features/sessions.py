@@ -20,9 +20,12 @@ from liftcast.ingest.documents import merge_into_sessions
 from liftcast.operators.joins import broadcast_if_small, having_keys, lookup
 from liftcast.operators.ordered import OrderedGroups, first_rows
 from liftcast.operators.skew import Sample
-from liftcast.runtime import materialize, written
+from liftcast.runtime import materialize, task_count, written
 from liftcast.schemas import DAY_KEY, FEATURE_TABLE, HISTORY_KEY, HISTORY_ORDER
 
+SESSIONS_PER_TASK_SETTING = "spark.liftcast.sessionsPerTask"
+DEFAULT_SESSIONS_PER_TASK = 100_000
+
 # A sliding window holds its rows in memory, so no cluster is large enough to make a bigger account ordinary.
 _MAX_ORDINARY_SESSIONS = 250_000
 
@@ -33,6 +36,8 @@ def session_features(sessions: DataFrame, rules: MuscleRules) -> DataFrame:
     Ordinary accounts take a single shuffle by athlete, which all windows share. Accounts too large for one
     task, such as one that a whole gym logs into, take a route that spreads them over many. One sample finds
     them and where to cut them, and their rows are set apart once, so the input is read three times at most.
+
+    Each window sorts all the rows of its task, so on both routes the number of tasks follows that of the sessions.
     """
     dated = dated_sessions(sessions)
     sample = Sample.of(dated.select(*HISTORY_KEY, *HISTORY_ORDER)).stored()
@@ -41,9 +46,10 @@ def session_features(sessions: DataFrame, rules: MuscleRules) -> DataFrame:
     if hot_accounts:
         is_hot = F.col("athlete_id").isin(hot_accounts)
         large = _features_by_block(written(classified.where(is_hot), "large-accounts"), sample.where(is_hot))
-        features = _features_by_account(classified.where(~is_hot), HISTORY_ORDER).unionByName(large)
+        ordinary = _dealt_by_account(classified.where(~is_hot), sample.where(~is_hot))
+        features = _features_by_account(ordinary, HISTORY_ORDER).unionByName(large)
     else:
-        features = _features_by_account(classified, HISTORY_ORDER)
+        features = _features_by_account(_dealt_by_account(classified, sample), HISTORY_ORDER)
     return features.withColumns(clock_features("start_time")).select(*FEATURE_TABLE.fieldNames())
 
 
@@ -111,6 +117,21 @@ def snapshot_summary(features: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _sessions_per_task(sample: Sample) -> int:
+    return int(sample.rows.sparkSession.conf.get(SESSIONS_PER_TASK_SETTING, str(DEFAULT_SESSIONS_PER_TASK)))
+
+
+def _tasks_for(sample: Sample) -> int | None:
+    """How many tasks the sampled sessions need, or None if any one task could hold them all."""
+    sessions, per_task = sample.estimated_rows(), _sessions_per_task(sample)
+    return task_count(sample.rows.sparkSession, sessions, per_task) if sessions > per_task else None
+
+
+def _dealt_by_account(classified: DataFrame, sample: Sample) -> DataFrame:
+    tasks = _tasks_for(sample)
+    return classified.repartition(tasks, "athlete_id") if tasks else classified
+
+
 def _features_by_account(classified: DataFrame, order: list[str]) -> DataFrame:
     with_calendar = with_calendar_features(classified).withColumn("facts", session_facts())
     return _with_history_features(OrderedGroups(with_calendar, HISTORY_KEY, order))
@@ -119,7 +140,11 @@ def _features_by_account(classified: DataFrame, order: list[str]) -> DataFrame:
 def _features_by_block(classified: DataFrame, sample: Sample) -> DataFrame:
     """Histories are cut into blocks, and the calendar features are joined from the daily rollup."""
     with_facts = classified.withColumn("facts", session_facts())
-    histories = OrderedGroups.of(with_facts, HISTORY_KEY, HISTORY_ORDER, sample=sample)
+    histories = OrderedGroups.of(
+        with_facts, HISTORY_KEY, HISTORY_ORDER, sample=sample, max_block_rows=_sessions_per_task(sample)
+    )
+    if tasks := _tasks_for(sample):
+        histories = histories.in_tasks(tasks)
     days = with_calendar_features(daily_totals(classified, "muscle_group"))
     group = or_blank("muscle_group")
     calendar = days.withColumn("_group", group).drop("muscle_group", "sessions", "total_volume_kg")

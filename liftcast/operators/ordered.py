@@ -5,6 +5,7 @@ window runs on each block, and a small summary of the other blocks completes its
 the plan is the plain window.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import starmap
@@ -77,6 +78,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     is_split: bool = False
+    least_tasks: int = 1
 
     @classmethod
     def of(
@@ -86,13 +88,15 @@ class OrderedGroups:
         order: Sequence[str],
         derived_from: DataFrame | None = None,
         sample: Sample | None = None,
+        max_block_rows: float = math.inf,
     ) -> Self:
         """Group ``rows``, splitting the hot groups. A ``sample`` of them that is already at hand saves two scans.
 
         If ``rows`` are costly to compute, give the plain rows that they were condensed from. Those are then
         searched for hot groups, and ``rows`` are computed once.
         """
-        block_rows = (sample or Sample.of(rows if derived_from is None else derived_from)).block_rows(keys)
+        searched = sample or Sample.of(rows if derived_from is None else derived_from)
+        block_rows = searched.block_rows(keys, max_block_rows)
         if block_rows is None:
             return cls(rows, keys, order)
         if derived_from is not None:
@@ -105,6 +109,12 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.frame.drop(_HOT, _BLOCK)
 
+    def in_tasks(self, tasks: int) -> Self:
+        """Deal the groups, or their blocks, over at least so many tasks."""
+        if self.is_split:
+            return replace(self, least_tasks=tasks)
+        return replace(self, frame=self.frame.repartition(tasks, *self.keys))
+
     def numbered(self, name: str) -> Self:
         """Number each group's rows from 1."""
         return self.scan(**{name: so_far(F.sum, F.lit(1))})
@@ -154,7 +164,7 @@ class OrderedGroups:
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Fix the number of tasks. Copies compress so well that Spark would merge their blocks again."""
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *self._partition)
+        return rows.repartition(max(shuffle_partitions(rows.sparkSession), self.least_tasks), *self._partition)
 
     def _over_blocks(self, columns: dict[str, Running]) -> DataFrame:
         """For each block, every aggregate over the blocks that it covers in full."""

@@ -46,6 +46,10 @@ class Sample:
     def where(self, condition: Column) -> Self:
         return replace(self, rows=self.rows.where(condition))
 
+    def estimated_rows(self) -> int:
+        """About how many rows the sample stands for."""
+        return round(self.rows.count() / self.fraction)
+
     def block_rows(self, keys: Sequence[str], at_most: float = math.inf) -> float | None:
         """How many rows of one group a task should get, or None if no group has more than that.
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftcast.features.muscles import MuscleRules
-from liftcast.features.sessions import session_features
+from liftcast.features.sessions import SESSIONS_PER_TASK_SETTING, session_features
+from liftcast.operators.skew import MIN_BLOCK_ROWS_SETTING
 from liftcast.plans import features as jobs
 from liftcast.sources.tables import read_rules, table_path
 from liftcast.sources.versions import feature_store
@@ -69,6 +70,21 @@ def test_later_sessions_other_athletes_and_row_order_change_nothing(table, rules
     assert_same_rows(original, session_features(table("exercise_sessions", golden.SESSIONS), rules))
 
 
+@pytest.mark.parametrize(
+    ("athletes", "names"), [(200, 1), (1, 200), (1, 1)], ids=["ordinary accounts", "hot account", "hot history"]
+)
+def test_a_longer_log_gets_more_tasks_and_not_larger_ones(table, rules, setting, athletes, names):
+    rows = [session(day(n / 10), f"Curl {n % names}", n, athlete_id=n % athletes) for n in range(1000)]
+    log = table("exercise_sessions", rows)
+    expected = session_features(log, rules).toArrow()
+    setting("spark.sql.shuffle.partitions", 2)
+    setting(MIN_BLOCK_ROWS_SETTING, 20)
+    setting(SESSIONS_PER_TASK_SETTING, 40)
+    found = session_features(log, rules).withColumn("task", F.spark_partition_id()).toArrow()
+    assert found["task"].to_pandas().value_counts().max() <= 200
+    assert_same_rows(found.drop_columns("task"), expected)
+
+
 def test_the_feature_job_reports_sets_aside_and_keeps_earlier_snapshots(spark, rules, tmp_path):
     sessions = write_rows(tmp_path / "sessions", "exercise_sessions", [*golden.SESSIONS, session(None)])
     store = tmp_path / "store"
