@@ -1,4 +1,4 @@
-"""The volume model: a random regression forest over the encoded features, fitted by Spark ML."""
+"""The volume model: a random regression forest over the encoded features, as a Spark ML pipeline."""
 
 import math
 from dataclasses import dataclass
@@ -13,7 +13,9 @@ from liftcast.features.definitions import is_complete
 from liftcast.functions.columns import named
 from liftcast.models.encoding import INPUT_VECTOR, Encoding
 from liftcast.models.examples import Examples
+from liftcast.models.histograms import Cells, grow_nodes
 from liftcast.models.metrics import NAIVE_FORECAST, error_measures, holdout_measures
+from liftcast.models.saved_forest import as_spark_forest
 from liftcast.operators.copies import numbered_copies
 from liftcast.schemas import FEATURES, LABEL
 
@@ -24,6 +26,7 @@ _MAX_ROWS_PER_TASK = 300_000
 _TASKS_PER_ROOT_OF_ROWS = 1 / 32
 # Equally long tasks come by the dozen, which leaves no core idle on most small clusters.
 _TASKS_PER_STEP = 12
+_MANY_ROWS = (_TASKS_PER_STEP / _TASKS_PER_ROOT_OF_ROWS) ** 2
 _RECENT_VOLUME = "rolling_5s_avg_volume"
 
 
@@ -47,6 +50,7 @@ class VolumeModel:
 
     @classmethod
     def fit(cls, train: Examples, settings: ForestSettings = ForestSettings()) -> Self:
+        """Fit on every row. Spark ML counts each row anew at each level, so many rows are left to ``grow_nodes``."""
         encoding = Encoding.fit(train)
         encoder = encoding.pipeline()
         regressor = RandomForestRegressor(
@@ -60,7 +64,12 @@ class VolumeModel:
             seed=settings.seed,
             maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
         )
-        forest = regressor.fit(encoder.transform(arranged(train)))
+        if train.samples > _MANY_ROWS:
+            cells = Cells.fit(train.rows, encoding, settings.max_bins)
+            nodes = grow_nodes(arranged(train), cells, settings.trees, settings.max_depth, settings.seed)
+            forest = as_spark_forest(train.rows.sparkSession, nodes, regressor, len(encoding.names))
+        else:
+            forest = regressor.fit(encoder.transform(arranged(train)))
         return cls(PipelineModel([*encoder.stages, forest]), encoding)
 
     @property
