@@ -59,32 +59,28 @@ def forecast_contributions(rows: DataFrame, ids: Sequence[str], encoding: Encodi
     """
     shipped = rows.sparkSession.sparkContext.broadcast(vars(trees))
     input_to_feature = np.equal.outer(encoding.sources, FEATURES)
+    by_name = np.argsort(FEATURES).astype(np.int32)
 
     def split_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = Trees(**shipped.value)
         for batch in batches:
             moves = forest.contributions(encoding.matrix(batch.select(FEATURES).to_pandas())) @ input_to_feature
+            ranked = by_name[np.argsort(-np.abs(moves[:, by_name]), kind="stable")]
             row_starts = np.arange(len(moves) + 1) * len(FEATURES)
-            yield batch.append_column("moves", pa.ListArray.from_arrays(row_starts, moves.ravel()))
+            moves, ranked = (pa.ListArray.from_arrays(row_starts, values.ravel()) for values in (moves, ranked))
+            yield batch.append_column("moves", moves).append_column("ranked", ranked)
 
     inputs = rows.select(*ids, *FEATURES)
-    explained = inputs.mapInArrow(split_up, struct_of(inputs.schema, moves=ArrayType(DOUBLE)))
-    parts = [
-        F.struct(
-            (-F.abs(F.get("moves", index))).alias("order"),
-            F.lit(name).alias("feature"),
-            F.col(name).cast("string").alias("feature_value"),
-            F.get("moves", index).alias("contribution_kg"),
-        )
-        for index, name in enumerate(FEATURES)
-    ]
-    forecasts = explained.withColumn("forecast", F.aggregate("moves", F.lit(trees.base), lambda kg, move: kg + move))
-    return forecasts.select("*", F.posexplode(F.sort_array(F.array(*parts))).alias("index", "part")).select(
+    explained = inputs.mapInArrow(split_up, struct_of(inputs.schema, moves=ArrayType(DOUBLE), ranked=ArrayType(INT)))
+    forecast = F.aggregate("moves", F.lit(trees.base), lambda kg, move: kg + move)
+    values = F.array(*[F.col(name).cast("string") for name in FEATURES])
+    forecasts = explained.withColumns({"forecast": forecast, "values": values})
+    return forecasts.select("*", F.posexplode("ranked").alias("index", "slot")).select(
         *ids,
         (F.col("index") + 1).alias("place"),
-        "part.feature",
-        "part.feature_value",
-        "part.contribution_kg",
+        F.get(F.lit(FEATURES), "slot").alias("feature"),
+        F.get("values", "slot").alias("feature_value"),
+        F.get("moves", "slot").alias("contribution_kg"),
         F.lit(trees.base).alias("base_kg"),
         F.col("forecast").alias("predicted_volume_kg"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType
 from liftcast.schemas import DOUBLE, INT, struct_of
 
 LEAF = -1
+_ROWS_IN_CACHE = 2048
 _NUMBERS, _POSITIONS = ArrayType(DOUBLE), ArrayType(INT)
 TREES = struct_of(
     roots=_POSITIONS, feature=_POSITIONS, threshold=_NUMBERS, left=_POSITIONS, right=_POSITIONS, value=_NUMBERS
@@ -54,14 +55,29 @@ class Trees:
 
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
         """How far the splits on each input move each row's forecast away from ``base``."""
-        moved = np.zeros(inputs.size)
-        row_starts = np.arange(len(inputs))[:, None] * inputs.shape[1]
-        path = list(self._descend(inputs))
-        for above, below in zip(path, path[1:]):
-            # A row that rests in a leaf moves by nothing, so it may be booked on any input.
-            cells = row_starts + self.feature[above].clip(min=0)
-            moved += np.bincount(cells.ravel(), (self.value[below] - self.value[above]).ravel(), inputs.size)
-        return moved.reshape(inputs.shape) / len(self.roots)
+        by_node, depth = self._path_contributions(inputs.shape[1])
+        # A leaf leads to itself on both sides, so it may test any input.
+        sides = np.where(self.feature == LEAF, np.arange(len(self.value)), [self.right, self.left]).T.ravel()
+        tested, values = self.feature.clip(min=0).astype(np.intp), inputs.ravel()
+        moved, row_starts = np.zeros(inputs.shape), np.arange(len(inputs)) * inputs.shape[1]
+        for first in range(0, len(inputs), _ROWS_IN_CACHE):
+            some = slice(first, first + _ROWS_IN_CACHE)
+            for node in self.roots:
+                for _ in range(depth):
+                    goes_left = values.take(row_starts[some] + tested.take(node)) <= self.threshold.take(node)
+                    node = sides.take(2 * node + goes_left)
+                moved[some] += by_node.take(node, axis=0)
+        return moved / len(self.roots)
+
+    def _path_contributions(self, inputs: int) -> tuple[np.ndarray, int]:
+        """For each node, how far each input moves the forecast on the way there. Also the depth of the deepest."""
+        moved, level, depth = np.zeros((len(self.value), inputs)), self.roots, 0
+        while len(above := level[self.feature[level] != LEAF]):
+            level, above = np.concatenate([self.left[above], self.right[above]]), np.tile(above, 2)
+            moved[level] = moved[above]
+            moved[level, self.feature[above]] += self.value[level] - self.value[above]
+            depth += 1
+        return moved, depth
 
     def _descend(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """For each level from the roots down, the node of every row in every tree."""
