@@ -5,11 +5,16 @@ each level the parts sum their bootstrap samples into a histogram per node, Spar
 takes the best split over all features. Of two siblings only the lighter is counted, as the other holds the rest of
 their parent. All sums are of whole numbers, so that is exact, and the order of merging has no effect.
 
+On many rows the trees largely agree on their splits. Nodes that cover the same *region* of cells are therefore counted
+together: its rows are found once, and only the bootstrap weights differ between the trees.
+
 Within a tree, the root has *place* 1 and the children of place p have 2p and 2p + 1.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Any, Self
 
 import numpy as np
@@ -33,9 +38,12 @@ _NODES = (
 )
 _SIGNIFICANT_BITS = 10
 _ROWS_IN_CACHE = 2048
+_WEIGHTS_IN_CACHE = 2**16
+# Sorting a region's rows by cell pays off from so many trees, and so many pairs of a row and a tree.
+_LEAST_SHARING_TREES = 4
+_LEAST_SHARED_WEIGHTS = 100_000
 # How often a row is drawn, for each of the equally likely values of 16 random bits: a Poisson count with mean 1.
 _DRAWN = np.searchsorted(np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 16)])), (np.arange(2**16) + 0.5) / 2**16)
-_LEAST_DRAWN = int(np.searchsorted(_DRAWN, 1))
 
 
 @dataclass(frozen=True)
@@ -91,6 +99,58 @@ class Cells:
         return np.concatenate([*(sums.sum() - sums for sums in features[:count]), *map(np.cumsum, features[count:])])
 
 
+@dataclass(frozen=True)
+class _Region:
+    """What a path of splits leaves: each feature's ``lowest`` to ``highest`` cell, less ``excluded`` categories."""
+
+    lowest: tuple[int, ...]
+    highest: tuple[int, ...]
+    excluded: frozenset[tuple[int, int]] = frozenset()
+
+    def sides(self, feature: int, cell: int) -> tuple[Self, Self]:
+        """What the split of a feature's ``cell`` sends left and right."""
+
+        def moved(bounds: tuple[int, ...], to: int) -> tuple[int, ...]:
+            return (*bounds[:feature], to, *bounds[feature + 1 :])
+
+        through_cell = replace(self, highest=moved(self.highest, cell))
+        if feature < len(CATEGORICAL_FEATURES):
+            others = replace(self, excluded=self.excluded | {(feature, cell)})
+            return others, replace(through_cell, lowest=moved(self.lowest, cell))
+        return through_cell, replace(self, lowest=moved(self.lowest, cell + 1))
+
+
+class _Part:
+    """The rows of one task, with the ``weights`` that each tree gives them."""
+
+    def __init__(self, stored: dict[str, Any], cells: Cells, trees: int, seed: int) -> None:
+        self.size, self.amounts = cells.starts[-1], 1 + 1j * np.frombuffer(stored["labels"])
+        self.by_row = np.frombuffer(stored["cells"], cells.dtype).reshape(len(self.amounts), -1)
+        self.by_feature = np.ascontiguousarray(self.by_row.T)
+        self.lowest, self.highest = self.by_feature.min(axis=1), self.by_feature.max(axis=1)
+        self.weights = [_draws(seed, stored["part"], tree, len(self.amounts)) for tree in range(trees)]
+
+    def rows_in(self, region: _Region) -> np.ndarray:
+        if (self.highest < region.lowest).any() or (self.lowest > region.highest).any():
+            return np.arange(0)
+        inside = np.ones(len(self.amounts), bool)
+        for feature in np.flatnonzero(self.lowest < region.lowest):
+            inside &= self.by_feature[feature] >= region.lowest[feature]
+        for feature in np.flatnonzero(self.highest > region.highest):
+            inside &= self.by_feature[feature] <= region.highest[feature]
+        for feature, cell in region.excluded:
+            inside &= self.by_feature[feature] != cell
+        return np.flatnonzero(inside)
+
+    def histograms(self, rows: np.ndarray, trees: np.ndarray) -> list[np.ndarray]:
+        """Each tree's histogram of the same rows."""
+        weights = [self.weights[tree].take(rows) for tree in trees]
+        cells, amounts = self.by_row.take(rows, axis=0), self.amounts.take(rows)
+        if len(trees) >= _LEAST_SHARING_TREES and len(rows) * len(trees) >= _LEAST_SHARED_WEIGHTS:
+            return _shared_histograms(cells, np.ascontiguousarray(np.transpose(weights)), amounts, self.size)
+        return [_histogram(np.flatnonzero(drawn > 0), cells, drawn, amounts, self.size) for drawn in weights]
+
+
 def grow_nodes(rows: DataFrame, cells: Cells, trees: int, max_depth: int, seed: int) -> pd.DataFrame:
     """Each node by ``tree`` and ``place``, with the ``weight`` and mean label (``value``) of the rows drawn into it.
 
@@ -98,27 +158,36 @@ def grow_nodes(rows: DataFrame, cells: Cells, trees: int, max_depth: int, seed:
     of ``rows``, whose partitions must each fit a task. Histograms stay on the executors.
     """
     spark, parts = rows.sparkSession, materialize(_parts(rows, cells))
-    splits, lighter = [{} for _ in range(trees)], [{1} for _ in range(trees)]
-    levels, parents = [], None
-    while len(levels) < max(max_depth, 1) and any(lighter):
-        shipped = spark.sparkContext.broadcast(list(zip(splits, lighter)))
-        counted = parts.mapInArrow(lambda batches: _count(batches, cells, shipped.value, seed), _COUNTED)
+    starts = cells.starts
+    everything = _Region(tuple(starts[:-1].tolist()), tuple((starts[1:] - 1).tolist()))
+    regions = {(tree, 1): everything for tree in range(trees)}
+    lighter, levels, parents = {everything: list(regions)}, [], None
+    while len(levels) < max(max_depth, 1) and lighter:
+        shipped = spark.sparkContext.broadcast(lighter)
+        counted = parts.mapInArrow(lambda batches: _count(batches, cells, shipped.value, trees, seed), _COUNTED)
         if parents is not None:
             counted = counted.unionByName(parents, allowMissingColumns=True)
         level = materialize(counted.groupBy("tree", "parent").applyInArrow(lambda sums: _decide(sums, cells), _NODES))
         parents = level.where(F.col("gain") > 0).select("tree", F.col("place").alias("parent"), "histogram")
         levels.append(level.drop("histogram").toArrow().to_pandas())
-        lighter = [set() for _ in range(trees)]
+        lighter = defaultdict(list)
         for node in levels[-1].query("gain > 0").itertuples():
-            splits[node.tree][node.place] = node.cell
-            lighter[node.tree].add(2 * node.place + (2 * node.left_weight > node.weight))
+            sides = regions[node.tree, node.place].sides(int(starts.searchsorted(node.cell, "right")) - 1, node.cell)
+            regions[node.tree, 2 * node.place], regions[node.tree, 2 * node.place + 1] = sides
+            child = node.tree, 2 * node.place + (2 * node.left_weight > node.weight)
+            lighter[regions[child]].append(child)
     return _with_leaves(pd.concat(levels, ignore_index=True).join(cells.splits(), on="cell"), max_depth)
 
 
 def bootstrap(seed: int, part: int, tree: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows of a part that a tree draws, and how often it draws each of the part's rows."""
+    weights = _draws(seed, part, tree, size)
+    return np.flatnonzero(weights), weights
+
+
+def _draws(seed: int, part: int, tree: int, size: int) -> np.ndarray:
     bits = np.random.default_rng([seed % 2**64, part, tree]).integers(2**16, size=size, dtype=np.uint16)
-    return np.flatnonzero(bits >= _LEAST_DRAWN), _DRAWN.astype(np.uint8).take(bits)
+    return _DRAWN.astype(np.uint8).take(bits)
 
 
 def _count_levels(batches: Batches) -> Batches:
@@ -149,29 +218,30 @@ def _parts(rows: DataFrame, cells: Cells) -> DataFrame:
     return coded.mapInArrow(pack, "part long, cells binary, labels binary")
 
 
-def _count(batches: Batches, cells: Cells, trees: list[tuple[dict[int, int], set[int]]], seed: int) -> Batches:
-    """Each part's histograms of the nodes that it reaches, from each tree's splits and the places to count."""
-    starts, categories = cells.starts, len(cells.encoding.indicators)
-    for part in (part for batch in batches for part in batch.to_pylist()):
-        amounts = 1 + 1j * np.frombuffer(part["labels"])
-        by_row = np.frombuffer(part["cells"], cells.dtype).reshape(len(amounts), -1)
-        by_feature = np.ascontiguousarray(by_row.T)
-        for tree, (splits, wanted) in enumerate(trees):
-            drawn, weights = bootstrap(seed, part["part"], tree, len(amounts))
-            reached, counted = [(1, drawn)], []
-            while reached:
-                place, rows = reached.pop()
-                if len(rows) and place in wanted:
-                    histogram = _histogram(rows, by_row, weights, amounts, starts[-1]).tobytes()
-                    counted.append({"tree": tree, "parent": place // 2, "place": place, "histogram": histogram})
-                elif len(rows) and place in splits:
-                    cell = splits[place]
-                    found = by_feature[np.searchsorted(starts, cell, "right") - 1].take(rows)
-                    goes_right = found == cell if cell < categories else found > cell
-                    sides = enumerate([~goes_right, goes_right], start=2 * place)
-                    reached += [(to, rows.compress(side)) for to, side in sides if to in splits or to in wanted]
-            if counted:
-                yield pa.RecordBatch.from_pylist(counted)
+def _count(
+    batches: Batches, cells: Cells, wanted: dict[_Region, list[tuple[int, int]]], trees: int, seed: int
+) -> Batches:
+    """Each part's histograms of the nodes that it reaches, from the tree and place of those ``wanted`` per region."""
+    for part in (_Part(stored, cells, trees, seed) for batch in batches for stored in batch.to_pylist()):
+        for region, nodes in wanted.items():
+            if len(rows := part.rows_in(region)):
+                tree, place = np.transpose(nodes)
+                histograms = [histogram.tobytes() for histogram in part.histograms(rows, tree)]
+                yield pa.record_batch({"tree": tree, "parent": place // 2, "place": place, "histogram": histograms})
+
+
+def _shared_histograms(cells: np.ndarray, weights: np.ndarray, amounts: np.ndarray, size: int) -> list[np.ndarray]:
+    """One histogram per column of ``weights``. One matrix product sums a run of a cell's rows for all of them."""
+    count, trees = weights.shape
+    sums, pairs = np.zeros((size, 2, trees)), amounts.view(float).reshape(count, 2)
+    run_ends = [*range(0, count, max(_WEIGHTS_IN_CACHE // trees, 1)), count]
+    for found in np.ascontiguousarray(cells.T):
+        order = found.argsort(kind="stable")
+        in_order, summed = found.take(order), pairs.take(order, axis=0)
+        cuts = np.union1d(run_ends, np.flatnonzero(in_order[1:] != in_order[:-1]) + 1)
+        for first, end in pairwise(cuts.tolist()):
+            sums[in_order[first]] += summed[first:end].T @ weights.take(order[first:end], axis=0).astype(float)
+    return list((sums[:, 0] + 1j * sums[:, 1]).T)
 
 
 def _histogram(rows: np.ndarray, cells: np.ndarray, weights: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from liftcast.models import histograms
 from liftcast.models.encoding import Encoding
 from liftcast.models.examples import Examples
 from liftcast.models.forest import PREDICTION, ForestSettings, VolumeModel, arranged
@@ -66,6 +67,33 @@ def test_every_node_takes_the_best_split_of_the_rows_drawn_into_it(spark):
     assert not drawn and 2**5 <= nodes["place"].max() < 2**6
 
 
+def test_trees_that_agree_on_their_splits_each_keep_their_own_draws(spark):
+    train = planted(spark, 40_000)
+    encoding, one_part = Encoding.fit(train), train.rows.coalesce(1)
+    nodes = grow_nodes(one_part, Cells.fit(train.rows, encoding, max_bins=64), trees=30, max_depth=4, seed=42)
+
+    rows = frame(one_part)
+    inputs, labels = encoding.matrix(rows), rows[LABEL].to_numpy()
+    drawn = {(tree, 1): bootstrap(42, 0, tree, len(rows))[1].astype(float) for tree in range(30)}
+    for node in nodes.itertuples():
+        weights = drawn.pop((node.tree, node.place))
+        assert (node.weight, node.value) == (weights.sum(), pytest.approx(np.average(labels, weights=weights)))
+        if not np.isnan(node.gain):
+            left = inputs[:, int(node.feature)] <= node.threshold
+            drawn[node.tree, 2 * node.place], drawn[node.tree, 2 * node.place + 1] = weights * left, weights * ~left
+    assert not drawn and len(nodes) == 30 * 31
+
+
+def test_rows_that_many_trees_share_are_not_counted_tree_by_tree(spark, monkeypatch):
+    train = planted(spark, 5_000)
+    cells = Cells.fit(train.rows, Encoding.fit(train), max_bins=64)
+    part = histograms._Part(histograms._parts(train.rows.coalesce(1), cells).first().asDict(), cells, 100, seed=42)
+    rows, trees = np.arange(0, 5_000, 2), np.arange(1, 100, 2)
+    one_by_one = [part.histograms(rows, [tree])[0] for tree in trees]
+    monkeypatch.setattr(histograms, "_histogram", lambda *_: pytest.fail("A tree was counted on its own"))
+    assert np.array_equal(part.histograms(rows, trees), one_by_one)
+
+
 def test_seeds_parts_and_trees_draw_independent_poisson_counts():
     draws = [bootstrap(*key, 100_000) for key in [(42, 0, 0), (42, 0, 1), (42, 1, 0), (-1, 0, 0)]]
     assert all(np.array_equal(rows, np.flatnonzero(weights)) for rows, weights in draws)
