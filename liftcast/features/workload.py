@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from liftcast.features.definitions import FOUR_WEEK_DATES, WEEK_DATES, calendar_features, dated_sessions
 from liftcast.features.muscles import MuscleRules
+from liftcast.functions.columns import or_zero
 from liftcast.functions.numbers import sum_kg, to_hundredths
 from liftcast.schemas import DAY_KEY
 
@@ -20,6 +21,13 @@ def daily_totals(dated: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def merged_days(totals: DataFrame) -> DataFrame:
+    """The ``daily_totals`` per athlete and date alone, from those that have further columns."""
+    return totals.groupBy(*DAY_KEY).agg(
+        or_zero(F.sum("sessions")).alias("sessions"), sum_kg("total_volume_kg").alias("total_volume_kg")
+    )
+
+
 def with_calendar_features(rows: DataFrame) -> DataFrame:
     """Add the calendar features to classified sessions, or to a rollup of them."""
     day, hundredths = F.unix_date("workout_date"), to_hundredths("total_volume_kg")

@@ -7,13 +7,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftcast.features.workload import daily_totals
+from liftcast.features.workload import daily_totals, merged_days
 from liftcast.functions.columns import named
 from liftcast.functions.numbers import sum_kg
 from liftcast.models.encoding import Encoding
 from liftcast.models.forest import VolumeModel
 from liftcast.models.registry import ModelRegistry
 from liftcast.plans.outputs import JobResult, publish, reported
+from liftcast.runtime import written
 from liftcast.schemas import REQUEST_IDS
 from liftcast.serving.answers import answers
 from liftcast.serving.index import PublishedIndex
@@ -76,10 +77,10 @@ def deploy_release(
     def write(path: str) -> dict[str, Any]:
         release = Release(spark, path, {**sources, "encoding": model.encoding.to_dict()})
         model.pipeline.save(f"{path}/pipeline")
-        release.index.publish(features)
-        release.table("daily_volume").publish(daily_totals(features))
-        mapped = features.where(F.isnotnull("muscle_group"))
-        release.table("daily_muscle_volume").publish(daily_totals(mapped, "muscle_group"))
+        by_muscle = written(daily_totals(features, "muscle_group"), "daily-totals")
+        release.index.publish(features, by_muscle)
+        release.table("daily_volume").publish(merged_days(by_muscle))
+        release.table("daily_muscle_volume").publish(by_muscle.where(F.isnotnull("muscle_group")))
         _replay(release, logged)
         return release.facts
 

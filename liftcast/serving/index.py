@@ -26,11 +26,15 @@ class PublishedIndex:
     def exists(self) -> bool:
         return self._calendar.latest() is not None
 
-    def publish(self, classified: DataFrame) -> Self:
-        """Index dated sessions that have their ``muscle_group``, unless the index is already there."""
+    def publish(self, classified: DataFrame, by_muscle: DataFrame | None = None) -> Self:
+        """Index dated sessions that have their ``muscle_group``, unless the index is already there.
+
+        Their daily totals ``by_muscle`` group, if they are at hand, save a pass over the sessions.
+        """
         if not self.exists():
             self.state.publish_bucketed(serving_state(history_states(classified)), HISTORY_KEY)
-            self._calendar.publish_bucketed(training_calendar(classified), CALENDAR_KEY)
+            calendar = training_calendar(classified if by_muscle is None else by_muscle)
+            self._calendar.publish_bucketed(calendar, CALENDAR_KEY)
         return self
 
     def features(self, planned: DataFrame) -> DataFrame:

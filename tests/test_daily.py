@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 import pytest
 from pyspark.sql import functions as F
 
+from liftcast.features.workload import daily_totals
 from liftcast.models.forest import PREDICTION, ForestSettings, VolumeModel
 from liftcast.plans.backfill import backfill_features, features_of_export
 from liftcast.plans.daily import daily_poll, daily_update
@@ -103,6 +104,24 @@ def test_a_release_answers_alone_and_goes_live_only_after_its_replay(spark, trai
     assert all(deployed.report["release"] in file or "prediction_requests" in file for file in read)
 
 
+def test_a_release_rolls_the_snapshot_up_only_once(spark, trained, snapshot, tmp_path, monkeypatch):
+    reads_snapshot = []
+
+    def watched(rows, *by):
+        reads_snapshot.append(set(rows.inputFiles()) == set(snapshot.inputFiles()))
+        return daily_totals(rows, *by)
+
+    for module in ("liftcast.plans.releases", "liftcast.serving.features"):
+        monkeypatch.setattr(f"{module}.daily_totals", watched)
+    requests = write_rows(tmp_path / "requests", "prediction_requests", [request(1, "Spider Curl", day(400))])
+    deploy_release(spark, trained.features, trained.models, requests, tmp_path / "releases")
+    assert sum(reads_snapshot) == 1
+
+    release, mapped = Release.current(spark, tmp_path / "releases"), snapshot.where(F.isnotnull("muscle_group"))
+    assert_same_rows(release.table("daily_volume").read(), daily_totals(snapshot))
+    assert_same_rows(release.table("daily_muscle_volume").read(), daily_totals(mapped, "muscle_group"))
+
+
 def test_one_request_reads_two_buckets_of_a_published_index_and_no_snapshot(spark, snapshot, table, tmp_path):
     feature_store(spark, tmp_path).publish(snapshot)
     athlete, name = snapshot.where("volume_trend <> 0").select("athlete_id", "exercise_name").first()
