@@ -14,7 +14,7 @@ from liftcast.operators.joins import having_keys, lookup, narrowed_to
 from liftcast.operators.ordered import OrderedGroups, earlier, later, overall, so_far
 from liftcast.operators.reports import aggregate_each
 from liftcast.operators.spelling import nearest_spellings
-from liftcast.runtime import materialize
+from liftcast.runtime import materialize, written
 from liftcast.schemas import HISTORY_KEY, HISTORY_ORDER, NUMERIC_FEATURES, REQUEST_IDS
 from liftcast.serving.features import features_as_of
 from liftcast.serving.requests import is_ok
@@ -22,6 +22,8 @@ from liftcast.serving.requests import is_ok
 MAX_EDITS = 3
 OUTCOME_HOURS = 168
 
+_REPLAYED_FACTS = ["workout_date", "muscle_group", "total_sets", "total_reps", "total_volume_kg", "avg_weight_kg"]
+
 
 def requested_histories(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every session, numbered in order, of each history that a request has named."""
@@ -98,11 +100,12 @@ def replayed_accuracy(
     """Per week, the model's error on the calls that came after its training rows and were followed by a session.
 
     Each call is answered from what had been logged when it came. ``baseline_mae`` is the error of the mean of
-    the last three sessions on the same calls.
+    the last three sessions on the same calls. Both steps pass over the log several times, so it is classified once.
     """
+    classified = written(classified.select(*HISTORY_KEY, *HISTORY_ORDER, *_REPLAYED_FACTS), "classified")
     called_on = utc_date("received_at")
     calls = requests.where(called_on > trained_through).withColumn("planned_at", F.col("received_at"))
-    scored = model.score(features_as_of(calls, classified).where(is_ok()))
+    scored = model.score(features_as_of(calls, classified, planned_after=trained_through).where(is_ok()))
     carried = ["week_start", PREDICTION, NAIVE_FORECAST]
     answered = scored.withColumn("week_start", F.trunc(called_on, "week")).select(*REQUEST_IDS, "received_at", *carried)
     errors = error_measures(PREDICTION, "actual_volume_kg")

@@ -6,6 +6,7 @@ the calendar, so a busy account needs no task of its own and the same plan serve
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -58,11 +59,12 @@ def features_after_history(planned: DataFrame, classified: DataFrame) -> DataFra
     return ServingIndex.of(narrowed_to(classified, planned, ["athlete_id"])).features(planned)
 
 
-def features_as_of(planned: DataFrame, classified: DataFrame) -> DataFrame:
+def features_as_of(planned: DataFrame, classified: DataFrame, planned_after: date | None = None) -> DataFrame:
     """Add status and features from only the sessions that start before ``planned_at``.
 
     Requests are placed on their history's timeline. Having no workout, they sort before the sessions that
-    start at the same instant.
+    start at the same instant. If all are known to be ``planned_after`` a date, the calendar is built only as
+    far back as they look.
     """
     classified = narrowed_to(classified, planned, ["athlete_id"])
     sessions = classified.select(*HISTORY_KEY, *HISTORY_ORDER, session_facts("muscle_group").alias("facts"))
@@ -73,6 +75,8 @@ def features_as_of(planned: DataFrame, classified: DataFrame) -> DataFrame:
         F.array_compact("recent").alias("recent"),
         F.get("recent", 0)["muscle_group"].alias("muscle_group"),
     )
+    if planned_after is not None:
+        classified = classified.where(F.col("workout_date") > F.date_sub(F.lit(planned_after), FOUR_WEEK_DATES))
     return with_planned_features(requests, training_calendar(classified))
 
 

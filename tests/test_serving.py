@@ -206,6 +206,28 @@ def test_replayed_accuracy_judges_each_call_by_the_session_that_followed(table,
     ]
 
 
+def test_a_replay_evaluates_each_logged_session_once(spark, table, golden_log, model):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        evaluated.add(1)
+        return name
+
+    calls = with_planned_at(table("prediction_requests", [request(1, BENCH, day(30))]))
+    log = golden_log.withColumn("exercise_name", counted("exercise_name"))
+    assert tuples(replayed_accuracy(calls, log, model, trained_through=day(0).date()), "answered") == [(1,)]
+    assert evaluated.value == golden_log.count()
+
+
+def test_a_calendar_that_starts_where_requests_look_back_to_gives_the_same_features(table, rules):
+    log = rules.classify(dated_sessions(table("exercise_sessions", [session(day(n), volume=n) for n in range(70)])))
+    calls = with_planned_at(table("prediction_requests", [request(n, BENCH, day(n)) for n in (61, 62, 90)]))
+    found = features_as_of(calls, log, planned_after=day(60).date())
+    assert tuples(found, "request_id", "workouts_last_28d") == [(61, 27), (62, 27), (90, 7)]
+    assert_same_rows(found, features_as_of(calls, log))
+
+
 def test_answering_needs_a_model_and_a_snapshot(spark, data_dir, trained, tmp_path):
     requests = table_path(data_dir, "prediction_requests")
     with pytest.raises(NoFinishedVersion, match="model"):
