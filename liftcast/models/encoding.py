@@ -1,6 +1,6 @@
 """How features become model inputs: one indicator per category seen in training, then standardised numbers."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from typing import Any, Self
 
 import numpy as np
@@ -17,6 +17,8 @@ from liftcast.schemas import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SESS
 
 INPUT_VECTOR = "_inputs"
 
+_CATEGORIES = [f"sort_array(collect_set({name})) AS {name}" for name in CATEGORICAL_FEATURES]
+
 
 @dataclass(frozen=True)
 class Spread:
@@ -52,9 +54,22 @@ class Encoding:
 
     @classmethod
     def fit(cls, train: Examples) -> Self:
-        """Learn the encoding in one pass. The rule tables and the week bound the number of categories."""
-        found = train.required("train on").rows.select(encoding_aggregate()).first()[0]
-        return cls.from_dict(found.asDict(recursive=True))
+        """Learn the encoding from all rows. The rule tables and the week bound the number of categories.
+
+        Spark compiles an aggregation only if it is narrow and collects nothing. Two such passes take less time
+        than ``encoding_aggregate`` does in one.
+        """
+        rows = train.required("train on").rows
+        moments = rows.selectExpr(*_of_each("avg({0}) AS {0}_mean", "stddev_pop({0}) AS {0}_deviation"))
+        ranges = rows.groupBy(*CATEGORICAL_FEATURES).agg(
+            *map(F.expr, _of_each("double(min({0})) AS {0}_lowest", "double(max({0})) AS {0}_highest"))
+        )
+        seen = ranges.selectExpr(
+            *_CATEGORIES, *_of_each("min({0}_lowest) AS {0}_lowest", "max({0}_highest) AS {0}_highest")
+        )
+        found = moments.crossJoin(seen).first()
+        spreads = {name: Spread(*[found[f"{name}_{field.name}"] for field in fields(Spread)]) for name in VARIABLES}
+        return cls({name: found[name] for name in CATEGORICAL_FEATURES}, spreads)
 
     @classmethod
     def from_dict(cls, saved: dict[str, Any]) -> Self:
@@ -143,7 +158,7 @@ UNFITTED = Encoding(dict.fromkeys(CATEGORICAL_FEATURES, []), dict.fromkeys(VARIA
 
 def encoding_aggregate() -> Column:
     """What an ``Encoding`` learns from a group of rows, as a struct in the form of ``to_dict``."""
-    seen = ", ".join(f"sort_array(collect_set({name})) AS {name}" for name in CATEGORICAL_FEATURES)
+    seen = ", ".join(_CATEGORIES)
     spreads = ", ".join(
         f"struct(avg({name}) AS mean, stddev_pop({name}) AS deviation,"
         f" double(min({name})) AS lowest, double(max({name})) AS highest) AS {name}"
@@ -152,5 +167,9 @@ def encoding_aggregate() -> Column:
     return F.expr(f"struct(struct({seen}) AS categories, struct({spreads}) AS spreads)")
 
 
+def _of_each(*templates: str) -> list[str]:
+    return [template.format(name) for name in VARIABLES for template in templates]
+
+
 def _literal(value: str | float) -> str:
     return sql_text(value) if isinstance(value, str) else f"double('{value!r}')"
