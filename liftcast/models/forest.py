@@ -65,7 +65,7 @@ class VolumeModel:
             maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
         )
         if train.samples > _MANY_ROWS:
-            cells = Cells.fit(train.rows, encoding, settings.max_bins)
+            cells = Cells.fit(train.rows.coalesce(_full_tasks(train)), encoding, settings.max_bins)
             nodes = grow_nodes(arranged(train), cells, settings.trees, settings.max_depth, settings.seed)
             forest = as_spark_forest(train.rows.sparkSession, nodes, regressor, len(encoding.names))
         else:
@@ -108,6 +108,9 @@ def arranged(train: Examples) -> DataFrame:
     values = list(dict.fromkeys([_RECENT_VOLUME, *FEATURES, LABEL]))
     tasks, along = max(2, math.ceil(math.sqrt(train.samples) * _TASKS_PER_ROOT_OF_ROWS)), None
     if tasks > _TASKS_PER_STEP:
-        steps = math.ceil(train.samples / (_TASKS_PER_STEP * _MAX_ROWS_PER_TASK))
-        tasks, along = steps * _TASKS_PER_STEP, _RECENT_VOLUME
+        tasks, along = _full_tasks(train), _RECENT_VOLUME
     return numbered_copies(train.rows.select(*values), tasks, along).select(*values).sortWithinPartitions(*values)
+
+
+def _full_tasks(train: Examples) -> int:
+    return math.ceil(train.samples / (_TASKS_PER_STEP * _MAX_ROWS_PER_TASK)) * _TASKS_PER_STEP

@@ -37,6 +37,7 @@ _NODES = (
     " left_weight double, left_total double, histogram binary"
 )
 _SIGNIFICANT_BITS = 10
+_ROWS_PER_TALLY = 2**18
 _ROWS_IN_CACHE = 2048
 _WEIGHTS_IN_CACHE = 2**16
 # Sorting a region's rows by cell pays off from so many trees, and so many pairs of a row and a tree.
@@ -190,9 +191,22 @@ def _draws(seed: int, part: int, tree: int, size: int) -> np.ndarray:
     return _DRAWN.astype(np.uint8).take(bits)
 
 
-def _count_levels(batches: Batches) -> Batches:
+def _gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
+    """The batches in tables of at least so many ``rows``, but for the last."""
+    held = []
     for batch in batches:
-        for feature, values in enumerate(batch.columns):
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _count_levels(batches: Batches) -> Batches:
+    """A single batch has hardly more rows than levels, so many are counted together."""
+    for table in _gathered(batches, _ROWS_PER_TALLY):
+        for feature, values in enumerate(table.columns):
             mantissas, exponents = np.frexp(values.to_numpy())
             rounded = np.ldexp(np.rint(mantissas * 2**_SIGNIFICANT_BITS), exponents - _SIGNIFICANT_BITS)
             levels, counts = np.unique(rounded, return_counts=True)

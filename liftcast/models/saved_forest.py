@@ -6,9 +6,12 @@ from collections.abc import Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from liftcast.models.trees import LEAF
 from liftcast.runtime import scratch_folder
@@ -38,11 +41,18 @@ def as_spark_forest(
     saved = [(tree, node) for tree, by_place in trees.items() for node in _saved_nodes(by_place)]
     path = scratch_folder(spark, "forest")
     spark.range(1, numPartitions=1).select(F.lit(forest)).write.text(f"{path}/metadata")
-    spark.createDataFrame(described, _TREES).write.parquet(f"{path}/treesMetadata")
-    spark.createDataFrame(saved, _NODES).write.parquet(f"{path}/data")
+    _table(spark, described, _TREES).write.parquet(f"{path}/treesMetadata")
+    _table(spark, saved, _NODES).write.parquet(f"{path}/data")
     return RandomForestRegressionModel.load(path)
 
 
+def _table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """The rows in one partition. They travel as Arrow, so writing them needs no Python worker."""
+    schema = StructType.fromDDL(columns)
+    records = pa.array(rows, pa.struct(to_arrow_schema(schema)))
+    return spark.createDataFrame(pa.Table.from_struct_array(records), schema).coalesce(1)
+
+
 def _saved_nodes(by_place: dict[int, dict[str, float]]) -> Iterator[tuple]:
     """One tree's nodes, numbered from 0 so that children come after their parent."""
     ids = {place: number for number, place in enumerate(sorted(by_place))}

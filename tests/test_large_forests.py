@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -125,3 +126,12 @@ def test_numbers_that_are_not_finite_are_refused(spark, name):
     rows = train.rows.withColumn(name, F.when(F.col("id") == 3, float("nan")).otherwise(F.col(name)))
     with pytest.raises(ValueError, match=name):
         Cells.fit(rows, Encoding.fit(replace(train, rows=rows)), max_bins=8)
+
+
+@pytest.mark.parametrize(("rows_per_tally", "tallies"), [(1000, 1), (12, 3)])
+def test_a_level_is_reported_once_for_many_batches(monkeypatch, rows_per_tally, tallies):
+    monkeypatch.setattr(histograms, "_ROWS_PER_TALLY", rows_per_tally)
+    batches = [pa.record_batch({"volume": [1.0, 2.0, 2.0]})] * 10
+    counted = pa.Table.from_batches(histograms._count_levels(iter(batches))).to_pandas()
+    assert len(counted) == 2 * tallies
+    assert counted.groupby("level")["count"].sum().to_dict() == {1.0: 10, 2.0: 20}
