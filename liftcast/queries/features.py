@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftcast.features import muscles, sessions, workload
-from liftcast.operators.joins import lookup
+from liftcast.operators.joins import broadcast_if_small, lookup
 from liftcast.plans.backfill import backfill_features
 from liftcast.plans.features import publish_features, refresh_features
 from liftcast.queries import inputs
@@ -44,7 +44,7 @@ def refresh_features_after_merge(spark: SparkSession, data_dir: str) -> DataFram
     store = inputs.workspace_with_features(spark, data_dir).features
     refreshed = refresh_features(spark, table_path(data_dir, "workouts"), store, read_rules(spark, data_dir))
     edited = read_table(spark, data_dir, "workouts").select("athlete_id", F.lit(True).alias("edited")).distinct()
-    marked = lookup(refreshed.rows, edited, ["athlete_id"])
+    marked = lookup(refreshed.rows, broadcast_if_small(edited), ["athlete_id"])
     return marked.select(*SESSION_OUTLINE, F.isnotnull("edited").alias("touched"), *FEATURES)
 
 

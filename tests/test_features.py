@@ -9,11 +9,12 @@ from liftcast.features.muscles import MuscleRules
 from liftcast.features.sessions import SESSIONS_PER_TASK_SETTING, session_features
 from liftcast.operators.skew import MIN_BLOCK_ROWS_SETTING
 from liftcast.plans import features as jobs
+from liftcast.queries.features import refresh_features_after_merge
 from liftcast.sources.tables import read_rules, table_path
 from liftcast.sources.versions import feature_store
 from tests import golden
 from tests.compare import assert_same_rows, set_aside_rows, tuples
-from tests.rows import at, day, session, write_rows
+from tests.rows import BENCH, at, day, document, entry, fetched, session, write_rows, write_tables
 
 
 @pytest.mark.parametrize("inline_limit", [1000, 0], ids=["as an expression", "as joins"])
@@ -111,3 +112,14 @@ def test_refreshing_again_changes_nothing(spark, awkward_dir, tmp_path):
     once, twice = (jobs.refresh_features(spark, table_path(awkward_dir, "workouts"), tmp_path, rules) for _ in range(2))
     assert_same_rows(twice.rows, once.rows)
     assert len(list(feature_store(spark, tmp_path).versions())) == 3
+
+
+def test_marking_the_touched_athletes_gathers_no_account_in_one_task(spark, setting, tmp_path):
+    log = [session(day(n), athlete_id=1 if n % 10 else 2) for n in range(400)]
+    late = fetched(document("late", day(3.5), entry(BENCH, (50.0, 10))), day(400))
+    data = write_tables(tmp_path, exercise_sessions=log, workouts=[late, late])
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting(MIN_BLOCK_ROWS_SETTING, 20)
+    found = refresh_features_after_merge(spark, data).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert found.value_counts(["athlete_id", "touched"]).to_dict() == {(1, True): 361, (2, False): 40}
+    assert found["task"].value_counts().max() <= 200
