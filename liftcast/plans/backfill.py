Compare a backfill's exports in one narrow shuffle

Symptom: backfill_feature_versions shuffled 248 MB for 9 MB of pages, partly to count what each export changed.
Evidence: The comparison scanned and digested the feature history twice and shuffled it three times for a full self-join, 69 MB in all.
Fix: Hash the compared values in one scan, bring each workout's exports together in one shuffle sized by row count, and compare neighbours with a window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1122 -> 914 s, shuffle 2.68 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.45 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 4007 -> 2412 s, shuffle 16.46 -> 12.13 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.72 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 823 -> 823 MB; with hot keys, at 1 GB of input CPU 1063 -> 777 s, shuffle 2.68 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.45 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftcast.features.definitions import is_complete
 from liftcast.features.muscles import MuscleRules
-from liftcast.features.sessions import session_features
-from liftcast.functions.columns import content_digest, named
+from liftcast.features.sessions import DEFAULT_SESSIONS_PER_TASK, session_features
+from liftcast.functions.columns import content_digest, named, or_zero
 from liftcast.functions.numbers import round_exact
 from liftcast.ingest.documents import flatten
 from liftcast.ingest.exports import audit_exports, incomplete_exports, summarise_pages, workouts_of
@@ -16,8 +16,8 @@ from liftcast.operators.joins import broadcast_if_small, lookup
 from liftcast.operators.ordered import OrderedGroups, earlier, later
 from liftcast.operators.reports import small_table
 from liftcast.plans.outputs import JobResult, publish, set_aside
-from liftcast.runtime import materialize
-from liftcast.schemas import CATEGORICAL_FEATURES, EXPORT_KEY, INSTANT, LONG, VARIABLES, struct_of
+from liftcast.runtime import materialize, shuffle_partitions, task_count
+from liftcast.schemas import CATEGORICAL_FEATURES, EXPORT_KEY, INSTANT, LONG, SESSION_KEY, VARIABLES, WORKOUT_KEY, struct_of
 from liftcast.sources.tables import read_input
 from liftcast.sources.versions import VersionedTable
 
@@ -56,7 +56,8 @@ def backfill_features(spark: SparkSession, pages: str, output: str, rules: Muscl
     version = history.version_of_run(run_id) or history.publish_bucketed(
         _features_per_export(stored, exports, rules), EXPORT_KEY, run_id
     )
-    changes = _changes(history.read(version.name), exports)
+    rows = sum(layer["rows"] for layer in version.facts["layers"])
+    changes = _changes(_session_states(history.read(version.name), rows), exports)
     return publish(changes, output, "feature_changes", run_id, history=version.name, incomplete_exports=incomplete)
 
 
@@ -70,25 +71,60 @@ def _features_per_export(pages: DataFrame, exports: DataFrame, rules: MuscleRule
     return identified.select(*features.columns, "exported_at")
 
 
-def _changes(history: DataFrame, exports: DataFrame) -> DataFrame:
-    """Each session counts as the new state of its own export and as the old state of the next."""
-    session = ["workout_id", "exercise_pos"]
+def _changes(states: DataFrame, exports: DataFrame) -> DataFrame:
+    """A session is kept if the preceding export had it too. All others of either export were added or removed."""
+    is_kept = F.col("last_exported_at") == F.col("previous_exported_at")
+    counts = {name: F.sum(name) for name in ("feature_rows", "complete_rows", "sessions")}
+    counts |= {"kept": F.sum(F.when(is_kept, F.col("sessions"))), "restated": F.sum(F.when(is_kept, F.col("changed")))}
+    tallied = exports.join(_tallies(states), EXPORT_KEY, "left")
+    counted = tallied.groupBy(*EXPORT_KEY, "previous_exported_at", "next_exported_at").agg(*named(counts))
+    counted = materialize(counted.fillna(0))
+    before = counted.select(
+        "athlete_id", F.col("next_exported_at").alias("exported_at"), F.col("sessions").alias("sessions_before")
+    )
+    return counted.join(before, EXPORT_KEY, "left").select(
+        *EXPORT_KEY,
+        "previous_exported_at",
+        "feature_rows",
+        "complete_rows",
+        (F.col("sessions") - F.col("kept")).alias("added"),
+        (or_zero("sessions_before") - F.col("kept")).alias("removed"),
+        "restated",
+    )
+
+
+def _session_states(history: DataFrame, rows: int) -> DataFrame:
+    """The ``state`` of each session in each export, from one shuffle that brings a workout's exports together.
+
+    Only a hash of the compared values travels, so tasks are sized by the number of ``rows`` and not by their bytes.
+    A workout without an id matches none in another export, so its rows stay apart by export.
+    """
+    spark = history.sparkSession
+    tasks = max(shuffle_partitions(spark), task_count(spark, rows, DEFAULT_SESSIONS_PER_TASK))
+    compared = [*CATEGORICAL_FEATURES, *VARIABLES]
     rounded = {name: round_exact(F.col(name).cast("double"), _COMPARED_PLACES) for name in VARIABLES}
-    states = history.withColumns(rounded).groupBy(*EXPORT_KEY, *session).agg(
-        content_digest([*CATEGORICAL_FEATURES, *VARIABLES]).alias("new"),
-        F.count("*").alias("rows"),
-        F.count_if(is_complete()).alias("complete"),
+    hashed = history.withColumns(rounded).select(
+        *SESSION_KEY,
+        "exported_at",
+        F.when(F.isnull("workout_id"), F.col("exported_at")).alias("only_in"),
+        F.xxhash64(*compared, *map(F.isnull, compared)).alias("values"),
+        is_complete().alias("complete"),
     )
-    successors = broadcast_if_small(exports.select(*EXPORT_KEY, "next_exported_at").dropna())
-    before = lookup(states, successors, EXPORT_KEY, "inner").select(
-        "athlete_id", F.col("next_exported_at").alias("exported_at"), *session, F.col("new").alias("old")
+    return (
+        hashed.repartition(tasks, *WORKOUT_KEY, "only_in")
+        .groupBy(*SESSION_KEY, "only_in", "exported_at")
+        .agg(
+            content_digest(["values"]).alias("state"),
+            F.count("*").alias("feature_rows"),
+            F.count_if("complete").alias("complete_rows"),
+        )
     )
-    counts = {
-        "feature_rows": F.sum("rows"),
-        "complete_rows": F.sum("complete"),
-        "added": F.count_if(F.isnull("old")),
-        "removed": F.count_if(F.isnull("new")),
-        "restated": F.count_if(F.col("old") != F.col("new")),
-    }
-    counted = states.join(before, [*EXPORT_KEY, *session], "full").groupBy(*EXPORT_KEY).agg(*named(counts))
-    return exports.select(*EXPORT_KEY, "previous_exported_at").join(counted, EXPORT_KEY, "left").fillna(0)
+
+
+def _tallies(states: DataFrame) -> DataFrame:
+    """Each export's ``sessions`` by the export that last had them, and how many have ``changed`` since."""
+    in_turn = Window.partitionBy(*SESSION_KEY, "only_in").orderBy("exported_at")
+    last = {"last_exported_at": F.lag("exported_at").over(in_turn), "last_state": F.lag("state").over(in_turn)}
+    counts = {name: F.sum(name) for name in ("feature_rows", "complete_rows")}
+    counts |= {"sessions": F.count("*"), "changed": F.count_if(F.col("state") != F.col("last_state"))}
+    return states.withColumns(last).groupBy(*EXPORT_KEY, "last_exported_at").agg(*named(counts))

@@ -1,6 +1,7 @@
 """The daily chain when its inputs change, the poll before it, releases after it, and the backfill."""
 
 import json
+import re
 from dataclasses import dataclass, replace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from liftcast.features.workload import daily_totals
 from liftcast.models.forest import PREDICTION, ForestSettings, VolumeModel
+from liftcast.plans import backfill
 from liftcast.plans.backfill import backfill_features, features_of_export
 from liftcast.plans.daily import daily_poll, daily_update
 from liftcast.plans.features import publish_serving_index
@@ -20,7 +22,7 @@ from liftcast.serving.requests import with_planned_at
 from liftcast.sources.service import Answer
 from liftcast.sources.tables import table_path
 from liftcast.sources.versions import FINISHED_MARKER, AppendLog, feature_store
-from tests.compare import assert_same_rows, run_sql, set_aside_rows, tuples
+from tests.compare import assert_same_rows, plan_of, run_sql, set_aside_rows, tuples
 from tests.rows import BENCH, day, document, entry, page, request, write_rows
 from tests.stops import StagedStop, stopping_before
 
@@ -32,6 +34,14 @@ def finished(folder):
     return sorted(folder.rglob(FINISHED_MARKER))
 
 
+def noting_plans(step, plans):
+    def noted(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return step(rows, *arguments, **options)
+
+    return noted
+
+
 @dataclass(frozen=True)
 class OneLogService:
     """Gives ``WORKOUTS`` for the made-up key ``good``, and refuses any other."""
@@ -151,3 +161,23 @@ def test_a_backfill_counts_what_each_export_restated_and_publishes_once(spark, r
     assert len(finished(tmp_path)) == 3
     as_it_stood = tuples(features_of_export(spark, tmp_path, 1, day(91)), "workout_id", "prev_session_volume")
     assert as_it_stood == [("w0", None), ("w10", 500), ("w20", 10), ("w40", 700)]
+
+
+def test_a_backfill_matches_only_workouts_with_an_id_in_the_very_next_export(spark, rules, tmp_path):
+    nameless, undated = document(None, day(5), entry("Squat", (80, 5))), WORKOUTS[0] | {"start_time": None}
+    exports = [[WORKOUTS[0], nameless, nameless], [WORKOUTS[0], nameless], [undated], [WORKOUTS[0]], [WORKOUTS[0]] * 2]
+    rows = [page(day(90 + number), 1, 1, *listed) for number, listed in enumerate(exports)]
+    changes = backfill_features(spark, write_rows(tmp_path / "pages", "workout_pages", rows), tmp_path, rules).rows
+    counts = [row[1:] for row in tuples(changes, "exported_at", "feature_rows", "added", "removed", "restated")]
+    assert counts == [(3, 2, 0, 0), (2, 1, 1, 0), (0, 0, 2, 0), (1, 1, 0, 0), (2, 0, 0, 1)]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_backfill_reads_and_shuffles_its_history_once_to_compare_exports(spark, rules, tmp_path, monkeypatch):
+    plans = []
+    for name, step in [("materialize", backfill.materialize), ("publish", backfill.publish)]:
+        monkeypatch.setattr(backfill, name, noting_plans(step, plans))
+    pages = write_rows(tmp_path / "pages", "workout_pages", [page(day(90), 1, 1, *WORKOUTS)])
+    backfill_features(spark, pages, tmp_path, rules)
+    [comparison] = [plan for plan in plans if "ReadSchema: struct<athlete_id:bigint,workout_id" in plan]
+    assert comparison.count("FileScan") == len(re.findall(r"Exchange hashpartitioning\(.*workout_id", comparison)) == 1
