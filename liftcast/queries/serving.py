@@ -12,7 +12,7 @@ from liftcast.queries import inputs
 from liftcast.runtime import scratch_folder
 from liftcast.schemas import FEATURES, REQUEST_IDS
 from liftcast.serving import answers, audit, batches, planning
-from liftcast.serving.features import features_after_history, features_as_of
+from liftcast.serving.features import features_after_history, features_as_of, narrowed_log
 from liftcast.serving.requests import known_histories
 from liftcast.sources.tables import read_rules, read_table, table_path
 from liftcast.sources.versions import feature_store
@@ -40,7 +40,9 @@ def next_session_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame
 def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far serving from the latest session departs from the point-in-time features that training uses."""
     planned, classified = inputs.planned_requests(spark, data_dir), inputs.classified_sessions(spark, data_dir)
-    return audit.serving_skew(features_after_history(planned, classified), features_as_of(planned, classified))
+    log = narrowed_log(planned, classified)
+    latest = features_after_history(planned, log, is_narrowed=True)
+    return audit.serving_skew(latest, features_as_of(planned, log, is_narrowed=True))
 
 
 def baseline_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:

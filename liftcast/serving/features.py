@@ -54,19 +54,29 @@ class ServingIndex:
         return with_planned_features(lookup(planned, self.histories, HISTORY_KEY), self.calendar)
 
 
-def features_after_history(planned: DataFrame, classified: DataFrame) -> DataFrame:
+def narrowed_log(planned: DataFrame, classified: DataFrame) -> DataFrame:
+    """The sessions of only the athletes who ask if they are few, and otherwise all.
+
+    Features that are derived from one such log, given as ``is_narrowed``, share the shuffles of its calendar.
+    """
+    return narrowed_to(classified, planned, ["athlete_id"])
+
+
+def features_after_history(planned: DataFrame, classified: DataFrame, is_narrowed: bool = False) -> DataFrame:
     """``ServingIndex.features`` for one table of requests, indexing only the athletes who ask if they are few."""
-    return ServingIndex.of(narrowed_to(classified, planned, ["athlete_id"])).features(planned)
+    return ServingIndex.of(classified if is_narrowed else narrowed_log(planned, classified)).features(planned)
 
 
-def features_as_of(planned: DataFrame, classified: DataFrame, planned_after: date | None = None) -> DataFrame:
+def features_as_of(
+    planned: DataFrame, classified: DataFrame, planned_after: date | None = None, is_narrowed: bool = False
+) -> DataFrame:
     """Add status and features from only the sessions that start before ``planned_at``.
 
     Requests are placed on their history's timeline. Having no workout, they sort before the sessions that
     start at the same instant. If all are known to be ``planned_after`` a date, the calendar is built only as
     far back as they look.
     """
-    classified = narrowed_to(classified, planned, ["athlete_id"])
+    classified = classified if is_narrowed else narrowed_log(planned, classified)
     sessions = classified.select(*HISTORY_KEY, *HISTORY_ORDER, session_facts("muscle_group").alias("facts"))
     timeline = planned.withColumn("start_time", F.col("planned_at")).unionByName(sessions, allowMissingColumns=True)
     seen = OrderedGroups.of(timeline, HISTORY_KEY, HISTORY_ORDER).look_back("facts", LOOK_BACK_SESSIONS, "recent")

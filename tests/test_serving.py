@@ -1,5 +1,6 @@
 """Features of planned sessions, suggestions, and the jobs that answer requests."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -12,6 +13,7 @@ from liftcast.features.sessions import session_features
 from liftcast.functions.numbers import round_exact
 from liftcast.models.forest import PREDICTION
 from liftcast.models.metrics import BASELINES
+from liftcast.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, MAX_BROADCAST_BYTES_SETTING
 from liftcast.plans import prediction as jobs
 from liftcast.queries import inputs, serving, serving_sql
 from liftcast.runtime import materialize
@@ -25,8 +27,8 @@ from liftcast.serving.requests import is_ok, with_planned_at
 from liftcast.sources.tables import read_input, read_table, table_path
 from liftcast.sources.versions import NoFinishedVersion, feature_store
 from tests import golden
-from tests.compare import assert_same_rows, edit_distance, frame, records, run_sql, set_aside_rows, tuples
-from tests.rows import BENCH, at, day, request, session
+from tests.compare import assert_same_rows, edit_distance, frame, plan_of, records, run_sql, set_aside_rows, tuples
+from tests.rows import BENCH, at, day, request, session, write_tables
 
 
 @pytest.fixture
@@ -228,6 +230,27 @@ def test_a_calendar_that_starts_where_requests_look_back_to_gives_the_same_featu
     assert_same_rows(found, features_as_of(calls, log))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [DEFAULT_MAX_BROADCAST_BYTES, -1])
+def test_both_sides_of_the_skew_report_share_one_calendar(spark, data_dir, setting, broadcast_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting(MAX_BROADCAST_BYTES_SETTING, broadcast_bytes)
+    report = serving.serving_skew(spark, data_dir)
+    report.collect()
+    executed = plan_of(report).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(athlete_id#\w+, workout_date", executed)) == 1
+
+
+def test_the_skew_report_pairs_repeated_ids_and_leaves_out_null_keys(spark, tmp_path):
+    sessions = [session(day(n), volume=100 * n, athlete_id=athlete) for n in (1, 2, 3) for athlete in (1, None)]
+    sessions += [session(None), session(day(1), None)]
+    requests = [request(1, BENCH, day(2.5)), request(1, BENCH, day(4)), request(None, BENCH, day(4))]
+    requests += [request(2, None, day(4)), request(3, BENCH, None), request(4, BENCH, day(4), athlete_id=None)]
+    muscles = [{"exercise_name": BENCH, "muscle_group": "chest"}]
+    tables = write_tables(tmp_path, exercise_sessions=sessions, prediction_requests=requests, exercise_muscles=muscles)
+    skews = {feature: figures for feature, *figures in tuples(serving.serving_skew(spark, tables))}
+    assert skews["prev_session_volume"] == [4, 2, 50, 100] and skews["rolling_7d_total_volume"] == [4, 2, 250, 500]
+
+
 def test_answering_needs_a_model_and_a_snapshot(spark, data_dir, trained, tmp_path):
     requests = table_path(data_dir, "prediction_requests")
     with pytest.raises(NoFinishedVersion, match="model"):
