@@ -83,14 +83,26 @@ def _push(rows: DataFrame, remote: VersionedTable, name: str) -> None:
 
 
 def _restore(remote: VersionedTable, target: VersionedTable, name: str) -> None:
-    rows, digest = _verified(remote, name)
-    _copy(rows, target, name, lambda: digest)
+    """The check of the copy covers the original too, so that is read on its own only if there is reason to doubt it.
+
+    Damage that shows in no file's name, size or time leaves one unfinished copy, and later attempts add no other.
+    """
+    rows, digest = _verified(remote, name, unless_untouched=not target.was_begun(name))
+    try:
+        _copy(rows, target, name, lambda: digest)
+    except (DamagedSnapshot, *_READ_ERRORS):
+        # If the fault lies in the remote, this raises with that reason instead.
+        _verified(remote, name)
+        raise
 
 
-def _verified(remote: VersionedTable, name: str) -> tuple[DataFrame, str]:
-    """The rows and digest of a pushed snapshot. It is checked where it lies, so a rejected one leaves no files."""
+def _verified(remote: VersionedTable, name: str, unless_untouched: bool = False) -> tuple[DataFrame, str]:
+    """The rows and digest of a pushed snapshot. It is checked where it lies, so one rejected here leaves no files."""
     try:
-        pushed, rows = remote.version(name).facts.get("digest"), remote.read(name)
+        version, rows = remote.version(name), remote.read(name)
+        pushed = version.facts.get("digest")
+        if unless_untouched and pushed and remote.looks_untouched(version):
+            return rows, pushed
         found = _record(rows)["digest"]
     except _READ_ERRORS as error:
         log.warning("Cannot read %s in %s: %s", name, remote.root, error)

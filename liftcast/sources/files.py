@@ -1,6 +1,7 @@
 """Small files and folder listings on whatever file system Spark is configured for."""
 
 import fnmatch
+import hashlib
 import json
 import uuid
 from contextlib import suppress
@@ -46,6 +47,12 @@ class Location:
         paths = as_text(self._hadoop("FileUtil").stat2Paths(listing))[1:-1].split(",")
         return sorted(fnmatch.filter((path.rsplit("/", 1)[-1] for path in paths), pattern))
 
+    def listing_digest(self) -> str:
+        """Text that changes with the name, size or modification time of anything directly in this folder."""
+        entries = self._files.listStatus(self._path)
+        listing = sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+        return hashlib.sha256(json.dumps(listing).encode()).hexdigest()
+
     def write_json(self, value: Any) -> None:
         """Create a one-line JSON file that appears whole or not at all. An existing file is an error."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")

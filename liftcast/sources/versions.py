@@ -67,6 +67,10 @@ class VersionStore:
         """Whether any version was ever begun here."""
         return self._hint("latest").exists() or bool(self._names())
 
+    def was_begun(self, name: str) -> bool:
+        """Whether this version was ever begun here, finished or not."""
+        return Location(self.spark, self.path_of(name)).exists()
+
     def versions(self) -> Iterator[Version]:
         """The finished versions, greatest name first."""
         return filter(None, map(self._finished, reversed(self._names())))
@@ -197,11 +201,16 @@ class VersionedTable(VersionStore):
         def write(_: str) -> dict[str, Any]:
             folder = f"{name}/attempt-{uuid.uuid4().hex[:12]}"
             self._write(rows, self.path_of(folder))
+            listing = Location(self.spark, self.path_of(folder)).listing_digest()
             facts = check(self._read([self.path_of(folder)], rows.schema))
-            return {"schema": rows.schema.jsonValue(), "folder": folder, **facts}
+            return {"schema": rows.schema.jsonValue(), "folder": folder, "listing": listing, **facts}
 
         return self.create(write, name, resume=True)
 
+    def looks_untouched(self, version: Version) -> bool:
+        """Whether a version's files still have the names, sizes and times with which ``publish_checked`` saw them."""
+        return version.facts.get("listing") == Location(self.spark, self.path_of(version.folder)).listing_digest()
+
     def publish_bucketed(self, rows: DataFrame, bucket_by: Sequence[str], run_id: str | None = None) -> Version:
         """Replace the table's content with ``rows``, so that ``read_near`` can find them by ``bucket_by``."""
         rows, measured = materialize_measuring(_marked(rows, F.lit(False)), count=F.count("*"))

@@ -1,5 +1,7 @@
 """Pushing snapshots and restoring them into a store in use. All damage here is made up for the tests."""
 
+import os
+from collections import Counter
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -87,6 +89,51 @@ def test_a_push_reads_only_the_copy_again_and_notices_if_it_differs(spark, store
     assert remote.finished_names() == NAMES[:1]
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "a"), (1, "a"), (None, ""), (2, None)]])
+@pytest.mark.parametrize(("is_touched", "digests"), [(False, 1), (True, 2)])
+def test_a_restore_digests_the_remote_only_if_its_files_changed(spark, stores, monkeypatch, rows, is_touched, digests):
+    origin, remote, local = stores
+    origin.publish(spark.createDataFrame(rows, "id long, text string"), NAMES[0])
+    push_snapshots(spark, origin.root, remote.root)
+    if is_touched:
+        os.utime(next(Path(remote.root).rglob("part-*")), (1, 1))
+    monkeypatch.setattr(handover, "_record", record := MagicMock(wraps=handover._record))
+    assert restore_snapshots(spark, remote.root, local.root).report["snapshots"] == {NAMES[0]: "restored"}
+    assert record.call_count == digests and Counter(local.read().collect()) == Counter(rows)
+
+
+def test_a_snapshot_with_a_stray_file_is_rejected_without_a_copy(spark, stores):
+    origin, remote, local = stores
+    origin.publish(spark.range(5), NAMES[0])
+    push_snapshots(spark, origin.root, remote.root)
+    spark.range(1).write.parquet(remote.path_of(remote.version().folder), mode="append")
+    restored = restore_snapshots(spark, remote.root, local.root)
+    assert tuples(restored.rows, "reason") == [("it differs from what was pushed",)]
+    assert not Path(local.path_of(NAMES[0])).exists()
+
+
+@pytest.mark.parametrize(
+    ("sound", "damaged", "reason"),
+    [(b"squat", b"squad", "it differs from what was pushed"), (b"PAR1", b"1RAP", "it cannot be read")],
+)
+def test_damage_that_no_listing_shows_is_rejected_too(spark, stores, setting, sound, damaged, reason):
+    origin, remote, local = stores
+    setting("spark.sql.parquet.compression.codec", "none")
+    origin.publish(spark.sql("SELECT 'squat' AS name"), NAMES[0])
+    push_snapshots(spark, origin.root, remote.root)
+    file = next(Path(remote.root).rglob("part-*"))
+    pushed = file.stat()
+    file.write_bytes(file.read_bytes().replace(sound, damaged))
+    file.with_name(f".{file.name}.crc").unlink()
+    os.utime(file, ns=(pushed.st_atime_ns, pushed.st_mtime_ns))
+    assert remote.looks_untouched(remote.version())
+
+    assert tuples(restore_snapshots(spark, remote.root, local.root).rows, "reason") == [(reason,)]
+    before = files_of(local)
+    assert tuples(restore_snapshots(spark, remote.root, local.root).rows, "reason") == [(reason,)]
+    assert local.latest() is None and files_of(local) == before
+
+
 def test_a_remote_without_snapshots_is_an_error(spark, stores):
     with pytest.raises(NoFinishedVersion):
         restore_snapshots(spark, stores[1].root, stores[2].root)
